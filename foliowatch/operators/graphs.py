@@ -1,0 +1,106 @@
+"""Graph algorithms as repeated joins. Every step is written out, so a lost executor costs one step.
+
+Edges are rows of ``src`` and ``dst``. Nodes are non-null values of any orderable type, structs included.
+"""
+
+from __future__ import annotations
+
+import itertools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foliowatch.operators.salting import with_group_value
+from foliowatch.session import materialize, scratch_folder
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
+
+
+def _with_least_neighbour(edges: DataFrame) -> DataFrame:
+    return with_group_value(edges, ["src"], ["dst"], F.min, "dst", "least")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Attach every node's larger neighbours to the least node around it."""
+    return (
+        _with_least_neighbour(_both_ways(edges))
+        .where(F.col("dst") > F.col("src"))
+        .select(F.col("dst").alias("src"), F.least("src", "least").alias("dst"))
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach every node and its smaller neighbours to the least of them."""
+    moved = F.when(F.col("dst") == F.col("least"), F.col("src")).otherwise(F.col("dst"))
+    return _with_least_neighbour(edges).select(moved.alias("src"), F.col("least").alias("dst")).distinct()
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other edge."""
+    degrees = _both_ways(edges).groupBy("src").agg(
+        F.count("*").alias("edges"), F.count_if(F.col("dst") < F.col("src")).alias("downward")
+    )
+    return degrees.where("downward > 0 AND edges > 1").isEmpty()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Return ``node`` and ``component``, the least node it is connected with. Loops are ignored.
+
+    Alternating star contraction (Kiveris et al., "Connected Components in MapReduce and Beyond")
+    never adds edges, and its number of steps grows with the logarithm of a component's size.
+    """
+    downward = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    )
+    stars = materialize(downward.distinct(), "components")
+    while not _only_stars(stars):
+        stars = materialize(_small_star(materialize(_large_star(stars), "components")), "components")
+    centres = stars.select(F.col("dst").alias("src"), "dst").distinct()
+    return stars.unionByName(centres).toDF("node", "component")
+
+
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Search an undirected graph breadth first from all ``node`` values of ``sources`` at once.
+
+    Returns every reached ``node`` with its ``distance`` in edges and the least ``source`` at that
+    distance. A node's neighbours lie within one level of it, so each step needs only the last two
+    levels and writes only the next.
+    """
+    spark = edges.sparkSession
+    links = materialize(_both_ways(edges), "links")
+    folder = scratch_folder(spark, "levels")
+    level = sources.select("node", F.col("node").alias("source")).distinct()
+    previous = level.limit(0)
+    for distance in itertools.count():
+        path = f"{folder}/distance={distance}"
+        level.write.parquet(path)
+        current = spark.read.schema(level.schema).parquet(path)
+        if current.isEmpty():
+            break
+        level = (
+            current.join(links, F.col("node") == F.col("src"))
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min("source").alias("source"))
+            .join(current.unionByName(previous), "node", "left_anti")
+        )
+        previous = current
+    return spark.read.parquet(folder)
+
+
+def follow_pointers(pointers: DataFrame, starts: DataFrame) -> DataFrame:
+    """Return every ``node`` on the paths that lead from the nodes of ``starts`` along ``pointers``.
+
+    Each node has at most one pointer and there are no cycles. Every step doubles the reach of the
+    pointers, so a path of length n takes about log2(n) steps.
+    """
+    reached = starts.select("node")
+    jumps = materialize(pointers, "jumps")
+    while not jumps.isEmpty():
+        landed = jumps.join(reached, F.col("src") == F.col("node"), "left_semi").select("dst")
+        reached = materialize(reached.union(landed).distinct(), "reached")
+        doubled = jumps.toDF("src", "via").join(jumps.toDF("via", "dst"), "via")
+        jumps = materialize(doubled.select("src", "dst"), "jumps")
+    return reached

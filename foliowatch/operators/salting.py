@@ -1,0 +1,48 @@
+"""Joins that spread the rows of a hot key over the cluster."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+MIN_SALTS = 32
+
+
+def _with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add a salt that is a hash of the row, so that a retried task deals its rows the same way."""
+    salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows whose keys may be hot to a table with a bounded number of rows per key.
+
+    ``spread_by`` names columns that vary within a key. A table row is copied only for the salts
+    that really occur with its key, so cold keys cost nothing extra. ``how`` is inner or left.
+    """
+    salted = _with_salt(rows, spread_by)
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_value(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    aggregate: Callable[[Column | str], Column],
+    value: Column | str,
+    name: str,
+) -> DataFrame:
+    """Give every row its group's minimum, maximum or sum of a value. Keys must not be null.
+
+    This is a window aggregate over whole groups, except that only one partial result per salt
+    meets in the window, and the rows themselves stay spread out.
+    """
+    salted = _with_salt(rows, spread_by)
+    partials = salted.groupBy(*keys, "_salt").agg(aggregate(value).alias(name))
+    totals = partials.withColumn(name, aggregate(name).over(Window.partitionBy(*keys)))
+    return salted.join(totals, [*keys, "_salt"]).drop("_salt")

@@ -1,0 +1,72 @@
+"""Comparison of Spark results with DuckDB statements and with expected rows."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from pathlib import Path
+from typing import Any
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from foliowatch.schemas import INPUT_SCHEMAS
+
+
+def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
+    """Open an in-memory DuckDB with a view for each input table of a folder."""
+    connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
+    for table in INPUT_SCHEMAS:
+        path = Path(data_dir) / f"{table}.parquet"
+        if path.exists():
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+    return connection
+
+
+def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
+    """Run a DuckDB statement over the input tables of a folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement).to_arrow_table()
+
+
+def _plain(value: Any) -> Any:
+    if isinstance(value, dict):
+        return tuple(_plain(item) for item in value.values())
+    if isinstance(value, list):
+        return [_plain(item) for item in value]
+    return value.astimezone(UTC) if isinstance(value, datetime) else value
+
+
+def _order(row: tuple) -> tuple:
+    exact = [(value is not None, repr(value) if isinstance(value, list | tuple) else value) for value in row]
+    return tuple((present, round(value, 6) if isinstance(value, float) else value) for present, value in exact)
+
+
+def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """Return a result as sorted plain tuples, nulls first, with times in UTC."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    return sorted(map(_plain, table.select(columns or table.column_names).to_pylist()), key=_order)
+
+
+def _same(actual: Any, expected: Any) -> bool:
+    if isinstance(actual, float) and isinstance(expected, float):
+        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
+    return type(actual) is type(expected) and actual == expected
+
+
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, estimated: Sequence[str] = ()
+) -> None:
+    """Require the same columns and rows in any order. ``estimated`` counts may be off by 5% or by 1."""
+    actual, expected = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected))
+    assert actual.column_names == expected.column_names
+    assert actual.num_rows == expected.num_rows
+    columns = sorted(actual.column_names, key=lambda name: name in estimated)
+    for actual_row, expected_row in zip(rows_of(actual, *columns), rows_of(expected, *columns), strict=True):
+        for name, got, wanted in zip(columns, actual_row, expected_row, strict=True):
+            close = abs(got - wanted) <= max(1, 0.05 * wanted) if name in estimated else _same(got, wanted)
+            assert close, f"{name} differs: got {actual_row}, expected {expected_row}"
