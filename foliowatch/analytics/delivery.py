@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliowatch.functions.clock import HOUR, MINUTE, floor_time, period_number, seconds_between, shift_time
-from foliowatch.operators.scans import MAX, SEQUENCE_BLOCKS, fold_before
-from foliowatch.session import materialize
+from foliowatch.operators.joins import narrow_to, salted_join
+from foliowatch.operators.scans import MAX, with_previous, with_running
+from foliowatch.scratch import materialize
 from foliowatch.sources.feed import feed_outcomes
 
 # The lateness allowances of the live jobs.
@@ -33,7 +34,7 @@ def feed_quality(feed: DataFrame) -> DataFrame:
 def lateness(deliveries: DataFrame, allowance_minutes: Sequence[int] = ALLOWANCE_MINUTES) -> DataFrame:
     """Count, per domain and allowance, the rows that trail the newest time delivered before them."""
     timed = deliveries.where(F.col("dt").isNotNull()).select("arrival_seq", "domain", "dt")
-    with_clock = fold_before(timed, [], "arrival_seq", "dt", MAX, "newest", SEQUENCE_BLOCKS)
+    with_clock = with_running(timed, [], ["arrival_seq"], MAX, "dt", "newest")
     late = [
         F.struct(
             F.lit(minutes).alias("allowance_minutes"),
@@ -70,21 +71,25 @@ def outages(deliveries: DataFrame, max_silence_seconds: int = MAX_SILENCE_SECOND
     """Find the stretches without any delivery, and count the events that happened in each but came later.
 
     A silence longer than a period can't lie inside one, so each period's first and last arrival
-    are enough to find them all. Events then meet only the silences that reach into their hour.
+    are enough to find them all. An event then meets at most the two silences that reach into its period.
     """
-    periods = deliveries.groupBy(period_number("arrived_at", max_silence_seconds).alias("period")).agg(
+
+    def period(time: str) -> Column:
+        return period_number(time, max_silence_seconds)
+
+    periods = deliveries.groupBy(period("arrived_at").alias("period")).agg(
         F.min("arrived_at").alias("silent_until"), F.max("arrived_at").alias("last_arrival")
     )
     silences = materialize(
-        fold_before(periods, [], "period", "last_arrival", MAX, "silent_from", block_bits=[16])
+        with_previous(periods, [], "period", "last_arrival", "silent_from")
         .where(F.col("silent_until") > shift_time("silent_from", max_silence_seconds))
         .select("silent_from", "silent_until"),
         "silences",
     )
-    hours = F.sequence(period_number("silent_from", HOUR), period_number("silent_until", HOUR))
+    reaches = silences.withColumn("period", F.explode(F.sequence(period("silent_from"), period("silent_until"))))
+    events = deliveries.select("arrival_seq", "arrived_at", "dt", period("dt").alias("period"))
     held = (
-        deliveries.withColumn("hour", period_number("dt", HOUR))
-        .join(silences.withColumn("hour", F.explode(hours)), "hour")
+        salted_join(narrow_to(events, reaches, ["period"]), reaches, ["period"], spread_by=["arrival_seq"])
         .where("silent_from < dt AND dt < silent_until AND arrived_at >= silent_until")
         .groupBy("silent_from")
         .count()

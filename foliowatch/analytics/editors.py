@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from foliowatch.functions.clock import utc_date, utc_hour
 from foliowatch.operators.cooccurrence import shared_counts
-from foliowatch.operators.scans import MAX, fold_before
+from foliowatch.operators.scans import with_previous
 
 MIN_PROFILE_PAGES = 5
-# Blocks of 2**16 seconds, about 18 hours, for scans over an account's active seconds.
-SECOND_BLOCKS = (16,)
+# Blocks of 2**30 microseconds, about 18 minutes, for ordering an account's single pages.
+MICROSECOND_BLOCK_BITS = 30
 
 
 def editor_profiles(events: DataFrame, min_pages: int = MIN_PROFILE_PAGES) -> DataFrame:
@@ -39,16 +39,21 @@ def editor_profiles(events: DataFrame, min_pages: int = MIN_PROFILE_PAGES) -> Da
     return profiles.where(F.col("total_pages") >= min_pages).withColumn("activity_hours", hours)
 
 
+def page_gaps(events: DataFrame) -> DataFrame:
+    """Give each stored page the time of its account's page before, and the gap in whole seconds."""
+    pages = events.select("user_name", "dt", "page_id", F.unix_micros("dt").alias("position"))
+    chained = with_previous(pages, ["user_name"], "position", "dt", "previous_dt", MICROSECOND_BLOCK_BITS)
+    return chained.withColumn("gap_seconds", F.unix_seconds("dt") - F.unix_seconds("previous_dt")).drop("position")
+
+
 def gap_histogram(events: DataFrame) -> DataFrame:
     """Count in ``gaps`` how often each ``gap_seconds`` separates an account's consecutive pages.
 
     Times are cut down to whole seconds, so only an account's distinct seconds need ordering. Its
     gaps add up to the time it was active, so at most sqrt(2 x that time) of them can differ.
     """
-    seconds = events.groupBy("user_name", F.unix_seconds("dt").alias("second")).agg(
-        F.count("*").alias("pages")
-    )
-    chained = fold_before(seconds, ["user_name"], "second", "second", MAX, "previous", SECOND_BLOCKS)
+    seconds = events.groupBy("user_name", F.unix_seconds("dt").alias("second")).agg(F.count("*").alias("pages"))
+    chained = with_previous(seconds, ["user_name"], "second", "second", "previous")
     between_seconds = F.struct((F.col("second") - F.col("previous")).alias("gap_seconds"), F.lit(1).alias("gaps"))
     inside_second = F.struct(F.lit(0).alias("gap_seconds"), (F.col("pages") - 1).alias("gaps"))
     return (

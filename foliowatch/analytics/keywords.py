@@ -1,4 +1,4 @@
-"""Title keywords as news signals: bursts, trends, their spread and the stories they form."""
+"""Title keywords as news signals: bursts, trends and their spread between domains."""
 
 from __future__ import annotations
 
@@ -10,19 +10,12 @@ from pyspark.sql import functions as F
 from foliowatch.analytics.spikes import slotted_events, trailing_spikes
 from foliowatch.functions.clock import HOUR, MINUTE, floor_time, seconds_between, shift_time, window_bounds
 from foliowatch.functions.titles import STOP_WORDS, is_keyword, title_words
-from foliowatch.operators.cooccurrence import shared_counts
-from foliowatch.operators.graphs import connected_components
 from foliowatch.operators.ranking import top_per_key
-from foliowatch.operators.salting import with_group_value
-from foliowatch.session import materialize
 
 BURST_SECONDS = 10 * MINUTE
 MIN_BURST_OCCURRENCES = 5
 BURST_SAMPLES = 3
 TRENDING_KEYWORDS = 10
-# Two keywords are linked if they share this many titles, and one in this many of either's titles.
-MIN_SHARED_TITLES = 5
-LINK_ONE_IN = 5
 
 
 def keyword_occurrences(events: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
@@ -72,6 +65,28 @@ def keyword_bursts(
     )
 
 
+def growing_bursts(
+    events: DataFrame, min_occurrences: int = MIN_BURST_OCCURRENCES, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
+    """Find the frequent keywords with a single aggregation, which a stream can run in update mode.
+
+    The samples are the first and the latest title, which unlike a list take fixed room in the state.
+    """
+    titled = events.withColumn("sample", F.struct("arrival_seq", "page_title"))
+    return (
+        keyword_occurrences(titled, stop_words)
+        .groupBy(F.window("dt", f"{BURST_SECONDS} seconds"), "keyword")
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.sort_array(F.collect_set("domain")).alias("domains"),
+            F.array_distinct(F.array(F.min("sample"), F.max("sample")))["page_title"].alias("sample_pages"),
+        )
+        .where(F.col("occurrences") >= min_occurrences)
+        .select(*window_bounds(), F.lit("keyword_burst").alias("alert_type"), "*")
+        .drop("window")
+    )
+
+
 def trending(
     events: DataFrame, limit: int = TRENDING_KEYWORDS, min_occurrences: int = MIN_BURST_OCCURRENCES
 ) -> DataFrame:
@@ -99,8 +114,10 @@ def spread(events: DataFrame, min_occurrences: int = MIN_BURST_OCCURRENCES) -> D
         .groupBy("keyword", "domain", floor_time("dt", BURST_SECONDS).alias("window_start"))
         .agg(F.count("*").alias("occurrences"), F.min("dt").alias("first_seen"))
     )
+    # A keyword has at most one cell per domain and window, so all further steps can share one shuffle.
     by_domain = (
-        cells.withColumn("burst", F.sum("occurrences").over(Window.partitionBy("keyword", "window_start")))
+        cells.repartition("keyword")
+        .withColumn("burst", F.sum("occurrences").over(Window.partitionBy("keyword", "window_start")))
         .groupBy("keyword", "domain")
         .agg(
             F.min("first_seen").alias("first_seen"),
@@ -140,66 +157,3 @@ def spike_keywords(events: DataFrame, min_occurrences: int = MIN_BURST_OCCURRENC
         .join(spikes, ["slot_start", "domain"])
         .select("slot_start", "domain", "keyword", "spike_pages", "spike_occurrences", "burst_occurrences")
     )
-
-
-def story_clusters(events: DataFrame) -> DataFrame:
-    """Group each burst window's keywords into stories: those connected by sharing many titles."""
-    mentions = _mentions(events)
-    frequent = materialize(_frequent_keywords(mentions), "frequent-keywords")
-    links = _shared_title_links(mentions, frequent).union(frequent.select("window_start", "keyword", "twin"))
-
-    def node(keyword: str) -> Column:
-        return F.struct("window_start", F.col(keyword).alias("keyword"))
-
-    edges = links.select(node("first").alias("src"), node("second").alias("dst"))
-    members = connected_components(edges).select("node.*", F.col("component.keyword").alias("story_id"))
-    return (
-        with_group_value(members, ["window_start", "story_id"], ["keyword"], F.sum, F.lit(1), "story_size")
-        .join(frequent, ["window_start", "keyword"])
-        .select("window_start", "keyword", "title_count", "story_id", "story_size")
-    )
-
-
-def _mentions(events: DataFrame) -> DataFrame:
-    """One row per window, distinct title and distinct keyword in it, with the title's ``copies``."""
-    titles = (
-        events.where(F.col("dt").isNotNull() & F.col("page_title").isNotNull())
-        .groupBy(floor_time("dt", BURST_SECONDS).alias("window_start"), "page_title")
-        .agg(F.count("*").alias("copies"), F.min("arrival_seq").alias("title_no"))
-    )
-    words = F.explode(F.array_distinct(title_words("page_title"))).alias("keyword")
-    return titles.select("window_start", "title_no", "copies", words).where(is_keyword(F.col("keyword")))
-
-
-def _frequent_keywords(mentions: DataFrame) -> DataFrame:
-    """The keywords with enough titles to be linked, each with the least ``twin`` in the very same titles.
-
-    Twins are linked with each other and with the same other keywords, so one can stand for all.
-    That keeps a long title that is posted again and again from giving a quadratic number of pairs.
-    """
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "title_no")) for half in ("high", "low")))
-    return (
-        mentions.groupBy("window_start", "keyword")
-        .agg(F.sum("copies").alias("title_count"), fingerprint.alias("titles"))
-        .where(F.col("title_count") >= MIN_SHARED_TITLES)
-        .withColumn("twin", F.min("keyword").over(Window.partitionBy("window_start", "titles")))
-        .drop("titles")
-    )
-
-
-def _shared_title_links(mentions: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Link frequent keywords. Pairs whose title counts are too far apart are never formed."""
-    keyword_sets = (
-        mentions.join(frequent.where(F.col("keyword") == F.col("twin")), ["window_start", "keyword"])
-        .groupBy("window_start", "title_no", F.col("copies").alias("weight"))
-        .agg(F.sort_array(F.collect_list(F.struct("title_count", "keyword"))).alias("members"))
-    )
-    pairs = shared_counts(
-        keyword_sets,
-        ["window_start"],
-        can_pair=lambda rarer, commoner: LINK_ONE_IN * rarer["title_count"] >= commoner["title_count"],
-    )
-    linked = (F.col("shared") >= MIN_SHARED_TITLES) & (LINK_ONE_IN * F.col("shared") >= F.col("second.title_count"))
-    return pairs.where(linked).select(
-        "window_start", F.col("first.keyword").alias("first"), F.col("second.keyword").alias("second")
-    )

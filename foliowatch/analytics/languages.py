@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from foliowatch.functions.clock import DAY, MINUTE, period_number
 from foliowatch.functions.ratios import rounded_ratio
-from foliowatch.functions.sketches import distinct_estimate
 
 MOVING_AVERAGE_MINUTES = 60
 
@@ -20,7 +19,7 @@ def minute_metrics(events: DataFrame) -> DataFrame:
         .groupBy(F.window("dt", "1 minute"), "domain")
         .agg(
             F.count("*").alias("new_page_count"),
-            distinct_estimate("user_name").alias("unique_authors"),
+            F.approx_count_distinct("user_name").alias("unique_authors"),
             rounded_ratio(F.sum("title_length"), F.count("title_length")).alias("average_title_length"),
         )
         .select(F.col("window.start").alias("window_start"), "*")

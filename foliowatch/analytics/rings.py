@@ -11,39 +11,47 @@ from pyspark.sql import functions as F
 
 from foliowatch.functions.titles import title_hosts
 from foliowatch.operators.graphs import connected_components, nearest_sources
-from foliowatch.operators.salting import salted_join
+from foliowatch.operators.joins import narrow_to, salted_join
 
-
-def _node(name: str, is_host: bool) -> Column:
-    """Accounts sort before hosts, so the least node of a ring is its least account."""
-    return F.struct(F.lit(is_host).alias("is_host"), F.col(name).alias("name"))
-
-
-def _postings(events: DataFrame) -> DataFrame:
-    linking = events.where(F.col("user_name").isNotNull() & F.col("page_title").contains("://"))
-    hosts = linking.select("user_name", F.explode(title_hosts("page_title")).alias("host")).distinct()
-    return hosts.select(_node("user_name", False).alias("src"), _node("host", True).alias("dst"))
+# Prefixes of the graph's nodes. Accounts sort before hosts, so a ring's least node is its least account.
+_ACCOUNT, _HOST = "account:", "host:"
 
 
 def link_rings(events: DataFrame) -> DataFrame:
     """Give every account that posted a link its ring, named after its least account, and the ring's size."""
-    nodes = connected_components(_postings(events)).select("node.*", F.col("component.name").alias("ring_id"))
-    sizes = nodes.groupBy("ring_id").agg(
-        F.count_if(~F.col("is_host")).alias("ring_accounts"), F.count_if("is_host").alias("ring_hosts")
+    nodes = connected_components(_postings(events))
+    is_account = F.col("node").startswith(_ACCOUNT)
+    sizes = nodes.groupBy("component").agg(
+        F.count_if(is_account).alias("ring_accounts"), F.count_if(~is_account).alias("ring_hosts")
     )
-    accounts = nodes.where(~F.col("is_host")).select(F.col("name").alias("user_name"), "ring_id")
-    return salted_join(accounts, sizes, ["ring_id"], spread_by=["user_name"]).select(
-        "user_name", "ring_id", "ring_accounts", "ring_hosts"
+    return salted_join(nodes.where(is_account), sizes, ["component"], spread_by=["node"]).select(
+        _name("node").alias("user_name"), _name("component").alias("ring_id"), "ring_accounts", "ring_hosts"
     )
 
 
 def ring_distances(events: DataFrame, reviews: DataFrame) -> DataFrame:
     """Count the shared hosts between each account and the nearest one with a confirmed spam page."""
-    authorships = events.select("user_name", "page_id").dropna().distinct()
-    confirmed = authorships.join(reviews.where("is_spam").select("page_id").distinct(), "page_id", "left_semi")
-    reached = nearest_sources(_postings(events), confirmed.select(_node("user_name", False).alias("node")))
-    return reached.where(~F.col("node.is_host")).select(
-        F.col("node.name").alias("user_name"),
+    spam_pages = reviews.where("is_spam").select("page_id").distinct()
+    authorships = narrow_to(events.select("user_name", "page_id").dropna(), spam_pages, ["page_id"])
+    confirmed = salted_join(authorships.distinct(), spam_pages, ["page_id"], spread_by=["user_name"])
+    reached = nearest_sources(_postings(events), confirmed.select(_node(_ACCOUNT, "user_name").alias("node")))
+    return reached.where(F.col("node").startswith(_ACCOUNT)).select(
+        _name("node").alias("user_name"),
         (F.col("distance") / 2).cast("int").alias("hops"),
-        F.col("source.name").alias("nearest_confirmed"),
+        _name("source").alias("nearest_confirmed"),
     )
+
+
+def _node(prefix: str, name: str) -> Column:
+    return F.concat(F.lit(prefix), name)
+
+
+def _name(account_node: str) -> Column:
+    return F.substr(account_node, F.lit(len(_ACCOUNT) + 1))
+
+
+def _postings(events: DataFrame) -> DataFrame:
+    """One edge from each host to each account that posted it."""
+    linking = events.where(F.col("user_name").isNotNull() & F.col("page_title").contains("://"))
+    hosts = linking.select("user_name", F.explode(title_hosts("page_title")).alias("host")).distinct()
+    return hosts.select(_node(_HOST, "host").alias("src"), _node(_ACCOUNT, "user_name").alias("dst"))

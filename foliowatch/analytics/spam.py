@@ -37,15 +37,28 @@ def account_tallies(events: DataFrame) -> DataFrame:
 
 
 def high_severity_alerts(tallies: DataFrame, max_pages: int = MAX_HUMAN_PAGES) -> DataFrame:
-    """Flag, in whole windows of ``account_tallies``, hasty humans and new accounts on several domains.
-
-    An account counts as new if it has no more edits in all than pages in the window.
-    """
+    """Flag, in whole windows of ``account_tallies``, hasty humans and new accounts on several domains."""
     accounts = tallies.groupBy(*window_bounds(), "user_name", "user_is_bot").agg(
         F.sum("pages").alias("total_pages_created"),
         F.count("domain").alias("unique_domains_count"),
         F.max("user_edit_count").alias("user_edit_count"),
     )
+    return _suspicious(accounts, max_pages)
+
+
+def growing_high_alerts(events: DataFrame, max_pages: int = MAX_HUMAN_PAGES) -> DataFrame:
+    """Find the high-severity alerts with a single aggregation, which a stream can run in update mode."""
+    window = F.window("dt", f"{BURST_MINUTES} minutes", "1 minute")
+    accounts = events.groupBy(window, "user_name", "user_is_bot").agg(
+        F.count("*").alias("total_pages_created"),
+        F.size(F.collect_set("domain")).cast("long").alias("unique_domains_count"),
+        F.max("user_edit_count").alias("user_edit_count"),
+    )
+    return _suspicious(accounts.select(*window_bounds(), "*").drop("window"), max_pages)
+
+
+def _suspicious(accounts: DataFrame, max_pages: int) -> DataFrame:
+    """An account counts as new if it has no more edits in all than pages in the window."""
     pages = F.col("total_pages_created")
     hasty_human = (pages > max_pages) & ~F.col("user_is_bot")
     roaming_newcomer = (F.col("unique_domains_count") > 1) & (F.col("user_edit_count") <= pages)

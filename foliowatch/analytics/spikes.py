@@ -14,7 +14,7 @@ from foliowatch.functions.ratios import rounded_ratio
 from foliowatch.operators.ranking import top_per_key
 
 SLOT_SECONDS = 5 * MINUTE
-MIN_SPIKE_RATIO = 3
+MIN_SPIKE_RATIO = 3.0
 SAMPLE_TITLES = 2
 
 
@@ -70,48 +70,45 @@ def provisional_spikes(
     whenever its peak grows. ``noticed_at`` is the arrival time of the last delivery counted, and
     the samples are titles from that minute.
     """
-    arrivals = (
-        deliveries.where(F.col("dt").isNotNull())
-        .groupBy(
-            floor_time("dt", SLOT_SECONDS).alias("window_start"),
-            "domain",
-            period_number("arrived_at", MINUTE).alias("minute"),
-        )
-        .agg(
-            F.count("*").alias("new_page_count"),
-            F.max("arrived_at").alias("noticed_at"),
-            F.min(_titled()).alias("first_title"),
-            F.max(_titled()).alias("last_title"),
-        )
-        .unionByName(earlier_counts.select("window_start", "domain", "new_page_count"), allowMissingColumns=True)
+    arrivals = deliveries.where(F.col("dt").isNotNull()).groupBy(
+        floor_time("dt", SLOT_SECONDS).alias("window_start"),
+        "domain",
+        period_number("arrived_at", MINUTE).alias("minute"),
+    )
+    additions = arrivals.agg(F.count("*").alias("new_page_count"), F.max("arrived_at").alias("noticed_at")).unionByName(
+        earlier_counts.select("window_start", "domain", "new_page_count"), allowMissingColumns=True
     )
-    # The earlier counts have no minute and so come first.
+    titles = arrivals.agg(F.min(_titled()).alias("first_title"), F.max(_titled()).alias("last_title")).select(
+        F.struct("window_start", "domain", "minute").alias("arrival"), "first_title", "last_title"
+    )
+    news = _growing_spikes(additions, min_ratio).where(F.col("noticed_at") < F.col("window.end"))
+    return news.join(titles, F.struct("window_start", "domain", "minute") == F.col("arrival")).select(
+        *_alert_columns(), "noticed_at"
+    )
+
+
+def _growing_spikes(additions: DataFrame, min_ratio: float) -> DataFrame:
+    """Follow each hour through the minutes that add to its slots, and keep those that raise a spike's peak."""
+    # Additions without a minute are the earlier counts, and so come first.
     slot_so_far = Window.partitionBy("window_start", "domain").orderBy(F.asc_nulls_first("minute"))
     changes = (
-        arrivals.withColumn("slot_pages", F.sum("new_page_count").over(slot_so_far))
+        additions.withColumn("slot_pages", F.sum("new_page_count").over(slot_so_far))
         .groupBy(_hours_around("window_start"), "domain", "minute")
         .agg(
             F.sum("new_page_count").alias("pages"),
             F.count_if(F.col("slot_pages") == F.col("new_page_count")).alias("slots"),
             F.max("slot_pages").alias("peak"),
             F.max("noticed_at").alias("noticed_at"),
-            F.min("first_title").alias("first_title"),
-            F.max("last_title").alias("last_title"),
+            F.max("window_start").alias("window_start"),
         )
     )
     so_far = Window.partitionBy("window", "domain").orderBy(F.asc_nulls_first("minute"))
-    hours = changes.withColumns(
-        {
-            "pages": F.sum("pages").over(so_far),
-            "slots": F.sum("slots").over(so_far),
-            "peak": F.max("peak").over(so_far),
-        }
-    )
+    totals = {"pages": F.sum("pages"), "slots": F.sum("slots"), "peak": F.max("peak")}
     spiking_peak = F.when(_is_spike(min_ratio), F.col("peak")).otherwise(0)
     return (
-        hours.withColumn("is_news", spiking_peak > F.lag(spiking_peak, 1, 0).over(so_far))
-        .where(F.col("is_news") & (F.col("noticed_at") < F.col("window.end")))
-        .select(*_alert_columns(), "noticed_at")
+        changes.withColumns({name: total.over(so_far) for name, total in totals.items()})
+        .withColumn("is_news", spiking_peak > F.lag(spiking_peak, 1, 0).over(so_far))
+        .where("is_news")
     )
 
 

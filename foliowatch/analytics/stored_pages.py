@@ -18,13 +18,13 @@ def winning_rows(deliveries: DataFrame, layout: TableLayout) -> DataFrame:
 
 
 def merge_events(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Lay the winning rows of a stream over the stored events.
+    """Lay the winning rows of a stream over the stored events, keeping the winners' columns.
 
     Only stored rows within the stream's span of time can be replaced; all others skip the join.
     """
     contested = F.col("dt").between(*time_span(winners, "dt"))
     survivors = stored.where(contested).join(winners, list(PAGE_EVENTS.keys), "left_anti")
-    return stored.where(~contested).unionByName(survivors).unionByName(winners.select(stored.columns))
+    return stored.where(~contested).unionByName(survivors).select(winners.columns).union(winners)
 
 
 def change_set(stored: DataFrame, deliveries: DataFrame) -> DataFrame:

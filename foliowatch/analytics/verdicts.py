@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foliowatch.functions.clock import HOUR, shift_time
 from foliowatch.functions.titles import TITLE_RULES, TitleRules
-from foliowatch.operators.scans import MICROSECOND_BLOCKS, with_next_mark
+from foliowatch.operators.ranges import with_next_mark
 
 REVIEW_WAIT_SECONDS = HOUR
 
@@ -47,13 +47,13 @@ def match_reviews(alerts: DataFrame, reviews: DataFrame, wait_seconds: int = REV
     """
     verdicts = reviews.dropna(subset=["page_id", "reviewed_at", "is_spam"]).select(
         "page_id",
-        F.unix_micros("reviewed_at").alias("position"),
+        F.col("reviewed_at").alias("position"),
         F.struct("reviewed_at", (~F.col("is_spam")).alias("dismissed")).alias("mark"),
     )
-    waiting = alerts.select("arrival_seq", "page_id", "arrived_at", F.unix_micros("arrived_at").alias("position"))
+    waiting = alerts.select("arrival_seq", "page_id", "arrived_at", F.col("arrived_at").alias("position"))
     in_time = F.col("mark.reviewed_at") <= shift_time("arrived_at", wait_seconds)
     decision = F.when(F.col("mark.dismissed"), "dismissed").otherwise("confirmed")
-    return with_next_mark(waiting, verdicts, ["page_id"], MICROSECOND_BLOCKS).select(
+    return with_next_mark(waiting, verdicts, ["page_id"]).select(
         "arrival_seq",
         "page_id",
         "arrived_at",

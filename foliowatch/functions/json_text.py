@@ -19,19 +19,23 @@ _BASIC_TIME = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(?:(\d\d)(?:[.,](\d+))?)?(Z|[+
 _USUAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
 
-def parse_document(text: Column, fields: str) -> Column:
-    """Parse text against a fixed schema. Read the result with ``is_object`` and ``document_fields``.
+def with_document(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add the struct ``name``: text parsed against a fixed schema, or null unless it is one JSON object.
+
+    A field that is missing or of another type is null, and the other fields are kept.
 
     Spark stops at the end of the first JSON value and keeps what it got from a cut-off one. The
     text is therefore parsed inside an envelope whose last field is reached only if the text is
     exactly one whole value.
     """
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}'))
-    schema = f"values array<struct<{fields}>>, whole boolean, faulty string"
-    return F.from_json(envelope, schema, _READ_OPTIONS)
+    parsed = F.from_json(envelope, f"values array<struct<{fields}>>, whole boolean, faulty string", _READ_OPTIONS)
+    # Later filters aren't pushed below a generator, where each mention of a field would parse the text again.
+    documents = rows.withColumn(name, F.explode(F.array(parsed)))
+    return documents.withColumn(name, F.when(_is_object(F.col(name)), F.get(F.col(name)["values"], 0)))
 
 
-def is_object(document: Column) -> Column:
+def _is_object(document: Column) -> Column:
     """Whether a parsed document is one valid JSON object, whatever the types of its fields."""
     values = document["values"]
     single = document["whole"] & (F.size(values) == 1) & F.get(values, 0).isNotNull()
@@ -40,11 +44,6 @@ def is_object(document: Column) -> Column:
     return F.coalesce(single & sound, F.lit(False))
 
 
-def document_fields(document: Column) -> Column:
-    """The struct of a parsed document's fields; null unless it is a valid object."""
-    return F.when(is_object(document), F.get(document["values"], 0))
-
-
 def iso_time(text: Column) -> Column:
     """ISO 8601 text as a timestamp, in UTC if it names no zone; null for any other text."""
     parts = "$1-$2-$3T$4:$5:$6.$7$8"

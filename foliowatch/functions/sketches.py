@@ -13,8 +13,3 @@ def distinct_sketch(text: Column | str) -> Column:
     """Aggregate the non-null values of a text column into a summary."""
     # Spark's sketch skips empty strings; the prefix makes an empty name count like any other.
     return F.hll_sketch_agg(F.concat(F.lit("="), text), REGISTER_BITS)
-
-
-def distinct_estimate(text: Column | str) -> Column:
-    """Aggregate a text column into an estimate of its number of distinct non-null values."""
-    return F.hll_sketch_estimate(distinct_sketch(text))

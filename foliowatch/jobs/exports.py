@@ -37,5 +37,5 @@ def exported_messages(spark: SparkSession, path: str) -> DataFrame:
 def write_domain_order(events: DataFrame, path: str) -> DataFrame:
     """Write the history to a new folder, numbered and sorted domain by domain, and return a scan of it."""
     pages = history_by_domain(events)
-    pages.orderBy("domain", "row_no").write.parquet(path)
+    pages.sortWithinPartitions("domain", "row_no").write.parquet(path)
     return events.sparkSession.read.schema(pages.schema).parquet(path)

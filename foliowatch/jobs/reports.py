@@ -11,16 +11,20 @@ from foliowatch.analytics.editors import editor_profiles
 from foliowatch.analytics.hourly import REPORT_HOURS, finished_hours, hourly_report
 from foliowatch.analytics.stored_pages import merge_events, winning_rows
 from foliowatch.functions.clock import HOUR, floor_time, hour_start, time_span, within
+from foliowatch.operators.joins import narrow_to
 from foliowatch.schemas import EDITOR_PATTERNS, HOURLY_ACTIVITY, PAGE_EVENTS
-from foliowatch.session import materialize
+from foliowatch.scratch import materialize
 from foliowatch.workspace import Workspace
 
+# The columns of an event that the two reports depend on.
+REPORTED_COLUMNS = ["user_name", "dt", "user_is_bot", "domain"]
 
-def run_reports(workspace: Workspace, events: DataFrame, run_time: datetime) -> DataFrame:
+
+def run_reports(workspace: Workspace, events: DataFrame, run_time: datetime, hours: int = REPORT_HOURS) -> DataFrame:
     """Run the whole batch application, and return the rows and pages that each table then holds."""
-    write_recent_hours(workspace, events, run_time)
+    write_recent_hours(workspace, events, run_time, hours)
     write_editor_profiles(workspace, events)
-    hours, editors = (
+    hourly, editors = (
         workspace.table(layout)
         .read()
         .select(
@@ -30,12 +34,10 @@ def run_reports(workspace: Workspace, events: DataFrame, run_time: datetime) ->
         )
         for layout, pages in ((HOURLY_ACTIVITY, "pages_created"), (EDITOR_PATTERNS, "total_pages"))
     )
-    return hours.union(editors)
+    return hourly.union(editors)
 
 
-def write_recent_hours(
-    workspace: Workspace, events: DataFrame, run_time: datetime, hours: int = REPORT_HOURS
-) -> None:
+def write_recent_hours(workspace: Workspace, events: DataFrame, run_time: datetime, hours: int = REPORT_HOURS) -> None:
     """Write the reports of the last finished hours before the run time."""
     rebuild_hours(workspace, events, *finished_hours(run_time, hours))
 
@@ -62,18 +64,17 @@ def refresh_hours(workspace: Workspace, stored: DataFrame, deliveries: DataFrame
     is returned with zeros and removed from the table.
     """
     table = workspace.table(HOURLY_ACTIVITY)
-    winners = materialize(winning_rows(deliveries, PAGE_EVENTS), "winners")
-    touched = materialize(winners.select(floor_time("dt", HOUR).alias("hour")).distinct(), "touched-hours")
-    start, last = time_span(touched, "hour")
-    end = last + timedelta(hours=1)
+    winners = _winners(deliveries)
+    first, last = time_span(winners, "dt")
+    start, end = hour_start(first), hour_start(last) + timedelta(hours=1)
+    hour = floor_time("dt", HOUR)
 
-    affected = stored.where(within("dt", start, end)).join(
-        touched, floor_time("dt", HOUR) == F.col("hour"), "left_semi"
-    )
-    before = table.read(start, end).join(touched, "hour", "left_semi")
+    affected = narrow_to(stored.where(within("dt", start, end)), winners, [hour])
     changes = (
-        before.select("hour", "domain", F.col("pages_created").alias("pages_before"))
+        table.read(start, end)
+        .select("hour", "domain", F.col("pages_created").alias("pages_before"))
         .join(hourly_report(merge_events(affected, winners)), ["hour", "domain"], "full")
+        .join(winners.select(hour.alias("hour")).distinct(), "hour", "left_semi")
         .fillna(0)
     )
     changes = materialize(changes, "hour-changes")
@@ -83,13 +84,20 @@ def refresh_hours(workspace: Workspace, stored: DataFrame, deliveries: DataFrame
 
 def refresh_editor_profiles(workspace: Workspace, stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Recompute only the profiles of accounts that deliveries touch, and return them with ``pages_before``."""
-    winners = materialize(winning_rows(deliveries, PAGE_EVENTS), "winners")
-    touched = materialize(winners.select("user_name").distinct(), "touched-accounts")
-    affected = stored.join(touched, "user_name", "left_semi")
-    profiles = editor_profiles(merge_events(affected, winners))
-    changes = profiles.join(affected.groupBy("user_name").count(), "user_name", "left").select(
-        "user_name", F.zeroifnull("count").alias("pages_before"), *profiles.drop("user_name").columns
+    winners = _winners(deliveries)
+    affected = narrow_to(stored, winners, ["user_name"])
+    touched = (
+        affected.select("user_name", F.lit(True).alias("was_stored"))
+        .union(winners.select("user_name", F.lit(False)))
+        .groupBy("user_name")
+        .agg(F.count_if("was_stored").alias("pages_before"), F.bool_and("was_stored").alias("untouched"))
+        .where(~F.col("untouched"))
+        .drop("untouched")
     )
-    changes = materialize(changes, "profile-changes")
+    changes = materialize(touched.join(editor_profiles(merge_events(affected, winners)), "user_name"), "profiles")
     workspace.table(EDITOR_PATTERNS).upsert(changes)
     return changes
+
+
+def _winners(deliveries: DataFrame) -> DataFrame:
+    return materialize(winning_rows(deliveries, PAGE_EVENTS).select(REPORTED_COLUMNS), "winners")

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.analytics.editors import MIN_PROFILE_PAGES, gap_histogram
-from foliowatch.models.scoring import learn_and_score
-from foliowatch.session import materialize
+from foliowatch.models.scoring import learn, with_score
 
 # The share of an account's gaps up to each of these lengths describes its rhythm.
 GAP_MARKS_SECONDS = (1, 3, 10, 30, 100, 600)
@@ -58,6 +57,6 @@ def account_features(events: DataFrame) -> DataFrame:
 
 def score_accounts(history: DataFrame, live: DataFrame) -> DataFrame:
     """Learn from the accounts of the history, and give those of the live events a ``bot_score``."""
-    training = materialize(account_features(history), "account-examples")
-    scored = learn_and_score(training, account_features(live), "bot_score", REGULARIZATION)
+    model = learn(account_features(history), REGULARIZATION)
+    scored = with_score(model, account_features(live), "bot_score")
     return scored.select("user_name", "page_count", F.col("label").alias("flagged_bot"), "bot_score")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.functions.clock import HOUR, floor_time, hour_start, period_number, shift_time, time_span
-from foliowatch.session import materialize
+from foliowatch.scratch import materialize
 
 HOURS_PER_DAY = 24
 # For a domain's level, each day counts this much of the day after it.

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliowatch.scratch import materialize
+
 UNINFORMED_SCORE = 0.5
 MAX_ITERATIONS = 20
+TOLERANCE = 1e-4
 
 
-def learn_and_score(training: DataFrame, targets: DataFrame, name: str, regularization: float) -> DataFrame:
-    """Learn a boolean ``label`` from ``features``, and add its probability to the targets as ``name``.
-
-    Without examples of both labels nothing can be learnt, and every target gets the same score.
-    """
+def learn(examples: DataFrame, regularization: float) -> LogisticRegressionModel | None:
+    """Learn a boolean ``label`` from ``features``. Without examples of both labels there is no model."""
+    training = materialize(examples.select("features", F.col("label").cast("double")), "examples")
     if training.select("label").distinct().count() < 2:
-        return targets.withColumn(name, F.lit(UNINFORMED_SCORE))
-    examples = training.select("features", F.col("label").cast("double"))
-    model = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=regularization, tol=1e-4).fit(examples)
-    return model.transform(targets).select(*targets.columns, vector_to_array("probability")[1].alias(name))
+        return None
+    return LogisticRegression(maxIter=MAX_ITERATIONS, regParam=regularization, tol=TOLERANCE).fit(training)
+
+
+def with_score(model: LogisticRegressionModel | None, rows: DataFrame, name: str) -> DataFrame:
+    """Replace ``features`` by the probability ``name`` of the label, the same for all rows without a model."""
+    if model is None:
+        return rows.withColumn(name, F.lit(UNINFORMED_SCORE)).drop("features")
+    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name)).drop("features")

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliowatch.session import materialize
+from foliowatch.scratch import materialize
 
 SEGMENTS = 5
 MAX_ITERATIONS = 60

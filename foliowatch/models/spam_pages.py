@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from foliowatch.analytics.verdicts import page_labels
 from foliowatch.functions.clock import time_span
 from foliowatch.functions.titles import TITLE_RULES
-from foliowatch.models.scoring import learn_and_score
-from foliowatch.session import materialize
+from foliowatch.models.scoring import learn, with_score
+from foliowatch.scratch import materialize
 
 HELD_OUT = timedelta(hours=6)
 WORD_BUCKETS = 2**12
@@ -50,6 +50,6 @@ def score_newest_pages(pages: DataFrame, reviews: DataFrame, held_out: timedelta
     timed = materialize(pages.where(F.col("dt").isNotNull()), "pages")
     is_new = F.col("dt") > time_span(timed, "dt")[1] - held_out
     labels = page_labels(reviews)
-    training = materialize(page_features(timed.where(~is_new).join(labels, "page_id")), "spam-examples")
-    scored = learn_and_score(training, page_features(timed.where(is_new)), "spam_score", REGULARIZATION)
+    model = learn(page_features(timed.where(~is_new).join(labels, "page_id")), REGULARIZATION)
+    scored = with_score(model, page_features(timed.where(is_new)), "spam_score")
     return scored.join(labels, "page_id", "left").select("page_id", "label", "spam_score")

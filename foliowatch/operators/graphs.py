@@ -1,63 +1,38 @@
 """Graph algorithms as repeated joins. Every step is written out, so a lost executor costs one step.
 
-Edges are rows of ``src`` and ``dst``. Nodes are non-null values of any orderable type, structs included.
+Edges are rows of ``src`` and ``dst``, neither of them null.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliowatch.operators.salting import with_group_value
-from foliowatch.session import materialize, scratch_folder
+from foliowatch.operators.joins import with_group_value
+from foliowatch.scratch import Steps, materialize, scratch_folder
 
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
-
-
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return with_group_value(edges, ["src"], ["dst"], F.min, "dst", "least")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach every node's larger neighbours to the least node around it."""
-    return (
-        _with_least_neighbour(_both_ways(edges))
-        .where(F.col("dst") > F.col("src"))
-        .select(F.col("dst").alias("src"), F.least("src", "least").alias("dst"))
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach every node and its smaller neighbours to the least of them."""
-    moved = F.when(F.col("dst") == F.col("least"), F.col("src")).otherwise(F.col("dst"))
-    return _with_least_neighbour(edges).select(moved.alias("src"), F.col("least").alias("dst")).distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other edge."""
-    degrees = _both_ways(edges).groupBy("src").agg(
-        F.count("*").alias("edges"), F.count_if(F.col("dst") < F.col("src")).alias("downward")
-    )
-    return degrees.where("downward > 0 AND edges > 1").isEmpty()
+# A task contracts this many Arrow batches at a time: a million edges under Spark's default batch size.
+BATCHES_PER_CONTRACTION = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Return ``node`` and ``component``, the least node it is connected with. Loops are ignored.
+    """Return ``node`` and ``component``, the least node it is connected with. Nodes are text.
 
     Alternating star contraction (Kiveris et al., "Connected Components in MapReduce and Beyond")
     never adds edges, and its number of steps grows with the logarithm of a component's size.
+    Loops are ignored.
     """
-    downward = edges.where(F.col("src") != F.col("dst")).select(
-        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
-    )
-    stars = materialize(downward.distinct(), "components")
+    steps = Steps(edges.sparkSession, "components")
+    stars = steps.advance(_contract_in_tasks(edges.select("src", "dst").repartitionByRange("src", "dst")))
     while not _only_stars(stars):
-        stars = materialize(_small_star(materialize(_large_star(stars), "components")), "components")
+        stars = steps.advance(_large_star(stars))
+        stars = steps.advance(_small_star(stars))
     centres = stars.select(F.col("dst").alias("src"), "dst").distinct()
     return stars.unionByName(centres).toDF("node", "component")
 
@@ -94,13 +69,74 @@ def follow_pointers(pointers: DataFrame, starts: DataFrame) -> DataFrame:
     """Return every ``node`` on the paths that lead from the nodes of ``starts`` along ``pointers``.
 
     Each node has at most one pointer and there are no cycles. Every step doubles the reach of the
-    pointers, so a path of length n takes about log2(n) steps.
+    pointers, so a path of length n takes about log2(n) steps. A node that isn't reached yet, and at
+    which no pointer lands any more, lies on no path and is dropped.
     """
-    reached = starts.select("node")
-    jumps = materialize(pointers, "jumps")
-    while not jumps.isEmpty():
-        landed = jumps.join(reached, F.col("src") == F.col("node"), "left_semi").select("dst")
-        reached = materialize(reached.union(landed).distinct(), "reached")
-        doubled = jumps.toDF("src", "via").join(jumps.toDF("via", "dst"), "via")
-        jumps = materialize(doubled.select("src", "dst"), "jumps")
-    return reached
+    steps = Steps(pointers.sparkSession, "pointers")
+    marked = pointers.toDF("node", "next").join(starts.select("node", F.lit(True).alias("reached")), "node", "left")
+    nodes = steps.advance(marked.fillna({"reached": False}))
+    while not nodes.where(F.col("reached") & F.col("next").isNotNull()).isEmpty():
+        jumps = nodes.where(F.col("next").isNotNull())
+        landings = jumps.groupBy(F.col("next").alias("node")).agg(F.bool_or("reached").alias("landed"))
+        alive = nodes.join(landings, "node", "full").select(
+            "node",
+            (F.col("reached") | F.col("landed")).alias("reached"),
+            # The end of a path looks itself up, so that the many ends don't share the key null.
+            F.coalesce("next", "node").alias("via"),
+        )
+        onward = jumps.select(F.col("node").alias("via"), "next")
+        nodes = steps.advance(alive.where(F.col("reached").isNotNull()).join(onward, "via", "left").drop("via"))
+    return nodes.where("reached").select("node").union(starts.select("node")).distinct()
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
+
+
+def _contract_in_tasks(edges: DataFrame) -> DataFrame:
+    """Replace the edges that a task sees together by stars around their least nodes, which saves steps."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in itertools.batched(batches, BATCHES_PER_CONTRACTION):
+            ends = pa.chunked_array([batch[side] for side in ("src", "dst") for batch in chunk])
+            nodes = pc.unique(ends).sort()
+            pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+            least = np.arange(len(nodes))
+            while (least[pairs[0]] != least[pairs[1]]).any():
+                np.minimum.at(least, least[pairs].max(axis=0), least[pairs].min(axis=0))
+                while (least[least] != least).any():
+                    least = least[least]
+            leaves = np.flatnonzero(least != np.arange(len(nodes)))
+            yield pa.record_batch({"src": nodes.take(leaves), "dst": nodes.take(least[leaves])})
+
+    return edges.mapInArrow(contract, "src string, dst string")
+
+
+def _with_least_neighbour(edges: DataFrame) -> DataFrame:
+    return with_group_value(edges, ["src"], ["dst"], F.min, "dst", "least")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Attach every node's larger neighbours to the least node around it."""
+    return (
+        _with_least_neighbour(_both_ways(edges))
+        .where(F.col("dst") > F.col("src"))
+        .select(F.col("dst").alias("src"), F.least("src", "least").alias("dst"))
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach every node and its smaller neighbours to the least of them."""
+    moved = F.when(F.col("dst") == F.col("least"), F.col("src")).otherwise(F.col("dst"))
+    return _with_least_neighbour(edges).select(moved.alias("src"), F.col("least").alias("dst")).distinct()
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other edge."""
+    degrees = (
+        _both_ways(edges)
+        .groupBy("src")
+        .agg(F.count("*").alias("edges"), F.count_if(F.col("dst") < F.col("src")).alias("downward"))
+    )
+    return degrees.where("downward > 0 AND edges > 1").isEmpty()

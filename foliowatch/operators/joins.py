@@ -1,4 +1,4 @@
-"""Joins that spread the rows of a hot key over the cluster."""
+"""Joins that spread the rows of a hot key over the cluster, or spare them the shuffle altogether."""
 
 from __future__ import annotations
 
@@ -7,13 +7,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foliowatch.session import shuffle_partitions
+
 MIN_SALTS = 32
+# Keys are broadcast as hashes of 8 bytes, which makes a table of about 64 MB at most.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
-def _with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add a salt that is a hash of the row, so that a retried task deals its rows the same way."""
-    salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+def narrow_to(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[Column | str], max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Drop rows whose keys don't occur in ``wanted`` where they are read, if few keys are wanted.
+
+    This only saves work for an exact join that follows: no wanted row is dropped, but others may stay.
+    """
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct()
+    if hashes.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def salted_join(
@@ -46,3 +57,9 @@ def with_group_value(
     partials = salted.groupBy(*keys, "_salt").agg(aggregate(value).alias(name))
     totals = partials.withColumn(name, aggregate(name).over(Window.partitionBy(*keys)))
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")
+
+
+def _with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add a salt that is a hash of the row, so that a retried task deals its rows the same way."""
+    salts = max(MIN_SALTS, shuffle_partitions(rows.sparkSession))
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliowatch.session import materialize
+from foliowatch.scratch import materialize
 
 
 def top_per_key(
@@ -38,8 +38,7 @@ def number_rows(
     """
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     placed = materialize(
-        ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}),
-        "ranges",
+        ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}), "ranges"
     )
     runs = placed.groupBy(*keys, "_range").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range"))

@@ -1,4 +1,8 @@
-"""Running aggregates along an ordered axis, computed in parallel blocks (prefix scans)."""
+"""Running aggregates and lags along an ordered axis, computed in parallel pieces (prefix scans).
+
+A plain window sorts all rows of a key in one task. These operators cut the key into pieces, run
+the window inside each, and pass one row per piece on to the later ones.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliowatch.operators.salting import salted_join
+from foliowatch.scratch import materialize
+from foliowatch.session import shuffle_partitions
 
-# Block widths in bits, finest first. A block at one level holds at most 2**bits rows.
-# Any 64-bit numbers: no level, the top one included, can exceed about four million rows.
-SEQUENCE_BLOCKS = (20, 22)
-# Epoch microseconds: blocks of 17 seconds, which leaves the top level 5,150 rows per day.
-MICROSECOND_BLOCKS = (24,)
+# ``with_previous`` works on blocks of 2**16 consecutive positions.
+BLOCK_BITS = 16
 
 
 class Fold(NamedTuple):
@@ -29,89 +31,46 @@ MAX = Fold(F.max, F.greatest)
 MIN = Fold(F.min, F.least)
 
 
-def fold_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    value: str,
-    fold: Fold,
-    name: str,
-    block_bits: Sequence[int],
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], fold: Fold, value: str, name: str
 ) -> DataFrame:
-    """Add ``name``: the fold of ``value`` over the key's rows at smaller positions, null if none.
+    """Add ``name``: the fold of ``value`` over the key's rows up to and including this one.
 
-    ``position`` is an integer that is unique within a key; neither may be null. Each row is folded
-    with the earlier rows of its own block. What earlier blocks contribute comes from the same
-    scan over the blocks' totals, one level up.
+    Rows with a null key must have a null value. The pieces are ranges of equal size, however the
+    rows crowd on the axis; only rows that tie in ``order`` can't be parted. The ranges are written
+    out because their bounds come from a sample and differ between runs.
     """
-
-    def earlier(partition: Sequence[str]) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-        return fold.aggregate(value).over(frame)
-
-    if not block_bits:
-        return rows.withColumn(name, earlier(keys))
-
-    block = f"_block{len(block_bits)}"
-    carry = f"_carry{len(block_bits)}"
-    blocked = rows.withColumn(block, F.shiftright(position, block_bits[0]))
-    totals = blocked.groupBy(*keys, block).agg(fold.aggregate(value).alias(value))
-    carries = fold_before(totals, keys, block, value, fold, carry, block_bits[1:]).drop(value)
-    return (
-        blocked.withColumn(name, earlier([*keys, block]))
-        .join(carries, [*keys, block])
-        .select(*rows.columns, fold.combine(F.col(name), F.col(carry)).alias(name))
-    )
-
-
-def count_in_ranges(
-    points: DataFrame, ranges: DataFrame, keys: Sequence[str], block_bits: Sequence[int]
-) -> DataFrame:
-    """Count the points before and inside each range without joining points to ranges.
-
-    ``points`` has the keys and an integer ``position``. ``ranges`` has distinct rows with the keys
-    and ``low <= high``, both included. Each range gains ``points_before`` and ``points_inside``,
-    read off one running count at its two ends, so wide ranges cost no more than narrow ones.
-    """
-    ends = ranges.withColumn("position", F.explode(F.array(F.col("low"), F.col("high") + 1)))
-    marks = (
-        points.select(*keys, "position", F.lit(1).alias("points"))
-        .unionByName(ends.select(*keys, "position", F.lit(0).alias("points")))
-        .groupBy(*keys, "position")
-        .agg(F.sum("points").alias("points"), (F.min("points") == 0).alias("is_end"))
-    )
-    counts = (
-        fold_before(marks, keys, "position", "points", SUM, "passed", block_bits)
-        .where("is_end")
-        .select(*keys, "position", F.zeroifnull("passed").alias("passed"))
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a range's first key can have begun in an earlier one, so there is at most one carry per range.
+    carries = (
+        ranged.groupBy(*keys, "_range")
+        .agg(fold.aggregate(value).alias("_carry"))
+        .withColumn("_carry", fold.aggregate("_carry").over(earlier_ranges))
+        .where(F.col("_carry").isNotNull())
     )
+    in_range = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        salted_join(ends, counts, [*keys, "position"], spread_by=ranges.columns)
-        .groupBy(*ranges.columns)
-        .agg(
-            F.min("passed").alias("points_before"),
-            (F.max("passed") - F.min("passed")).alias("points_inside"),
-        )
+        ranged.repartitionById(shuffle_partitions(rows.sparkSession), F.col("_range"))
+        .withColumn(name, fold.aggregate(value).over(in_range))
+        .join(F.broadcast(carries), [*keys, "_range"], "left")
+        .select(*rows.columns, fold.combine(F.col(name), F.col("_carry")).alias(name))
     )
 
 
-def with_next_mark(
-    rows: DataFrame, marks: DataFrame, keys: Sequence[str], block_bits: Sequence[int]
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str, block_bits: int = BLOCK_BITS
 ) -> DataFrame:
-    """Give each row the first ``mark`` of its key at or after its ``position``: a forward as-of join.
+    """Add ``name``: the ``value`` of the key's row at the next smaller position, null for its first row.
 
-    Both sides have the keys and an integer ``position``. Marks must sort like their positions;
-    among those at one position the least is taken. Rows without one, or with a null key, get null.
+    ``position`` is an integer that is unique within a key, so a block of positions has a bounded
+    number of rows. Neither it nor ``value`` may be null.
     """
-    axis = (
-        marks.select(*keys, "position", "mark")
-        .unionByName(rows.select(*keys, "position"), allowMissingColumns=True)
-        .groupBy(*keys, (-F.col("position")).alias("backwards"))
-        .agg(F.min("mark").alias("mark"), F.bool_or(F.col("mark").isNull()).alias("asked"))
-    )
-    found = (
-        fold_before(axis, keys, "backwards", "mark", MIN, "later", block_bits)
-        .where("asked")
-        .select(*keys, (-F.col("backwards")).alias("position"), F.coalesce("mark", "later").alias("mark"))
+    in_block = Window.partitionBy(*keys, "_block").orderBy(position)
+    lagged = rows.withColumn("_block", F.shiftright(position, block_bits)).withColumns(
+        {name: F.lag(value).over(in_block), "_next": F.lead(position).over(in_block)}
     )
-    return salted_join(rows, found, [*keys, "position"], spread_by=rows.columns, how="left")
+    is_edge = F.col(name).isNull() | F.col("_next").isNull()
+    across_blocks = F.lag(value).over(Window.partitionBy(*keys).orderBy(position))
+    edges = lagged.where(is_edge).withColumn(name, F.coalesce(name, across_blocks))
+    return lagged.where(~is_edge).unionByName(edges).drop("_block", "_next")

@@ -13,48 +13,43 @@ def with_pause_start(rows: DataFrame, key: str, time: str, pause_seconds: int) -
     """Add ``pause_start``, the time of the row that opened the pause in which a row lies.
 
     A key's first row opens a pause, and so does its first row at or after the end of each pause.
-    Keys and times must not be null; rows should be reduced to one per key and time beforehand.
+    Keys and times must not be null, and each pair of them must occur once.
 
-    Time is cut into blocks as long as a pause. A row that follows a whole pause of silence opens
-    one for certain. Every row points at the row that would open the next pause if it opened one
-    itself, and the paths from the certain rows along these pointers visit all the others.
+    A row that follows a whole pause of silence opens one for certain. Every row points at the row
+    that would open the next pause if it opened one itself, and the paths from the certain rows
+    along these pointers visit all the other openers. Time is cut into blocks as long as a pause,
+    and rows meet only the rows of neighbouring blocks.
     """
     block = period_number(time, pause_seconds).alias("block")
-    pause_end = shift_time(time, pause_seconds)
-    instants = rows.select(key, time, block)
-    blocks = instants.groupBy(key, "block").agg(F.min(time).alias(time), F.max(pause_end).alias("busy_until"))
-    certain = (
-        blocks.withColumn("busy_until", F.lag("busy_until").over(Window.partitionBy(key).orderBy("block")))
-        .where(F.col("busy_until").isNull() | (F.col("busy_until") <= F.col(time)))
-        .select(F.struct(key, time).alias("node"))
+    instants = rows.select(F.col(key).alias("key"), F.col(time).alias("time"), block)
+    pauses = _openers(instants, pause_seconds).select(
+        F.col("key").alias(key),
+        F.col("time").alias("pause_start"),
+        F.explode(F.array(*(period_number("time", pause_seconds) + ahead for ahead in (0, 1)))).alias("block"),
     )
+    inside = (F.col("pause_start") <= F.col(time)) & (F.col(time) < shift_time("pause_start", pause_seconds))
+    return rows.select("*", block).join(pauses, [key, "block"]).where(inside).select(*rows.columns, "pause_start")
 
-    # A pause ends in the block after its own. The next row lies there too, or begins the block after.
-    candidates = instants.unionByName(blocks.select(key, time, (F.col("block") - 1).alias("block")))
-    ends = instants.select(
-        key, pause_end.alias(time), (F.col("block") + 1).alias("block"), F.col(time).alias("opened")
+
+def _openers(instants: DataFrame, pause_seconds: int) -> DataFrame:
+    pause_end = shift_time("time", pause_seconds)
+    quiet_since = F.lag("quiet_from").over(Window.partitionBy("key").orderBy("block"))
+    block_firsts = (
+        instants.groupBy("key", "block")
+        .agg(F.min("time").alias("time"), F.max(pause_end).alias("quiet_from"))
+        .select("key", "time", "block", F.coalesce(quiet_since <= F.col("time"), F.lit(True)).alias("certain"))
     )
-    backwards = Window.partitionBy(key, "block").orderBy(F.desc(time))
+
+    # A pause ends in the block after its own. The next row lies there too, or begins the block after.
+    firsts = block_firsts.withColumn("block", F.explode(F.array(F.col("block"), F.col("block") - 1)))
+    candidates = instants.withColumn("certain", F.lit(False)).unionByName(firsts)
+    ends = instants.withColumns({"opened": F.col("time"), "time": pause_end, "block": F.col("block") + 1})
+    candidate = F.when(F.col("opened").isNull(), F.struct("time", (~F.col("certain")).alias("in_doubt")))
     pointers = (
         ends.unionByName(candidates, allowMissingColumns=True)
-        .withColumn("next", F.min(F.when(F.col("opened").isNull(), F.col(time))).over(backwards))
-        .where(F.col("opened").isNotNull() & F.col("next").isNotNull())
-        .select(
-            F.struct(key, F.col("opened").alias(time)).alias("src"),
-            F.struct(key, F.col("next").alias(time)).alias("dst"),
-        )
-    )
-
-    openers = follow_pointers(pointers, certain).select("node.*").withColumn("block", block)
-    pauses = openers.select(
-        key,
-        F.col(time).alias("pause_start"),
-        pause_end.alias("pause_end"),
-        F.explode(F.array(F.col("block"), F.col("block") + 1)).alias("block"),
-    )
-    return (
-        rows.withColumn("block", block)
-        .join(pauses, [key, "block"])
-        .where((F.col("pause_start") <= F.col(time)) & (F.col(time) < F.col("pause_end")))
-        .select(*rows.columns, "pause_start")
+        .withColumn("next", F.min(candidate).over(Window.partitionBy("key", "block").orderBy(F.desc("time"))))
+        .where(F.col("opened").isNotNull() & F.col("next.in_doubt"))
+        .select(F.struct("key", F.col("opened").alias("time")).alias("src"), F.struct("key", "next.time").alias("dst"))
     )
+    starts = block_firsts.where("certain").select(F.struct("key", "time").alias("node"))
+    return follow_pointers(pointers, starts).select("node.*")

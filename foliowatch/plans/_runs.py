@@ -1,4 +1,4 @@
-"""The two ways in which the ready-made queries run a streaming job over the captured deliveries."""
+"""The ways in which the ready-made queries run a streaming job over the captured deliveries."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliowatch.functions.clock import HOUR, period_number
 from foliowatch.sources.replay import Replay
 from foliowatch.sources.tables import read_table, stream_table
+from foliowatch.streaming.alerts import AlertStream
 from foliowatch.streaming.runner import Mode, StreamRunner
 from foliowatch.workspace import Workspace
 
@@ -25,6 +26,11 @@ def run_backlog(spark: SparkSession, data_dir: str, *jobs: Job, table: str = "pa
     return runner.workspace
 
 
+def run_alert(spark: SparkSession, data_dir: str, alert: AlertStream) -> DataFrame:
+    """Publish an alert for the deliveries as one backlog, and read it back from its topic."""
+    return alert.read(run_backlog(spark, data_dir, alert.start))
+
+
 def run_replay(spark: SparkSession, data_dir: str, start: Job) -> Workspace:
     """Run a job live, with one micro-batch for each six-hour UTC block in which deliveries arrived."""
     deliveries = read_table(spark, data_dir, "page_creations")

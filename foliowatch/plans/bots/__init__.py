@@ -11,10 +11,11 @@ from foliowatch.analytics.bots import flood_incidents
 from foliowatch.analytics.thresholds import threshold_sweep
 from foliowatch.functions.clock import floor_time
 from foliowatch.models.bot_accounts import score_accounts
-from foliowatch.plans._runs import ARRIVAL_BLOCK_SECONDS, run_backlog, run_replay
+from foliowatch.plans._runs import ARRIVAL_BLOCK_SECONDS, run_alert, run_backlog, run_replay
 from foliowatch.schemas import BOT_ACTIVITY_METRICS
 from foliowatch.sources.tables import read_table
-from foliowatch.streaming.alerts import BOT_FLOOD, BOT_SHARE, flood_update_log, start_flood_updates
+from foliowatch.streaming.alerts import bot_flood, bot_share
+from foliowatch.streaming.provisional import flood_update_log, start_flood_updates
 from foliowatch.streaming.tables import start_bot_metrics
 
 
@@ -32,12 +33,12 @@ def stream_late_row_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bot_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on minutes in which the bots' percentage of new pages passes a threshold."""
-    return BOT_SHARE.read(run_backlog(spark, data_dir, BOT_SHARE.start))
+    return run_alert(spark, data_dir, bot_share())
 
 
 def stream_bot_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when one bot creates more than 50 pages within ten minutes."""
-    return BOT_FLOOD.read(run_backlog(spark, data_dir, BOT_FLOOD.start))
+    return run_alert(spark, data_dir, bot_flood())
 
 
 def stream_flood_alert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +50,11 @@ def stream_flood_alert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bot_alert_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both kinds of bot alert to one topic as JSON messages, and read them back."""
-    workspace = run_backlog(spark, data_dir, BOT_SHARE.start, BOT_FLOOD.start)
-    floods = BOT_FLOOD.read_messages(workspace).select(
+    workspace = run_backlog(spark, data_dir, bot_share().start, bot_flood().start)
+    floods = bot_flood().read_messages(workspace).select(
         F.lit("flood").alias("kind"), "window_start", "user_name", "bot_pages", "message"
     )
-    shares = BOT_SHARE.read_messages(workspace).select(
+    shares = bot_share().read_messages(workspace).select(
         F.lit("share").alias("kind"), "window_start", F.col("bot_count").alias("bot_pages"), "message"
     )
     return floods.unionByName(shares, allowMissingColumns=True)

@@ -31,6 +31,11 @@ def editor_patterns_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_editor_profiles(workspace, stored, read_table(spark, data_dir, "page_creations"))
 
 
+def editor_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every stored page the time since its account's page before, to look into single editing runs."""
+    return editors.page_gaps(read_table(spark, data_dir, "page_events"))
+
+
 def editor_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each editor's pauses beyond their mean, to tell machine-like rhythm from human work."""
     return editors.gap_profiles(read_table(spark, data_dir, "page_events"))

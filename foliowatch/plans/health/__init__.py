@@ -1,4 +1,4 @@
-"""The health of the feed and of delivery."""
+"""The health of the feed, of delivery and of the alert topics."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliowatch.analytics import delivery
 from foliowatch.sources.tables import read_table
+from foliowatch.streaming.alerts import all_alerts, hourly_volume
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +27,8 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stretches in which the stream delivered nothing, and how many events each held up."""
     return delivery.outages(read_table(spark, data_dir, "page_creations"))
+
+
+def hourly_alert_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per hour what each of the seven alert rules raises, to size topics and moderators' shifts."""
+    return hourly_volume(read_table(spark, data_dir, "page_creations"), all_alerts())

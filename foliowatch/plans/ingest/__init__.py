@@ -14,7 +14,7 @@ from foliowatch.sources.messages import inspect_messages, parse_messages
 from foliowatch.sources.tables import read_table, stream_table
 from foliowatch.streaming import ingest
 from foliowatch.streaming.application import count_outputs, start_application
-from foliowatch.streaming.runner import StreamRunner
+from foliowatch.streaming.runner import Mode, StreamRunner
 from foliowatch.streaming.tables import start_page_upserts
 from foliowatch.workspace import Workspace
 
@@ -44,7 +44,7 @@ def streaming_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the system end to end: feed to messages to stored events to reports of all finished hours."""
     workspace = Workspace.scratch(spark)
-    with StreamRunner(workspace) as runner:
+    with StreamRunner(workspace, Mode.BACKLOG) as runner:
         ingest.start_feed_ingest(runner, stream_table(spark, data_dir, "feed_events"))
         runner.wait()
         start_page_upserts(runner, parse_messages(ingest.stream_new_pages(workspace)), PAGE_EVENTS)

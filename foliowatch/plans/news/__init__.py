@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from foliowatch.analytics import keywords, spikes
-from foliowatch.plans._runs import run_backlog
+from foliowatch.analytics import keywords, spikes, stories
+from foliowatch.plans._runs import run_alert, run_backlog, run_replay
 from foliowatch.sources.tables import read_table
-from foliowatch.streaming.alerts import ACTIVITY_SPIKE, KEYWORD_BURST
+from foliowatch.streaming import alerts, provisional
 from foliowatch.streaming.heavy_keywords import read_heavy_keywords, start_keyword_summary
-from foliowatch.streaming.slots import read_provisional_spikes, read_slot_counts, start_slot_counts
+from foliowatch.streaming.slots import read_slot_counts, start_slot_counts
 
 
 def stream_activity_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a domain's busiest five minutes reach three times its five-minute mean over an hour."""
-    return ACTIVITY_SPIKE.read(run_backlog(spark, data_dir, ACTIVITY_SPIKE.start))
+    return run_alert(spark, data_dir, alerts.activity_spike())
 
 
 def stream_provisional_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on spikes while their hour is still open, each with its time of issue."""
-    return read_provisional_spikes(run_backlog(spark, data_dir, partial(start_slot_counts, alert_early=True)))
+    return provisional.read_spikes(run_backlog(spark, data_dir, provisional.start_spikes))
 
 
 def stream_domain_five_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +39,13 @@ def spike_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_keyword_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a title word occurs at least five times within a ten-minute window."""
-    return KEYWORD_BURST.read(run_backlog(spark, data_dir, KEYWORD_BURST.start))
+    return run_alert(spark, data_dir, alerts.keyword_burst())
+
+
+def stream_provisional_keyword_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the stream live, alerting on each keyword burst at once and again whenever it grows."""
+    alert = provisional.keyword_burst()
+    return alert.read(run_replay(spark, data_dir, alert.start))
 
 
 def breaking_news_stories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ def keyword_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge keywords that burst together into stories, so that one event gives one alert, not many."""
-    return keywords.story_clusters(read_table(spark, data_dir, "page_creations"))
+    return stories.story_clusters(read_table(spark, data_dir, "page_creations"))
 
 
 def approx_heavy_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

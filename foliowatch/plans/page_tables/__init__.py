@@ -10,13 +10,13 @@ from foliowatch.plans._runs import run_backlog
 from foliowatch.schemas import PAGE_EVENTS, PAGES_BY_DOMAIN, PAGES_BY_ID, TableLayout
 from foliowatch.sources.tables import read_table, stream_table
 from foliowatch.streaming.novelty import start_redelivery_filter, unique_deliveries
-from foliowatch.streaming.runner import StreamRunner
+from foliowatch.streaming.runner import Mode, StreamRunner
 from foliowatch.streaming.tables import start_page_upserts
 from foliowatch.workspace import Workspace
 
 
 def _upsert_stream(workspace: Workspace, data_dir: str, layout: TableLayout) -> DataFrame:
-    with StreamRunner(workspace) as runner:
+    with StreamRunner(workspace, Mode.BACKLOG) as runner:
         start_page_upserts(runner, stream_table(workspace.spark, data_dir, "page_creations"), layout)
     return workspace.table(layout).read()
 

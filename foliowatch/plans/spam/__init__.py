@@ -10,26 +10,32 @@ from foliowatch.analytics import rings, spam
 from foliowatch.analytics.stored_pages import winning_rows
 from foliowatch.analytics.verdicts import evaluate_rules
 from foliowatch.models.spam_pages import score_newest_pages
-from foliowatch.plans._runs import run_backlog
+from foliowatch.plans._runs import run_alert, run_backlog, run_replay
 from foliowatch.schemas import PAGES_BY_ID, THINNED_SPAM_ALERTS
 from foliowatch.sources.tables import read_table, stream_table
-from foliowatch.streaming.alerts import SPAM_HIGH, SPAM_LOW, SPAM_MEDIUM
+from foliowatch.streaming import alerts, provisional
 from foliowatch.streaming.moderation import alert_outcomes, start_alert_cooldown, start_review_matching
 
 
 def stream_spam_low_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise a low-severity alert for each page with a very short or long title."""
-    return SPAM_LOW.read(run_backlog(spark, data_dir, SPAM_LOW.start))
+    return run_alert(spark, data_dir, alerts.spam_low())
 
 
 def stream_spam_medium_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise a medium-severity alert for each title holding a link, a phone-like number or many digits."""
-    return SPAM_MEDIUM.read(run_backlog(spark, data_dir, SPAM_MEDIUM.start))
+    return run_alert(spark, data_dir, alerts.spam_medium())
 
 
 def stream_spam_high_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise a high-severity alert for hasty humans, and for new accounts active on several domains."""
-    return SPAM_HIGH.read(run_backlog(spark, data_dir, SPAM_HIGH.start))
+    return run_alert(spark, data_dir, alerts.spam_high())
+
+
+def stream_provisional_spam_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the stream live, raising high-severity alerts while their five minutes are still running."""
+    alert = provisional.spam_high()
+    return alert.read(run_replay(spark, data_dir, alert.start))
 
 
 def stream_spam_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:

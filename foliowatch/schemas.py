@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql.types import StructType
 
 EVENT_FIELDS = ("page_title", "page_id", "user_name", "user_is_bot", "user_edit_count", "domain", "dt")
+EVENT_COLUMNS = (
+    "page_title string, page_id string, user_name string, user_is_bot boolean, user_edit_count int, "
+    "domain string, dt timestamp"
+)
 
 INPUT_SCHEMAS = {
     "feed_events": "feed_seq bigint, received_at timestamp, event_type string, body string",
     "page_messages": "message_seq bigint, appended_at timestamp, payload binary",
-    "page_creations": (
-        "arrival_seq bigint, arrived_at timestamp, page_title string, page_id string, user_name string, "
-        "user_is_bot boolean, user_edit_count int, domain string, dt timestamp"
-    ),
+    "page_creations": f"arrival_seq bigint, arrived_at timestamp, {EVENT_COLUMNS}",
     "page_events": (
-        "user_name string, page_id string, user_is_bot boolean, dt timestamp, domain string, "
-        "page_title string"
+        "user_name string, page_id string, user_is_bot boolean, dt timestamp, domain string, page_title string"
     ),
     "read_requests": (
         "request_id bigint, requested_at timestamp, endpoint string, user_name string, page_id string, "
@@ -40,6 +43,11 @@ class TableLayout:
     time_column: str | None = None
     version_column: str | None = None
 
+    @cached_property
+    def names(self) -> list[str]:
+        """The names of the columns."""
+        return StructType.fromDDL(self.columns).names
+
 
 PAGE_EVENTS = TableLayout(
     name="page_events",
@@ -51,8 +59,7 @@ PAGE_EVENTS = TableLayout(
 PAGES_BY_ID = TableLayout(
     name="pages_by_id",
     columns=(
-        "page_id string, page_title string, domain string, user_name string, user_is_bot boolean, "
-        "dt timestamp"
+        "page_id string, page_title string, domain string, user_name string, user_is_bot boolean, dt timestamp"
     ),
     keys=("page_id",),
     version_column="arrival_seq",
@@ -60,8 +67,7 @@ PAGES_BY_ID = TableLayout(
 PAGES_BY_DOMAIN = TableLayout(
     name="pages_by_domain",
     columns=(
-        "domain string, dt timestamp, page_id string, page_title string, user_name string, "
-        "user_is_bot boolean"
+        "domain string, dt timestamp, page_id string, page_title string, user_name string, user_is_bot boolean"
     ),
     keys=("domain", "dt", "page_id"),
     time_column="dt",
@@ -102,19 +108,13 @@ DOMAIN_SLOT_COUNTS = TableLayout(
 )
 THINNED_SPAM_ALERTS = TableLayout(
     name="thinned_spam_alerts",
-    columns=(
-        "arrival_seq bigint, user_name string, dt timestamp, page_title string, held_back bigint, "
-        "batch_id bigint"
-    ),
+    columns="arrival_seq bigint, user_name string, dt timestamp, page_title string, held_back bigint, batch_id bigint",
     keys=("dt", "user_name"),
     time_column="dt",
 )
 HOURLY_TOP_AUTHORS = TableLayout(
     name="hourly_top_authors",
-    columns=(
-        "hour timestamp, domain string, rank_no int, user_name string, user_is_bot boolean, "
-        "page_count bigint"
-    ),
+    columns="hour timestamp, domain string, rank_no int, user_name string, user_is_bot boolean, page_count bigint",
     keys=("hour", "domain", "rank_no"),
     time_column="hour",
 )
@@ -141,3 +141,8 @@ EDITOR_PATTERNS = TableLayout(
     ),
     keys=("user_name",),
 )
+
+PAGE_TABLES = (PAGE_EVENTS, PAGES_BY_ID, PAGES_BY_DOMAIN)
+METRIC_TABLES = (BOT_ACTIVITY_METRICS, LANGUAGE_ACTIVITY)
+# The tables that applications read: those of the live application and the two batch reports.
+SERVED_TABLES = (*PAGE_TABLES, *METRIC_TABLES, HOURLY_ACTIVITY, EDITOR_PATTERNS)

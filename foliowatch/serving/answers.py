@@ -1,7 +1,7 @@
 """Answers to a whole table of requests at once. Invalid requests get no rows.
 
 Popular accounts, pages and domains are asked for again and again, so requests are joined to the
-tables with salt, and no request is matched with more rows than it may be given.
+tables with salt, and no request is matched with more rows than the greatest limit allows.
 """
 
 from __future__ import annotations
@@ -10,18 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliowatch.analytics.editors import MIN_PROFILE_PAGES
-from foliowatch.analytics.stored_pages import number_domain_pages
 from foliowatch.functions.clock import HOUR, floor_time, period_number, shift_time
+from foliowatch.operators.joins import narrow_to, salted_join
+from foliowatch.operators.ranges import count_in_ranges, first_in_ranges
 from foliowatch.operators.ranking import top_per_key
-from foliowatch.operators.salting import salted_join
-from foliowatch.operators.scans import MICROSECOND_BLOCKS, count_in_ranges
 from foliowatch.serving.requests import ROW_LIMIT, valid_requests
 
-_NO_UPPER_BOUND = 2**62
-
-
-def _look_up(requests: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    return salted_join(requests, table, keys, spread_by=["request_id"])
+FOUND, NOT_FOUND = 200, 404
+_NO_UPPER_BOUND = 2**63 - 1
 
 
 def active_domains(requests: DataFrame, language_activity: DataFrame) -> DataFrame:
@@ -39,7 +35,8 @@ def active_domains(requests: DataFrame, language_activity: DataFrame) -> DataFra
 def pages_by_user(requests: DataFrame, page_events: DataFrame) -> DataFrame:
     """Serve each requested account's newest pages, numbered from 1."""
     asked = valid_requests(requests, "user_pages").select("request_id", "user_name", "row_limit")
-    newest = top_per_key(page_events, ["user_name"], [F.desc("dt")], ROW_LIMIT.greatest, rank="row_no")
+    pages = narrow_to(page_events, asked, ["user_name"])
+    newest = top_per_key(pages, ["user_name"], [F.desc("dt")], ROW_LIMIT.greatest, rank="row_no")
     return (
         _look_up(asked, newest, "user_name")
         .where(F.col("row_no") <= F.col("row_limit"))
@@ -50,36 +47,23 @@ def pages_by_user(requests: DataFrame, page_events: DataFrame) -> DataFrame:
 def page_by_id(requests: DataFrame, pages_by_id: DataFrame) -> DataFrame:
     """Serve the page with each requested id, whatever the case of the request's digits."""
     asked = valid_requests(requests, "page").select("request_id", F.lower("page_id").alias("page_id"))
-    return _look_up(asked, pages_by_id, "page_id").select(
+    return _look_up(asked, narrow_to(pages_by_id, asked, ["page_id"]), "page_id").select(
         "request_id", "page_id", "page_title", "domain", "user_name", "user_is_bot", "dt"
     )
 
 
 def pages_by_domain(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """Serve each requested domain's newest pages within a time range, numbered from 1.
-
-    A domain's pages are numbered newest first. Counting those after and inside a request's range
-    turns the range into a run of page numbers, which an equi-join fetches.
-    """
-    numbered = number_domain_pages(pages).withColumnRenamed("row_no", "page_no")
+    """Serve each requested domain's newest pages within a time range, numbered from 1."""
+    served = ["page_id", "page_title", "user_name", "user_is_bot", "dt"]
+    newest_first = pages.select("domain", (-F.unix_micros("dt")).alias("position"), *served)
     ranges = valid_requests(requests, "domain_pages").select(
         "request_id",
         "domain",
-        "row_limit",
         (-F.unix_micros("to_ts")).alias("low"),
         (-F.unix_micros("from_ts")).alias("high"),
+        F.col("row_limit").alias("at_most"),
     )
-    points = numbered.select("domain", (-F.unix_micros("dt")).alias("position"))
-    returned = F.least("row_limit", "points_inside").cast("int")
-    asked = (
-        count_in_ranges(points, ranges, ["domain"], MICROSECOND_BLOCKS)
-        .where(F.col("points_inside") > 0)
-        .withColumn("row_no", F.explode(F.sequence(F.lit(1), returned)))
-        .select("request_id", "domain", "row_no", (F.col("points_before") + F.col("row_no")).alias("page_no"))
-    )
-    return _look_up(asked, numbered, "domain", "page_no").select(
-        "request_id", "row_no", "page_id", "page_title", "user_name", "user_is_bot", "dt"
-    )
+    return first_in_ranges(newest_first, ranges, ["domain"], ["page_id"]).select("request_id", "row_no", *served)
 
 
 def hourly_reports(requests: DataFrame, hourly_activity: DataFrame) -> DataFrame:
@@ -100,7 +84,7 @@ def editor_patterns(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     and passes every threshold in all but the last of those.
     """
 
-    def magnitude(pages: str) -> Column:
+    def magnitude(pages: Column | str) -> Column:
         return F.floor(F.log2(F.greatest(pages, F.lit(MIN_PROFILE_PAGES))))
 
     thresholds = valid_requests(requests, "editor_patterns").select("min_pages").distinct()
@@ -114,26 +98,28 @@ def editor_patterns(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     return pairs.where(F.col("total_pages") >= F.col("min_pages")).select("min_pages", *profiles.columns)
 
 
-def response_counts(requests: DataFrame, page_events: DataFrame, pages_by_domain: DataFrame) -> DataFrame:
+def response_counts(requests: DataFrame, page_events: DataFrame, domain_pages: DataFrame) -> DataFrame:
     """Give each valid list request its ``result_count`` and ``status`` without fetching any results.
 
     Each endpoint counts a subject's points in a range: an account's pages anywhere, a domain's
     pages by time, its reports by hour, and all profiles by their number of pages.
     """
-    nobody, everywhere = F.lit(""), F.lit(0)
+    nobody, anywhere = F.lit(""), F.lit(0)
+    accounts = page_events.groupBy("user_name").agg(F.count("*").alias("pages"))
+    instants = domain_pages.groupBy("domain", F.unix_micros("dt")).count()
     reports = page_events.select("domain", period_number("dt", HOUR).alias("hour")).dropna().distinct()
-    profiles = page_events.groupBy("user_name").count().where(F.col("count") >= MIN_PROFILE_PAGES)
+    profile_sizes = accounts.where(F.col("pages") >= MIN_PROFILE_PAGES).groupBy("pages").count()
     points = (
-        page_events.select(F.lit("user_pages"), "user_name", everywhere)
-        .union(pages_by_domain.select(F.lit("domain_pages"), "domain", F.unix_micros("dt")))
-        .union(reports.select(F.lit("hourly_report"), "domain", "hour"))
-        .union(profiles.select(F.lit("editor_patterns"), nobody, "count"))
-        .toDF("endpoint", "subject", "position")
+        accounts.select(F.lit("user_pages"), "user_name", anywhere, "pages")
+        .union(instants.select(F.lit("domain_pages"), "*"))
+        .union(reports.select(F.lit("hourly_report"), "*", F.lit(1)))
+        .union(profile_sizes.select(F.lit("editor_patterns"), nobody, "*"))
+        .toDF("endpoint", "subject", "position", "weight")
     )
 
     hour, limit, no_limit = period_number("requested_at", HOUR), F.col("row_limit"), F.lit(None)
     questions = {
-        "user_pages": (F.col("user_name"), everywhere, everywhere, limit),
+        "user_pages": (F.col("user_name"), anywhere, anywhere, limit),
         "domain_pages": (F.col("domain"), F.unix_micros("from_ts"), F.unix_micros("to_ts"), limit),
         "hourly_report": (F.col("domain"), hour - F.col("hours_back"), hour - 1, no_limit),
         "editor_patterns": (nobody, F.col("min_pages"), F.lit(_NO_UPPER_BOUND), no_limit),
@@ -142,12 +128,15 @@ def response_counts(requests: DataFrame, page_events: DataFrame, pages_by_domain
     question = F.coalesce(
         *(F.when(F.col("endpoint") == name, F.struct(*parts).cast(shape)) for name, parts in questions.items())
     )
-    ranges = (
-        valid_requests(requests, *questions)
-        .withColumn("question", question)
-        .select("request_id", "endpoint", "question.*")
-    )
+    ranges = valid_requests(requests, *questions).select("request_id", "endpoint", F.inline(F.array(question)))
     found = F.least("points_inside", "at_most")
-    return count_in_ranges(points, ranges, ["endpoint", "subject"], MICROSECOND_BLOCKS).select(
-        "request_id", "endpoint", F.when(found > 0, 200).otherwise(404).alias("status"), found.alias("result_count")
+    return count_in_ranges(points, ranges, ["endpoint", "subject"]).select(
+        "request_id",
+        "endpoint",
+        F.when(found > 0, FOUND).otherwise(NOT_FOUND).alias("status"),
+        found.alias("result_count"),
     )
+
+
+def _look_up(requests: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    return salted_join(requests, table, keys, spread_by=["request_id"])

@@ -1,7 +1,7 @@
 """Answers to single requests from a workspace's tables.
 
 Each read is a filter on the columns that its table is sorted by, so most files are skipped on
-their statistics. Invalid parameters raise ValueError; what isn't found gives no rows.
+their statistics. Invalid parameters raise InvalidRequestError; what isn't found gives no rows.
 """
 
 from __future__ import annotations
@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from foliowatch import schemas
 from foliowatch.analytics.hourly import finished_hours
 from foliowatch.functions.clock import as_utc
-from foliowatch.serving.requests import DEFAULT_RANGE_SECONDS, HOURS_BACK, MIN_PAGES, ROW_LIMIT, UUID_PATTERN
+from foliowatch.serving.requests import (
+    DEFAULT_RANGE_SECONDS,
+    HOURS_BACK,
+    MIN_PAGES,
+    ROW_LIMIT,
+    UUID_PATTERN,
+    InvalidRequestError,
+)
 from foliowatch.workspace import Workspace
 
 
@@ -36,7 +43,7 @@ def pages_by_user(workspace: Workspace, user_name: str, limit: int | None = None
 def page_by_id(workspace: Workspace, page_id: str) -> DataFrame:
     """Read the page with an event id, given as a UUID in either case."""
     if not re.fullmatch(UUID_PATTERN, page_id):
-        raise ValueError(f"page_id must be a UUID, not {page_id!r}")
+        raise InvalidRequestError(f"page_id must be a UUID, not {page_id!r}")
     return workspace.table(schemas.PAGES_BY_ID).read().where(F.col("page_id") == page_id.lower())
 
 
@@ -52,7 +59,7 @@ def pages_by_domain(
     since = as_utc(since or as_utc(now) - timedelta(seconds=DEFAULT_RANGE_SECONDS))
     until = as_utc(until or now)
     if since >= until:
-        raise ValueError(f"the time range from {since} to {until} is empty")
+        raise InvalidRequestError(f"the time range from {since} to {until} is empty")
     pages = workspace.table(schemas.PAGES_BY_DOMAIN).read(since, until + timedelta.resolution)
     newest = pages.where(F.col("domain") == domain).orderBy(F.desc("dt"), "page_id")
     return newest.limit(ROW_LIMIT.resolve(limit)).select("page_id", "page_title", "user_name", "user_is_bot", "dt")

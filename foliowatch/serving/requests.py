@@ -14,6 +14,10 @@ UUID_PATTERN = "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 DEFAULT_RANGE_SECONDS = DAY
 
 
+class InvalidRequestError(ValueError):
+    """A request breaks its endpoint's parameter rules."""
+
+
 @dataclass(frozen=True)
 class NumberRule:
     """A whole-number parameter's default and its valid range, both ends included."""
@@ -28,11 +32,11 @@ class NumberRule:
         return ~F.col(self.name).between(self.least, self.greatest)
 
     def resolve(self, value: int | None) -> int:
-        """Return a valid value or the default for None; raise ValueError for any other."""
+        """Return a valid value, or the default for None."""
         if value is None:
             return self.default
         if not self.least <= value <= self.greatest:
-            raise ValueError(f"{self.name} must lie between {self.least} and {self.greatest}, not {value}")
+            raise InvalidRequestError(f"{self.name} must lie between {self.least} and {self.greatest}, not {value}")
         return value
 
 

@@ -19,6 +19,11 @@ class Folder:
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._published: set[str] = set()
 
+    @property
+    def on_local_disk(self) -> bool:
+        """Whether the folder lies in the machine's own file system."""
+        return self._files.getScheme() == "file"
+
     def child(self, name: str) -> str:
         """Return the path of a child."""
         return f"{self.path}/{name}"
@@ -39,12 +44,19 @@ class Folder:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._hadoop_path(self.path))
 
-    def publish(self, name: str, writer: DataFrameWriter) -> None:
-        """Run a write in a hidden folder, then show it as the new child ``name``."""
+    def publish(self, name: str, writer: DataFrameWriter) -> bool:
+        """Run a write in a hidden folder, then show it as the new child ``name``.
+
+        A write that leaves no bytes adds no child, and False is returned.
+        """
         hidden = self._hidden_child()
         writer.save(hidden)
+        if self._files.getContentSummary(self._hadoop_path(hidden)).getLength() == 0:
+            self._files.delete(self._hadoop_path(hidden), True)
+            return False
         self.move_in(hidden, name)
         self._published.add(name)
+        return True
 
     def publish_note(self, name: str, line: str) -> None:
         """Add a file that holds one line of text."""

@@ -8,13 +8,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from foliowatch.functions.clock import as_utc, utc_date, within
 from foliowatch.operators.ranking import first_per_key
 from foliowatch.schemas import TableLayout
 from foliowatch.session import empty_frame
 from foliowatch.sinks.folder import Folder
+from foliowatch.sinks.store import TableStore
 
 # Whenever this many layers of one size have piled up, they are merged into one.
 MERGE_FAN_IN = 8
@@ -40,14 +40,15 @@ class KeyedTable:
 
     A write costs as much as the rows it brings, however large the table, and is visible wholly or
     not at all. Writing the same rows again changes nothing, which makes replays safe. Reads
-    shuffle only the days that several layers share and scan all others as they lie.
+    shuffle only the days that several layers share and scan all others as they lie. Upserted rows
+    are also sent to ``mirror``, if there is one; removals are not.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: TableLayout) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: TableLayout, mirror: TableStore | None = None) -> None:
         self.layout = layout
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._columns = StructType.fromDDL(layout.columns).names
+        self._mirror = mirror
         self._versions = [layout.version_column] if layout.version_column else []
         self._days = ["day"] if layout.time_column else []
 
@@ -61,24 +62,26 @@ class KeyedTable:
             rows = rows.where(F.col("day") >= as_utc(start).date().isoformat())
         if end is not None:
             rows = rows.where(F.col("day") <= as_utc(end).date().isoformat())
-        return rows.where(within(self.layout.time_column, start, end)).select(*self._columns)
+        return rows.where(within(self.layout.time_column, start, end)).select(self.layout.names)
 
     def seed(self, rows: DataFrame) -> None:
         """Give a table that was never written its first rows, one per key. Any upsert beats them."""
         if not self._live_layers():
-            unversioned = rows.withColumns({name: F.lit(None).cast("long") for name in self._versions})
-            self._write(_Layer(0, 0), unversioned.withColumn("removed", F.lit(False)))
+            self.upsert(rows.withColumns({name: F.lit(None).cast("long") for name in self._versions}))
 
     def upsert(self, rows: DataFrame, remove: Column | None = None) -> None:
         """Insert or replace rows, one per key. The keys of rows that meet ``remove`` are deleted."""
-        number = max((layer.last for layer in self._live_layers()), default=0) + 1
-        removed = F.lit(False) if remove is None else remove
-        self._write(_Layer(number, number), rows.withColumn("removed", removed))
+        number = max((layer.last + 1 for layer in self._live_layers()), default=0)
+        layer = _Layer(number, number)
+        if not self._write(layer, rows.withColumn("removed", F.lit(False) if remove is None else remove)):
+            return
+        if self._mirror:
+            self._mirror.upsert(self._scan([layer]).where(~F.col("removed")), self.layout)
+        # The first layer may be a whole history, so only ``compact`` rewrites it.
         size = 1
-        while number % (size * MERGE_FAN_IN) == 0:
+        while number > 0 and number % (size * MERGE_FAN_IN) == 0:
             size *= MERGE_FAN_IN
-        if size > 1:
-            self._merge([layer for layer in self._live_layers() if layer.first > number - size])
+        self._merge([layer for layer in self._live_layers() if layer.first > number - size])
 
     def replace_range(self, rows: DataFrame, start: datetime | None, end: datetime | None) -> None:
         """Make the rows with ``start <= time < end`` exactly the given ones, whose keys aren't null."""
@@ -113,18 +116,19 @@ class KeyedTable:
         # Layers stay for one more merge after their own, so that running reads can finish.
         for layer in self._outdated_layers():
             self._folder.retire(layer.name)
-        self._write(_Layer(layers[0].first, layers[-1].last), self._newest_rows(layers))
+        merged, rows = _Layer(layers[0].first, layers[-1].last), self._newest_rows(layers)
+        self._write(merged, rows.where(~F.col("removed")) if merged.first == 0 else rows)
 
-    def _write(self, layer: _Layer, rows: DataFrame) -> None:
+    def _write(self, layer: _Layer, rows: DataFrame) -> bool:
         time = self.layout.time_column
         days = [utc_date(time).alias("day")] if time else []
         order = [*self._days, *(F.desc(key) if key == time else key for key in self.layout.keys)]
         clustered = (
-            rows.select(*self._columns, *self._versions, "removed", *days)
+            rows.select(*self.layout.names, *self._versions, "removed", *days)
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
         )
-        self._folder.publish(layer.name, clustered.write.format("parquet").partitionBy(*self._days))
+        return self._folder.publish(layer.name, clustered.write.format("parquet").partitionBy(*self._days))
 
     def _newest_rows(self, layers: list[_Layer]) -> DataFrame:
         rows = self._scan(layers)

@@ -24,12 +24,11 @@ def encode_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.select(to_message(*fields).alias("value"))
 
 
-def decode_alerts(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Undo ``encode_alerts`` for rows of the given schema, keeping the text as ``message``."""
-    fields = [field for field in schema if field.name not in _WINDOW_COLUMNS]
-    window = StructType.fromDDL("window struct<start:timestamp, end:timestamp>")
-    parsed = messages.withColumn("alert", F.from_json("value", StructType([*window, *fields])))
-    flat = parsed.select("value", "alert.*").select("*", *window_bounds())
+def decode_alerts(messages: DataFrame, columns: str) -> DataFrame:
+    """Undo ``encode_alerts`` for rows with the given columns, keeping the text as ``message``."""
+    schema = StructType.fromDDL(columns)
+    parsed = F.from_json("value", f"window struct<start:timestamp, end:timestamp>, {columns}")
+    flat = messages.select("value", F.inline(F.array(parsed))).drop(*_WINDOW_COLUMNS).select("*", *window_bounds())
     return flat.select(*schema.names, F.col("value").alias("message"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliowatch.functions.json_text import document_fields, iso_time, parse_document
+from foliowatch.functions.json_text import iso_time, with_document
 from foliowatch.sources.messages import event_message
 
 # Where each event field lies in a feed body.
@@ -32,13 +32,12 @@ _TEXT_BODY = _BODY_FIELDS.format(flag="string", count="string")
 
 def _flatten(feed: DataFrame, body_fields: str) -> DataFrame:
     """Replace ``body`` by the event fields and ``skipped``, the reason not to pass the event on."""
-    parsed = feed.withColumn("body", parse_document(F.col("body"), body_fields))
     skipped = (
         F.when(~F.col("event_type").eqNullSafe(DATA_EVENT_TYPE), "not_message")
         .when(F.col("body").isNull(), "malformed")
         .when(F.col("body.meta.domain") == TEST_DOMAIN, "canary")
     )
-    return parsed.withColumn("body", document_fields(F.col("body"))).select(
+    return with_document(feed, "body", F.col("body"), body_fields).select(
         "feed_seq",
         "received_at",
         skipped.alias("skipped"),

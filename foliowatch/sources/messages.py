@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliowatch.functions.json_text import document_fields, iso_time, parse_document, to_message
+from foliowatch.functions.json_text import iso_time, to_message, with_document
 from foliowatch.schemas import EVENT_FIELDS
 
 MESSAGE_FIELDS = (
@@ -30,8 +30,7 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
     parsed = (
-        messages.withColumn("_document", parse_document(text, MESSAGE_FIELDS))
-        .withColumn("_fields", document_fields(F.col("_document")))
+        with_document(messages, "_fields", text, MESSAGE_FIELDS)
         .select(*messages.columns, "_fields", "_fields.*")
         .withColumn("dt", iso_time(F.col("dt")))
     )

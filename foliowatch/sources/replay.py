@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from foliowatch.session import scratch_folder
+from foliowatch.scratch import scratch_folder
 from foliowatch.sinks.folder import Folder
 
 

@@ -1,17 +1,18 @@
-"""The seven alert streams, and the log of flood alerts that are issued while they grow."""
+"""The seven alert streams: how each is found and where it is published."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.analytics import bots, keywords, spam, spikes
-from foliowatch.schemas import INPUT_SCHEMAS
-from foliowatch.session import empty_frame
-from foliowatch.sinks.batch_log import BatchLog
+from foliowatch.functions.clock import HOUR, floor_time
+from foliowatch.functions.titles import TITLE_RULES, TitleRules
+from foliowatch.schemas import EVENT_COLUMNS
 from foliowatch.sinks.topics import decode_alerts, encode_alerts
 from foliowatch.streaming.runner import StreamRunner
 from foliowatch.workspace import Workspace
@@ -20,43 +21,54 @@ NEWS_TOPIC = "breaking-news-alerts"
 BOT_TOPIC = "bot-alerts"
 SPAM_TOPIC = "spam-alerts"
 
+_WINDOW = "window_start timestamp, window_end timestamp"
+_FLAGGED_EVENT = f"arrival_seq bigint, {EVENT_COLUMNS}, severity string"
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def stamped(alerts: DataFrame) -> DataFrame:
-    """Add ``alert_time``, the time of issue."""
-    return alerts.withColumn("alert_time", F.current_timestamp())
+@dataclass(frozen=True)
+class Thresholds:
+    """The levels at which the windowed alerts are raised."""
+
+    min_spike_ratio: float = spikes.MIN_SPIKE_RATIO
+    min_keyword_occurrences: int = keywords.MIN_BURST_OCCURRENCES
+    max_bot_percent: float = bots.MAX_BOT_PERCENT
+    max_flood_pages: int = bots.MAX_FLOOD_PAGES
+    max_human_pages: int = spam.MAX_HUMAN_PAGES
+
+
+THRESHOLDS = Thresholds()
 
 
 @dataclass(frozen=True)
 class AlertStream:
-    """One kind of alert: how it is found and where it is published.
+    """One kind of alert, published as JSON messages that hold ``columns``.
 
     ``detect`` runs on the stream of deliveries. If it aggregates, ``lateness`` is how long its
     windows wait for stragglers; each alert is then published once, when its window closes. A
     window's rows all close in one micro-batch, so ``conclude`` can finish the work on them with
-    operations that streams don't allow. Use ``dataclasses.replace`` to set other thresholds.
+    operations that streams don't allow. ``rereads`` says that it goes over them more than once.
     """
 
     name: str
     topic: str
+    columns: str
     detect: Transform
     lateness: str | None = None
     conclude: Transform | None = None
-    with_alert_time: bool = False
+    rereads: bool = False
 
     def start(self, runner: StreamRunner, deliveries: DataFrame) -> None:
         """Start publishing this alert."""
 
         def publish(batch: DataFrame, batch_id: int) -> None:
-            alerts = self._concluded(batch)
-            messages = encode_alerts(stamped(alerts) if self.with_alert_time else alerts)
-            runner.topics.publish(messages, self.topic, self.name, batch_id)
+            publish_alerts(runner, self._concluded(batch), self.topic, self.name, batch_id)
 
-        if self.lateness is None:
-            runner.to_writer(self.name, self.detect(deliveries), publish)
-        else:
-            runner.to_merger(self.name, self.detect(runner.with_closing_windows(deliveries, self.lateness)), publish)
+        if self.lateness:
+            deliveries = runner.with_closing_windows(self.name, deliveries, self.lateness)
+        start = runner.to_merger if self.rereads else runner.to_writer
+        start(self.name, self.detect(deliveries), publish)
 
     def find(self, deliveries: DataFrame) -> DataFrame:
         """Compute the same alerts from a table of deliveries, without a stream."""
@@ -64,8 +76,7 @@ class AlertStream:
 
     def read_messages(self, workspace: Workspace) -> DataFrame:
         """Read the published alerts as typed rows, each with its JSON ``message``."""
-        schema = self.find(empty_frame(workspace.spark, INPUT_SCHEMAS["page_creations"])).schema
-        return decode_alerts(workspace.topics.read(self.topic, self.name), schema)
+        return decode_alerts(workspace.topics.read(self.topic, self.name), self.columns)
 
     def read(self, workspace: Workspace) -> DataFrame:
         """Read the published alerts as typed rows."""
@@ -75,38 +86,104 @@ class AlertStream:
         return self.conclude(detected) if self.conclude else detected
 
 
-ACTIVITY_SPIKE = AlertStream(
-    "activity_spike_alerts", NEWS_TOPIC, spikes.activity_spikes, lateness="1 hour", with_alert_time=True
-)
-KEYWORD_BURST = AlertStream(
-    "keyword_burst_alerts",
-    NEWS_TOPIC,
-    keywords.title_tallies,
-    lateness="10 minutes",
-    conclude=keywords.keyword_bursts,
-    with_alert_time=True,
-)
-BOT_SHARE = AlertStream("bot_share_alerts", BOT_TOPIC, bots.bot_share_alerts, lateness="1 minute")
-BOT_FLOOD = AlertStream("bot_flood_alerts", BOT_TOPIC, bots.bot_floods, lateness="10 minutes")
-SPAM_LOW = AlertStream("spam_low_alerts", SPAM_TOPIC, spam.low_severity_alerts)
-SPAM_MEDIUM = AlertStream("spam_medium_alerts", SPAM_TOPIC, spam.medium_severity_alerts)
-SPAM_HIGH = AlertStream(
-    "spam_high_alerts", SPAM_TOPIC, spam.account_tallies, lateness="2 minutes", conclude=spam.high_severity_alerts
-)
-ALERT_STREAMS = (ACTIVITY_SPIKE, KEYWORD_BURST, BOT_SHARE, BOT_FLOOD, SPAM_LOW, SPAM_MEDIUM, SPAM_HIGH)
-
-
-def flood_update_log(workspace: Workspace) -> BatchLog:
-    """Return the log of growing floods. ``arrived_at`` is that of the last row counted in an entry."""
-    schema = "window_start timestamp, window_end timestamp, user_name string, bot_pages bigint, arrived_at timestamp"
-    return BatchLog(workspace.spark, workspace.table_path("flood_updates"), schema)
-
-
-def start_flood_updates(runner: StreamRunner, deliveries: DataFrame, lateness: str | None = "10 minutes") -> None:
-    """Log a flood as soon as it holds, and again after each micro-batch that adds to it.
-
-    Without a lateness allowance no row is too late, and no window's count is ever released.
-    """
-    events = runner.with_lateness(deliveries, lateness) if lateness else deliveries
-    floods = bots.bot_floods(events, latest=("arrived_at",))
-    runner.to_writer("flood_updates", floods, flood_update_log(runner.workspace).append, "update")
+def publish_alerts(runner: StreamRunner, alerts: DataFrame, topic: str, producer: str, batch_id: int) -> None:
+    """Send one micro-batch of alerts to a topic. News alerts get ``alert_time``, their time of issue."""
+    if topic == NEWS_TOPIC:
+        alerts = alerts.withColumn("alert_time", F.current_timestamp())
+    runner.topics.publish(encode_alerts(alerts), topic, producer, batch_id)
+
+
+def activity_spike(min_ratio: float = spikes.MIN_SPIKE_RATIO) -> AlertStream:
+    """A domain's busiest five minutes reach a multiple of its mean over an hour."""
+    return AlertStream(
+        "activity_spike_alerts",
+        NEWS_TOPIC,
+        f"{_WINDOW}, alert_type string, domain string, pages_last_5min bigint, avg_pages_per_5min double, "
+        "spike_ratio double, sample_pages array<string>",
+        partial(spikes.activity_spikes, min_ratio=min_ratio),
+        lateness="1 hour",
+    )
+
+
+def keyword_burst(min_occurrences: int = keywords.MIN_BURST_OCCURRENCES) -> AlertStream:
+    """A title word occurs often within ten minutes."""
+    return AlertStream(
+        "keyword_burst_alerts",
+        NEWS_TOPIC,
+        f"{_WINDOW}, alert_type string, keyword string, occurrences bigint, domains array<string>, "
+        "sample_pages array<string>",
+        keywords.title_tallies,
+        lateness="10 minutes",
+        conclude=partial(keywords.keyword_bursts, min_occurrences=min_occurrences),
+        rereads=True,
+    )
+
+
+def bot_share(max_percent: float = bots.MAX_BOT_PERCENT) -> AlertStream:
+    """Bots make more than some percentage of a minute's pages."""
+    return AlertStream(
+        "bot_share_alerts",
+        BOT_TOPIC,
+        f"{_WINDOW}, bot_count bigint, human_count bigint, bot_activity double, bot_activity_percentage string",
+        partial(bots.bot_share_alerts, max_percent=max_percent),
+        lateness="1 minute",
+    )
+
+
+def bot_flood(max_pages: int = bots.MAX_FLOOD_PAGES) -> AlertStream:
+    """One bot makes too many pages within ten minutes."""
+    return AlertStream(
+        "bot_flood_alerts",
+        BOT_TOPIC,
+        f"{_WINDOW}, user_name string, bot_pages bigint",
+        partial(bots.bot_floods, max_pages=max_pages),
+        lateness="10 minutes",
+    )
+
+
+def spam_low(rules: TitleRules = TITLE_RULES) -> AlertStream:
+    """A title is very short or very long."""
+    return AlertStream("spam_low_alerts", SPAM_TOPIC, _FLAGGED_EVENT, partial(spam.low_severity_alerts, rules=rules))
+
+
+def spam_medium(rules: TitleRules = TITLE_RULES) -> AlertStream:
+    """A title holds a link, a phone-like number or many digits."""
+    detect = partial(spam.medium_severity_alerts, rules=rules)
+    return AlertStream("spam_medium_alerts", SPAM_TOPIC, _FLAGGED_EVENT, detect)
+
+
+def spam_high(max_pages: int = spam.MAX_HUMAN_PAGES) -> AlertStream:
+    """Within five minutes, a person makes too many pages or a new account posts to several domains."""
+    return AlertStream(
+        "spam_high_alerts",
+        SPAM_TOPIC,
+        f"{_WINDOW}, user_name string, user_is_bot boolean, total_pages_created bigint, "
+        "unique_domains_count bigint, user_edit_count int, severity string",
+        spam.account_tallies,
+        lateness="2 minutes",
+        conclude=partial(spam.high_severity_alerts, max_pages=max_pages),
+    )
+
+
+def all_alerts(thresholds: Thresholds = THRESHOLDS, rules: TitleRules = TITLE_RULES) -> list[AlertStream]:
+    """Return the seven alerts of the live application."""
+    return [
+        activity_spike(thresholds.min_spike_ratio),
+        keyword_burst(thresholds.min_keyword_occurrences),
+        bot_share(thresholds.max_bot_percent),
+        bot_flood(thresholds.max_flood_pages),
+        spam_low(rules),
+        spam_medium(rules),
+        spam_high(thresholds.max_human_pages),
+    ]
+
+
+def hourly_volume(deliveries: DataFrame, alerts: Sequence[AlertStream]) -> DataFrame:
+    """Count what alerts raise on a table of deliveries, by the UTC hour of their window's start or their page."""
+
+    def raised(alert: AlertStream) -> DataFrame:
+        hour = floor_time("window_start" if alert.lateness else "dt", HOUR)
+        return alert.find(deliveries).select(hour, F.lit(alert.name), F.lit(alert.topic))
+
+    keys = ["hour", "alert_name", "topic"]
+    return reduce(DataFrame.union, map(raised, alerts)).toDF(*keys).groupBy(keys).agg(F.count("*").alias("alert_count"))

@@ -7,20 +7,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliowatch import schemas
+from foliowatch.schemas import METRIC_TABLES, PAGE_TABLES
 from foliowatch.sources.messages import parse_messages
 from foliowatch.sources.tables import stream_folder
-from foliowatch.streaming.alerts import ALERT_STREAMS
+from foliowatch.streaming.alerts import THRESHOLDS, Thresholds, all_alerts
+from foliowatch.streaming.provisional import start_provisional_alerts
 from foliowatch.streaming.runner import Mode, StreamRunner
 from foliowatch.streaming.tables import start_bot_metrics, start_language_activity, start_page_upserts
 from foliowatch.workspace import Workspace
 
-PAGE_TABLES = (schemas.PAGE_EVENTS, schemas.PAGES_BY_ID, schemas.PAGES_BY_DOMAIN)
-METRIC_TABLES = (schemas.BOT_ACTIVITY_METRICS, schemas.LANGUAGE_ACTIVITY)
 
-
-def start_application(runner: StreamRunner, messages: DataFrame) -> None:
-    """Start all twelve outputs, each with a checkpoint of its own.
+def start_application(
+    runner: StreamRunner, messages: DataFrame, thresholds: Thresholds = THRESHOLDS, provisional: bool = False
+) -> None:
+    """Start all twelve outputs, each with a checkpoint of its own, and on request the provisional alerts.
 
     The topic is read and parsed once, into a Parquet log of deliveries. The outputs follow that
     log, each at its own pace and reading only the columns it needs.
@@ -36,8 +36,10 @@ def start_application(runner: StreamRunner, messages: DataFrame) -> None:
         start_page_upserts(runner, deliveries, layout)
     start_bot_metrics(runner, deliveries)
     start_language_activity(runner, deliveries)
-    for alert in ALERT_STREAMS:
+    for alert in all_alerts(thresholds):
         alert.start(runner, deliveries)
+    if provisional:
+        start_provisional_alerts(runner, deliveries, thresholds)
 
 
 def count_outputs(workspace: Workspace) -> DataFrame:
@@ -45,7 +47,7 @@ def count_outputs(workspace: Workspace) -> DataFrame:
     outputs = [
         *((f"{layout.name}_upsert", "table", workspace.table(layout).read()) for layout in PAGE_TABLES),
         *((layout.name, "table", workspace.table(layout).read()) for layout in METRIC_TABLES),
-        *((alert.name, alert.topic, workspace.topics.read(alert.topic, alert.name)) for alert in ALERT_STREAMS),
+        *((alert.name, alert.topic, workspace.topics.read(alert.topic, alert.name)) for alert in all_alerts()),
     ]
     counts = (rows.select(F.lit(name), F.lit(destination), F.count("*")) for name, destination, rows in outputs)
     return reduce(DataFrame.union, counts).toDF("output_name", "destination", "row_count")

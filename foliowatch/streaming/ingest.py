@@ -22,6 +22,16 @@ def start_feed_ingest(runner: StreamRunner, feed: DataFrame) -> None:
     runner.to_folder("feed_ingest", feed_to_messages(feed), runner.workspace.topics.path(PAGES_TOPIC))
 
 
+def start_feed_relay(runner: StreamRunner, feed: DataFrame) -> None:
+    """Send the same messages to a broker's new-pages topic, which numbers and dates them itself."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        runner.topics.publish(batch, PAGES_TOPIC, "feed_relay", batch_id)
+
+    messages = feed_to_messages(feed).select(F.col("payload").cast("string").alias("value"))
+    runner.to_writer("feed_relay", messages, publish)
+
+
 def read_new_pages(workspace: Workspace) -> DataFrame:
     """Read all messages of the new-pages topic."""
     return workspace.spark.read.schema(INPUT_SCHEMAS["page_messages"]).parquet(workspace.topics.path(PAGES_TOPIC))

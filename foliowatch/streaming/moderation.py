@@ -17,6 +17,7 @@ from foliowatch.sinks.batch_log import BatchLog
 from foliowatch.streaming.runner import StreamRunner
 from foliowatch.workspace import Workspace
 
+ALERT_OUTCOMES = "alert_outcomes"
 COOLDOWN_SECONDS = 10 * MINUTE
 MODERATION_LATENESS = "2 minutes"
 
@@ -48,7 +49,7 @@ def start_alert_cooldown(
         table.upsert(issued.select("*", "first.*", F.lit(batch_id).cast("long").alias("batch_id")))
 
     instants = (
-        low_severity_alerts(runner.with_closing_windows(deliveries, MODERATION_LATENESS))
+        low_severity_alerts(runner.with_closing_windows(table.layout.name, deliveries, MODERATION_LATENESS))
         .where(F.col("user_name").isNotNull())
         .groupBy("user_name", "dt")
         .agg(F.min(F.struct("arrival_seq", "page_title")).alias("first"), (F.count("*") - 1).alias("held_back"))
@@ -60,7 +61,7 @@ def start_alert_cooldown(
 def alert_outcomes(workspace: Workspace) -> BatchLog:
     """Return the log of link alerts with the verdicts they got."""
     schema = "arrival_seq bigint, page_id string, arrived_at timestamp, reviewed_at timestamp, outcome string"
-    return BatchLog(workspace.spark, workspace.table_path("alert_outcomes"), schema)
+    return workspace.log(ALERT_OUTCOMES, schema)
 
 
 def start_review_matching(
@@ -74,7 +75,8 @@ def start_review_matching(
     """
 
     def on_clock(stream: DataFrame, time: str) -> DataFrame:
-        return runner.with_closing_windows(stream.withColumnRenamed(time, "time"), MODERATION_LATENESS, "time")
+        renamed = stream.withColumnRenamed(time, "time")
+        return runner.with_closing_windows(ALERT_OUTCOMES, renamed, MODERATION_LATENESS, "time")
 
     alerts = on_clock(deliveries, "arrived_at").where(F.col("page_title").rlike(TITLE_RULES.url_pattern))
     verdicts = on_clock(reviews, "reviewed_at").dropna()
@@ -99,4 +101,4 @@ def start_review_matching(
         )
         log.append(outcomes, batch_id)
 
-    runner.to_merger("alert_outcomes", waiting, match)
+    runner.to_merger(ALERT_OUTCOMES, waiting, match)

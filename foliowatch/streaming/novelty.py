@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.schemas import INPUT_SCHEMAS
-from foliowatch.session import materialize
+from foliowatch.scratch import materialize
 from foliowatch.sinks.batch_log import BatchLog
 from foliowatch.streaming.runner import StreamRunner
 from foliowatch.workspace import Workspace
@@ -18,15 +18,19 @@ def first_deliveries(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep each key's earliest delivery in a stream that is written in update mode.
 
     ``dropDuplicates`` would keep any one row of a key's first micro-batch, and would shuffle all
-    copies of a hot key to one task. A running minimum is exact and combines before the shuffle.
-    It is passed on only in the batch that set it, known by the batch's time, which replays keep.
+    copies of a hot key to one task. A running minimum is exact and combines before the shuffle. It
+    is passed on as long as only one batch has brought the key. Batches are told apart by their
+    time, which replays keep.
     """
     rest = [name for name in deliveries.columns if name not in (*keys, "arrival_seq")]
     return (
         deliveries.withColumn("batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(F.min(F.struct("arrival_seq", "batch_time", *rest)).alias("first"))
-        .where(F.col("first.batch_time") == F.current_timestamp())
+        .agg(
+            F.min(F.struct("arrival_seq", *rest)).alias("first"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .where("is_new")
         .select(*keys, "first.*")
         .select(deliveries.columns)
     )
@@ -34,7 +38,7 @@ def first_deliveries(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def unique_deliveries(workspace: Workspace) -> BatchLog:
     """Return the log of deliveries without their repeats."""
-    return BatchLog(workspace.spark, workspace.table_path("unique_deliveries"), INPUT_SCHEMAS["page_creations"])
+    return workspace.log("unique_deliveries", INPUT_SCHEMAS["page_creations"])
 
 
 def start_redelivery_filter(runner: StreamRunner, deliveries: DataFrame) -> None:
@@ -50,7 +54,7 @@ def newcomer_notices(workspace: Workspace) -> BatchLog:
         "user_name string, domain string, kind string, history_pages bigint, arrival_seq bigint, "
         "page_id string, dt timestamp"
     )
-    return BatchLog(workspace.spark, workspace.table_path("newcomer_notices"), schema)
+    return workspace.log("newcomer_notices", schema)
 
 
 def start_newcomer_notices(runner: StreamRunner, deliveries: DataFrame, history: DataFrame) -> None:
@@ -70,4 +74,4 @@ def start_newcomer_notices(runner: StreamRunner, deliveries: DataFrame, history:
         log.append(unknown.withColumns({"kind": kind, "history_pages": F.zeroifnull("history_pages")}), batch_id)
 
     named = deliveries.dropna(subset=pair).select(*pair, "arrival_seq", "page_id", "dt")
-    runner.to_merger("newcomer_notices", first_deliveries(named, pair), notify, "update")
+    runner.to_writer("newcomer_notices", first_deliveries(named, pair), notify, "update")

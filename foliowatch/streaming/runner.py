@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from foliowatch.session import cached, settings
+from foliowatch.session import cached, on_one_machine, settings, shuffle_partitions
 from foliowatch.sinks.folder import Folder
 from foliowatch.sinks.topics import Topics
 from foliowatch.sources.replay import Replay
@@ -29,13 +29,22 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each task merges an account's rows into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# On a local disk renames are atomic and Hadoop writes checksums already. Spark's default way of
+# writing checkpoints would start several shell processes there for every file.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 # An allowance of 11,000 years makes nothing late; a time in the year 33658 closes every window despite it.
 _UNLIMITED_LATENESS = "4000000 days"
 _END_OF_TIME_SECONDS = 10**12
-_POLL_SECONDS = 0.02
+_POLL_SECONDS = 0.5
 
 
 class Mode(Enum):
@@ -60,23 +69,14 @@ class StreamRunner:
     """
 
     def __init__(
-        self,
-        workspace: Workspace,
-        mode: Mode = Mode.BACKLOG,
-        interval: str = "0 seconds",
-        topics: Topics | None = None,
+        self, workspace: Workspace, mode: Mode, interval: str = "0 seconds", topics: Topics | None = None
     ) -> None:
         self.workspace = workspace
         self.mode = mode
         self.topics = topics or workspace.topics
         self.queries: dict[str, StreamingQuery] = {}
         self._trigger = {"processingTime": interval} if mode is Mode.LIVE else {"availableNow": True}
-        self._end_signal = Folder(workspace.spark, workspace.progress_path("end-of-input"))
-        self._end_signal.create()
-        if mode is Mode.BACKLOG:
-            self.end_input()
-        elif self._end_signal.names():
-            raise ValueError(f"the input of {workspace.root} has ended; its windows can't be opened again")
+        self._end_signals: list[Folder] = []
 
     def __enter__(self) -> StreamRunner:
         return self
@@ -95,14 +95,14 @@ class StreamRunner:
         enforced = self.mode in (Mode.LIVE, Mode.CATCH_UP)
         return stream.withWatermark(time, allowance if enforced else _UNLIMITED_LATENESS)
 
-    def with_closing_windows(self, stream: DataFrame, allowance: str, time: str = "dt") -> DataFrame:
-        """Put a watermark on a stream whose windows are written once, when they close.
+    def with_closing_windows(self, name: str, stream: DataFrame, allowance: str, time: str = "dt") -> DataFrame:
+        """Put a watermark on an input of the query ``name``, whose windows are written once, when they close.
 
         The watermark jumps to the end of time when the input is declared ended. Rows without a
         time are dropped.
         """
         end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME_SECONDS))
-        signal = self.workspace.spark.readStream.text(self._end_signal.path).select(end_of_time.alias(time))
+        signal = self.workspace.spark.readStream.text(self._end_signal(name).path).select(end_of_time.alias(time))
         timed = self.with_lateness(stream.unionByName(signal, allowMissingColumns=True), allowance, time)
         # Filters are not pushed below an observation, so every row moves the clock, not just those kept.
         observed = timed.observe(f"input-{uuid.uuid4().hex[:8]}", F.count_if(F.isnull(time)).alias("untimed_rows"))
@@ -127,17 +127,18 @@ class StreamRunner:
         """Like ``to_writer`` for a function that reads its batch repeatedly and needs no empty ones."""
 
         def merge_cached(batch: DataFrame, batch_id: int) -> None:
-            # A batch can claim a sort order on columns that it lacks, which the cache rejects; renaming drops it.
-            with cached(batch.toDF(*batch.columns)) as rows:
+            # A batch can claim a sort order on columns that it lacks, which the cache rejects. This drops the claim.
+            with cached(batch.coalesce(shuffle_partitions(batch.sparkSession))) as rows:
                 if rows.count():
                     merge(rows, batch_id)
 
         self.to_writer(name, stream, merge_cached, output_mode)
 
     def end_input(self) -> None:
-        """Declare that no more rows will come, which closes all windows."""
-        if not self._end_signal.names():
-            self._end_signal.publish_note("ended", "The input has ended.")
+        """Declare that no more rows will come, which closes all windows of the started queries."""
+        for signal in self._end_signals:
+            if not signal.names():
+                signal.publish_note("ended", "The input has ended.")
 
     def settle(self) -> None:
         """Wait until every query has processed all input that is there now."""
@@ -158,7 +159,7 @@ class StreamRunner:
         running = list(self.queries.values())
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-        if self.mode is Mode.BACKLOG:
+        if self.mode in (Mode.BACKLOG, Mode.BACKLOG_PART):
             self._require_nothing_late()
 
     def stop(self) -> None:
@@ -166,15 +167,30 @@ class StreamRunner:
         for query in self.queries.values():
             query.stop()
 
+    def _end_signal(self, name: str) -> Folder:
+        """A folder that a query follows beside its input. A file in it says that the input has ended."""
+        signal = Folder(self.workspace.spark, self.workspace.progress_path(f"{name}-end"))
+        if signal.names() and self.mode is not Mode.BACKLOG:
+            raise ValueError(f"the input of {name} has ended; its windows can't be opened again")
+        signal.create()
+        self._end_signals.append(signal)
+        if self.mode is Mode.BACKLOG:
+            self.end_input()
+        return signal
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
-        spark = self.workspace.spark
-        unset = {key: value for key, value in STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
-        writer = writer.trigger(**self._trigger).option("checkpointLocation", self.workspace.progress_path(name))
-        with settings(spark, unset):
-            self.queries[name] = writer.start()
+        spark, checkpoint = self.workspace.spark, self.workspace.progress_path(name)
+        defaults = dict(STREAM_DEFAULTS)
+        if Folder(spark, checkpoint).on_local_disk:
+            defaults |= LOCAL_DISK_DEFAULTS
+        if on_one_machine(spark):
+            # Every partition keeps a state store of its own, and adaptive execution can't merge them.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with settings(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
+            self.queries[name] = writer.trigger(**self._trigger).start(checkpointLocation=checkpoint)
 
     def _require_nothing_late(self) -> None:
         for name, query in self.queries.items():
             operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
             if any(operator.numRowsDroppedByWatermark for operator in operators):
-                raise RuntimeError(f"{name} got rows for windows that were closed; run earlier input as BACKLOG_PART")
+                raise RuntimeError(f"{name} dropped rows from before 1970 or from windows that an earlier run closed")

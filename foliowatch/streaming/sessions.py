@@ -35,7 +35,7 @@ def editor_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
 
 def start_editor_sessions(runner: StreamRunner, deliveries: DataFrame) -> None:
     """Write each session once, when it is over. Open sessions are kept in the checkpoint."""
-    sessions = editor_sessions(runner.with_closing_windows(deliveries, SESSION_LATENESS))
+    sessions = editor_sessions(runner.with_closing_windows(EDITOR_SESSIONS, deliveries, SESSION_LATENESS))
     runner.to_folder(EDITOR_SESSIONS, sessions, runner.workspace.table_path(EDITOR_SESSIONS))
 
 

@@ -1,61 +1,51 @@
-"""The table of five-minute counts, and the early spike alerts that rest on it."""
+"""The table of five-minute counts per domain."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliowatch.analytics.spikes import SLOT_SECONDS, add_slot_counts, provisional_spikes, slot_counts
+from foliowatch.analytics.spikes import SLOT_SECONDS, add_slot_counts, slot_counts
 from foliowatch.functions.clock import shift_time, time_span
-from foliowatch.schemas import DOMAIN_SLOT_COUNTS, INPUT_SCHEMAS
-from foliowatch.session import cached, empty_frame
-from foliowatch.sinks.topics import decode_alerts, encode_alerts
-from foliowatch.streaming.alerts import NEWS_TOPIC, stamped
+from foliowatch.schemas import DOMAIN_SLOT_COUNTS
 from foliowatch.streaming.runner import StreamRunner
 from foliowatch.workspace import Workspace
 
-PROVISIONAL_SPIKES = "provisional_spike_alerts"
 
-
-def start_slot_counts(runner: StreamRunner, deliveries: DataFrame, alert_early: bool = False) -> None:
+def start_slot_counts(
+    runner: StreamRunner, deliveries: DataFrame, before_merge: Callable[[DataFrame, DataFrame, int], None] | None = None
+) -> None:
     """Add each micro-batch to the stored counts; no row is too late.
 
-    With ``alert_early``, spikes in hours that are still open are published before the counts are
-    stored. Stored rows name the batch that wrote them, by which a replayed batch is recognized.
+    ``before_merge`` is given the batch, the stored counts within an hour of it, and the batch's id.
+    Stored rows name the batch that wrote them, by which a replayed batch is recognized.
     """
     table = runner.workspace.table(DOMAIN_SLOT_COUNTS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(slot_counts(batch)) as added:
-            first, last = time_span(added, "window_start")
-            stored = table.read(first - timedelta(hours=1), last + timedelta(hours=1))
-            if not stored.where(F.col("batch_id") >= batch_id).isEmpty():
-                return
-            if alert_early:
-                messages = encode_alerts(stamped(provisional_spikes(batch, stored)))
-                runner.topics.publish(messages, NEWS_TOPIC, PROVISIONAL_SPIKES, batch_id)
-            parts = added.withColumn("batch_id", F.lit(batch_id)).unionByName(stored)
-            totals = add_slot_counts(parts, F.max("batch_id").alias("batch_id"))
-            table.upsert(totals.where(F.col("batch_id") == batch_id))
+        first, last = time_span(batch, "dt")
+        stored = table.read(first - timedelta(hours=1), last + timedelta(hours=1))
+        if not stored.where(F.col("batch_id") >= batch_id).isEmpty():
+            return
+        if before_merge:
+            before_merge(batch, stored, batch_id)
+        parts = slot_counts(batch).withColumn("batch_id", F.lit(batch_id)).unionByName(stored)
+        totals = add_slot_counts(parts, F.max("batch_id").alias("batch_id"))
+        table.upsert(totals.where(F.col("batch_id") == batch_id))
 
-    runner.to_writer(table.layout.name, deliveries, merge)
+    runner.to_writer(table.layout.name, deliveries.drop("page_id", "user_name"), merge)
 
 
 def read_slot_counts(workspace: Workspace) -> DataFrame:
     """Read each slot's and domain's pages with its first two titles."""
-    return workspace.table(DOMAIN_SLOT_COUNTS).read().select(
+    counts = workspace.table(DOMAIN_SLOT_COUNTS).read()
+    return counts.select(
         "window_start",
         shift_time("window_start", SLOT_SECONDS).alias("window_end"),
         "domain",
         "new_page_count",
         F.col("first_titles.page_title").alias("sample_pages"),
     )
-
-
-def read_provisional_spikes(workspace: Workspace) -> DataFrame:
-    """Read the early spike alerts back from the breaking-news topic."""
-    no_deliveries = empty_frame(workspace.spark, INPUT_SCHEMAS["page_creations"])
-    schema = stamped(provisional_spikes(no_deliveries, slot_counts(no_deliveries))).schema
-    return decode_alerts(workspace.topics.read(NEWS_TOPIC, PROVISIONAL_SPIKES), schema).drop("message")

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from foliowatch.schemas import TableLayout
-from foliowatch.session import scratch_folder
+from foliowatch.schemas import SERVED_TABLES, TableLayout
+from foliowatch.scratch import scratch_folder
+from foliowatch.sinks.batch_log import BatchLog
 from foliowatch.sinks.keyed_table import KeyedTable
+from foliowatch.sinks.store import TableStore
 from foliowatch.sinks.topics import FolderTopics
 
 
 class Workspace:
-    """Names everything under one root. Jobs that are given the same root continue each other's work."""
+    """Names everything under one root. Jobs that are given the same root continue each other's work.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    With a ``mirror``, whatever is upserted into the served tables also goes to that external store.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, mirror: TableStore | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.mirror = mirror
         self.topics = FolderTopics(spark, f"{self.root}/topics")
 
     @classmethod
@@ -25,7 +31,12 @@ class Workspace:
 
     def table(self, layout: TableLayout) -> KeyedTable:
         """Return the keyed table with the given layout; it is empty until something is written."""
-        return KeyedTable(self.spark, self.table_path(layout.name), layout)
+        mirror = self.mirror if layout in SERVED_TABLES else None
+        return KeyedTable(self.spark, self.table_path(layout.name), layout, mirror)
+
+    def log(self, name: str, columns: str) -> BatchLog:
+        """Return a table to which one stream appends."""
+        return BatchLog(self.spark, self.table_path(name), columns)
 
     def table_path(self, name: str) -> str:
         """Return the folder of a table."""
