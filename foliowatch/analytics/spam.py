@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.functions.clock import window_bounds
-from foliowatch.functions.titles import TITLE_RULES, TitleRules, title_key
+from foliowatch.functions.titles import KEY_SEPARATORS, TITLE_RULES, TitleRules, title_key
 from foliowatch.operators.panes import sliding_counts
 from foliowatch.schemas import EVENT_FIELDS
 
@@ -89,8 +89,8 @@ def title_campaigns(events: DataFrame) -> DataFrame:
     posts = (
         events.dropna(subset=["user_name", "domain", "dt", "page_title"])
         .where(~F.col("user_is_bot").eqNullSafe(True))
+        .where(F.btrim("page_title", F.lit(KEY_SEPARATORS)) != "")
         .withColumn("title_key", title_key("page_title"))
-        .where(F.col("title_key") != "")
     )
     return (
         posts.groupBy("user_name", "title_key")

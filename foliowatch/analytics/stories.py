@@ -22,7 +22,7 @@ LONG_TITLE_WORDS = 16
 
 def story_clusters(events: DataFrame, long_title_words: int = LONG_TITLE_WORDS) -> DataFrame:
     """Group each burst window's keywords into stories: the sets that are connected through links."""
-    mentions = _mentions(events, long_title_words)
+    mentions = materialize(_mentions(events, long_title_words), "mentions")
     frequent = materialize(_frequent_keywords(mentions), "frequent-keywords")
     links = _shared_title_links(mentions, frequent).union(frequent.select("window", "keyword", "twin"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from foliowatch.cli.arguments import build_parser
 from foliowatch.cli.commands import NothingFoundError
+from foliowatch.scratch import temporary_scratch
 from foliowatch.serving.requests import InvalidRequestError
 from foliowatch.session import build_session
 
@@ -19,8 +20,10 @@ EXIT_INVALID = 2
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
+    spark = spark or build_session(args.master)
     try:
-        args.run(spark or build_session(args.master), args)
+        with temporary_scratch(spark):
+            args.run(spark, args)
     except (NothingFoundError, InvalidRequestError) as error:
         print(error, file=sys.stderr)
         return EXIT_INVALID if isinstance(error, InvalidRequestError) else EXIT_NOT_FOUND

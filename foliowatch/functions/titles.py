@@ -13,6 +13,8 @@ STOP_WORDS = ("the", "file", "and", "out")
 MIN_KEYWORD_LENGTH = 3
 
 HOST_PATTERN = r"https?://([A-Za-z0-9.-]+)"
+# The characters between the words of a title that count as the same when titles are compared.
+KEY_SEPARATORS = "_ "
 
 
 @dataclass(frozen=True)
@@ -72,4 +74,4 @@ def title_hosts(title: Column | str) -> Column:
 
 def title_key(title: Column | str) -> Column:
     """A title without differences of case, spacing or underscores."""
-    return F.trim(F.regexp_replace(F.lower(title), "[_ ]+", " "))
+    return F.trim(F.regexp_replace(F.lower(title), f"[{KEY_SEPARATORS}]+", " "))

@@ -2,57 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliowatch.analytics.editors import MIN_PROFILE_PAGES, gap_histogram
+from foliowatch.analytics.editors import MIN_PROFILE_PAGES
+from foliowatch.functions.clock import MINUTE, period_number
 from foliowatch.models.scoring import learn, with_score
 
-# The share of an account's gaps up to each of these lengths describes its rhythm.
-GAP_MARKS_SECONDS = (1, 3, 10, 30, 100, 600)
-# Longer gaps count as this long, so that features don't depend on how many days a table covers.
-LONGEST_GAP_SECONDS = 3600
+# An account's pace is measured within stints: its pages on one domain in one period of this length.
+STINT_SECONDS = 5 * MINUTE
+# The share of an account's pages made at up to each of these mean gaps describes its rhythm.
+GAP_MARKS_SECONDS = (1, 3, 10, 30, 100)
 REGULARIZATION = 0.003
 
 
 def account_features(events: DataFrame) -> DataFrame:
     """Describe each account with enough pages by ``features`` of its rhythm, domains and titles.
 
-    Its name and flags are no part of them; the flags only give the ``label``.
+    Its name and flags are no part of them; the flags only give the ``label``. All features are
+    sums over stints, so no account's pages have to be sorted.
     """
-    usable = events.dropna(subset=["user_name", "dt"])
-    title = F.coalesce("page_title", F.lit(""))
-    log_length = F.log1p(F.length(title))
-    habits = {
-        "log_pages": F.log(F.count("*")),
-        "log_domains": F.log1p(F.count_distinct("domain")),
-        "title_length": F.avg(log_length),
-        "title_length_spread": F.stddev_pop(log_length),
-        "titles_with_digit": F.avg(title.rlike(r"\d").cast("int")),
-        "titles_with_prefix": F.avg(title.contains(":").cast("int")),
-    }
-    accounts = usable.groupBy("user_name").agg(
-        F.count("*").alias("page_count"),
-        (F.count_if("user_is_bot") > F.count_if(~F.col("user_is_bot"))).alias("label"),
-        *(value.alias(name) for name, value in habits.items()),
-    )
+    pages = F.sum("pages")
 
     def mean(value: Column) -> Column:
-        return F.sum(F.col("gaps") * value) / F.sum("gaps")
+        return F.sum(F.col("pages") * value) / pages
 
-    gap = F.col("gap_seconds")
-    log_gap = F.log1p(F.least(gap, F.lit(LONGEST_GAP_SECONDS)))
-    rhythm = {
-        "log_gap": mean(log_gap),
-        "log_gap_spread": F.sqrt(F.greatest(mean(log_gap * log_gap) - mean(log_gap) ** 2, F.lit(0))),
-        **{f"gaps_up_to_{mark}": mean((gap <= mark).cast("int")) for mark in GAP_MARKS_SECONDS},
-    }
-    rhythms = gap_histogram(usable).groupBy("user_name").agg(*(value.alias(name) for name, value in rhythm.items()))
-
-    described = accounts.where(F.col("page_count") >= MIN_PROFILE_PAGES).join(rhythms, "user_name")
-    assembler = VectorAssembler(inputCols=[*habits, *rhythm], outputCol="features")
-    return assembler.transform(described).select("user_name", "page_count", "label", "features")
+    title_length = F.sum("log_length") / pages
+    features = [
+        F.log(pages),
+        F.log1p(F.bit_count(F.bit_or("domain_bit"))),
+        title_length,
+        F.sqrt(F.greatest(F.sum("log_length_squared") / pages - title_length**2, F.lit(0))),
+        F.sum("with_digit") / pages,
+        F.sum("with_prefix") / pages,
+        mean(F.log("pages")),
+        mean(F.log1p("gap")),
+        *(mean((F.col("gap") <= mark).cast("int")) for mark in GAP_MARKS_SECONDS),
+    ]
+    return (
+        _stints(events)
+        .groupBy("user_name")
+        .agg(
+            pages.alias("page_count"),
+            (F.sum("bot_surplus") > 0).alias("label"),
+            array_to_vector(F.array(*features)).alias("features"),
+        )
+        .where(F.col("page_count") >= MIN_PROFILE_PAGES)
+    )
 
 
 def score_accounts(history: DataFrame, live: DataFrame) -> DataFrame:
@@ -60,3 +57,24 @@ def score_accounts(history: DataFrame, live: DataFrame) -> DataFrame:
     model = learn(account_features(history), REGULARIZATION)
     scored = with_score(model, account_features(live), "bot_score")
     return scored.select("user_name", "page_count", F.col("label").alias("flagged_bot"), "bot_score")
+
+
+def _stints(events: DataFrame) -> DataFrame:
+    title, flag, second = F.coalesce("page_title", F.lit("")), F.col("user_is_bot"), F.unix_seconds("dt")
+    log_length = F.log1p(F.length(title))
+    mean_gap = F.try_divide(F.max(second) - F.min(second), F.count("*") - 1)
+    return (
+        events.dropna(subset=["user_name", "dt"])
+        .groupBy("user_name", "domain", period_number("dt", STINT_SECONDS))
+        .agg(
+            F.count("*").alias("pages"),
+            (F.count_if(flag) - F.count_if(~flag)).alias("bot_surplus"),
+            F.coalesce(mean_gap, F.lit(STINT_SECONDS)).alias("gap"),
+            F.sum(log_length).alias("log_length"),
+            F.sum(log_length * log_length).alias("log_length_squared"),
+            F.count_if(title.rlike(r"\d")).alias("with_digit"),
+            F.count_if(title.contains(":")).alias("with_prefix"),
+        )
+        # Each domain sets one of 64 bits, which counts an account's domains closely enough.
+        .withColumn("domain_bit", F.call_function("shiftleft", F.lit(1).cast("long"), F.hash("domain")))
+    )

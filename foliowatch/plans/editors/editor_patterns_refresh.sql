@@ -1,7 +1,7 @@
 WITH merged AS (
     SELECT * FROM (FROM page_events UNION ALL BY NAME FROM page_creations)
     WHERE user_name IS NOT NULL AND dt IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY user_name, dt ORDER BY arrival_seq DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY user_name, dt ORDER BY arrival_seq IS NULL, arrival_seq DESC) = 1
 ), used AS (
     SELECT * FROM merged WHERE user_name IN (SELECT user_name FROM page_creations WHERE dt IS NOT NULL)
 ), described AS (

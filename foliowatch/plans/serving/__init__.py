@@ -8,6 +8,7 @@ from foliowatch.analytics.editors import editor_profiles
 from foliowatch.analytics.hourly import hourly_report
 from foliowatch.analytics.languages import language_activity
 from foliowatch.analytics.stored_pages import winning_rows
+from foliowatch.operators.joins import narrow_to
 from foliowatch.schemas import PAGES_BY_DOMAIN, PAGES_BY_ID
 from foliowatch.serving import answers
 from foliowatch.serving.requests import check_requests
@@ -33,8 +34,9 @@ def serve_pages_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_page_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests for one page's details by its event id."""
-    pages = winning_rows(read_table(spark, data_dir, "page_creations"), PAGES_BY_ID)
-    return answers.page_by_id(read_table(spark, data_dir, "read_requests"), pages)
+    requests, deliveries = (read_table(spark, data_dir, table) for table in ("read_requests", "page_creations"))
+    wanted = narrow_to(deliveries, answers.requested_pages(requests), PAGES_BY_ID.keys)
+    return answers.page_by_id(requests, winning_rows(wanted, PAGES_BY_ID))
 
 
 def serve_pages_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:

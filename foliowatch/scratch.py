@@ -4,24 +4,32 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foliowatch.session import on_one_machine
 from foliowatch.sinks.folder import Folder
 
+_block_root: ContextVar[str | None] = ContextVar("block_root", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
+    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    return f"{_root(spark)}/{label}-{uuid.uuid4().hex}"
 
-    Only a single-machine session may leave that setting out; it then gets a temporary folder.
-    """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not on_one_machine(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return f"{shared.rstrip('/')}/foliowatch/{label}-{uuid.uuid4().hex}"
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends. Their scans can't be used after that."""
+    with Folder(spark, _root(spark)).temporary_child("block") as path:
+        token = _block_root.set(path)
+        try:
+            yield
+        finally:
+            _block_root.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -49,3 +57,13 @@ class Steps:
         self._folder.publish(f"step-{self._count}", rows.write.format("parquet"))
         self._folder.retire(f"step-{self._count - 1}")
         return self._spark.read.schema(rows.schema).parquet(self._folder.child(f"step-{self._count}"))
+
+
+def _root(spark: SparkSession) -> str:
+    """Only a single-machine session may leave the setting out; it then gets a temporary folder."""
+    if block_root := _block_root.get():
+        return block_root
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not on_one_machine(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{(shared or tempfile.gettempdir()).rstrip('/')}/foliowatch"

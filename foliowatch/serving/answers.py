@@ -44,10 +44,14 @@ def pages_by_user(requests: DataFrame, page_events: DataFrame) -> DataFrame:
     )
 
 
+def requested_pages(requests: DataFrame) -> DataFrame:
+    """List the ``page_id`` that each request for a page asks for, in lower case as ids are stored."""
+    return valid_requests(requests, "page").select("request_id", F.lower("page_id").alias("page_id"))
+
+
 def page_by_id(requests: DataFrame, pages_by_id: DataFrame) -> DataFrame:
     """Serve the page with each requested id, whatever the case of the request's digits."""
-    asked = valid_requests(requests, "page").select("request_id", F.lower("page_id").alias("page_id"))
-    return _look_up(asked, narrow_to(pages_by_id, asked, ["page_id"]), "page_id").select(
+    return _look_up(requested_pages(requests), pages_by_id, "page_id").select(
         "request_id", "page_id", "page_title", "domain", "user_name", "user_is_bot", "dt"
     )
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -49,24 +51,20 @@ class Folder:
 
         A write that leaves no bytes adds no child, and False is returned.
         """
-        hidden = self._hidden_child()
-        writer.save(hidden)
-        if self._files.getContentSummary(self._hadoop_path(hidden)).getLength() == 0:
-            self._files.delete(self._hadoop_path(hidden), True)
-            return False
-        self.move_in(hidden, name)
+        with self.temporary_child("_writing") as hidden:
+            writer.save(hidden)
+            if self._files.getContentSummary(self._hadoop_path(hidden)).getLength() == 0:
+                return False
+            self.move_in(hidden, name)
         self._published.add(name)
         return True
 
     def publish_note(self, name: str, line: str) -> None:
         """Add a file that holds one line of text."""
-        hidden = self._hidden_child()
-        note = self._files.create(self._hadoop_path(hidden))
-        try:
-            note.write(f"{line}\n".encode())
-        finally:
-            note.close()
-        self.move_in(hidden, name)
+        with self.temporary_child("_writing") as hidden:
+            with closing(self._files.create(self._hadoop_path(hidden))) as note:
+                note.write(f"{line}\n".encode())
+            self.move_in(hidden, name)
 
     def move_in(self, source: str, name: str) -> None:
         """Rename a path to the new child ``name``. An existing child is never replaced."""
@@ -81,5 +79,11 @@ class Folder:
             self._files.delete(self._hadoop_path(self.child(name)), True)
             self._published.remove(name)
 
-    def _hidden_child(self) -> str:
-        return self.child(f"_writing-{uuid.uuid4().hex}")
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator[str]:
+        """Name a new child for the length of a block. Whatever the block leaves there is removed."""
+        path = self.child(f"{label}-{uuid.uuid4().hex}")
+        try:
+            yield path
+        finally:
+            self._files.delete(self._hadoop_path(path), True)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from foliowatch.session import cached, on_one_machine, settings, shuffle_partitions
+from foliowatch.scratch import materialize, temporary_scratch
+from foliowatch.session import on_one_machine, settings
 from foliowatch.sinks.folder import Folder
 from foliowatch.sinks.topics import Topics
 from foliowatch.sources.replay import Replay
@@ -124,15 +125,19 @@ class StreamRunner:
         self._start(name, stream.writeStream.outputMode(output_mode).foreachBatch(write_adaptively))
 
     def to_merger(self, name: str, stream: DataFrame, merge: BatchWriter, output_mode: str = "append") -> None:
-        """Like ``to_writer`` for a function that reads its batch repeatedly and needs no empty ones."""
+        """Like ``to_writer`` for a function that reads its batch repeatedly and needs no empty ones.
 
-        def merge_cached(batch: DataFrame, batch_id: int) -> None:
-            # A batch can claim a sort order on columns that it lacks, which the cache rejects. This drops the claim.
-            with cached(batch.coalesce(shuffle_partitions(batch.sparkSession))) as rows:
-                if rows.count():
+        The batch is written to scratch space first. A cache wouldn't do: self-joins miss it, and
+        would run the stateful operators again.
+        """
+
+        def merge_written(batch: DataFrame, batch_id: int) -> None:
+            with temporary_scratch(batch.sparkSession):
+                rows = materialize(batch, "batch")
+                if not rows.isEmpty():
                     merge(rows, batch_id)
 
-        self.to_writer(name, stream, merge_cached, output_mode)
+        self.to_writer(name, stream, merge_written, output_mode)
 
     def end_input(self) -> None:
         """Declare that no more rows will come, which closes all windows of the started queries."""

@@ -9,31 +9,51 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from foliowatch.session import build_session
+from foliowatch.session import build_session, settings
 from foliowatch.workspace import Workspace
+from tests.support.awkward import awkward_tables, write_tables
+
+pytest.register_assert_rewrite("tests.support.compare")
+
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "3",
+    # A zone with an odd offset, which no result may depend on.
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+    "spark.driver.memory": "6g",
+    # The tests' jobs are too short to repay the JVM's optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": "false",
+}
+# Small data then takes the paths of large data: several partitions per shuffle, and no automatic broadcast.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a time zone with an odd offset, which no result may depend on."""
-    overrides = {
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-        "spark.driver.memory": "4g",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", overrides)
-    session.sparkContext.setLogLevel("ERROR")
+    """The session of all tests."""
+    session = build_session("local[*]", TEST_SETTINGS)
+    session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Plan a test's jobs as those over large data would be planned."""
+    with settings(spark, AS_IF_LARGE):
+        yield
+
+
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at the scales sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dirs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """Folders of input tables: a realistic sample, one made of awkward cases, and one without rows."""
+    return {
+        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "awkward": str(write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())),
+        "empty": str(write_tables(tmp_path_factory.mktemp("empty"), {})),
+    }
 
 
 @pytest.fixture

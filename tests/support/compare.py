@@ -70,3 +70,8 @@ def assert_same_rows(
         for name, got, wanted in zip(columns, actual_row, expected_row, strict=True):
             close = abs(got - wanted) <= max(1, 0.05 * wanted) if name in estimated else _same(got, wanted)
             assert close, f"{name} differs: got {actual_row}, expected {expected_row}"
+
+
+def physical_plan(result: DataFrame) -> str:
+    """Return the text that ``explain("formatted")`` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
