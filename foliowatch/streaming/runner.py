@@ -54,7 +54,8 @@ class Mode(Enum):
     LIVE runs until stopped. Rows beyond a query's lateness allowance are dropped and old state is
     released. CATCH_UP does the same but stops at the current end of the input. BACKLOG_PART also
     stops there, but treats no row as late and leaves all windows open for a later run. BACKLOG
-    takes the input to be complete: no row is late and all windows close, for good.
+    takes the rest of the input in one micro-batch, so its sources must not limit their rate. No row
+    is late in it either, and then all windows close, for good.
     """
 
     LIVE = "live"

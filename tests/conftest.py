@@ -48,9 +48,11 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_dirs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of input tables: a realistic sample, one made of awkward cases, and one without rows."""
+    """Folders of input tables: two realistic samples, one made of awkward cases, and one without rows."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
     return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "sample": str(samples / "sf0.01"),
+        "large": str(samples / "sf0.1"),
         "awkward": str(write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())),
         "empty": str(write_tables(tmp_path_factory.mktemp("empty"), {})),
     }

@@ -21,6 +21,8 @@ from tests.support.expected import QUERIES, application_count, assert_matches_sq
 from tests.support.parallel import computed_ahead
 
 DATA = ("sample", "awkward", "empty")
+# Only the large sample has enough held-out rows to measure every model on.
+MODEL_DATA = (*DATA, "large")
 WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 
@@ -147,7 +149,7 @@ def test_delay_quantiles_lie_within_half_a_percent_of_their_rank(outcome):
             assert ordered[low - 1] <= estimate <= ordered[high - 1]
 
 
-@of("bot_account_classifier")
+@of("bot_account_classifier", on=MODEL_DATA)
 def test_bot_scores_cover_the_live_accounts_and_tell_bots_apart(outcome, data):
     accounts = """
         SELECT user_name, count(*) AS page_count,
@@ -156,11 +158,11 @@ def test_bot_scores_cover_the_live_accounts_and_tell_bots_apart(outcome, data):
     """
     assert_same_rows(outcome.rows.drop_columns("bot_score"), run_sql(outcome.data_dir, accounts))
     assert all(0 <= score <= 1 for score in outcome.rows["bot_score"].to_pylist())
-    if data == "sample":
+    if data in ("sample", "large"):
         assert area_under_curve(outcome.rows.to_pylist(), "flagged_bot", "bot_score") >= 0.9
 
 
-@of("spam_page_classifier")
+@of("spam_page_classifier", on=MODEL_DATA)
 def test_spam_scores_cover_the_held_out_pages_and_tell_spam_apart(outcome, data):
     pages = """
         WITH pages AS (SELECT DISTINCT ON (page_id) * FROM page_creations WHERE page_id IS NOT NULL
@@ -170,18 +172,18 @@ def test_spam_scores_cover_the_held_out_pages_and_tell_spam_apart(outcome, data)
     """
     assert_same_rows(outcome.rows.drop_columns("spam_score"), run_sql(outcome.data_dir, pages))
     assert all(0 <= score <= 1 for score in outcome.rows["spam_score"].to_pylist())
-    if data == "sample":
+    if data == "large":
         assert area_under_curve(outcome.rows.to_pylist(), "label", "spam_score") >= 0.85
 
 
-@of("editor_segments")
+@of("editor_segments", on=MODEL_DATA)
 def test_segments_cover_the_profiles_and_are_compact(outcome, data):
     profiles = f"""
         SELECT user_name, total_pages, avg_gap_seconds, unique_domains, len(activity_hours) AS active_hours
         FROM ({expected_sql(QUERIES["editor_behavior_patterns"])})
     """
     assert_same_rows(outcome.rows.drop_columns("segment"), run_sql(outcome.data_dir, profiles))
-    if data == "sample":
+    if data in ("sample", "large"):
         _, pages, gap, domains, hours, segment = (column.to_numpy() for column in outcome.rows.columns)
         points = np.column_stack([np.log(pages), np.log1p(gap), np.log1p(domains), hours])
         points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -191,7 +193,7 @@ def test_segments_cover_the_profiles_and_are_compact(outcome, data):
         assert np.choose(segment, distances).sum() <= 0.55 * (points**2).sum()
 
 
-@of("domain_activity_forecast")
+@of("domain_activity_forecast", on=MODEL_DATA)
 def test_forecast_covers_the_held_out_day_and_beats_a_flat_mean(outcome, data):
     flat = """
         WITH day AS (SELECT time_bucket(INTERVAL 1 HOUR, max(dt)) - INTERVAL 24 HOUR AS start FROM page_events),
@@ -206,9 +208,9 @@ def test_forecast_covers_the_held_out_day_and_beats_a_flat_mean(outcome, data):
     baseline = run_sql(outcome.data_dir, flat)
     assert_same_rows(outcome.rows.drop_columns("forecast_pages"), baseline.drop_columns("forecast_pages"))
     assert all(0 <= pages < math.inf for pages in outcome.rows["forecast_pages"].to_pylist())
-    if data == "sample":
+    if data in ("sample", "large"):
         error, flat_error = (
             sum((actual - forecast) ** 2 for _, _, actual, forecast in rows_of(table))
             for table in (outcome.rows, baseline)
         )
-        assert error < flat_error
+        assert error < (0.85 if data == "large" else 1) * flat_error
