@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from foliowatch.functions.clock import utc_date, utc_hour
 from foliowatch.operators.cooccurrence import shared_counts
-from foliowatch.operators.scans import with_previous
+from foliowatch.operators.scans import MAX, with_previous, with_running
 
 MIN_PROFILE_PAGES = 5
-# Blocks of 2**30 microseconds, about 18 minutes, for ordering an account's single pages.
-MICROSECOND_BLOCK_BITS = 30
 
 
 def editor_profiles(events: DataFrame, min_pages: int = MIN_PROFILE_PAGES) -> DataFrame:
@@ -41,9 +39,8 @@ def editor_profiles(events: DataFrame, min_pages: int = MIN_PROFILE_PAGES) -> Da
 
 def page_gaps(events: DataFrame) -> DataFrame:
     """Give each stored page the time of its account's page before, and the gap in whole seconds."""
-    pages = events.select("user_name", "dt", "page_id", F.unix_micros("dt").alias("position"))
-    chained = with_previous(pages, ["user_name"], "position", "dt", "previous_dt", MICROSECOND_BLOCK_BITS)
-    return chained.withColumn("gap_seconds", F.unix_seconds("dt") - F.unix_seconds("previous_dt")).drop("position")
+    chained = with_running(events.select("user_name", "dt", "page_id"), ["user_name"], ["dt"], MAX, "dt", "previous_dt")
+    return chained.withColumn("gap_seconds", F.unix_seconds("dt") - F.unix_seconds("previous_dt"))
 
 
 def gap_histogram(events: DataFrame) -> DataFrame:

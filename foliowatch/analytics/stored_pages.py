@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.functions.clock import time_span
-from foliowatch.operators.ranking import first_per_key, number_rows
+from foliowatch.operators.ranking import first_per_key
+from foliowatch.operators.scans import number_rows
 from foliowatch.schemas import PAGE_EVENTS, PAGES_BY_DOMAIN, TableLayout
 
 COMPARED_COLUMNS = ("domain", "page_id", "page_title", "user_is_bot")
@@ -17,6 +18,11 @@ def winning_rows(deliveries: DataFrame, layout: TableLayout) -> DataFrame:
     return first_per_key(deliveries.dropna(subset=layout.keys), layout.keys, [F.desc("arrival_seq")])
 
 
+def stored_keys(deliveries: DataFrame, layout: TableLayout) -> DataFrame:
+    """List the keys that a table gets from deliveries, which is cheaper than finding their rows."""
+    return deliveries.select(*layout.keys).dropna().distinct()
+
+
 def merge_events(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Lay the winning rows of a stream over the stored events, keeping the winners' columns.
 
@@ -52,13 +58,9 @@ def change_set(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def key_collisions(deliveries: DataFrame) -> DataFrame:
     """Find the accounts that lose pages because only one row per account and instant is stored."""
-    pages = (
-        deliveries.dropna(subset=PAGE_EVENTS.keys)
-        .groupBy("user_name", "dt", "page_id")
-        .agg(F.max("arrival_seq").alias("arrival_seq"))
-    )
+    pages = deliveries.dropna(subset=PAGE_EVENTS.keys)
     instants = pages.groupBy("user_name", "dt").agg(
-        F.max_by("page_id", "arrival_seq").alias("page_id"), (F.count("page_id") > 1).alias("collides")
+        F.max_by("page_id", "arrival_seq").alias("page_id"), (F.min("page_id") != F.max("page_id")).alias("collides")
     )
     # Only the rows that stand for a stored instant have a value in ``collides``.
     fates = (
@@ -99,14 +101,8 @@ def reconcile(by_id: DataFrame, by_user: DataFrame, by_domain: DataFrame) -> Dat
     )
 
 
-def number_domain_pages(pages: DataFrame) -> DataFrame:
-    """Add ``row_no`` to rows that are unique by domain, time and id: newest first within a domain."""
-    return number_rows(pages, ["domain"], [F.desc("dt"), "page_id"])
-
-
 def history_by_domain(events: DataFrame) -> DataFrame:
-    """Rekey stored events by domain, time and id, and number each domain's pages for paging."""
+    """Rekey stored events by domain, time and id, and number each domain's pages, newest first, for paging."""
     pages = first_per_key(events.dropna(subset=PAGES_BY_DOMAIN.keys), PAGES_BY_DOMAIN.keys, ["user_name"])
-    return number_domain_pages(pages).select(
-        *PAGES_BY_DOMAIN.keys, "row_no", "page_title", "user_name", "user_is_bot"
-    )
+    numbered = number_rows(pages, ["domain"], [F.desc("dt"), "page_id"])
+    return numbered.select(*PAGES_BY_DOMAIN.keys, "row_no", "page_title", "user_name", "user_is_bot")

@@ -32,9 +32,12 @@ def build_parser() -> ArgumentParser:
             add_options(subparser)
 
     command("ingest", commands.ingest, _workspace_options, _stream_options, _ingest_options)
-    command("live", commands.live, _workspace_options, _store_options, _stream_options, _live_options)
+    command("live", commands.live, _workspace_options, _store_options, _stream_options, _topic_options, _live_options)
+    command("screen", commands.screen, _workspace_options, _stream_options, _topic_options)
     command("reports", commands.reports, _workspace_options, _store_options, _event_options, _report_options)
     command("backfill", commands.backfill, _workspace_options, _store_options, _event_options, _backfill_options)
+    command("refresh", commands.refresh, _workspace_options, _store_options, _event_options, _refresh_options)
+    command("export", commands.export, _workspace_options, _store_options, _event_options, _export_options)
     command("compact", commands.compact, _workspace_options, _compact_options)
     command("read", commands.read, _workspace_options, _output_options, _read_options)
     command("query", commands.query, _output_options, _query_options)
@@ -79,12 +82,23 @@ def _ingest_options(parser: ArgumentParser) -> None:
     parser.add_argument("--format", default="parquet", help="their file format")
 
 
+def _topic_options(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--messages", metavar="FOLDER", help="read Parquet messages instead of the new-pages topic")
+    source.add_argument("--message-lines", metavar="FOLDER", help="read JSON lines instead of the new-pages topic")
+
+
 def _live_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--messages", help="folder of Parquet messages to read instead of the new-pages topic")
-    parser.add_argument("--provisional", action="store_true", help="also issue alerts before their windows close")
+    parser.add_argument("--max-lead-seconds", type=int, metavar="N", help="distrust times this far ahead of arrival")
+    thresholds = parser.add_argument_group("alert thresholds")
     for name, default in asdict(THRESHOLDS).items():
         flag = f"--{name.replace('_', '-')}"
-        parser.add_argument(flag, type=type(default), default=default, metavar="N", help="default: %(default)s")
+        thresholds.add_argument(flag, type=type(default), default=default, metavar="N", help="default: %(default)s")
+    further = parser.add_argument_group("further outputs")
+    further.add_argument("--provisional", action="store_true", help="issue alerts before their windows close, too")
+    further.add_argument("--reviews", metavar="FOLDER", help="match link alerts with the verdicts that appear here")
+    further.add_argument("--history", metavar="TABLE", help="report accounts that are new to a domain of this history")
+    further.add_argument("--also", nargs="+", default=[], choices=commands.FURTHER_JOBS)
 
 
 def _event_options(parser: ArgumentParser) -> None:
@@ -101,6 +115,14 @@ def _backfill_options(parser: ArgumentParser) -> None:
     parser.add_argument("--end", type=iso_time, required=True, help="a time in the first hour to leave alone")
 
 
+def _refresh_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--deliveries", required=True, help="Parquet table of the new and late deliveries")
+
+
+def _export_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--to", required=True, help="folder that gets a subfolder per day")
+
+
 def _compact_options(parser: ArgumentParser) -> None:
     parser.add_argument("tables", nargs="+", choices=[layout.name for layout in SERVED_TABLES])
 

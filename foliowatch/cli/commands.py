@@ -8,19 +8,36 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from foliowatch.functions.json_text import to_message
-from foliowatch.jobs.reports import rebuild_hours, run_reports
+from foliowatch.jobs.exports import export_messages
+from foliowatch.jobs.reports import rebuild_hours, refresh_editor_profiles, refresh_hours, run_reports
 from foliowatch.plans import all_queries
-from foliowatch.schemas import PAGE_EVENTS, SERVED_TABLES
+from foliowatch.schemas import INPUT_SCHEMAS, PAGE_EVENTS, SERVED_TABLES
 from foliowatch.sinks.store import TableStore
 from foliowatch.sinks.topics import KafkaTopics
-from foliowatch.sources.messages import stream_kafka
+from foliowatch.sources.messages import stream_kafka, stream_message_lines
 from foliowatch.sources.tables import stream_folder
 from foliowatch.streaming.alerts import Thresholds
 from foliowatch.streaming.application import start_application
-from foliowatch.streaming.ingest import PAGES_TOPIC, start_feed_ingest, start_feed_relay
-from foliowatch.streaming.runner import Mode, StreamRunner
+from foliowatch.streaming.heavy_keywords import start_keyword_summary
+from foliowatch.streaming.ingest import PAGES_TOPIC, start_feed_ingest, start_feed_relay, start_screening
+from foliowatch.streaming.moderation import start_alert_cooldown, start_review_matching
+from foliowatch.streaming.novelty import start_newcomer_notices, start_redelivery_filter
+from foliowatch.streaming.provisional import start_flood_updates, start_provisional_alerts
+from foliowatch.streaming.runner import Job, Mode, StreamRunner
+from foliowatch.streaming.sessions import start_editor_sessions
+from foliowatch.streaming.tables import start_top_authors
 from foliowatch.workspace import Workspace
 
+# The jobs that `live --also` can run beside the application.
+FURTHER_JOBS: dict[str, Job] = {
+    "alert-cooldown": start_alert_cooldown,
+    "flood-updates": start_flood_updates,
+    "heavy-keywords": start_keyword_summary,
+    "sessions": start_editor_sessions,
+    "top-authors": start_top_authors,
+    "unique-deliveries": start_redelivery_filter,
+}
+
 
 class NothingFoundError(LookupError):
     """A valid read has no rows."""
@@ -36,14 +53,25 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def live(spark: SparkSession, args: Namespace) -> None:
     """Follow the new-pages topic, keeping five tables and publishing seven alert streams."""
-    workspace, options = _mirrored_workspace(spark, args), dict(args.source_option)
-    if args.kafka and not args.messages:
-        messages = stream_kafka(spark, args.kafka, PAGES_TOPIC, **options)
-    else:
-        messages = stream_folder(spark, args.messages or workspace.topics.path(PAGES_TOPIC), "page_messages", **options)
+    workspace = _mirrored_workspace(spark, args)
     thresholds = Thresholds(**{field.name: getattr(args, field.name) for field in fields(Thresholds)})
     with _runner(workspace, args) as runner:
-        start_application(runner, messages, thresholds, args.provisional)
+        deliveries = start_application(runner, _messages(workspace, args), thresholds, args.max_lead_seconds)
+        if args.provisional:
+            start_provisional_alerts(runner, deliveries, thresholds)
+        if args.reviews:
+            start_review_matching(runner, deliveries, stream_folder(spark, args.reviews, "page_reviews"))
+        if args.history:
+            start_newcomer_notices(runner, deliveries, _stored_events(workspace, args.history))
+        for name in dict.fromkeys(args.also):
+            FURTHER_JOBS[name](runner, deliveries)
+
+
+def screen(spark: SparkSession, args: Namespace) -> None:
+    """Split the new-pages topic into storable events and a quarantine with reasons."""
+    workspace = Workspace(spark, args.workspace)
+    with _runner(workspace, args) as runner:
+        start_screening(runner, _messages(workspace, args))
 
 
 def reports(spark: SparkSession, args: Namespace) -> None:
@@ -58,6 +86,20 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     rebuild_hours(workspace, _stored_events(workspace, args.events), args.start, args.end)
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Update only the hourly reports and editor profiles that some deliveries touch."""
+    workspace = _mirrored_workspace(spark, args)
+    stored = _stored_events(workspace, args.events)
+    deliveries = spark.read.schema(INPUT_SCHEMAS["page_creations"]).parquet(args.deliveries)
+    refresh_hours(workspace, stored, deliveries)
+    refresh_editor_profiles(workspace, stored, deliveries)
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write the stored events as JSON lines, which `live --message-lines` can replay."""
+    export_messages(_stored_events(_mirrored_workspace(spark, args), args.events), args.to)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge tables' layers while no job writes to them, and list the folders that may then be removed."""
     for layout in SERVED_TABLES:
@@ -94,6 +136,15 @@ def _runner(workspace: Workspace, args: Namespace) -> StreamRunner:
     return StreamRunner(workspace, Mode(args.mode), args.interval, KafkaTopics(args.kafka) if args.kafka else None)
 
 
+def _messages(workspace: Workspace, args: Namespace) -> DataFrame:
+    spark, options = workspace.spark, dict(args.source_option)
+    if args.message_lines:
+        return stream_message_lines(spark, args.message_lines, **options)
+    if args.kafka and not args.messages:
+        return stream_kafka(spark, args.kafka, PAGES_TOPIC, **options)
+    return stream_folder(spark, args.messages or workspace.topics.path(PAGES_TOPIC), "page_messages", **options)
+
+
 def _stored_events(workspace: Workspace, path: str | None) -> DataFrame:
     if path:
         return workspace.spark.read.schema(PAGE_EVENTS.columns).parquet(path)

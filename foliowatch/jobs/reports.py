@@ -7,12 +7,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliowatch.analytics.audiences import hourly_sketches
 from foliowatch.analytics.editors import editor_profiles
 from foliowatch.analytics.hourly import REPORT_HOURS, finished_hours, hourly_report
 from foliowatch.analytics.stored_pages import merge_events, winning_rows
 from foliowatch.functions.clock import HOUR, floor_time, hour_start, time_span, within
 from foliowatch.operators.joins import narrow_to
-from foliowatch.schemas import EDITOR_PATTERNS, HOURLY_ACTIVITY, PAGE_EVENTS
+from foliowatch.schemas import EDITOR_PATTERNS, HOURLY_ACTIVITY, HOURLY_AUTHOR_SKETCHES, PAGE_EVENTS
 from foliowatch.scratch import materialize
 from foliowatch.workspace import Workspace
 
@@ -52,6 +53,15 @@ def rebuild_hours(workspace: Workspace, events: DataFrame, start: datetime | Non
     workspace.table(HOURLY_ACTIVITY).replace_range(report, start, end)
 
 
+def write_author_sketches(
+    workspace: Workspace, events: DataFrame, start: datetime | None = None, end: datetime | None = None
+) -> None:
+    """Replace the mergeable author summaries of a range of hours, by default of all."""
+    start, end = start and hour_start(start), end and hour_start(end)
+    sketches = hourly_sketches(events.where(within("dt", start, end)))
+    workspace.table(HOURLY_AUTHOR_SKETCHES).replace_range(sketches, start, end)
+
+
 def write_editor_profiles(workspace: Workspace, events: DataFrame) -> None:
     """Upsert the profile of every editor in the events."""
     workspace.table(EDITOR_PATTERNS).upsert(editor_profiles(events))

@@ -16,7 +16,7 @@ TOLERANCE = 1e-4
 
 def learn(examples: DataFrame, regularization: float) -> LogisticRegressionModel | None:
     """Learn a boolean ``label`` from ``features``. Without examples of both labels there is no model."""
-    training = materialize(examples.select("features", F.col("label").cast("double")), "examples")
+    training = materialize(examples.select("features", F.col("label").cast("double")).hint("rebalance"), "examples")
     if training.select("label").distinct().count() < 2:
         return None
     return LogisticRegression(maxIter=MAX_ITERATIONS, regParam=regularization, tol=TOLERANCE).fit(training)

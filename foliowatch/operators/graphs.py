@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliowatch.operators.joins import with_group_value
+from foliowatch.operators.joins import salted_join, with_group_value
 from foliowatch.scratch import Steps, materialize, scratch_folder
 
 # A task contracts this many Arrow batches at a time: a million edges under Spark's default batch size.
@@ -22,19 +22,18 @@ BATCHES_PER_CONTRACTION = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Return ``node`` and ``component``, the least node it is connected with. Nodes are text.
+    """Return ``node`` and ``component``, the least node it is connected with. Nodes are text; loops are ignored.
 
-    Alternating star contraction (Kiveris et al., "Connected Components in MapReduce and Beyond")
-    never adds edges, and its number of steps grows with the logarithm of a component's size.
-    Loops are ignored.
+    Each task first turns its own edges into stars. Only nodes that lie in several stars can still
+    join components, so the iteration runs on their edges alone, and the others follow their centres.
     """
-    steps = Steps(edges.sparkSession, "components")
-    stars = steps.advance(_contract_in_tasks(edges.select("src", "dst").repartitionByRange("src", "dst")))
-    while not _only_stars(stars):
-        stars = steps.advance(_large_star(stars))
-        stars = steps.advance(_small_star(stars))
-    centres = stars.select(F.col("dst").alias("src"), "dst").distinct()
-    return stars.unionByName(centres).toDF("node", "component")
+    stars = materialize(_contract_in_tasks(edges), "stars")
+    bridges = materialize(stars.join(_shared_nodes(stars), "src", "left_semi"), "bridges")
+    if bridges.isEmpty():
+        return _members(stars).toDF("node", "component")
+    merged = _members(_merge_stars(bridges)).toDF("dst", "component")
+    members = salted_join(_members(stars), merged, ["dst"], spread_by=["src"], how="left")
+    return members.select("src", F.coalesce("component", "dst")).toDF("node", "component").distinct()
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _contract_in_tasks(edges: DataFrame) -> DataFrame:
-    """Replace the edges that a task sees together by stars around their least nodes, which saves steps."""
+    """Replace the edges that a task sees together by stars: edges from each node to the least it can reach."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in itertools.batched(batches, BATCHES_PER_CONTRACTION):
@@ -110,7 +109,21 @@ def _contract_in_tasks(edges: DataFrame) -> DataFrame:
             leaves = np.flatnonzero(least != np.arange(len(nodes)))
             yield pa.record_batch({"src": nodes.take(leaves), "dst": nodes.take(least[leaves])})
 
-    return edges.mapInArrow(contract, "src string, dst string")
+    return edges.repartitionByRange("src", "dst").mapInArrow(contract, "src string, dst string")
+
+
+def _merge_stars(edges: DataFrame) -> DataFrame:
+    """Turn each component into a single star.
+
+    Alternating star contraction (Kiveris et al., "Connected Components in MapReduce and Beyond")
+    never adds edges, and its number of steps grows with the logarithm of a component's size.
+    """
+    steps = Steps(edges.sparkSession, "components")
+    stars = steps.advance(_contract_in_tasks(edges))
+    while not _shared_nodes(stars).isEmpty():
+        stars = steps.advance(_large_star(stars))
+        stars = steps.advance(_small_star(stars))
+    return stars
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
@@ -132,11 +145,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _with_least_neighbour(edges).select(moved.alias("src"), F.col("least").alias("dst")).distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other edge."""
+def _shared_nodes(stars: DataFrame) -> DataFrame:
+    """The nodes that point at a centre and have another edge besides."""
     degrees = (
-        _both_ways(edges)
+        _both_ways(stars)
         .groupBy("src")
         .agg(F.count("*").alias("edges"), F.count_if(F.col("dst") < F.col("src")).alias("downward"))
     )
-    return degrees.where("downward > 0 AND edges > 1").isEmpty()
+    return degrees.where("downward > 0 AND edges > 1").select("src")
+
+
+def _members(stars: DataFrame) -> DataFrame:
+    """The edges of stars, and a loop for each centre."""
+    return stars.unionByName(stars.select(F.col("dst").alias("src"), "dst").distinct())

@@ -40,7 +40,7 @@ def first_in_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str], t
         .withColumn("_rows", F.least("at_most", "points_inside").cast("int"))
         .where(F.col("_rows") > 0)
         .withColumn("row_no", F.explode(F.sequence(F.lit(1), "_rows")))
-        .select(*ranges.columns, "row_no", (F.col("points_before") + F.col("row_no")).alias("_passed"))
+        .select(*ranges.columns, "row_no", (F.col("points_before") + F.col("row_no") - 1).alias("_passed"))
     )
     numbered = axis.where(F.col("_side") == _POINT).select(*points.columns, "_passed")
     return salted_join(wanted, numbered, [*keys, "_passed"], spread_by=ranges.columns).drop("_passed")
@@ -61,7 +61,7 @@ def with_next_mark(rows: DataFrame, marks: DataFrame, keys: Sequence[str]) -> Da
 
 
 def _shared_axis(points: DataFrame, ranges: DataFrame, keys: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
-    """The points and both ends of each range, with ``_passed``: the weight of the points up to each."""
+    """The points and both ends of each range, with ``_passed``: the weight of the points before each."""
     ends = ranges.withColumn("_side", F.explode(F.lit([_START, _END]))).withColumns(
         {
             "position": F.when(F.col("_side") == _START, F.col("low")).otherwise(F.col("high")),
@@ -69,11 +69,12 @@ def _shared_axis(points: DataFrame, ranges: DataFrame, keys: Sequence[str], tie_
         }
     )
     axis = points.withColumn("_side", F.lit(_POINT)).unionByName(ends, allowMissingColumns=True)
-    return with_running(axis, keys, ["position", "_side", *tie_break, "_spread"], SUM, "weight", "_passed")
+    counted = with_running(axis, keys, ["position", "_side", *tie_break, "_spread"], SUM, "weight", "_passed")
+    return counted.fillna({"_passed": 0})
 
 
 def _range_counts(axis: DataFrame, range_columns: Sequence[str]) -> DataFrame:
-    passed = F.zeroifnull("_passed")
+    passed = F.col("_passed")
     return (
         axis.where(F.col("_side") != _POINT)
         .groupBy(*range_columns)

@@ -1,4 +1,4 @@
-"""Top rows and row numbers per key, without sending all rows of a key to one task."""
+"""Top rows per key, without sending all rows of a key to one task."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliowatch.scratch import materialize
-
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str = "rank_no"
@@ -25,24 +23,3 @@ def top_per_key(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep each key's first row. Null is a key value like any other."""
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
-
-
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], number: str = "row_no"
-) -> DataFrame:
-    """Number all rows of each key from 1. Keys must not be null and ``order`` must have no ties.
-
-    The rows are cut into ranges of equal size, so a large key spans many tasks. Each task counts
-    off its own rows; a row's number is that count plus the key's rows in earlier ranges. The
-    ranges are written out because their bounds come from a sample and differ between runs.
-    """
-    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = materialize(
-        ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}), "ranges"
-    )
-    runs = placed.groupBy(*keys, "_range").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range"))
-    offsets = runs.select(*keys, "_range", (rows_so_far - F.col("_last")).alias("_offset"))
-    return placed.join(materialize(offsets, "range-offsets"), [*keys, "_range"]).select(
-        *rows.columns, (F.col("_place") + F.col("_offset")).alias(number)
-    )

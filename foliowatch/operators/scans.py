@@ -34,7 +34,7 @@ MIN = Fold(F.min, F.least)
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], fold: Fold, value: str, name: str
 ) -> DataFrame:
-    """Add ``name``: the fold of ``value`` over the key's rows up to and including this one.
+    """Add ``name``: the fold of ``value`` over the key's rows before this one, null if they have none.
 
     Rows with a null key must have a null value. The pieces are ranges of equal size, however the
     rows crowd on the axis; only rows that tie in ``order`` can't be parted. The ranges are written
@@ -49,7 +49,7 @@ def with_running(
         .withColumn("_carry", fold.aggregate("_carry").over(earlier_ranges))
         .where(F.col("_carry").isNotNull())
     )
-    in_range = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_range = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         ranged.repartitionById(shuffle_partitions(rows.sparkSession), F.col("_range"))
         .withColumn(name, fold.aggregate(value).over(in_range))
@@ -58,13 +58,19 @@ def with_running(
     )
 
 
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows of each key from 1 in ``row_no``. Keys must not be null and ``order`` must have no ties."""
+    counted = with_running(rows.withColumn("_one", F.lit(1)), keys, order, SUM, "_one", "_before")
+    return counted.select(*rows.columns, (F.zeroifnull("_before") + 1).alias("row_no"))
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str, block_bits: int = BLOCK_BITS
 ) -> DataFrame:
     """Add ``name``: the ``value`` of the key's row at the next smaller position, null for its first row.
 
-    ``position`` is an integer that is unique within a key, so a block of positions has a bounded
-    number of rows. Neither it nor ``value`` may be null.
+    ``position`` counts coarse steps such as seconds and is unique within a key. Blocks of positions
+    are then few and bounded, and nothing has to be written out. Neither it nor ``value`` may be null.
     """
     in_block = Window.partitionBy(*keys, "_block").orderBy(position)
     lagged = rows.withColumn("_block", F.shiftright(position, block_bits)).withColumns(

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from foliowatch.functions.clock import HOUR, period_number
 from foliowatch.sources.replay import Replay
 from foliowatch.sources.tables import read_table, stream_table
 from foliowatch.streaming.alerts import AlertStream
-from foliowatch.streaming.runner import Mode, StreamRunner
+from foliowatch.streaming.runner import Job, Mode, StreamRunner
 from foliowatch.workspace import Workspace
 
 ARRIVAL_BLOCK_SECONDS = 6 * HOUR
 
-Job = Callable[[StreamRunner, DataFrame], None]
-
 
 def run_backlog(spark: SparkSession, data_dir: str, *jobs: Job, table: str = "page_creations") -> Workspace:
     """Stream a table through jobs as one backlog: no row is late and all windows close."""
@@ -31,9 +27,12 @@ def run_alert(spark: SparkSession, data_dir: str, alert: AlertStream) -> DataFra
     return alert.read(run_backlog(spark, data_dir, alert.start))
 
 
-def run_replay(spark: SparkSession, data_dir: str, start: Job) -> Workspace:
-    """Run a job live, with one micro-batch for each six-hour UTC block in which deliveries arrived."""
-    deliveries = read_table(spark, data_dir, "page_creations")
+def run_replay(spark: SparkSession, data_dir: str, start: Job, *columns: str) -> Workspace:
+    """Run a job live, with one micro-batch for each six-hour UTC block in which deliveries arrived.
+
+    The replay is a copy, so it gets only the two times and the ``columns`` that the job needs.
+    """
+    deliveries = read_table(spark, data_dir, "page_creations").select("arrived_at", "dt", *columns)
     replay = Replay(deliveries, period_number("arrived_at", ARRIVAL_BLOCK_SECONDS))
     with StreamRunner(Workspace.scratch(spark), Mode.LIVE) as runner:
         start(runner, replay.stream())

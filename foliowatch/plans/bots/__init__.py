@@ -27,7 +27,7 @@ def stream_bot_activity_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_late_row_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the bot metrics live: each minute is written once, and rows that come later are dropped."""
-    metrics = run_replay(spark, data_dir, start_bot_metrics).table(BOT_ACTIVITY_METRICS)
+    metrics = run_replay(spark, data_dir, start_bot_metrics, "user_is_bot").table(BOT_ACTIVITY_METRICS)
     return metrics.read().select("window_start", "accepted_rows", "bot_count", "human_count")
 
 
@@ -43,7 +43,8 @@ def stream_bot_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_flood_alert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stream, logging floods as soon as they hold and again after each batch that adds to them."""
-    log = flood_update_log(run_replay(spark, data_dir, partial(start_flood_updates, lateness=None)))
+    job = partial(start_flood_updates, lateness=None)
+    log = flood_update_log(run_replay(spark, data_dir, job, "user_name", "user_is_bot"))
     batch_start = floor_time("arrived_at", ARRIVAL_BLOCK_SECONDS).alias("batch_start")
     return log.read().select(batch_start, "window_start", "user_name", "bot_pages")
 

@@ -23,7 +23,7 @@ def stream_language_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the dashboard halfway through the arrivals, restart it, and compare the two states of its table."""
-    deliveries = read_table(spark, data_dir, "page_creations")
+    deliveries = read_table(spark, data_dir, "page_creations").drop("page_id")
     first, last = time_span(deliveries, "arrived_at")
     halves = Replay(deliveries, (F.col("arrived_at") > first + (last - first) // 2).cast("int"))
     workspace = Workspace.scratch(spark)

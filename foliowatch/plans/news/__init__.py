@@ -45,7 +45,7 @@ def stream_keyword_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_provisional_keyword_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stream live, alerting on each keyword burst at once and again whenever it grows."""
     alert = provisional.keyword_burst()
-    return alert.read(run_replay(spark, data_dir, alert.start))
+    return alert.read(run_replay(spark, data_dir, alert.start, "arrival_seq", "page_title", "domain"))
 
 
 def breaking_news_stories(spark: SparkSession, data_dir: str) -> DataFrame:

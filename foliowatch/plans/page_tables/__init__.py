@@ -63,5 +63,8 @@ def key_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pages that are missing or doubled in one of the three keyed copies of the stream."""
     deliveries = read_table(spark, data_dir, "page_creations")
-    layouts = (PAGES_BY_ID, PAGE_EVENTS, PAGES_BY_DOMAIN)
-    return stored_pages.reconcile(*(stored_pages.winning_rows(deliveries, layout) for layout in layouts))
+    return stored_pages.reconcile(
+        by_id=stored_pages.stored_keys(deliveries, PAGES_BY_ID),
+        by_user=stored_pages.winning_rows(deliveries, PAGE_EVENTS),
+        by_domain=stored_pages.stored_keys(deliveries, PAGES_BY_DOMAIN),
+    )

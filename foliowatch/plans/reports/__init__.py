@@ -66,9 +66,9 @@ def domain_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_unique_authors_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an author sketch per hour and domain, and estimate daily and all-time authors from them alone."""
-    sketches = Workspace.scratch(spark).table(HOURLY_AUTHOR_SKETCHES)
-    sketches.upsert(audiences.hourly_sketches(read_table(spark, data_dir, "page_events")))
-    return audiences.roll_up(sketches.read())
+    workspace = Workspace.scratch(spark)
+    reports.write_author_sketches(workspace, read_table(spark, data_dir, "page_events"))
+    return audiences.roll_up(workspace.table(HOURLY_AUTHOR_SKETCHES).read())
 
 
 def approx_rolling_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from foliowatch.analytics.editors import editor_profiles
 from foliowatch.analytics.hourly import hourly_report
 from foliowatch.analytics.languages import language_activity
-from foliowatch.analytics.stored_pages import winning_rows
+from foliowatch.analytics.stored_pages import stored_keys, winning_rows
+from foliowatch.functions.clock import within
 from foliowatch.operators.joins import narrow_to
 from foliowatch.schemas import PAGES_BY_DOMAIN, PAGES_BY_ID
 from foliowatch.serving import answers
@@ -47,8 +48,9 @@ def serve_pages_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests for a domain's hourly reports over its last finished hours."""
-    reports = hourly_report(read_table(spark, data_dir, "page_events"))
-    return answers.hourly_reports(read_table(spark, data_dir, "read_requests"), reports)
+    requests, events = (read_table(spark, data_dir, table) for table in ("read_requests", "page_events"))
+    wanted = events.where(within("dt", *answers.reported_range(requests)))
+    return answers.hourly_reports(requests, hourly_report(wanted))
 
 
 def serve_editor_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +62,5 @@ def serve_editor_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_response_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each valid list request its result count and its found or not-found status."""
     events = read_table(spark, data_dir, "page_events")
-    pages = winning_rows(read_table(spark, data_dir, "page_creations"), PAGES_BY_DOMAIN)
+    pages = stored_keys(read_table(spark, data_dir, "page_creations"), PAGES_BY_DOMAIN)
     return answers.response_counts(read_table(spark, data_dir, "read_requests"), events, pages)

@@ -35,7 +35,7 @@ def stream_spam_high_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_provisional_spam_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stream live, raising high-severity alerts while their five minutes are still running."""
     alert = provisional.spam_high()
-    return alert.read(run_replay(spark, data_dir, alert.start))
+    return alert.read(run_replay(spark, data_dir, alert.start, "user_name", "user_is_bot", "user_edit_count", "domain"))
 
 
 def stream_spam_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,12 @@ THINNED_SPAM_ALERTS = TableLayout(
     keys=("dt", "user_name"),
     time_column="dt",
 )
+VERDICTS = TableLayout(
+    name="verdicts",
+    columns=INPUT_SCHEMAS["page_reviews"],
+    keys=("reviewed_at", "page_id", "is_spam"),
+    time_column="reviewed_at",
+)
 HOURLY_TOP_AUTHORS = TableLayout(
     name="hourly_top_authors",
     columns="hour timestamp, domain string, rank_no int, user_name string, user_is_bot boolean, page_count bigint",

@@ -6,15 +6,17 @@ tables with salt, and no request is matched with more rows than the greatest lim
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliowatch.analytics.editors import MIN_PROFILE_PAGES
-from foliowatch.functions.clock import HOUR, floor_time, period_number, shift_time
+from foliowatch.functions.clock import HOUR, floor_time, hour_start, period_number, shift_time, time_span
 from foliowatch.operators.joins import narrow_to, salted_join
 from foliowatch.operators.ranges import count_in_ranges, first_in_ranges
 from foliowatch.operators.ranking import top_per_key
-from foliowatch.serving.requests import ROW_LIMIT, valid_requests
+from foliowatch.serving.requests import HOURS_BACK, ROW_LIMIT, valid_requests
 
 FOUND, NOT_FOUND = 200, 404
 _NO_UPPER_BOUND = 2**63 - 1
@@ -70,6 +72,12 @@ def pages_by_domain(requests: DataFrame, pages: DataFrame) -> DataFrame:
     return first_in_ranges(newest_first, ranges, ["domain"], ["page_id"]).select("request_id", "row_no", *served)
 
 
+def reported_range(requests: DataFrame) -> tuple[datetime, datetime]:
+    """Compute the start and end of all hours whose reports any of the requests could ask for."""
+    first, last = time_span(requests, "requested_at")
+    return hour_start(first) - timedelta(hours=HOURS_BACK.greatest), hour_start(last)
+
+
 def hourly_reports(requests: DataFrame, hourly_activity: DataFrame) -> DataFrame:
     """Serve each requested domain's reports for the last finished hours before the request."""
     asked = (

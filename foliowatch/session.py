@@ -66,4 +66,4 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def empty_frame(spark: SparkSession, columns: str) -> DataFrame:
     """Return a DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.range(0).limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{columns}>>")))
+    return spark.range(0).limit(0).select(F.lit(None).cast(f"struct<{columns}>").alias("row")).select("row.*")

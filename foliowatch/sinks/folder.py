@@ -24,7 +24,7 @@ class Folder:
     @property
     def on_local_disk(self) -> bool:
         """Whether the folder lies in the machine's own file system."""
-        return self._files.getScheme() == "file"
+        return self._files.getUri().getScheme() == "file"
 
     def child(self, name: str) -> str:
         """Return the path of a child."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,7 +50,8 @@ class KeyedTable:
         self._folder = Folder(spark, path)
         self._mirror = mirror
         self._versions = [layout.version_column] if layout.version_column else []
-        self._days = ["day"] if layout.time_column else []
+        self._days = {"day": utc_date(layout.time_column)} if layout.time_column else {}
+        self._key_order = [F.desc(key) if key == layout.time_column else F.asc(key) for key in layout.keys]
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """Return the rows as they are now; later writes don't change the returned DataFrame.
@@ -67,10 +68,14 @@ class KeyedTable:
     def seed(self, rows: DataFrame) -> None:
         """Give a table that was never written its first rows, one per key. Any upsert beats them."""
         if not self._live_layers():
-            self.upsert(rows.withColumns({name: F.lit(None).cast("long") for name in self._versions}))
+            self.upsert(self.clustered(rows).withColumns({name: F.lit(None).cast("long") for name in self._versions}))
 
     def upsert(self, rows: DataFrame, remove: Column | None = None) -> None:
-        """Insert or replace rows, one per key. The keys of rows that meet ``remove`` are deleted."""
+        """Insert or replace rows, one per key. The keys of rows that meet ``remove`` are deleted.
+
+        The rows are computed once and not shuffled. Each task writes a file per day, so rows that
+        span many days should be ``clustered`` first.
+        """
         number = max((layer.last + 1 for layer in self._live_layers()), default=0)
         layer = _Layer(number, number)
         if not self._write(layer, rows.withColumn("removed", F.lit(False) if remove is None else remove)):
@@ -87,7 +92,12 @@ class KeyedTable:
         """Make the rows with ``start <= time < end`` exactly the given ones, whose keys aren't null."""
         keys = list(self.layout.keys)
         both = rows.withColumn("given", F.lit(True)).join(self.read(start, end).select(keys), keys, "full")
-        self.upsert(both, remove=F.col("given").isNull())
+        within_a_day = start is not None and end is not None and end - start <= timedelta(days=1)
+        self.upsert(both if within_a_day else self.clustered(both), remove=F.col("given").isNull())
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Cut rows into ranges of the table's order, so that each file covers few days and keys."""
+        return rows.repartitionByRange(*self._days.values(), *self._key_order)
 
     def compact(self) -> None:
         """Merge all layers into one, after which reads are plain scans."""
@@ -117,18 +127,12 @@ class KeyedTable:
         for layer in self._outdated_layers():
             self._folder.retire(layer.name)
         merged, rows = _Layer(layers[0].first, layers[-1].last), self._newest_rows(layers)
-        self._write(merged, rows.where(~F.col("removed")) if merged.first == 0 else rows)
+        self._write(merged, self.clustered(rows.where(~F.col("removed")) if merged.first == 0 else rows))
 
     def _write(self, layer: _Layer, rows: DataFrame) -> bool:
-        time = self.layout.time_column
-        days = [utc_date(time).alias("day")] if time else []
-        order = [*self._days, *(F.desc(key) if key == time else key for key in self.layout.keys)]
-        clustered = (
-            rows.select(*self.layout.names, *self._versions, "removed", *days)
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-        )
-        return self._folder.publish(layer.name, clustered.write.format("parquet").partitionBy(*self._days))
+        stored = rows.select(*self.layout.names, *self._versions, "removed").withColumns(self._days)
+        ordered = stored.sortWithinPartitions(*self._days, *self._key_order)
+        return self._folder.publish(layer.name, ordered.write.format("parquet").partitionBy(*self._days))
 
     def _newest_rows(self, layers: list[_Layer]) -> DataFrame:
         rows = self._scan(layers)

@@ -50,6 +50,20 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def stream_message_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Stream a folder of JSON lines, such as an export of the history, as messages.
+
+    Lines have no order, so ``message_seq`` is a hash. Among different messages with one key, the
+    winner is then arbitrary, but the same in every run.
+    """
+    lines = spark.readStream.options(recursiveFileLookup="true", **options).text(path)
+    return lines.select(
+        F.xxhash64("value").alias("message_seq"),
+        F.col("_metadata.file_modification_time").alias("appended_at"),
+        F.col("value").cast("binary").alias("payload"),
+    )
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rename Kafka records to messages. ``message_seq`` is unique and keeps each partition's order."""
     sequence = F.shiftleft("offset", KAFKA_PARTITION_BITS) + F.col("partition")

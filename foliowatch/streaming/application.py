@@ -7,23 +7,26 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliowatch.functions.clock import shift_time
 from foliowatch.schemas import METRIC_TABLES, PAGE_TABLES
 from foliowatch.sources.messages import parse_messages
 from foliowatch.sources.tables import stream_folder
 from foliowatch.streaming.alerts import THRESHOLDS, Thresholds, all_alerts
-from foliowatch.streaming.provisional import start_provisional_alerts
 from foliowatch.streaming.runner import Mode, StreamRunner
 from foliowatch.streaming.tables import start_bot_metrics, start_language_activity, start_page_upserts
 from foliowatch.workspace import Workspace
 
 
 def start_application(
-    runner: StreamRunner, messages: DataFrame, thresholds: Thresholds = THRESHOLDS, provisional: bool = False
-) -> None:
-    """Start all twelve outputs, each with a checkpoint of its own, and on request the provisional alerts.
+    runner: StreamRunner, messages: DataFrame, thresholds: Thresholds = THRESHOLDS, max_lead_seconds: int | None = None
+) -> DataFrame:
+    """Start all twelve outputs, each with a checkpoint of its own, and return the stream that they follow.
 
     The topic is read and parsed once, into a Parquet log of deliveries. The outputs follow that
-    log, each at its own pace and reading only the columns it needs.
+    log, each at its own pace and reading only the columns it needs; further jobs can do the same.
+
+    An event dated far ahead would make all others look late. One whose time leads its arrival by
+    more than ``max_lead_seconds`` is therefore treated as having no time. The log keeps it as it came.
     """
     log = runner.workspace.table_path("deliveries")
     runner.to_folder("deliveries", parse_messages(messages), log)
@@ -31,6 +34,9 @@ def start_application(
         # The outputs will stop at the end of the log, so it has to be complete first.
         runner.wait()
     deliveries = stream_folder(runner.workspace.spark, log, "page_creations")
+    if max_lead_seconds is not None:
+        credible = F.col("dt") <= shift_time("arrived_at", max_lead_seconds)
+        deliveries = deliveries.withColumn("dt", F.when(credible, F.col("dt")))
 
     for layout in PAGE_TABLES:
         start_page_upserts(runner, deliveries, layout)
@@ -38,8 +44,7 @@ def start_application(
     start_language_activity(runner, deliveries)
     for alert in all_alerts(thresholds):
         alert.start(runner, deliveries)
-    if provisional:
-        start_provisional_alerts(runner, deliveries, thresholds)
+    return deliveries
 
 
 def count_outputs(workspace: Workspace) -> DataFrame:

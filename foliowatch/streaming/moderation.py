@@ -11,15 +11,16 @@ from foliowatch.analytics.spam import low_severity_alerts
 from foliowatch.analytics.verdicts import REVIEW_WAIT_SECONDS, match_reviews
 from foliowatch.functions.clock import MINUTE, shift_time, time_span
 from foliowatch.functions.titles import TITLE_RULES
+from foliowatch.operators.joins import narrow_to
 from foliowatch.operators.throttle import with_pause_start
-from foliowatch.schemas import THINNED_SPAM_ALERTS
+from foliowatch.schemas import THINNED_SPAM_ALERTS, VERDICTS
 from foliowatch.sinks.batch_log import BatchLog
 from foliowatch.streaming.runner import StreamRunner
 from foliowatch.workspace import Workspace
 
 ALERT_OUTCOMES = "alert_outcomes"
 COOLDOWN_SECONDS = 10 * MINUTE
-MODERATION_LATENESS = "2 minutes"
+LATENESS_SECONDS = 2 * MINUTE
 
 
 def start_alert_cooldown(
@@ -49,7 +50,7 @@ def start_alert_cooldown(
         table.upsert(issued.select("*", "first.*", F.lit(batch_id).cast("long").alias("batch_id")))
 
     instants = (
-        low_severity_alerts(runner.with_closing_windows(table.layout.name, deliveries, MODERATION_LATENESS))
+        low_severity_alerts(runner.with_closing_windows(table.layout.name, deliveries, f"{LATENESS_SECONDS} seconds"))
         .where(F.col("user_name").isNotNull())
         .groupBy("user_name", "dt")
         .agg(F.min(F.struct("arrival_seq", "page_title")).alias("first"), (F.count("*") - 1).alias("held_back"))
@@ -70,35 +71,29 @@ def start_review_matching(
     """Log each link alert once, with its page's first verdict within the waiting time or as unreviewed.
 
     A join of the two streams would pair every delivery of a page with every review of it in one
-    task. Instead both wait in windows twice as long as the waiting time. When the slower stream has
-    passed a window, it holds every review that the alerts of its first half can match.
+    task. Instead verdicts are stored as they come, and an alert waits in state until both streams
+    have passed its deadline. It is then looked up among the verdicts of that time. Spark saves only
+    the slower stream's clock, so after a restart alerts wait until both have brought a new row.
     """
-
-    def on_clock(stream: DataFrame, time: str) -> DataFrame:
-        renamed = stream.withColumnRenamed(time, "time")
-        return runner.with_closing_windows(ALERT_OUTCOMES, renamed, MODERATION_LATENESS, "time")
-
-    alerts = on_clock(deliveries, "arrived_at").where(F.col("page_title").rlike(TITLE_RULES.url_pattern))
-    verdicts = on_clock(reviews, "reviewed_at").dropna()
-    waiting = (
-        alerts.select("time", "page_id", "arrival_seq")
-        .unionByName(verdicts, allowMissingColumns=True)
-        .groupBy(
-            F.window("time", f"{2 * wait_seconds} seconds", f"{wait_seconds} seconds"),
-            F.unix_micros("time").alias("micros"),
-            "page_id",
-            "arrival_seq",
-        )
-        .agg(F.bool_or("is_spam").alias("is_spam"))
+    table, log = runner.workspace.table(VERDICTS), alert_outcomes(runner.workspace)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch.select(VERDICTS.names).dropna().distinct())
+        due = batch.where(F.col("arrival_seq").isNotNull())
+        if not due.isEmpty():
+            first, last = time_span(due, "arrived_at")
+            verdicts = narrow_to(table.read(first, last + timedelta(seconds=wait_seconds + 1)), due, ["page_id"])
+            log.append(match_reviews(due, verdicts, wait_seconds), batch_id)
+
+    def on_clock(stream: DataFrame, time: str, lead_seconds: int) -> DataFrame:
+        return runner.with_closing_windows(ALERT_OUTCOMES, stream, f"{lead_seconds + LATENESS_SECONDS} seconds", time)
+
+    overdue = (
+        on_clock(deliveries.withColumn("deadline", shift_time("arrived_at", wait_seconds)), "deadline", wait_seconds)
+        .where(F.col("page_title").rlike(TITLE_RULES.url_pattern))
+        .groupBy("deadline", "arrival_seq", "page_id")
+        .agg(F.max("arrived_at").alias("arrived_at"))
+        .drop("deadline")
     )
-    log = alert_outcomes(runner.workspace)
-
-    def match(closed: DataFrame, batch_id: int) -> None:
-        time = F.timestamp_micros("micros")
-        due = closed.where(F.col("arrival_seq").isNotNull() & (time < shift_time("window.start", wait_seconds)))
-        outcomes = match_reviews(
-            due.withColumn("arrived_at", time), closed.withColumn("reviewed_at", time), wait_seconds
-        )
-        log.append(outcomes, batch_id)
-
-    runner.to_merger(ALERT_OUTCOMES, waiting, match)
+    both = overdue.unionByName(on_clock(reviews, "reviewed_at", lead_seconds=0), allowMissingColumns=True)
+    runner.to_merger(ALERT_OUTCOMES, both, match)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliowatch.operators.joins import narrow_to
 from foliowatch.schemas import INPUT_SCHEMAS
 from foliowatch.scratch import materialize
 from foliowatch.sinks.batch_log import BatchLog
@@ -65,13 +66,14 @@ def start_newcomer_notices(runner: StreamRunner, deliveries: DataFrame, history:
     """
     pair = ["user_name", "domain"]
     known = materialize(history.groupBy(pair).count(), "known-pairs")
-    accounts = known.groupBy("user_name").agg(F.sum("count").alias("history_pages"))
     log = newcomer_notices(runner.workspace)
 
     def notify(firsts: DataFrame, batch_id: int) -> None:
-        unknown = firsts.join(known, pair, "left_anti").join(accounts, "user_name", "left")
+        relevant = narrow_to(known, firsts, ["user_name"])
+        accounts = relevant.groupBy("user_name").agg(F.sum("count").alias("history_pages"))
+        unknown = firsts.join(relevant, pair, "left_anti").join(accounts, "user_name", "left")
         kind = F.when(F.col("history_pages").isNull(), "new_account").otherwise("new_domain")
         log.append(unknown.withColumns({"kind": kind, "history_pages": F.zeroifnull("history_pages")}), batch_id)
 
     named = deliveries.dropna(subset=pair).select(*pair, "arrival_seq", "page_id", "dt")
-    runner.to_writer("newcomer_notices", first_deliveries(named, pair), notify, "update")
+    runner.to_merger("newcomer_notices", first_deliveries(named, pair), notify, "update")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Callable
 from enum import Enum
 from types import TracebackType
@@ -192,11 +193,17 @@ class StreamRunner:
         if on_one_machine(spark):
             # Every partition keeps a state store of its own, and adaptive execution can't merge them.
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # Running queries need different names, also if they do the same in two workspaces.
+        named = writer.queryName(f"{name}_{zlib.crc32(checkpoint.encode()):08x}")
         with settings(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
-            self.queries[name] = writer.trigger(**self._trigger).start(checkpointLocation=checkpoint)
+            self.queries[name] = named.trigger(**self._trigger).start(checkpointLocation=checkpoint)
 
     def _require_nothing_late(self) -> None:
         for name, query in self.queries.items():
             operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
             if any(operator.numRowsDroppedByWatermark for operator in operators):
                 raise RuntimeError(f"{name} dropped rows from before 1970 or from windows that an earlier run closed")
+
+
+# Starts a streaming job on an input stream.
+Job = Callable[[StreamRunner, DataFrame], object]

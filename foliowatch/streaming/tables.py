@@ -35,7 +35,7 @@ def start_bot_metrics(runner: StreamRunner, deliveries: DataFrame) -> None:
     """Write each minute's bot and human counts once, when the minute closes."""
     table = runner.workspace.table(schemas.BOT_ACTIVITY_METRICS)
     minutes = bot_minutes(runner.with_closing_windows(table.layout.name, deliveries, BOT_METRICS_LATENESS))
-    runner.to_merger(table.layout.name, minutes, lambda closed, batch_id: table.upsert(closed))
+    runner.to_writer(table.layout.name, minutes, lambda closed, batch_id: table.upsert(closed))
 
 
 def start_language_activity(runner: StreamRunner, deliveries: DataFrame) -> None:

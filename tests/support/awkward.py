@@ -27,7 +27,7 @@ RARE_WORDS = [f"word{letter}{other}" for letter in "abcdef" for other in "uvwxyz
 ODD_TITLES = [
     *(None, "", " ", "_ _", "abc", "abcd", "x" * 39, "x" * 40, "😀😀😀", 'say "hi" \\ there', "two  spaces"),
     *("Cheap_pills", "cheap  PILLS ", "Census 1984", "1a2a3a4a5a6a7", "1a2a3a\n4a5a6a7", "call +1 (555) 010-0199"),
-    *("http:// nothing", "HTTP://loud.example", "٣٣٣٣٣٣٣", "line break", " ".join(RARE_WORDS)),
+    *("http:// nothing", "HTTP://loud.example", "٣٣٣٣٣٣٣", "line\u2028break", " ".join(RARE_WORDS)),
 ]
 BROKEN_TEXTS = [None, "", "not json", '{"page_title": "cut', "[1, 2]", "null", '"text"', "{}"]
 LIVE_START_MINUTE = 4 * 60

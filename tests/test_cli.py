@@ -11,6 +11,10 @@ from foliowatch import schemas
 from foliowatch.cli import EXIT_INVALID, EXIT_NOT_FOUND, main
 from foliowatch.functions.clock import time_span
 from foliowatch.streaming import alerts
+from foliowatch.streaming.ingest import read_quarantine
+from foliowatch.streaming.novelty import newcomer_notices
+from foliowatch.streaming.sessions import read_editor_sessions
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.expected import assert_matches_sql
 
 
@@ -53,3 +57,25 @@ def test_reads_tell_missing_rows_from_invalid_requests(command, workspace):
 def test_a_query_is_written_to_a_folder(spark, command, data_dirs, tmp_path):
     command("query", "late_event_audit", "--data", data_dirs["awkward"], "--output", str(tmp_path / "result"))
     assert_matches_sql("late_event_audit", spark.read.parquet(str(tmp_path / "result")).toArrow(), data_dirs["awkward"])
+
+
+def test_an_export_replays_into_the_same_history(command, workspace, data_dirs, tmp_path):
+    here, history = ("--workspace", workspace.root), f"{data_dirs['awkward']}/page_events.parquet"
+    store = ("--store", "orc", "--store-option", f"path={tmp_path}/store/{{table}}")
+    command("export", *here, "--events", history, "--to", str(tmp_path / "lines"))
+    further = ("--history", history, "--also", "sessions")
+    command("live", *here, *store, "--message-lines", str(tmp_path / "lines"), "--mode", "backlog", *further)
+
+    stored = run_sql(data_dirs["awkward"], "FROM page_events")
+    assert_same_rows(workspace.table(schemas.PAGE_EVENTS).read(), stored)
+    assert_same_rows(workspace.spark.read.orc(f"{tmp_path}/store/page_events"), stored)
+    assert newcomer_notices(workspace).read().isEmpty()
+    assert sum(pages for (pages,) in rows_of(read_editor_sessions(workspace), "page_count")) == stored.num_rows
+
+
+def test_screening_and_refreshing_write_to_the_workspace(command, workspace, data_dirs):
+    here, data_dir = ("--workspace", workspace.root), data_dirs["awkward"]
+    command("screen", *here, "--messages", f"{data_dir}/page_messages.parquet", "--mode", "catch-up")
+    assert_matches_sql("quarantine_page_messages", read_quarantine(workspace).toArrow(), data_dir)
+    command("refresh", *here, "--deliveries", f"{data_dir}/page_creations.parquet")
+    assert len(command("read", *here, "editor-patterns", "--min-pages", "300")) == 1

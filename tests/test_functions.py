@@ -44,7 +44,7 @@ def test_iso_times_are_read_in_all_their_forms_and_nothing_else_is(evaluate):
 
 
 def test_messages_are_single_ascii_lines_that_lose_nothing(evaluate):
-    texts = ['quote " and \\', "two\nlines \x85", "😀 é", "\x00", None]
+    texts = ['quote " and \\', "two\nlines\u2028\x85", "😀 é", "\x00", None]
     for text, message in evaluate(lambda value: to_message(value, keep_nulls=True), texts).items():
         assert message.isascii() and len(message.splitlines()) == 1
         assert json.loads(message) == {"value": text}
@@ -89,8 +89,8 @@ def test_links_numbers_and_years_count_as_advertising(evaluate):
 
 def test_digit_rule_counts_the_digits_of_each_line(evaluate):
     rng = random.Random(3)
-    texts = {"".join(rng.choices("1a \n\r\x85  ", [20, 9, 3, 1, 1, 1, 1, 1], k=24)) for _ in range(3000)}
-    expected = {text: any(line.count("1") >= 7 for line in re.split("[\n\r\x85  ]", text)) for text in texts}
+    texts = {"".join(rng.choices("1a \n\r\x85\u2028\u2029", [20, 9, 3, 1, 1, 1, 1, 1], k=24)) for _ in range(3000)}
+    expected = {text: any(line.count("1") >= 7 for line in re.split("[\n\r\x85\u2028\u2029]", text)) for text in texts}
     assert set(expected.values()) == {True, False}
     assert evaluate(lambda title: titles.TITLE_RULES.tests(title)["digits"], texts) == expected
 

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from foliowatch import schemas
 from foliowatch.scratch import scratch_folder
-from foliowatch.sources.tables import stream_folder
-from foliowatch.streaming import alerts, heavy_keywords, novelty, provisional, sessions, tables
+from foliowatch.sinks.topics import FolderTopics
+from foliowatch.sources.messages import event_message
+from foliowatch.sources.tables import stream_folder, stream_table
+from foliowatch.streaming import alerts, heavy_keywords, ingest, moderation, novelty, provisional, sessions, tables
+from foliowatch.streaming.application import start_application
 from foliowatch.streaming.runner import Mode, StreamRunner
 from tests.support.compare import rows_of
 from tests.support.crashes import forget_last_commits
-from tests.support.rows import NOON, at, deliveries, page
+from tests.support.rows import NOON, at, deliveries, frame, page
 
 
 @pytest.fixture
@@ -108,6 +111,45 @@ def test_a_session_survives_a_gap_of_exactly_half_an_hour(run, workspace):
     ]
 
 
+def test_an_alert_waits_until_the_reviews_have_passed_its_deadline(spark, run, workspace, tmp_path):
+    def outcomes_after(pages, reviews):
+        folder = str(tmp_path / "reviews")
+        frame(spark, reviews, schemas.INPUT_SCHEMAS["page_reviews"]).write.mode("append").parquet(folder)
+        run(partial(moderation.start_review_matching, reviews=stream_folder(spark, folder, "page_reviews")), pages)
+        return rows_of(moderation.alert_outcomes(workspace).read(), "page_id", "reviewed_at", "outcome")
+
+    links = [page(page_id=name, page_title="see http://shop.example") for name in "abc"]
+    assert outcomes_after([*links, page(at(300))], [("a", at(10), False)]) == []
+    later = [("a", at(20), True), ("b", at(60), False), ("b", at(60), True), ("c", at(62), True)]
+    expected = [("a", at(10), "dismissed"), ("b", at(60), "confirmed"), ("c", None, "unreviewed")]
+    # Each call is a restart, after which the clock moves only once both streams have brought a row.
+    assert outcomes_after([], later) == []
+    assert outcomes_after([page(at(301))], [("d", at(63), True)]) == expected
+
+
+def test_the_running_application_outlasts_an_event_from_the_future(spark, workspace, tmp_path):
+    topic, metrics = tmp_path / "topic", workspace.table(schemas.BOT_ACTIVITY_METRICS)
+    topic.mkdir()
+    with StreamRunner(workspace, Mode.LIVE) as runner:
+        start_application(runner, stream_folder(spark, str(topic), "page_messages"), max_lead_seconds=3600)
+        for pages in ([page(), page(at(10**6), arrived_at=NOON)], [page(at(0, 30)), page(at(5))]):
+            messages = deliveries(spark, pages).select("arrival_seq", "arrived_at", event_message().cast("binary"))
+            messages.toDF("message_seq", "appended_at", "payload").coalesce(1).write.mode("append").parquet(str(topic))
+            runner.settle()
+        runner.stop()
+    assert rows_of(metrics.read(), "window_start", "human_count") == [(NOON, 2)]
+
+
+def test_the_relay_sends_the_same_messages_as_the_folder_gets(spark, workspace, data_dirs, tmp_path):
+    broker = FolderTopics(spark, str(tmp_path / "broker"))
+    feed = stream_table(spark, data_dirs["awkward"], "feed_events")
+    with StreamRunner(workspace, Mode.CATCH_UP, topics=broker) as runner:
+        ingest.start_feed_ingest(runner, feed)
+        ingest.start_feed_relay(runner, feed)
+    written = ingest.read_new_pages(workspace).select(F.col("payload").cast("string"))
+    assert rows_of(broker.read(ingest.PAGES_TOPIC, "feed_relay")) == rows_of(written) != []
+
+
 def test_keyword_summary_keeps_its_size_and_counts_no_batch_twice(run, workspace):
     counts, start = Counter(), partial(heavy_keywords.start_keyword_summary, counters=10)
     for batch in range(3):
@@ -145,3 +187,8 @@ def test_closed_windows_are_never_reopened_silently(run):
         run(tables.start_bot_metrics, [page()], Mode.CATCH_UP)
     with pytest.raises(RuntimeError, match="dropped rows"):
         run(tables.start_bot_metrics, [page()], Mode.BACKLOG)
+
+
+def test_a_backlog_never_drops_events_from_before_1970_silently(run):
+    with pytest.raises(RuntimeError, match="before 1970"):
+        run(tables.start_bot_metrics, [page(), page(NOON.replace(year=1960))], Mode.BACKLOG)

@@ -54,7 +54,7 @@ def test_top_rows_are_limited_before_the_shuffle(spark, points):
 
 
 def test_rows_are_numbered_across_ranges(spark, points):
-    numbered = ranking.number_rows(frame(spark, points[::-1], POINT_COLUMNS), ["key"], ["position", "id"])
+    numbered = scans.number_rows(frame(spark, points[::-1], POINT_COLUMNS), ["key"], ["position", "id"])
     assert rows_of(numbered) == [(*row, number) for group in by_key(points) for number, row in enumerate(group, 1)]
 
 
@@ -64,7 +64,7 @@ def test_running_folds_carry_over_ranges_and_skip_nulls(spark, rng, points, fold
     expected = []
     for group in by_key(rows):
         for place, row in enumerate(group):
-            values = [earlier[3] for earlier in group[: place + 1] if earlier[3] is not None]
+            values = [earlier[3] for earlier in group[:place] if earlier[3] is not None]
             expected.append((*row, combine(values) if values else None))
     folded = scans.with_running(frame(spark, rows, POINT_COLUMNS), ["key"], ["position", "id"], fold, "weight", "fold")
     assert rows_of(folded) == expected
@@ -92,8 +92,9 @@ def test_ranges_count_the_points_at_both_their_ends(spark, points, spans):
     def weight(key, low, high):
         return sum(point[3] for point in points if point[0] == key and low <= point[1] <= high)
 
-    expected = [(span, key, low, high, weight(key, -99, low - 1), weight(key, low, high)) for span, key, low, high in spans]
-    assert rows_of(ranges.count_in_ranges(frame(spark, points, POINT_COLUMNS), asked, ["key"])) == expected
+    counts = ranges.count_in_ranges(frame(spark, points, POINT_COLUMNS), asked, ["key"])
+    expected = [(span, weight(key, -99, low - 1), weight(key, low, high)) for span, key, low, high in spans]
+    assert rows_of(counts, "span", "points_before", "points_inside") == expected
 
 
 def test_ranges_fetch_their_first_points(spark, points, spans):

@@ -47,7 +47,8 @@ def test_a_wrongly_typed_field_becomes_null_and_spares_the_others(spark):
     faults = [("user_is_bot", value) for value in ("true", 1, [True], {"a": 1})]
     faults += [("user_edit_count", value) for value in ("7", 2**31, 1.5, True)]
     parsed = inspect(spark, [payload(**{field: value}) for field, value in faults])
-    expected = [(number, *(GOOD | {"dt": NOON, field: None}).values(), None) for number, (field, _) in enumerate(faults)]
+    events = [GOOD | {"dt": NOON, field: None} for field, _ in faults]
+    expected = [(number, *event.values(), None) for number, event in enumerate(events)]
     assert rows_of(parsed, "message_seq", *EVENT_FIELDS, "reason") == expected
 
 
