@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.functions.titles import title_hosts
-from foliowatch.operators.graphs import connected_components, nearest_sources
+from foliowatch.operators.components import connected_components
 from foliowatch.operators.joins import narrow_to, salted_join
+from foliowatch.operators.paths import nearest_sources
 
 # Prefixes of the graph's nodes. Accounts sort before hosts, so a ring's least node is its least account.
 _ACCOUNT, _HOST = "account:", "host:"

@@ -73,9 +73,7 @@ def offender_summary(events: DataFrame, rules: TitleRules = TITLE_RULES) -> Data
         F.count_if(rules.odd_length(F.col("page_title"))).alias("low_alerts"),
         F.count_if(rules.advertises(F.col("page_title"))).alias("medium_alerts"),
     )
-    bursts = (
-        high_severity_alerts(account_tallies(named)).groupBy("user_name").agg(F.count("*").alias("high_alerts"))
-    )
+    bursts = high_severity_alerts(account_tallies(named)).groupBy("user_name").agg(F.count("*").alias("high_alerts"))
     worst = F.coalesce(*(F.when(F.col(f"{level}_alerts") > 0, level) for level in ("high", "medium", "low")))
     return (
         titles.join(bursts, "user_name", "left")

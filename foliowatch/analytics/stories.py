@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from foliowatch.analytics.keywords import BURST_SECONDS
 from foliowatch.functions.clock import period_number
 from foliowatch.functions.titles import is_keyword, title_words
+from foliowatch.operators.components import connected_components
 from foliowatch.operators.cooccurrence import shared_counts
-from foliowatch.operators.graphs import connected_components
 from foliowatch.operators.joins import with_group_value
 from foliowatch.scratch import materialize
 

@@ -60,9 +60,7 @@ def title_words(title: Column | str) -> Column:
     return F.split(F.lower(title), " ")
 
 
-def is_keyword(
-    word: Column, stop_words: Sequence[str] = STOP_WORDS, min_length: int = MIN_KEYWORD_LENGTH
-) -> Column:
+def is_keyword(word: Column, stop_words: Sequence[str] = STOP_WORDS, min_length: int = MIN_KEYWORD_LENGTH) -> Column:
     """Whether a lower-case word is long and rare enough to be counted."""
     return (F.length(word) >= min_length) & ~word.isin(*stop_words)
 

@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. Every step is written out, so a lost executor costs one step.
+"""Connected components. Every step is written out, so a lost executor costs one step.
 
 Edges are rows of ``src`` and ``dst``, neither of them null.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.operators.joins import salted_join, with_group_value
-from foliowatch.scratch import Steps, materialize, scratch_folder
+from foliowatch.scratch import Steps, materialize
 
 # A task contracts this many Arrow batches at a time: a million edges under Spark's default batch size.
 BATCHES_PER_CONTRACTION = 100
@@ -36,59 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members.select("src", F.coalesce("component", "dst")).toDF("node", "component").distinct()
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Search an undirected graph breadth first from all ``node`` values of ``sources`` at once.
-
-    Returns every reached ``node`` with its ``distance`` in edges and the least ``source`` at that
-    distance. A node's neighbours lie within one level of it, so each step needs only the last two
-    levels and writes only the next.
-    """
-    spark = edges.sparkSession
-    links = materialize(_both_ways(edges), "links")
-    folder = scratch_folder(spark, "levels")
-    level = sources.select("node", F.col("node").alias("source")).distinct()
-    previous = level.limit(0)
-    for distance in itertools.count():
-        path = f"{folder}/distance={distance}"
-        level.write.parquet(path)
-        current = spark.read.schema(level.schema).parquet(path)
-        if current.isEmpty():
-            break
-        level = (
-            current.join(links, F.col("node") == F.col("src"))
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("source").alias("source"))
-            .join(current.unionByName(previous), "node", "left_anti")
-        )
-        previous = current
-    return spark.read.parquet(folder)
-
-
-def follow_pointers(pointers: DataFrame, starts: DataFrame) -> DataFrame:
-    """Return every ``node`` on the paths that lead from the nodes of ``starts`` along ``pointers``.
-
-    Each node has at most one pointer and there are no cycles. Every step doubles the reach of the
-    pointers, so a path of length n takes about log2(n) steps. A node that isn't reached yet, and at
-    which no pointer lands any more, lies on no path and is dropped.
-    """
-    steps = Steps(pointers.sparkSession, "pointers")
-    marked = pointers.toDF("node", "next").join(starts.select("node", F.lit(True).alias("reached")), "node", "left")
-    nodes = steps.advance(marked.fillna({"reached": False}))
-    while not nodes.where(F.col("reached") & F.col("next").isNotNull()).isEmpty():
-        jumps = nodes.where(F.col("next").isNotNull())
-        landings = jumps.groupBy(F.col("next").alias("node")).agg(F.bool_or("reached").alias("landed"))
-        alive = nodes.join(landings, "node", "full").select(
-            "node",
-            (F.col("reached") | F.col("landed")).alias("reached"),
-            # The end of a path looks itself up, so that the many ends don't share the key null.
-            F.coalesce("next", "node").alias("via"),
-        )
-        onward = jumps.select(F.col("node").alias("via"), "next")
-        nodes = steps.advance(alive.where(F.col("reached").isNotNull()).join(onward, "via", "left").drop("via"))
-    return nodes.where("reached").select("node").union(starts.select("node")).distinct()
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Return every edge and its reverse."""
     reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
     return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
 
@@ -133,7 +82,7 @@ def _with_least_neighbour(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's larger neighbours to the least node around it."""
     return (
-        _with_least_neighbour(_both_ways(edges))
+        _with_least_neighbour(both_ways(edges))
         .where(F.col("dst") > F.col("src"))
         .select(F.col("dst").alias("src"), F.least("src", "least").alias("dst"))
     )
@@ -148,7 +97,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _shared_nodes(stars: DataFrame) -> DataFrame:
     """The nodes that point at a centre and have another edge besides."""
     degrees = (
-        _both_ways(stars)
+        both_ways(stars)
         .groupBy("src")
         .agg(F.count("*").alias("edges"), F.count_if(F.col("dst") < F.col("src")).alias("downward"))
     )

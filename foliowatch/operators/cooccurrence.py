@@ -16,9 +16,7 @@ def shared_counts(
     Equal sets are merged before they are unfolded, so the work follows the number of different
     sets, not the number of rows behind them. ``can_pair`` rules out pairs before they become rows.
     """
-    distinct_sets = sets.where(F.size("members") > 1).groupBy(*keys, "members").agg(
-        F.sum("weight").alias("weight")
-    )
+    distinct_sets = sets.where(F.size("members") > 1).groupBy(*keys, "members").agg(F.sum("weight").alias("weight"))
     later = F.slice("members", F.col("place") + 2, F.size("members"))
     if can_pair is not None:
         later = F.filter(later, lambda second: can_pair(F.col("first"), second))

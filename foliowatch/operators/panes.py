@@ -19,9 +19,7 @@ def minute_panes(events: DataFrame, keys: Sequence[str], greatest: Sequence[str]
     )
 
 
-def sliding_counts(
-    events: DataFrame, keys: Sequence[str], minutes: int, greatest: Sequence[str] = ()
-) -> DataFrame:
+def sliding_counts(events: DataFrame, keys: Sequence[str], minutes: int, greatest: Sequence[str] = ()) -> DataFrame:
     """Count ``pages`` per key and ``window``, for windows of some minutes that start on every minute.
 
     Spark copies each input row into all its windows, so a table is first reduced to minutes. A

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliowatch.functions.clock import period_number, shift_time
-from foliowatch.operators.graphs import follow_pointers
+from foliowatch.operators.paths import follow_pointers
 
 
 def with_pause_start(rows: DataFrame, key: str, time: str, pause_seconds: int) -> DataFrame:

@@ -58,17 +58,13 @@ PAGE_EVENTS = TableLayout(
 )
 PAGES_BY_ID = TableLayout(
     name="pages_by_id",
-    columns=(
-        "page_id string, page_title string, domain string, user_name string, user_is_bot boolean, dt timestamp"
-    ),
+    columns="page_id string, page_title string, domain string, user_name string, user_is_bot boolean, dt timestamp",
     keys=("page_id",),
     version_column="arrival_seq",
 )
 PAGES_BY_DOMAIN = TableLayout(
     name="pages_by_domain",
-    columns=(
-        "domain string, dt timestamp, page_id string, page_title string, user_name string, user_is_bot boolean"
-    ),
+    columns="domain string, dt timestamp, page_id string, page_title string, user_name string, user_is_bot boolean",
     keys=("domain", "dt", "page_id"),
     time_column="dt",
     version_column="arrival_seq",

@@ -59,6 +59,4 @@ def feed_outcomes(feed: DataFrame) -> DataFrame:
     """Name each event's ``outcome``: not_message, malformed, canary, incomplete or complete."""
     present = F.array_size(F.array_compact(F.array(*FIELD_PATHS)))
     passed = F.when(present == len(FIELD_PATHS), "complete").otherwise("incomplete")
-    return _flatten(feed, _TEXT_BODY).select(
-        "feed_seq", "received_at", F.coalesce("skipped", passed).alias("outcome")
-    )
+    return _flatten(feed, _TEXT_BODY).select("feed_seq", "received_at", F.coalesce("skipped", passed).alias("outcome"))

@@ -23,9 +23,7 @@ COOLDOWN_SECONDS = 10 * MINUTE
 LATENESS_SECONDS = 2 * MINUTE
 
 
-def start_alert_cooldown(
-    runner: StreamRunner, deliveries: DataFrame, pause_seconds: int = COOLDOWN_SECONDS
-) -> None:
+def start_alert_cooldown(runner: StreamRunner, deliveries: DataFrame, pause_seconds: int = COOLDOWN_SECONDS) -> None:
     """Issue at most one low-severity alert per account and pause, and count those held back.
 
     Candidates wait in state until no earlier one can come, so micro-batches release them in order

@@ -52,9 +52,7 @@ def start_language_activity(runner: StreamRunner, deliveries: DataFrame) -> None
     def merge(changed: DataFrame, batch_id: int) -> None:
         first_day = time_span(changed, "window_start")[0].replace(hour=0, minute=0)
         unchanged = table.read(start=first_day).join(changed, list(table.layout.keys), "left_anti")
-        earlier = first_per_key(
-            day_ends.read().where(F.col("event_day") < first_day.date()), ["domain"], latest_first
-        )
+        earlier = first_per_key(day_ends.read().where(F.col("event_day") < first_day.date()), ["domain"], latest_first)
         minutes = (
             changed.unionByName(unchanged, allowMissingColumns=True)
             .unionByName(earlier, allowMissingColumns=True)

@@ -11,7 +11,7 @@ from foliowatch import schemas
 from foliowatch.cli import EXIT_INVALID, EXIT_NOT_FOUND, main
 from foliowatch.functions.clock import time_span
 from foliowatch.streaming import alerts
-from foliowatch.streaming.ingest import read_quarantine
+from foliowatch.streaming.ingest import read_accepted, read_quarantine
 from foliowatch.streaming.novelty import newcomer_notices
 from foliowatch.streaming.sessions import read_editor_sessions
 from tests.support.compare import assert_same_rows, rows_of, run_sql
@@ -77,5 +77,7 @@ def test_screening_and_refreshing_write_to_the_workspace(command, workspace, dat
     here, data_dir = ("--workspace", workspace.root), data_dirs["awkward"]
     command("screen", *here, "--messages", f"{data_dir}/page_messages.parquet", "--mode", "catch-up")
     assert_matches_sql("quarantine_page_messages", read_quarantine(workspace).toArrow(), data_dir)
+    screened = read_accepted(workspace).select("message_seq").union(read_quarantine(workspace).select("message_seq"))
+    assert_same_rows(screened, run_sql(data_dir, "SELECT message_seq FROM page_messages"))
     command("refresh", *here, "--deliveries", f"{data_dir}/page_creations.parquet")
     assert len(command("read", *here, "editor-patterns", "--min-pages", "300")) == 1

@@ -10,7 +10,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from foliowatch.operators import graphs, joins, ranges, ranking, scans
+from foliowatch.operators import joins, paths, ranges, ranking, scans
+from foliowatch.operators.components import connected_components
 from foliowatch.operators.cooccurrence import shared_counts
 from foliowatch.operators.panes import sliding_counts
 from foliowatch.operators.throttle import with_pause_start
@@ -180,20 +181,23 @@ def test_components_span_long_chains_and_large_stars(spark, rng, edges_per_batch
     chain, star = list(itertools.pairwise(names[:250])), [(names[250], leaf) for leaf in names[251:500]]
     edges = [*chain, *star, *star[:5], *(tuple(rng.sample(names[500:], 2)) for _ in range(90)), ("😀", "～")]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
-        components = graphs.connected_components(frame(spark, [*edges, ("loop", "loop")], "src string, dst string"))
+        components = connected_components(frame(spark, [*edges, ("loop", "loop")], "src string, dst string"))
     nodes = set(itertools.chain(*edges))
     assert rows_of(components) == sorted((node, min(distances_from(node, edges))) for node in nodes)
 
 
-def test_search_finds_the_least_of_the_nearest_sources(spark, rng):
-    edges, sources = [tuple(rng.sample(range(60), 2)) for _ in range(80)], [3, 17, 40, 99]
+@pytest.mark.parametrize("max_task_edges", [120, 1000], ids=["web by joins", "all in tasks"])
+def test_search_finds_the_least_of_the_nearest_sources(spark, rng, max_task_edges):
+    web = [(f"web{rng.randrange(60)}", f"web{rng.randrange(60)}") for _ in range(150)]
+    chain = list(itertools.pairwise(f"chain{number}" for number in range(100)))
+    edges = [*web, *chain, ("no", "source"), ("source", "source")]
+    sources = ["web3", "web17", "web40", "chain10", "chain20", "alone"]
     nearest = {}
     for source in sources:
         for node, distance in distances_from(source, edges).items():
             nearest[node] = min(nearest.get(node, (distance, source)), (distance, source))
-    reached = graphs.nearest_sources(
-        frame(spark, edges, "src int, dst int"), frame(spark, [(node,) for node in sources * 2], "node int")
-    )
+    starts = frame(spark, [(node,) for node in sources * 2], "node string")
+    reached = paths.nearest_sources(frame(spark, edges, "src string, dst string"), starts, max_task_edges)
     assert rows_of(reached, "node", "distance", "source") == sorted((node, *best) for node, best in nearest.items())
 
 
@@ -203,7 +207,7 @@ def test_pointers_are_followed_to_the_ends_of_their_paths(spark, rng):
     starts = frame(spark, [(node,) for node in visited], "node int")
     for node in visited:
         visited += [pointers[node]] if node in pointers else []
-    followed = graphs.follow_pointers(frame(spark, pointers.items(), "src int, dst int"), starts)
+    followed = paths.follow_pointers(frame(spark, pointers.items(), "src int, dst int"), starts)
     assert rows_of(followed) == [(node,) for node in sorted(set(visited))]
 
 
