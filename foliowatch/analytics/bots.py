@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foliowatch.functions.clock import window_bounds
 from foliowatch.functions.ratios import bot_percent, percent_text
-from foliowatch.operators.panes import minute_panes, sliding_counts
+from foliowatch.operators.panes import minute_panes, sliding_counts, sliding_window
 
 # The share threshold is a percentage: 0.8 means 0.8%, and 80 would mean four fifths.
 MAX_BOT_PERCENT = 0.8
@@ -60,7 +60,7 @@ def flood_incidents(events: DataFrame, max_pages: int = MAX_FLOOD_PAGES) -> Data
     bot = Window.partitionBy("user_name")
     floods = (
         minutes.withColumn("pages_so_far", F.sum("pages").over(bot.orderBy("dt")))
-        .groupBy("user_name", F.window("dt", f"{FLOOD_MINUTES} minutes", "1 minute"))
+        .groupBy("user_name", sliding_window(FLOOD_MINUTES))
         .agg(F.sum("pages").alias("pages"), F.max("pages_so_far").alias("pages_so_far"))
         .where(F.col("pages") > max_pages)
         .select("user_name", *window_bounds(), "pages", "pages_so_far")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from foliowatch.functions.clock import window_bounds
 from foliowatch.functions.titles import KEY_SEPARATORS, TITLE_RULES, TitleRules, title_key
-from foliowatch.operators.panes import sliding_counts
+from foliowatch.operators.panes import minute_panes, promising_panes, slide, sliding_window
 from foliowatch.schemas import EVENT_FIELDS
 
 BURST_MINUTES = 5
 MAX_HUMAN_PAGES = 10
 
+_ACCOUNT = ("user_name", "user_is_bot")
+
 
 def low_severity_alerts(events: DataFrame, rules: TitleRules = TITLE_RULES) -> DataFrame:
     """Flag each page with a very short or very long title. Runs on streams too."""
@@ -26,43 +28,61 @@ def medium_severity_alerts(events: DataFrame, rules: TitleRules = TITLE_RULES) -
     return flagged.select("arrival_seq", *EVENT_FIELDS, F.lit("medium").alias("severity"))
 
 
-def account_tallies(events: DataFrame) -> DataFrame:
-    """Count pages per sliding five-minute window, account, flag and domain. Runs on streams too.
+def account_minutes(events: DataFrame) -> DataFrame:
+    """Count pages per minute, account, flag and domain. Runs on streams too.
 
     With the domain in the key, a stream's state is two numbers per row and holds no sets or
     sketches, yet the number of domains comes out exact.
     """
-    keys = ["user_name", "user_is_bot", "domain"]
-    return sliding_counts(events, keys, BURST_MINUTES, greatest=["user_edit_count"])
+    return minute_panes(events, [*_ACCOUNT, "domain"], greatest=["user_edit_count"])
+
+
+def high_severity_alerts(minutes: DataFrame, max_pages: int = MAX_HUMAN_PAGES) -> DataFrame:
+    """Flag hasty humans and new accounts on several domains, in sliding windows over ``account_minutes``."""
 
+    def may_alert(around: WindowSpec) -> Column:
+        pages = F.sum("pages").over(around)
+        return _is_suspicious(pages, pages, F.min("user_edit_count").over(around), max_pages)
 
-def high_severity_alerts(tallies: DataFrame, max_pages: int = MAX_HUMAN_PAGES) -> DataFrame:
-    """Flag, in whole windows of ``account_tallies``, hasty humans and new accounts on several domains."""
-    accounts = tallies.groupBy(*window_bounds(), "user_name", "user_is_bot").agg(
-        F.sum("pages").alias("total_pages_created"),
-        F.count("domain").alias("unique_domains_count"),
-        F.max("user_edit_count").alias("user_edit_count"),
+    busy = promising_panes(minutes, _ACCOUNT, BURST_MINUTES, may_alert)
+    accounts = (
+        slide(busy, [*_ACCOUNT, "domain"], BURST_MINUTES, greatest=["user_edit_count"])
+        .groupBy("window", *_ACCOUNT)
+        .agg(F.sum("pages").alias("pages"), F.count("domain").alias("domains"), F.max("user_edit_count").alias("edits"))
     )
-    return _suspicious(accounts, max_pages)
+    return _high_alerts(accounts, max_pages)
 
 
 def growing_high_alerts(events: DataFrame, max_pages: int = MAX_HUMAN_PAGES) -> DataFrame:
     """Find the high-severity alerts with a single aggregation, which a stream can run in update mode."""
-    window = F.window("dt", f"{BURST_MINUTES} minutes", "1 minute")
-    accounts = events.groupBy(window, "user_name", "user_is_bot").agg(
-        F.count("*").alias("total_pages_created"),
-        F.size(F.collect_set("domain")).cast("long").alias("unique_domains_count"),
-        F.max("user_edit_count").alias("user_edit_count"),
+    accounts = events.groupBy(sliding_window(BURST_MINUTES), *_ACCOUNT).agg(
+        F.count("*").alias("pages"),
+        F.size(F.collect_set("domain")).cast("long").alias("domains"),
+        F.max("user_edit_count").alias("edits"),
     )
-    return _suspicious(accounts.select(*window_bounds(), "*").drop("window"), max_pages)
+    return _high_alerts(accounts, max_pages)
 
 
-def _suspicious(accounts: DataFrame, max_pages: int) -> DataFrame:
-    """An account counts as new if it has no more edits in all than pages in the window."""
-    pages = F.col("total_pages_created")
+def _is_suspicious(pages: Column, domains: Column, edits: Column, max_pages: int) -> Column:
+    """An account counts as new if it has no more edits in all than pages in the window.
+
+    More pages, more domains and fewer edits never clear an account, so bounds on them can rule alerts out.
+    """
     hasty_human = (pages > max_pages) & ~F.col("user_is_bot")
-    roaming_newcomer = (F.col("unique_domains_count") > 1) & (F.col("user_edit_count") <= pages)
-    return accounts.where(hasty_human | roaming_newcomer).withColumn("severity", F.lit("high"))
+    roaming_newcomer = (domains > 1) & (edits <= pages)
+    return hasty_human | roaming_newcomer
+
+
+def _high_alerts(accounts: DataFrame, max_pages: int) -> DataFrame:
+    pages, domains, edits = F.col("pages"), F.col("domains"), F.col("edits")
+    return accounts.where(_is_suspicious(pages, domains, edits, max_pages)).select(
+        *window_bounds(),
+        *_ACCOUNT,
+        pages.alias("total_pages_created"),
+        domains.alias("unique_domains_count"),
+        edits.alias("user_edit_count"),
+        F.lit("high").alias("severity"),
+    )
 
 
 def offender_summary(events: DataFrame, rules: TitleRules = TITLE_RULES) -> DataFrame:
@@ -73,7 +93,7 @@ def offender_summary(events: DataFrame, rules: TitleRules = TITLE_RULES) -> Data
         F.count_if(rules.odd_length(F.col("page_title"))).alias("low_alerts"),
         F.count_if(rules.advertises(F.col("page_title"))).alias("medium_alerts"),
     )
-    bursts = high_severity_alerts(account_tallies(named)).groupBy("user_name").agg(F.count("*").alias("high_alerts"))
+    bursts = high_severity_alerts(account_minutes(named)).groupBy("user_name").agg(F.count("*").alias("high_alerts"))
     worst = F.coalesce(*(F.when(F.col(f"{level}_alerts") > 0, level) for level in ("high", "medium", "low")))
     return (
         titles.join(bursts, "user_name", "left")

@@ -2,30 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from foliowatch.functions.clock import MINUTE, floor_time
+from foliowatch.functions.clock import MINUTE, period_number
+
+# ``promising_panes`` looks at a key's panes in blocks of this many minutes.
+BLOCK_MINUTES = 360
+
+
+def sliding_window(minutes: int) -> Column:
+    """The windows of ``dt`` that last some minutes and start on every minute."""
+    return F.window("dt", f"{minutes} minutes", "1 minute")
 
 
 def minute_panes(events: DataFrame, keys: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
     """Reduce events to one row per key and minute (``dt``), with ``pages`` and some columns' maxima."""
     return (
-        events.where(F.col("dt").isNotNull())
-        .groupBy(*keys, floor_time("dt", MINUTE).alias("dt"))
+        events.groupBy(*keys, F.window("dt", "1 minute"))
         .agg(F.count("*").alias("pages"), *(F.max(name).alias(name) for name in greatest))
+        .select(*keys, F.col("window.start").alias("dt"), "pages", *greatest)
+    )
+
+
+def slide(panes: DataFrame, keys: Sequence[str], minutes: int, greatest: Sequence[str] = ()) -> DataFrame:
+    """Add up panes per key and sliding ``window``."""
+    return panes.groupBy(sliding_window(minutes), *keys).agg(
+        F.sum("pages").alias("pages"), *(F.max(name).alias(name) for name in greatest)
     )
 
 
 def sliding_counts(events: DataFrame, keys: Sequence[str], minutes: int, greatest: Sequence[str] = ()) -> DataFrame:
-    """Count ``pages`` per key and ``window``, for windows of some minutes that start on every minute.
+    """Count ``pages`` per key and sliding ``window``.
 
     Spark copies each input row into all its windows, so a table is first reduced to minutes. A
     stream is not: that would take a second state store and rule out updates of open windows.
     """
     panes = events.withColumn("pages", F.lit(1)) if events.isStreaming else minute_panes(events, keys, greatest)
-    return panes.groupBy(F.window("dt", f"{minutes} minutes", "1 minute"), *keys).agg(
-        F.sum("pages").alias("pages"), *(F.max(name).alias(name) for name in greatest)
-    )
+    return slide(panes, keys, minutes, greatest)
+
+
+def promising_panes(
+    panes: DataFrame, keys: Sequence[str], minutes: int, may_matter: Callable[[WindowSpec], Column]
+) -> DataFrame:
+    """Drop panes before they are copied into their windows, if ``may_matter`` isn't true for them.
+
+    It is given the frame of all the key's panes that share a window with the one in question.
+    Panes whose frame reaches beyond their block are always kept.
+    """
+    minute, reach = period_number("dt", MINUTE), minutes - 1
+    placed = panes.withColumns({"_block": F.floor(minute / BLOCK_MINUTES), "_minute": F.pmod(minute, BLOCK_MINUTES)})
+    around = Window.partitionBy(*keys, "_block").orderBy("_minute").rangeBetween(-reach, reach)
+    at_edge = ~F.col("_minute").between(reach, BLOCK_MINUTES - 1 - reach)
+    return placed.withColumn("_keep", at_edge | may_matter(around)).where("_keep").select(panes.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -15,6 +15,7 @@ from foliowatch.functions.titles import TITLE_RULES, TitleRules
 from foliowatch.schemas import EVENT_COLUMNS
 from foliowatch.sinks.topics import decode_alerts, encode_alerts
 from foliowatch.streaming.runner import StreamRunner
+from foliowatch.streaming.sliding import Transform, start_sliding
 from foliowatch.workspace import Workspace
 
 NEWS_TOPIC = "breaking-news-alerts"
@@ -24,8 +25,6 @@ SPAM_TOPIC = "spam-alerts"
 _WINDOW = "window_start timestamp, window_end timestamp"
 _FLAGGED_EVENT = f"arrival_seq bigint, {EVENT_COLUMNS}, severity string"
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -48,7 +47,8 @@ class AlertStream:
     ``detect`` runs on the stream of deliveries. If it aggregates, ``lateness`` is how long its
     windows wait for stragglers; each alert is then published once, when its window closes. A
     window's rows all close in one micro-batch, so ``conclude`` can finish the work on them with
-    operations that streams don't allow. ``rereads`` says that it goes over them more than once.
+    operations that streams don't allow. With ``sliding_minutes``, ``detect`` aggregates by minute
+    and ``conclude`` adds the minutes up to sliding windows of that length.
     """
 
     name: str
@@ -57,22 +57,30 @@ class AlertStream:
     detect: Transform
     lateness: str | None = None
     conclude: Transform | None = None
-    rereads: bool = False
+    sliding_minutes: int | None = None
 
     def start(self, runner: StreamRunner, deliveries: DataFrame) -> None:
         """Start publishing this alert."""
 
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            publish_alerts(runner, self._concluded(batch), self.topic, self.name, batch_id)
+        def publish(alerts: DataFrame, batch_id: int) -> None:
+            publish_alerts(runner, alerts, self.topic, self.name, batch_id)
+
+        def conclude_and_publish(closed: DataFrame, batch_id: int) -> None:
+            publish(self.conclude(closed), batch_id)
 
         if self.lateness:
             deliveries = runner.with_closing_windows(self.name, deliveries, self.lateness)
-        start = runner.to_merger if self.rereads else runner.to_writer
-        start(self.name, self.detect(deliveries), publish)
+        if self.sliding_minutes:
+            start_sliding(runner, self.name, deliveries, self.sliding_minutes, self.detect, self.conclude, publish)
+        elif self.conclude:
+            runner.to_merger(self.name, self.detect(deliveries), conclude_and_publish)
+        else:
+            runner.to_writer(self.name, self.detect(deliveries), publish)
 
     def find(self, deliveries: DataFrame) -> DataFrame:
         """Compute the same alerts from a table of deliveries, without a stream."""
-        return self._concluded(self.detect(deliveries))
+        detected = self.detect(deliveries)
+        return self.conclude(detected) if self.conclude else detected
 
     def read_messages(self, workspace: Workspace) -> DataFrame:
         """Read the published alerts as typed rows, each with its JSON ``message``."""
@@ -82,9 +90,6 @@ class AlertStream:
         """Read the published alerts as typed rows."""
         return self.read_messages(workspace).drop("message")
 
-    def _concluded(self, detected: DataFrame) -> DataFrame:
-        return self.conclude(detected) if self.conclude else detected
-
 
 def publish_alerts(runner: StreamRunner, alerts: DataFrame, topic: str, producer: str, batch_id: int) -> None:
     """Send one micro-batch of alerts to a topic. News alerts get ``alert_time``, their time of issue."""
@@ -115,7 +120,6 @@ def keyword_burst(min_occurrences: int = keywords.MIN_BURST_OCCURRENCES) -> Aler
         keywords.title_tallies,
         lateness="10 minutes",
         conclude=partial(keywords.keyword_bursts, min_occurrences=min_occurrences),
-        rereads=True,
     )
 
 
@@ -159,9 +163,10 @@ def spam_high(max_pages: int = spam.MAX_HUMAN_PAGES) -> AlertStream:
         SPAM_TOPIC,
         f"{_WINDOW}, user_name string, user_is_bot boolean, total_pages_created bigint, "
         "unique_domains_count bigint, user_edit_count int, severity string",
-        spam.account_tallies,
+        spam.account_minutes,
         lateness="2 minutes",
         conclude=partial(spam.high_severity_alerts, max_pages=max_pages),
+        sliding_minutes=spam.BURST_MINUTES,
     )
 
 

@@ -17,8 +17,9 @@ from foliowatch.analytics import bots, keywords, spam, spikes
 from foliowatch.sinks.batch_log import BatchLog
 from foliowatch.sinks.topics import decode_alerts
 from foliowatch.streaming import alerts
-from foliowatch.streaming.alerts import THRESHOLDS, AlertStream, Thresholds, Transform
+from foliowatch.streaming.alerts import THRESHOLDS, AlertStream, Thresholds
 from foliowatch.streaming.runner import StreamRunner
+from foliowatch.streaming.sliding import Transform
 from foliowatch.streaming.slots import start_slot_counts
 from foliowatch.workspace import Workspace
 

@@ -83,6 +83,13 @@ def test_high_severity_needs_haste_or_a_new_account_on_several_domains(spark):
     ]
 
 
+@pytest.mark.parametrize("start", [-2, 30, 356], ids=["across noon", "inside a block of panes", "across 18:00"])
+def test_a_quiet_minutes_edit_count_still_clears_a_window(spark, start):
+    roaming = [page(at(start), domain=domain, user_edit_count=1) for domain in "ab"]
+    found = alerts.spam_high().find(deliveries(spark, [*roaming, page(at(start + 4), user_edit_count=99)]))
+    assert rows_of(found, "window_start") == [(at(start - back),) for back in (4, 3, 2, 1)]
+
+
 def test_floods_that_only_touch_are_one_incident(spark):
     events = [page(at(minute), user_is_bot=True) for minute in (0, 19, 39) for _ in range(51)]
     assert rows_of(bots.flood_incidents(deliveries(spark, events))) == [

@@ -61,6 +61,19 @@ def test_rows_that_an_alert_ignores_still_move_its_clock(run, workspace):
     assert rows_of(flood.read(workspace)) == [(at(-9), at(1), "ada", 1)]
 
 
+def test_sliding_windows_close_one_by_one_and_keep_their_closed_minutes(run, workspace):
+    alert = alerts.spam_high()
+
+    def published_after(pages):
+        run(alert.start, pages)
+        forget_last_commits(workspace)
+        return rows_of(alert.read(workspace), "window_start", "total_pages_created")
+
+    assert published_after([page(at(10))] * 6 + [page(at(13))] * 4) == []
+    assert published_after([page(at(12)), page(at(16), user_name="bob")]) == [(at(9), 11)]
+    assert published_after([page(at(17), user_name="bob")]) == [(at(9), 11), (at(10), 11)]
+
+
 def test_trends_reach_back_over_days_and_are_corrected_by_late_rows(run, workspace):
     later = 3 * 24 * 60
     run(tables.start_language_activity, [page()] * 5, Mode.BACKLOG_PART)
