@@ -65,7 +65,7 @@ def provisional_spikes(
 ) -> DataFrame:
     """Find spikes in hours that have not ended yet, as new deliveries add to earlier slot counts.
 
-    The hours are judged after each minute of arrival and after the last delivery, so catching up on
+    The hours are checked after each minute of arrival and after the last delivery, so catching up on
     many minutes at once misses no spike that came and went among them. An hour is reported when it
     becomes a spike and again whenever its peak grows. ``noticed_at`` is the arrival time of the last
     delivery counted, and the samples are titles from that minute.

@@ -19,7 +19,13 @@ from foliowatch.sources.tables import stream_folder
 from foliowatch.streaming.alerts import Thresholds
 from foliowatch.streaming.application import start_application
 from foliowatch.streaming.heavy_keywords import start_keyword_summary
-from foliowatch.streaming.ingest import PAGES_TOPIC, start_feed_ingest, start_feed_relay, start_screening
+from foliowatch.streaming.ingest import (
+    PAGES_TOPIC,
+    start_feed_ingest,
+    start_feed_relay,
+    start_screening,
+    stream_new_pages,
+)
 from foliowatch.streaming.moderation import start_alert_cooldown, start_review_matching
 from foliowatch.streaming.novelty import start_newcomer_notices, start_redelivery_filter
 from foliowatch.streaming.provisional import start_flood_updates, start_provisional_alerts
@@ -140,9 +146,11 @@ def _messages(workspace: Workspace, args: Namespace) -> DataFrame:
     spark, options = workspace.spark, dict(args.source_option)
     if args.message_lines:
         return stream_message_lines(spark, args.message_lines, **options)
-    if args.kafka and not args.messages:
+    if args.messages:
+        return stream_folder(spark, args.messages, "page_messages", **options)
+    if args.kafka:
         return stream_kafka(spark, args.kafka, PAGES_TOPIC, **options)
-    return stream_folder(spark, args.messages or workspace.topics.path(PAGES_TOPIC), "page_messages", **options)
+    return stream_new_pages(workspace, **options)
 
 
 def _stored_events(workspace: Workspace, path: str | None) -> DataFrame:

@@ -45,7 +45,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def _contract_in_tasks(edges: DataFrame) -> DataFrame:
     """Replace the edges that a task sees together by stars: edges from each node to the least it can reach."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in itertools.batched(batches, BATCHES_PER_CONTRACTION):
             ends = pa.chunked_array([batch[side] for side in ("src", "dst") for batch in chunk])
             nodes = pc.unique(ends).sort()
@@ -58,7 +58,7 @@ def _contract_in_tasks(edges: DataFrame) -> DataFrame:
             leaves = np.flatnonzero(least != np.arange(len(nodes)))
             yield pa.record_batch({"src": nodes.take(leaves), "dst": nodes.take(least[leaves])})
 
-    return edges.repartitionByRange("src", "dst").mapInArrow(contract, "src string, dst string")
+    return edges.repartitionByRange("src", "dst").mapInArrow(to_stars, "src string, dst string")
 
 
 def _merge_stars(edges: DataFrame) -> DataFrame:

@@ -27,6 +27,11 @@ def narrow_to(
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have rows joined by a shuffle. Spark's size estimates miss the rows that ``explode`` adds."""
+    return rows.hint("merge")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

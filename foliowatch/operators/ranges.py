@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliowatch.operators.joins import salted_join
+from foliowatch.operators.joins import never_broadcast, salted_join
 from foliowatch.operators.scans import MIN, SUM, with_running
 
 # At one position, the starts of ranges sort before the points and their ends after them.
@@ -43,7 +43,7 @@ def first_in_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str], t
         .select(*ranges.columns, "row_no", (F.col("points_before") + F.col("row_no") - 1).alias("_passed"))
     )
     numbered = axis.where(F.col("_side") == _POINT).select(*points.columns, "_passed")
-    return salted_join(wanted, numbered, [*keys, "_passed"], spread_by=ranges.columns).drop("_passed")
+    return salted_join(never_broadcast(wanted), numbered, [*keys, "_passed"], spread_by=ranges.columns).drop("_passed")
 
 
 def with_next_mark(rows: DataFrame, marks: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH batched AS (
-    SELECT *, time_bucket(INTERVAL 6 HOUR, arrived_at) AS batch_start, time_bucket(INTERVAL 1 MINUTE, dt) AS window_start
+    SELECT *, time_bucket(INTERVAL 6 HOUR, arrived_at) AS batch_start,
+           time_bucket(INTERVAL 1 MINUTE, dt) AS window_start
     FROM page_creations
     WHERE dt IS NOT NULL
 ), cutoffs AS (

@@ -1,6 +1,6 @@
 WITH bodies AS (
     SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM feed_events
-), judged AS (
+), outcomes AS (
     SELECT time_bucket(INTERVAL 1 HOUR, received_at) AS hour,
            CASE WHEN event_type IS DISTINCT FROM 'message' THEN 'not_message'
                 WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
@@ -13,5 +13,5 @@ WITH bodies AS (
     FROM bodies
 )
 SELECT hour, outcome, count(*) AS event_count, count(*) / sum(count(*)) OVER (PARTITION BY hour) AS hour_share
-FROM judged
+FROM outcomes
 GROUP BY hour, outcome

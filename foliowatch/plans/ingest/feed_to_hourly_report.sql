@@ -16,7 +16,8 @@ WITH bodies AS (
     QUALIFY row_number() OVER (PARTITION BY user_name, dt ORDER BY feed_seq DESC) = 1
 )
 SELECT time_bucket(INTERVAL 1 HOUR, dt) AS hour, domain, count(*) AS pages_created,
-       floor(100 * count(*) FILTER (user_is_bot) / greatest(count(*) FILTER (NOT user_is_bot), 1) + 0.5) / 100 AS bot_human_ratio
+       floor(100 * count(*) FILTER (user_is_bot) / greatest(count(*) FILTER (NOT user_is_bot), 1) + 0.5) / 100
+           AS bot_human_ratio
 FROM kept
 WHERE domain IS NOT NULL AND dt < (SELECT time_bucket(INTERVAL 1 HOUR, max(dt)) FROM kept)
 GROUP BY ALL

@@ -6,7 +6,8 @@ WITH words AS (
 ), seen AS (
     SELECT keyword, domain, min(dt) AS first_seen, count(*) AS occurrences
     FROM used
-    WHERE keyword IN (SELECT keyword FROM used GROUP BY keyword, time_bucket(INTERVAL 10 MINUTE, dt) HAVING count(*) >= 5)
+    WHERE keyword IN (SELECT keyword FROM used GROUP BY keyword, time_bucket(INTERVAL 10 MINUTE, dt)
+                      HAVING count(*) >= 5)
     GROUP BY ALL
 )
 SELECT *, first_value(domain) OVER earliest AS origin_domain,

@@ -1,4 +1,4 @@
--- Every hour is judged afresh after each minute of arrival. Samples and the time of issue are left out.
+-- Every hour is checked afresh after each minute of arrival. Samples and the time of issue are left out.
 WITH spread AS (
     SELECT domain, time_bucket(INTERVAL 5 MINUTE, dt) AS slot_start,
            time_bucket(INTERVAL 1 MINUTE, arrived_at) AS arrival_minute, arrived_at,
@@ -13,7 +13,7 @@ WITH spread AS (
     JOIN spread s ON s.window_start = m.window_start AND s.domain IS NOT DISTINCT FROM m.domain
                  AND s.arrival_minute <= m.arrival_minute
     GROUP BY ALL
-), judged AS (
+), checked AS (
     SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, 'activity_spike' AS alert_type, domain,
            max(pages) AS pages_last_5min,
            floor(100 * sum(pages) / count(*) + 0.5) / 100 AS avg_pages_per_5min,
@@ -22,7 +22,7 @@ WITH spread AS (
     FROM slots
     GROUP BY window_start, domain, noticed_at
 )
-SELECT * FROM judged
+SELECT * FROM checked
 WINDOW so_far AS (PARTITION BY window_start, domain ORDER BY noticed_at)
 QUALIFY spike_ratio >= 3 AND noticed_at < window_end
     AND (lag(spike_ratio, 1, 0) OVER so_far < 3 OR pages_last_5min > lag(pages_last_5min) OVER so_far)

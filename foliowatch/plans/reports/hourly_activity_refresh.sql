@@ -7,7 +7,8 @@ WITH merged AS (
 ), later AS (
     SELECT time_bucket(INTERVAL 1 HOUR, dt) AS hour, domain, count(*) AS pages,
            count(DISTINCT user_name) AS authors,
-           floor(100 * count(*) FILTER (user_is_bot) / greatest(count(*) FILTER (NOT user_is_bot), 1) + 0.5) / 100 AS ratio
+           floor(100 * count(*) FILTER (user_is_bot) / greatest(count(*) FILTER (NOT user_is_bot), 1) + 0.5) / 100
+               AS ratio
     FROM merged
     GROUP BY ALL
 )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foliowatch.analytics.editors import MIN_PROFILE_PAGES
 from foliowatch.functions.clock import HOUR, floor_time, hour_start, period_number, shift_time, time_span
-from foliowatch.operators.joins import narrow_to, salted_join
+from foliowatch.operators.joins import narrow_to, never_broadcast, salted_join
 from foliowatch.operators.ranges import count_in_ranges, first_in_ranges
 from foliowatch.operators.ranking import top_per_key
 from foliowatch.serving.requests import HOURS_BACK, ROW_LIMIT, valid_requests
@@ -86,7 +86,8 @@ def hourly_reports(requests: DataFrame, hourly_activity: DataFrame) -> DataFrame
         .withColumn("hour", shift_time(floor_time("requested_at", HOUR), -HOUR * F.col("back")))
         .select("request_id", "hour", "domain")
     )
-    return _look_up(asked, hourly_activity, "hour", "domain").select("request_id", *hourly_activity.columns)
+    reports = _look_up(never_broadcast(asked), hourly_activity, "hour", "domain")
+    return reports.select("request_id", *hourly_activity.columns)
 
 
 def editor_patterns(requests: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """Return the rows of all batches."""
-        if not self._folder.names():
+        if not self._folder.exists():
             return empty_frame(self._spark, self._schema)
         return self._spark.read.load(self._folder.path, self._format, self._schema, recursiveFileLookup=True)
 

@@ -30,6 +30,10 @@ class Folder:
         """Return the path of a child."""
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether the folder itself exists."""
+        return self._files.exists(self._hadoop_path(self.path))
+
     def has(self, name: str) -> bool:
         """Whether a child exists."""
         return self._files.exists(self._hadoop_path(self.child(name)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foliowatch.schemas import INPUT_SCHEMAS
 from foliowatch.session import empty_frame
+from foliowatch.sinks.folder import Folder
 from foliowatch.sources.feed import feed_to_messages
 from foliowatch.sources.messages import inspect_messages
 from foliowatch.sources.tables import stream_folder
@@ -37,9 +38,11 @@ def read_new_pages(workspace: Workspace) -> DataFrame:
     return workspace.spark.read.schema(INPUT_SCHEMAS["page_messages"]).parquet(workspace.topics.path(PAGES_TOPIC))
 
 
-def stream_new_pages(workspace: Workspace) -> DataFrame:
-    """Stream the messages of the new-pages topic."""
-    return stream_folder(workspace.spark, workspace.topics.path(PAGES_TOPIC), "page_messages")
+def stream_new_pages(workspace: Workspace, **options: str) -> DataFrame:
+    """Stream the messages of the new-pages topic, even if the feed ingest hasn't started yet."""
+    topic = Folder(workspace.spark, workspace.topics.path(PAGES_TOPIC))
+    topic.create()
+    return stream_folder(workspace.spark, topic.path, "page_messages", **options)
 
 
 def start_screening(runner: StreamRunner, messages: DataFrame) -> None:

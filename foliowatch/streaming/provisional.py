@@ -58,11 +58,11 @@ def start_spikes(runner: StreamRunner, deliveries: DataFrame, min_ratio: float =
     An aggregate of aggregates can't run in update mode, so these rest on the stored slot counts.
     """
 
-    def judge(batch: DataFrame, earlier_counts: DataFrame, batch_id: int) -> None:
+    def alert_early(batch: DataFrame, earlier_counts: DataFrame, batch_id: int) -> None:
         found = spikes.provisional_spikes(batch, earlier_counts, min_ratio)
         _publish(runner, alerts.activity_spike(), found, batch_id)
 
-    start_slot_counts(runner, deliveries, before_merge=judge)
+    start_slot_counts(runner, deliveries, before_merge=alert_early)
 
 
 def read_spikes(workspace: Workspace) -> DataFrame:

@@ -21,6 +21,11 @@ from foliowatch.workspace import Workspace
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# Windows must close without waiting for more rows, and only when all inputs have passed them.
+REQUIRED_SETTINGS = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+}
 # Used for every query unless the session sets them itself.
 STREAM_DEFAULTS = {
     # State lives on local disk instead of the heap, and only its changes are checkpointed.
@@ -143,9 +148,10 @@ class StreamRunner:
 
     def end_input(self) -> None:
         """Declare that no more rows will come, which closes all windows of the started queries."""
-        for signal in self._end_signals:
-            if not signal.names():
-                signal.publish_note("ended", "The input has ended.")
+        # Every run adds a note of its own. Without new input Spark wouldn't run the batch that an
+        # earlier run may have missed.
+        while self._end_signals:
+            self._end_signals.pop().publish_note(f"ended-{uuid.uuid4().hex}", "The input has ended.")
 
     def settle(self) -> None:
         """Wait until every query has processed all input that is there now."""
@@ -193,9 +199,10 @@ class StreamRunner:
         if on_one_machine(spark):
             # Every partition keeps a state store of its own, and adaptive execution can't merge them.
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
         # Running queries need different names, also if they do the same in two workspaces.
         named = writer.queryName(f"{name}_{zlib.crc32(checkpoint.encode()):08x}")
-        with settings(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
+        with settings(spark, unset | REQUIRED_SETTINGS):
             self.queries[name] = named.trigger(**self._trigger).start(checkpointLocation=checkpoint)
 
     def _require_nothing_late(self) -> None:

@@ -36,7 +36,9 @@ def start_slot_counts(
         totals = add_slot_counts(parts, F.max("batch_id").alias("batch_id"))
         table.upsert(totals.where(F.col("batch_id") == batch_id))
 
-    runner.to_writer(table.layout.name, deliveries.drop("page_id", "user_name"), merge)
+    # What is done to a micro-batch doesn't prune the stream's columns.
+    needed = deliveries.select("arrival_seq", "arrived_at", "dt", "domain", "page_title")
+    runner.to_writer(table.layout.name, needed, merge)
 
 
 def read_slot_counts(workspace: Workspace) -> DataFrame:

@@ -9,7 +9,17 @@ from foliowatch.workspace import Workspace
 
 def forget_last_commits(workspace: Workspace) -> None:
     """Leave the checkpoints as a crash would that comes after a batch's output and before its commit."""
-    for commits in Path(workspace.root).glob("progress/*/commits"):
-        last = max(int(entry.name) for entry in commits.glob("*") if entry.name.isdigit())
+    _forget_last_entries(workspace, "commits")
+
+
+def forget_last_batches(workspace: Workspace) -> None:
+    """Leave the checkpoints as a crash would that comes before the last batch is even planned."""
+    _forget_last_entries(workspace, "commits")
+    _forget_last_entries(workspace, "offsets")
+
+
+def _forget_last_entries(workspace: Workspace, log_name: str) -> None:
+    for log in Path(workspace.root).glob(f"progress/*/{log_name}"):
+        last = max(int(entry.name) for entry in log.glob("*") if entry.name.isdigit())
         for name in (str(last), f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
+            (log / name).unlink(missing_ok=True)

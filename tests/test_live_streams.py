@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from foliowatch import schemas
+from foliowatch.analytics.bots import bot_minutes
 from foliowatch.scratch import scratch_folder
 from foliowatch.sinks.topics import FolderTopics
 from foliowatch.sources.messages import event_message
@@ -20,7 +21,7 @@ from foliowatch.streaming import alerts, heavy_keywords, ingest, moderation, nov
 from foliowatch.streaming.application import start_application
 from foliowatch.streaming.runner import Mode, StreamRunner
 from tests.support.compare import rows_of
-from tests.support.crashes import forget_last_commits
+from tests.support.crashes import forget_last_batches, forget_last_commits
 from tests.support.rows import NOON, at, deliveries, frame, page
 
 
@@ -194,6 +195,23 @@ def test_one_failing_output_stops_the_run_with_its_error(spark, workspace):
     assert not any(query.isActive for query in runner.queries.values())
 
 
+def test_a_backlog_that_crashed_before_closing_its_windows_closes_them_in_the_next_run(spark, workspace, tmp_path):
+    deliveries(spark, [page()]).write.parquet(str(tmp_path / "input"))
+
+    def closed_minutes():
+        closed = []
+        with StreamRunner(workspace, Mode.BACKLOG) as runner:
+            events = stream_folder(spark, str(tmp_path / "input"), "page_creations")
+            minutes = bot_minutes(runner.with_closing_windows("minutes", events, "1 minute"))
+            runner.to_writer("minutes", minutes, lambda batch, batch_id: closed.extend(rows_of(batch, "window_start")))
+        return closed
+
+    assert closed_minutes() == [(NOON,)]
+    forget_last_batches(workspace)
+    assert closed_minutes() == [(NOON,)]
+    assert closed_minutes() == []
+
+
 def test_closed_windows_are_never_reopened_silently(run):
     run(tables.start_bot_metrics, [page()], Mode.BACKLOG)
     with pytest.raises(ValueError, match="has ended"):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -77,6 +78,12 @@ def test_has_rows_and_needs_no_cross_join_or_python_function(outcome):
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in outcome.plan]
 
 
+@of("serve_pages_by_domain", "serve_hourly_report", on=["sample"])
+def test_unfolded_requests_are_never_broadcast(outcome):
+    exchanges = re.findall(r"\) (\w*Exchange)\nInput .*request_id", outcome.plan)
+    assert set(exchanges) == {"Exchange"}
+
+
 @of("streaming_analytics_job")
 def test_application_writes_what_each_output_would_alone(outcome):
     outputs = outcome.rows.to_pylist()
