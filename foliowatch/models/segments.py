@@ -20,11 +20,12 @@ SEED = 7
 
 def segment_editors(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Cluster editor profiles by k-means on their standardized volume, pace, reach and working hours."""
-    measures = profiles.select(
-        "user_name", "total_pages", "avg_gap_seconds", "unique_domains", F.size("activity_hours").alias("active_hours")
+    active_hours = F.size("activity_hours").alias("active_hours")
+    measures = materialize(
+        profiles.select("user_name", "total_pages", "avg_gap_seconds", "unique_domains", active_hours), "measures"
     )
-    measures = materialize(measures, "editor-measures")
-    if measures.isEmpty():
+    # Spark's k-means fails without two different points.
+    if measures.drop("user_name").distinct().limit(2).count() < 2:
         return measures.withColumn("segment", F.lit(0))
     point = F.array(F.log("total_pages"), F.log1p("avg_gap_seconds"), F.log1p("unique_domains"), "active_hours")
     points = measures.withColumn("point", array_to_vector(point))

@@ -12,21 +12,10 @@ from pyspark.sql import SparkSession
 from foliowatch.session import build_session, settings
 from foliowatch.workspace import Workspace
 from tests.support.awkward import awkward_tables, write_tables
+from tests.support.sessions import AS_IF_LARGE, TEST_SETTINGS
 
 pytest.register_assert_rewrite("tests.support.compare")
 
-TEST_SETTINGS = {
-    "spark.sql.shuffle.partitions": "3",
-    # A zone with an odd offset, which no result may depend on.
-    "spark.sql.session.timeZone": "Asia/Kathmandu",
-    "spark.driver.memory": "6g",
-    # The tests' jobs are too short to repay the JVM's optimizing compiler.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.ui.showConsoleProgress": "false",
-}
-# Small data then takes the paths of large data: several partitions per shuffle, and no automatic broadcast.
-AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

@@ -16,10 +16,10 @@ import pytest
 from foliowatch.plans import expected_sql
 from foliowatch.schemas import EVENT_FIELDS
 from foliowatch.session import settings
-from tests.conftest import AS_IF_LARGE
 from tests.support.compare import assert_same_rows, physical_plan, rows_of, run_sql
 from tests.support.expected import QUERIES, application_count, assert_matches_sql
 from tests.support.parallel import computed_ahead
+from tests.support.sessions import AS_IF_LARGE
 
 DATA = ("sample", "awkward", "empty")
 # Only the large sample has enough held-out rows to measure every model on.
