@@ -16,6 +16,8 @@ BURST_SECONDS = 10 * MINUTE
 MIN_BURST_OCCURRENCES = 5
 BURST_SAMPLES = 3
 TRENDING_KEYWORDS = 10
+# A row of streaming state holds the titles of at most 2**10 deliveries.
+BUNDLE_BITS = 10
 
 
 def keyword_occurrences(events: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
@@ -24,42 +26,43 @@ def keyword_occurrences(events: DataFrame, stop_words: Sequence[str] = STOP_WORD
     return words.where(is_keyword(F.col("keyword"), stop_words))
 
 
-def title_tallies(events: DataFrame) -> DataFrame:
-    """Count the ``copies`` of each title per burst window and domain. Runs on streams too.
+def window_titles(deliveries: DataFrame) -> DataFrame:
+    """Give each delivered title its burst window. Runs on streams too, where titles wait for it to close.
 
-    This is all the state that burst detection needs. It has small rows that spread evenly,
+    They wait in bundles of consecutive deliveries. That makes few state rows of bounded size,
     whereas a list of titles per keyword would grow without bound for a word in the news.
     """
+    window, columns = F.window("dt", f"{BURST_SECONDS} seconds"), ["arrival_seq", "domain", "page_title"]
+    titled = deliveries.where(F.col("page_title").isNotNull())
+    if not deliveries.isStreaming:
+        return titled.select(window, *columns).select(*window_bounds(), *columns)
     return (
-        events.where(F.col("page_title").isNotNull())
-        .groupBy(F.window("dt", f"{BURST_SECONDS} seconds"), "domain", "page_title")
-        .agg(F.count("*").alias("copies"), F.min("arrival_seq").alias("title_no"))
-        .select(*window_bounds(), "domain", "page_title", "copies", "title_no")
+        titled.groupBy(F.shiftright("arrival_seq", BUNDLE_BITS).alias("bundle"), window)
+        .agg(F.collect_list(F.struct(columns)).alias("titles"))
+        .select(*window_bounds(), F.inline("titles"))
     )
 
 
 def keyword_bursts(
-    tallies: DataFrame, min_occurrences: int = MIN_BURST_OCCURRENCES, stop_words: Sequence[str] = STOP_WORDS
+    titles: DataFrame, min_occurrences: int = MIN_BURST_OCCURRENCES, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
-    """Find the frequent keywords in whole windows of ``title_tallies``, with domains and sample titles.
+    """Find the frequent keywords in whole windows of ``window_titles``, with domains and sample titles.
 
     Occurrences carry a title's number, not its text, which is fetched only for the chosen samples.
     """
-    keys = ["window_start", "window_end", "keyword"]
-    occurrences = keyword_occurrences(tallies, stop_words)
+    keys = ["keyword", "window_start", "window_end"]
+    occurrences = keyword_occurrences(titles, stop_words)
     bursts = (
         occurrences.groupBy(keys)
-        .agg(F.sum("copies").alias("occurrences"), F.sort_array(F.collect_set("domain")).alias("domains"))
+        .agg(F.count("*").alias("occurrences"), F.sort_array(F.collect_set("domain")).alias("domains"))
         .where(F.col("occurrences") >= min_occurrences)
     )
-    earliest = top_per_key(occurrences.select(*keys, "title_no"), keys, ["title_no"], BURST_SAMPLES)
-    repeated = F.array_repeat("page_title", F.least("copies", F.lit(BURST_SAMPLES)).cast("int"))
-    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "titles")))["titles"]
+    earliest = top_per_key(occurrences.select(*keys, "arrival_seq"), keys, ["arrival_seq"], BURST_SAMPLES)
     return (
         bursts.join(earliest, keys)
-        .join(tallies.select("title_no", repeated.alias("titles")), "title_no")
+        .join(titles.select("arrival_seq", "page_title"), "arrival_seq")
         .groupBy(*keys, "occurrences", "domains")
-        .agg(F.slice(F.flatten(in_order), 1, BURST_SAMPLES).alias("sample_pages"))
+        .agg(F.sort_array(F.collect_set(F.struct("rank_no", "page_title")))["page_title"].alias("sample_pages"))
         .withColumn("alert_type", F.lit("keyword_burst"))
         .select("window_start", "window_end", "alert_type", "keyword", "occurrences", "domains", "sample_pages")
     )

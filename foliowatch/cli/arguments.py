@@ -66,7 +66,8 @@ def _workspace_options(parser: ArgumentParser) -> None:
 
 
 def _store_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--store", metavar="CONNECTOR", help="Spark connector of a table store that gets all upserts")
+    purpose = "Spark connector of a table store that gets all upserts, and from which batch jobs read page_events"
+    parser.add_argument("--store", metavar="CONNECTOR", help=purpose)
     _repeatable(parser, "--store-option", "option of that connector; {table} stands for the table's name")
 
 

@@ -53,8 +53,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def stream_message_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Stream a folder of JSON lines, such as an export of the history, as messages.
 
-    Lines have no order, so ``message_seq`` is a hash. Among different messages with one key, the
-    winner is then arbitrary, but the same in every run.
+    Lines have no order, so ``message_seq`` is a hash, which equal lines share. Among different
+    messages with one key, the winner is then arbitrary, but the same in every run.
     """
     lines = spark.readStream.options(recursiveFileLookup="true", **options).text(path)
     return lines.select(

@@ -117,7 +117,7 @@ def keyword_burst(min_occurrences: int = keywords.MIN_BURST_OCCURRENCES) -> Aler
         NEWS_TOPIC,
         f"{_WINDOW}, alert_type string, keyword string, occurrences bigint, domains array<string>, "
         "sample_pages array<string>",
-        keywords.title_tallies,
+        keywords.window_titles,
         lateness="10 minutes",
         conclude=partial(keywords.keyword_bursts, min_occurrences=min_occurrences),
     )

@@ -34,6 +34,8 @@ STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # RocksDB would reserve megabytes of disk for each of the many stores, however empty.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # Each task merges an account's rows into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -44,6 +44,11 @@ def test_a_burst_needs_five_occurrences_in_one_window(spark):
     assert rows_of(bursts) == [(NOON, at(10), "keyword_burst", "storm", 5, ["a", "b"], samples)]
 
 
+def test_equal_lines_that_share_a_number_still_give_three_samples(spark):
+    bursts = alerts.keyword_burst().find(deliveries(spark, [page(page_title="Storm", arrival_seq=7)] * 5))
+    assert rows_of(bursts, "occurrences", "sample_pages") == [(5, ["Storm"] * 3)]
+
+
 def test_bot_share_is_a_percentage_of_the_pages_with_a_known_flag(spark):
     def minute(start, bot_pages, human_pages):
         return [page(at(start), user_is_bot=flag) for flag in [True] * bot_pages + [False] * human_pages + [None]]
