@@ -22,7 +22,7 @@ BATCHES_PER_CONTRACTION = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Return ``node`` and ``component``, the least node it is connected with. Nodes are text; loops are ignored.
+    """Return ``node`` and ``component``, the least node it is connected with. Loops are ignored.
 
     Each task first turns its own edges into stars. Only nodes that lie in several stars can still
     join components, so the iteration runs on their edges alone, and the others follow their centres.
@@ -42,6 +42,16 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
 
 
+def least_reachable(pairs: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and edges as the columns of ``pairs``, the least node that each can reach."""
+    least = np.arange(nodes)
+    while (least[pairs[0]] != least[pairs[1]]).any():
+        np.minimum.at(least, least[pairs].max(axis=0), least[pairs].min(axis=0))
+        while (least[least] != least).any():
+            least = least[least]
+    return least
+
+
 def _contract_in_tasks(edges: DataFrame) -> DataFrame:
     """Replace the edges that a task sees together by stars: edges from each node to the least it can reach."""
 
@@ -49,16 +59,11 @@ def _contract_in_tasks(edges: DataFrame) -> DataFrame:
         for chunk in itertools.batched(batches, BATCHES_PER_CONTRACTION):
             ends = pa.chunked_array([batch[side] for side in ("src", "dst") for batch in chunk])
             nodes = pc.unique(ends).sort()
-            pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-            least = np.arange(len(nodes))
-            while (least[pairs[0]] != least[pairs[1]]).any():
-                np.minimum.at(least, least[pairs].max(axis=0), least[pairs].min(axis=0))
-                while (least[least] != least).any():
-                    least = least[least]
+            least = least_reachable(pc.index_in(ends, nodes).to_numpy().reshape(2, -1), len(nodes))
             leaves = np.flatnonzero(least != np.arange(len(nodes)))
             yield pa.record_batch({"src": nodes.take(leaves), "dst": nodes.take(least[leaves])})
 
-    return edges.repartitionByRange("src", "dst").mapInArrow(to_stars, "src string, dst string")
+    return edges.repartitionByRange("src", "dst").mapInArrow(to_stars, edges.select("src", "dst").schema.toNullable())
 
 
 def _merge_stars(edges: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from foliowatch.session import shuffle_partitions
 MIN_SALTS = 32
 # Keys are broadcast as hashes of 8 bytes, which makes a table of about 64 MB at most.
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_HOT_KEYS = 10_000
 
 
 def narrow_to(
@@ -45,6 +46,27 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def skew_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    how: str = "inner",
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Join rows to a table with one small row per key, whose column ``weight`` counts the key's rows.
+
+    A key is hot if it has more than one in ``max_hot_keys`` of the rows, so fewer than that many are.
+    Their table rows are broadcast, and their rows never shuffled. Both sides are read more than
+    once and should be scans. ``how`` is inner or left.
+    """
+    total = table.agg(F.sum(weight)).first()[0] or 0
+    is_hot = F.col(weight) > total / max_hot_keys
+    hot = table.where(is_hot)
+    cold_rows = rows.join(F.broadcast(hot.select(*keys)), list(keys), "left_anti")
+    return cold_rows.join(table.where(~is_hot), list(keys), how).unionByName(rows.join(F.broadcast(hot), list(keys)))
+
+
 def with_group_value(
     rows: DataFrame,
     keys: Sequence[str],

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliowatch.session import on_one_machine
+from foliowatch.session import on_one_machine, settings
 from foliowatch.sinks.folder import Folder
 
+SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _block_root: ContextVar[str | None] = ContextVar("block_root", default=None)
 
 
@@ -38,9 +41,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts their lineage. It also gives the optimizer their true size, so it broadcasts them in
     a join only if they are small.
     """
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, scratch_folder(rows.sparkSession, label))
+
+
+def self_contained[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function of a DataFrame materialize its result, and leave nothing else on disk.
+
+    Its shuffle files go as each of its jobs ends, and its scratch tables when it returns. A job made
+    of such steps needs the disk of its largest step rather than that of all together.
+    """
+
+    @functools.wraps(step)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame)).sparkSession
+        path = scratch_folder(spark, step.__name__.strip("_"))
+        with settings(spark, SHORT_LIVED_SHUFFLES), temporary_scratch(spark):
+            return _write_and_scan(step(*args, **kwargs), path)
+
+    return run
 
 
 class Steps:
@@ -59,6 +77,11 @@ class Steps:
         return self._spark.read.schema(rows.schema).parquet(self._folder.child(f"step-{self._count}"))
 
 
+def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _root(spark: SparkSession) -> str:
     """Only a single-machine session may leave the setting out; it then gets a temporary folder."""
     if block_root := _block_root.get():

@@ -30,7 +30,7 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether a session runs in local mode rather than on a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
