@@ -2,7 +2,7 @@
 
 A unigram tokenizer cuts each word into the pieces whose scores add up to most. Here an Aho-Corasick
 automaton lists the pieces in a word, and the Viterbi pass carries only the best score and its number
-of tokens: no lattice, no back pointers. A chunk's words are each counted once, however often they occur.
+of tokens: no lattice, no back pointers. A task counts each word once, however often it occurs.
 """
 
 from __future__ import annotations
@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.llm.common.batches import as_text, map_chunks, offsets_of
+from foliowatch.llm.common.memo import WordMemo, as_strings
 
 WORD_START = "▁"
 # An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 # The larger a chunk, the more of its words are repeats.
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -69,13 +70,15 @@ class TokenCounter:
         """The number of tokens of each text."""
         split = pc.split_pattern(texts, " ")
         words = split.flatten().dictionary_encode()
-        distinct = [*words.dictionary.to_pylist(), ""]
-        self._admit({WORD_START, *"".join(distinct)})
-        counts = np.fromiter((self._count_word(WORD_START + word) for word in distinct), np.int32)
-        totals = np.diff(offsets_of(counts[words.indices.to_numpy()])[split.offsets.to_numpy()])
+        counts = self._memo.values_of(words.dictionary).take(words.indices).to_numpy()
+        offsets = split.offsets.to_numpy()
         # Splitting finds an empty first word in a text that is empty or starts with a space. It isn't one.
         no_first_word = pc.equal(pc.list_element(split, 0), "").to_numpy(zero_copy_only=False)
-        return pa.array(totals - counts[-1] * no_first_word)
+        return pa.array(np.diff(offsets_of(counts)[offsets]) - counts[offsets[:-1]] * no_first_word)
+
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo(self._count_words, pa.int32())
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -94,6 +97,11 @@ class TokenCounter:
                 self._automaton.add_word(character, (1, self._unknown_score, tokens, not by_bytes))
         self._automaton.make_automaton()
 
+    def _count_words(self, words: pa.Array) -> pa.Array:
+        marked = [WORD_START + word for word in as_strings(words)]
+        self._admit(set("".join(marked)))
+        return pa.array(np.fromiter(map(self._count_word, marked), np.int32))
+
     def _count_word(self, word: str) -> int:
         """Matches come by end, and there longest first, so only a strictly better one may replace another."""
         best = [0.0] + [-math.inf] * len(word)
