@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import string
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -12,12 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from foliowatch.llm.common.batches import CHUNK_BYTES, as_text, map_chunks, offsets_of
+from foliowatch.llm.common.batches import CHUNK_BYTES, as_text, map_chunks
+from foliowatch.llm.common.memo import WordMemo, as_strings
 
 ID_TYPE = np.dtype("<u4")
 # The larger a chunk, the more of its words are repeats.
-WORD_CHUNK_BYTES = 1 << 24
-WORDS_AT_ONCE = 1024
+WORD_CHUNK_BYTES = 1 << 23
+WORDS_AT_ONCE = 128
+# Letters that stay letters under any normalization, and marks that start no contraction or special token.
+LATIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+CLOSING_MARKS = '.,;:!?)"*#$%&'
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -48,38 +55,71 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 class TextEncoder:
     """Tokenizes inside a task, which loads its own tokenizer on first use.
 
-    A tokenizer that marks word ends and drops spaces encodes a word alike wherever it stands. Then each
-    distinct word of a chunk is encoded only once, which is several times faster.
+    A tokenizer that marks word ends, ignores case and spacing, and splits punctuation off encodes a word
+    alike wherever it stands. Then each distinct word is encoded only once, which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
         tokenizer = Tokenizer.from_str(definition)
-        marks_word_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
-        self.by_word = marks_word_ends and not tokenizer.encode(" ", add_special_tokens=False).ids
+        self._end_mark = getattr(tokenizer.model, "end_of_word_suffix", None)
+        spellings = (f"One{CLOSING_MARKS}{string.whitespace}TWO", f"one {CLOSING_MARKS} two")
+        given, simplified = (tokenizer.encode(text, add_special_tokens=False).ids for text in spellings)
+        self.by_word = bool(self._end_mark) and given == simplified
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without added special tokens."""
         if not self.by_word:
-            encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-            return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-        split = pc.split_pattern(texts, " ")
-        words = split.flatten().dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+            return self._encode_each(texts.to_pylist())
+        return _by_parts(texts, lambda words: _by_parts(_simplified(words), self._memo.values_of))
+
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo(self._encode_words, pa.list_(pa.uint32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark gives each task one core, and the library would start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        ending = [number for token, number in vocabulary.items() if token.endswith(self._end_mark)]
+        return np.isin(np.arange(max(vocabulary.values()) + 1), ending)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, sizes = [], []
-        for first in range(0, len(words), WORDS_AT_ONCE):
-            some = words[first : first + WORDS_AT_ONCE].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        return pa.ListArray.from_arrays(offsets_of(np.concatenate(sizes)), np.concatenate(ids))
+        is_plain, ids = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False), []
+        for chosen, encode in ((~is_plain, self._encode_each), (is_plain, self._encode_together)):
+            some = as_strings(words.filter(chosen))
+            ids += (encode(some[at : at + WORDS_AT_ONCE]) for at in range(0, len(some), WORDS_AT_ONCE))
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+
+    def _encode_together(self, words: list[str]) -> pa.ListArray:
+        """Words of letters take half the time as one text, and can be told apart if each has one end mark."""
+        ids = self._encode_each([" ".join(words)]).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        return pa.ListArray.from_arrays(np.append(0, ends), ids) if len(ends) == len(words) else self._encode_each(words)
+
+
+def _by_parts(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Split texts at white space, encode the distinct parts, and put their ids together again."""
+    split = pc.ascii_split_whitespace(texts)
+    parts = split.flatten().dictionary_encode()
+    ids = encode(parts.dictionary).take(parts.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Turn ``Word,`` into ``word ,``, and leave all but Latin letters with closing marks as they are."""
+    stems, marks = pc.ascii_lower(pc.ascii_rtrim(words, CLOSING_MARKS)), pc.utf8_ltrim(words, LATIN_LETTERS)
+    is_simple = pc.equal(pc.ascii_rtrim(marks, CLOSING_MARKS), "")
+    return pc.if_else(is_simple, pc.binary_join_element_wise(stems, marks, pa.scalar(" ", words.type)), words)
