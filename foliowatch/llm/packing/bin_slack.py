@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import bisect
+import itertools
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 
+FIRST_ITEMS = 128
+
 
 def place_items(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin and the offset of each item. Lengths lie between 1 and ``capacity``."""
@@ -41,20 +44,27 @@ def fill_bins(stock: Counter[int], capacity: int) -> Iterator[list[int]]:
 
 
 def fullest_combination(items: Iterable[int], room: int) -> list[int]:
-    """The items whose sum comes closest to ``room`` without passing it, drawn from as few first ones as can be.
+    """The items whose sum comes closest to ``room`` without passing it. Earlier items are preferred.
 
-    Bit ``s`` of an integer says whether the items so far can sum to ``s``, so an item costs one shift.
-    Offering long items first saves the short ones for the gaps that only they can close.
+    Offering long items first saves the short ones for the gaps that only they can close. The first
+    few usually fit exactly, so further ones are looked at only while they don't.
     """
-    within, reachable, steps = (2 << room) - 1, 1, []
-    for item in items:
-        steps.append((item, reachable))
+    waiting, considered, chosen = iter(items), [], []
+    while sum(chosen) < room and (more := list(itertools.islice(waiting, len(considered) + FIRST_ITEMS))):
+        considered += more
+        chosen = _subset_sum(considered, room)
+    return chosen
+
+
+def _subset_sum(items: list[int], room: int) -> list[int]:
+    """Bit ``s`` of an integer says whether the items after some one can sum to ``s``, so an item costs one shift."""
+    within, reachable, later_sums = (2 << room) - 1, 1, []
+    for item in reversed(items):
+        later_sums.append(reachable)
         reachable |= (reachable << item) & within
-        if reachable >> room:
-            break
     remaining, chosen = reachable.bit_length() - 1, []
-    for item, without_it in reversed(steps):
-        if not (without_it >> remaining) & 1:
+    for item, sums in zip(items, reversed(later_sums)):
+        if item <= remaining and (sums >> (remaining - item)) & 1:
             chosen.append(item)
             remaining -= item
     return chosen

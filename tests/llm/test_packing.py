@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import itertools
 import math
 
@@ -42,8 +43,22 @@ def test_it_finds_the_exact_fit_that_best_fit_decreasing_misses():
     assert place_items(np.array([5, 4, 4, 3, 2, 2]), 10)[0].max() == 1
 
 
-def test_groups_waste_at_most_a_sequence_each_and_misfits_get_no_place(spark, as_if_large):
+def best_fit_decreasing(lengths, capacity):
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        index = bisect.bisect_left(rooms, length)
+        bisect.insort(rooms, (rooms.pop(index) if index < len(rooms) else capacity) - length)
+    return len(rooms)
+
+
+def test_a_third_of_equal_rows_packs_no_worse_than_best_fit_decreasing(spark, as_if_large):
     lengths = [*np.random.default_rng(0).integers(1, 60, 2000).tolist(), *[17] * 1000]
+    packed = pack_pieces(table(spark, {"length": pa.int64()}, zip(lengths)), 100, group_pieces=800)
+    assert count_gapless_sequences(packed, 100) <= best_fit_decreasing(lengths, 100) + 4
+
+
+def test_groups_waste_at_most_a_sequence_each_and_misfits_get_no_place(spark, as_if_large):
+    lengths = np.random.default_rng(0).integers(1, 60, 3000).tolist()
     rows = table(spark, {"length": pa.int64()}, [(length,) for length in [*lengths, None, 0, 101]])
     packed = pack_pieces(with_clashing_columns(rows), 100, group_pieces=800)
     assert count_gapless_sequences(packed.where("offset IS NOT NULL"), 100) <= math.ceil(sum(lengths) / 100) + 4
@@ -54,7 +69,7 @@ def test_groups_waste_at_most_a_sequence_each_and_misfits_get_no_place(spark, as
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_of_odd_rows_hold_the_tokenizers_ids(spark, name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    rows = [*odd_rows(), (1, "IT'S  ΟΔΟΣ \u0301x\u00a0y<|endoftext|> z"), (2, "a " * 127), (3, "a " * 128)]
+    rows = [*odd_rows(), (1, "IT'S  ΟΔΟΣ \u0301x\u00a0y<|endoftext|> z Été!, İ. x'."), (2, "a " * 127), (3, "a " * 128)]
     expected = [
         (doc_id, start // 128, start, len(ids[start : start + 128]), ids[start : start + 128].tobytes())
         for doc_id, text in rows
