@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A field name that no sender can know, and so can't forge.
+_SEAL = f"seal{secrets.token_hex(8)}"
 _READ_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,23 +28,27 @@ def with_document(rows: DataFrame, name: str, text: Column, fields: str) -> Data
 
     A field that is missing or of another type is null, and the other fields are kept.
 
-    Spark stops at the end of the first JSON value and keeps what it got from a cut-off one. The
-    text is therefore parsed inside an envelope whose last field is reached only if the text is
-    exactly one whole value.
+    Spark stops at the end of the first JSON value and keeps what it got from a cut-off one. The text
+    is therefore parsed as the first of two values in an array. The second is a seal, which comes
+    right after the first only if the text is exactly one whole value.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}'))
-    parsed = F.from_json(envelope, f"values array<struct<{fields}>>, whole boolean, faulty string", _READ_OPTIONS)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
     # Later filters aren't pushed below a generator, where each mention of a field would parse the text again.
-    documents = rows.withColumn(name, F.explode(F.array(parsed)))
-    return documents.withColumn(name, F.when(_is_object(F.col(name)), F.get(F.col(name)["values"], 0)))
+    documents = rows.withColumn(name, F.explode(F.array(_open(envelope, f"{fields}, "))))
+    first = F.get(F.col(name)[_SEAL], 0).dropFields(_SEAL)
+    return documents.withColumn(name, F.when(_is_object(F.col(name)), first))
+
+
+def _open(envelope: Column, fields: str = "") -> Column:
+    return F.from_json(envelope, f"{_SEAL} array<struct<{fields}{_SEAL}:boolean>>, faulty string", _READ_OPTIONS)
 
 
 def _is_object(document: Column) -> Column:
     """Whether a parsed document is one valid JSON object, whatever the types of its fields."""
-    values = document["values"]
-    single = document["whole"] & (F.size(values) == 1) & F.get(values, 0).isNotNull()
-    # Spark reports bad syntax and wrongly typed fields alike; a second parse tells those few apart.
-    sound = document["faulty"].isNull() | F.try_parse_json(document["faulty"]).isNotNull()
+    values = document[_SEAL]
+    single = (F.size(values) == 2) & F.get(values, 1)[_SEAL] & F.get(values, 0).isNotNull()
+    # Spark reports bad syntax and wrongly typed fields alike. For those few, a parse that skips all fields decides.
+    sound = document["faulty"].isNull() | _open(document["faulty"])["faulty"].isNull()
     return F.coalesce(single & sound, F.lit(False))
 
 
