@@ -31,7 +31,7 @@ def account_features(events: DataFrame) -> DataFrame:
     title_length = F.sum("log_length") / pages
     features = [
         F.log(pages),
-        F.log1p(F.bit_count(F.bit_or("domain_bit"))),
+        F.log1p(F.count_distinct("domain")),
         title_length,
         F.sqrt(F.greatest(F.sum("log_length_squared") / pages - title_length**2, F.lit(0))),
         F.sum("with_digit") / pages,
@@ -75,6 +75,4 @@ def _stints(events: DataFrame) -> DataFrame:
             F.count_if(title.rlike(r"\d")).alias("with_digit"),
             F.count_if(title.contains(":")).alias("with_prefix"),
         )
-        # Each domain sets one of 64 bits, which counts an account's domains closely enough.
-        .withColumn("domain_bit", F.call_function("shiftleft", F.lit(1).cast("long"), F.hash("domain")))
     )

@@ -5,10 +5,12 @@ Their accuracy on held-out rows is measured in ``test_queries``.
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from foliowatch.analytics.editors import editor_profiles
-from foliowatch.models.bot_accounts import score_accounts
+from foliowatch.models.bot_accounts import account_features, score_accounts
 from foliowatch.models.forecast import backtest_last_day
 from foliowatch.models.scoring import UNINFORMED_SCORE
 from foliowatch.models.segments import segment_editors
@@ -68,3 +70,8 @@ def test_the_forecast_follows_the_daily_rhythm_and_never_sees_its_own_day(spark)
 def test_editors_who_are_all_alike_share_one_segment(spark):
     profiles = editor_profiles(stored_events(spark, run_of("ada", False, 60) + run_of("bob", None, 60)))
     assert rows_of(segment_editors(profiles), "user_name", "segment") == [("ada", 0), ("bob", 0)]
+
+
+def test_an_accounts_domains_are_counted_exactly(spark):
+    (account,) = account_features(deliveries(spark, [page(domain=str(number)) for number in range(100)])).collect()
+    assert account.features[1] == pytest.approx(math.log1p(100))
