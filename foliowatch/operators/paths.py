@@ -5,42 +5,46 @@ Edges are rows of ``src`` and ``dst``, neither of them null.
 
 from __future__ import annotations
 
-import itertools
-from collections import defaultdict
-
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliowatch.operators.components import both_ways, connected_components
-from foliowatch.operators.joins import narrow_to, salted_join, with_group_value
-from foliowatch.scratch import Steps, materialize, scratch_folder
+from foliowatch.operators.components import connected_components
+from foliowatch.operators.joins import salted_join, with_group_value
+from foliowatch.operators.ranking import first_per_key
+from foliowatch.scratch import Steps, materialize
 from foliowatch.session import shuffle_partitions
 
-# A component with more edges than this is not searched inside one task.
-MAX_TASK_EDGES = 200_000
-_FOUND_COLUMNS = "node string, source string, distance bigint"
+# The edges are dealt into parts of about this size. The value affects only the cost.
+PART_EDGES = 200_000
+# ``found_in`` is the part that has just improved a label, if any.
+_LABELS = "node string, source string, distance bigint, found_in bigint"
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Search an undirected graph of text nodes breadth first, from all ``node`` values of ``sources`` at once.
+def nearest_sources(edges: DataFrame, sources: DataFrame, part_edges: int = PART_EDGES) -> DataFrame:
+    """Search an undirected graph of text nodes from all ``node`` values of ``sources`` at once.
 
     Returns every reached ``node`` with its ``distance`` in edges and the least ``source`` at that
-    distance. A search by joins takes a job per level, which long chains make slow. It is kept for
-    the large components, and all others are dealt out to tasks whole.
+    distance. Each part of the edges passes labels on as far as it can, and the best label of each node
+    is kept. That repeats for the parts that share an improved node, so the number of steps follows how
+    often paths change parts, not how long they are.
     """
-    links = materialize(edges.where(F.col("src") != F.col("dst")), "links")
-    components = connected_components(links).withColumnRenamed("node", "src")
-    # From here on a loop marks a source, so that sources go wherever their edges go.
-    loops = sources.select(F.col("node").alias("src"), F.col("node").alias("dst")).distinct()
-    placed = salted_join(links.unionByName(materialize(loops, "sources")), components, ["src"], ["dst"], how="left")
-    named = placed.withColumn("component", F.coalesce("component", "src"))
-    sized = materialize(with_group_value(named, ["component"], ["src", "dst"], F.sum, F.lit(1), "size"), "sized")
-
-    groups = max(shuffle_partitions(edges.sparkSession), sized.count() // max_task_edges)
-    found = _search_in_tasks(sized.where(F.col("size") <= max_task_edges), groups)
-    large = sized.where(F.col("size") > max_task_edges)
-    return found if large.isEmpty() else found.unionByName(_search_by_joins(large))
+    parts = materialize(_dealt_into_parts(edges, part_edges), "parts")
+    members = materialize(parts.select("part", F.explode(F.array("src", "dst")).alias("node")).distinct(), "members")
+    steps, no_part = Steps(edges.sparkSession, "labels"), F.lit(-1).cast("long")
+    starts = sources.select("node", F.col("node").alias("source"), F.lit(0).cast("long").alias("distance")).distinct()
+    labels = steps.advance(starts.withColumn("found_in", no_part))
+    while True:
+        known = members.join(labels, "node")
+        behind = materialize(known.where(F.col("found_in") != F.col("part")).select("part").distinct(), "behind")
+        if behind.isEmpty():
+            return labels.drop("found_in")
+        part_links, part_labels = (side.join(behind, "part", "left_semi").groupBy("part") for side in (parts, known))
+        improved = part_links.cogroup(part_labels).applyInArrow(_relax, _LABELS)
+        both = improved.unionByName(labels.drop("found_in"), allowMissingColumns=True)
+        labels = steps.advance(first_per_key(both, ["node"], ["distance", "source"]))
 
 
 def follow_pointers(pointers: DataFrame, starts: DataFrame) -> DataFrame:
@@ -63,47 +67,39 @@ def follow_pointers(pointers: DataFrame, starts: DataFrame) -> DataFrame:
             F.coalesce("next", "node").alias("via"),
         )
         onward = jumps.select(F.col("node").alias("via"), "next")
-        nodes = steps.advance(alive.where(F.col("reached").isNotNull()).join(onward, "via", "left").drop("via"))
+        doubled = salted_join(alive.where(F.col("reached").isNotNull()), onward, ["via"], ["node"], how="left")
+        nodes = steps.advance(doubled.drop("via"))
     return nodes.where("reached").select("node").union(starts.select("node")).distinct()
 
 
-def _search_in_tasks(edges: DataFrame, groups: int) -> DataFrame:
-    def search(group: pa.Table) -> pa.Table:
-        neighbours = defaultdict(set)
-        for src, dst in zip(group["src"].to_pylist(), group["dst"].to_pylist(), strict=True):
-            neighbours[src].add(dst)
-            neighbours[dst].add(src)
-        # The queue starts in the order of the sources and keeps it, so the least one gets to each node first.
-        queue = [(node, node, 0) for node in sorted(neighbours) if node in neighbours[node]]
-        seen = {node for node, _, _ in queue}
-        for node, source, distance in queue:
-            queue.extend((neighbour, source, distance + 1) for neighbour in neighbours[node] - seen)
-            seen |= neighbours[node]
-        row = pa.struct({"node": pa.string(), "source": pa.string(), "distance": pa.int64()})
-        return pa.Table.from_struct_array(pa.array(queue, row))
-
-    dealt = edges.select("src", "dst", F.pmod(F.xxhash64("component"), F.lit(groups)).alias("group"))
-    return dealt.groupBy("group").applyInArrow(search, _FOUND_COLUMNS)
-
-
-def _search_by_joins(edges: DataFrame) -> DataFrame:
-    """A node's neighbours lie within one level of it, so each step needs only the last two levels."""
-    reader = edges.sparkSession.read
-    folder = scratch_folder(edges.sparkSession, "levels")
-    level = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"), F.col("src").alias("source"))
-    previous = level.limit(0)
-    for distance in itertools.count():
-        path = f"{folder}/distance={distance}"
-        level.write.parquet(path)
-        current = reader.schema(level.schema).parquet(path)
-        if current.isEmpty():
-            break
-        frontier = current.withColumnRenamed("node", "src")
-        level = (
-            salted_join(narrow_to(both_ways(edges), frontier, ["src"]), frontier, ["src"], spread_by=["dst"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("source").alias("source"))
-            .join(current.unionByName(previous), "node", "left_anti")
-        )
-        previous = current
-    return reader.schema(_FOUND_COLUMNS).parquet(folder)
+def _dealt_into_parts(edges: DataFrame, part_edges: int) -> DataFrame:
+    """Give each edge its ``part``. A component is spread over no more parts than its size requires."""
+    links = materialize(edges.where(F.col("src") != F.col("dst")), "links")
+    placed = salted_join(links, connected_components(links).withColumnRenamed("node", "src"), ["src"], ["dst"])
+    sized = with_group_value(placed, ["component"], ["src", "dst"], F.sum, F.lit(1), "size")
+    share = F.pmod(F.xxhash64("src", "dst"), F.ceil(F.col("size") / part_edges))
+    count = max(shuffle_partitions(edges.sparkSession), links.count() // part_edges)
+    return sized.select("src", "dst", F.pmod(F.hash("component") + share, F.lit(count)).alias("part"))
+
+
+def _relax(edges: pa.Table, labels: pa.Table) -> pa.Table:
+    """The labels that a part's edges improve. A label is one number that sorts by distance, then by source."""
+    ends = pa.chunked_array([*edges["src"].chunks, *edges["dst"].chunks])
+    nodes, sources = pc.unique(ends), pc.unique(labels["source"]).sort()
+    tails = pc.index_in(ends, nodes).to_numpy()
+    neighbours = pa.ListArray.from_arrays(
+        np.append(0, np.bincount(tails).cumsum()), np.roll(tails, len(edges))[tails.argsort()]
+    )
+    frontier = pc.index_in(labels["node"], nodes).to_numpy()
+    given = np.full(len(nodes), np.iinfo(np.int64).max)
+    given[frontier] = labels["distance"].to_numpy() * len(sources) + pc.index_in(labels["source"], sources).to_numpy()
+    best = given.copy()
+    while len(frontier):
+        around = neighbours.take(frontier)
+        targets, offers = around.flatten().to_numpy(), best[frontier][around.value_parent_indices()] + len(sources)
+        frontier = np.unique(targets[offers < best[targets]])
+        np.minimum.at(best, targets, offers)
+    improved = np.flatnonzero(best < given)
+    distances, ranks = np.divmod(best[improved], len(sources))
+    part = np.full(len(improved), edges["part"][0].as_py())
+    return pa.table([nodes.take(improved), sources.take(ranks), distances, part], ["node", "source", "distance", "found_in"])

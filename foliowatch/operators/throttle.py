@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliowatch.functions.clock import period_number, shift_time
+from foliowatch.functions.clock import MICROS_PER_SECOND
 from foliowatch.operators.paths import follow_pointers
+from foliowatch.operators.ranges import with_next_mark
 
 
 def with_pause_start(rows: DataFrame, key: str, time: str, pause_seconds: int) -> DataFrame:
@@ -17,39 +18,35 @@ def with_pause_start(rows: DataFrame, key: str, time: str, pause_seconds: int) -
 
     A row that follows a whole pause of silence opens one for certain. Every row points at the row
     that would open the next pause if it opened one itself, and the paths from the certain rows
-    along these pointers visit all the other openers. Time is cut into blocks as long as a pause,
-    and rows meet only the rows of neighbouring blocks.
+    along these pointers visit all the other openers. Rows find each other by as-of lookups, which
+    spread even one key's busiest moment over the cluster.
     """
-    block = period_number(time, pause_seconds).alias("block")
-    instants = rows.select(F.col(key).alias("key"), F.col(time).alias("time"), block)
-    pauses = _openers(instants, pause_seconds).select(
-        F.col("key").alias(key),
-        F.col("time").alias("pause_start"),
-        F.explode(F.array(*(period_number("time", pause_seconds) + ahead for ahead in (0, 1)))).alias("block"),
+    instants = rows.select(F.col(key).alias("key"), F.unix_micros(time).alias("time"))
+    # On a reversed axis, the next opener is the last one at or before a row.
+    openers = _openers(instants, pause_seconds * MICROS_PER_SECOND).select(
+        F.col("key").alias(key), (-F.col("time")).alias("position"), (-F.col("time")).alias("mark")
     )
-    inside = (F.col("pause_start") <= F.col(time)) & (F.col(time) < shift_time("pause_start", pause_seconds))
-    return rows.select("*", block).join(pauses, [key, "block"]).where(inside).select(*rows.columns, "pause_start")
-
-
-def _openers(instants: DataFrame, pause_seconds: int) -> DataFrame:
-    pause_end = shift_time("time", pause_seconds)
-    quiet_since = F.lag("quiet_from").over(Window.partitionBy("key").orderBy("block"))
-    block_firsts = (
-        instants.groupBy("key", "block")
-        .agg(F.min("time").alias("time"), F.max(pause_end).alias("quiet_from"))
-        .select("key", "time", "block", F.coalesce(quiet_since <= F.col("time"), F.lit(True)).alias("certain"))
+    found = with_next_mark(rows.withColumn("position", -F.unix_micros(time)), openers, [key])
+    return found.select(*rows.columns, F.timestamp_micros(-F.col("mark")).alias("pause_start"))
+
+
+def _openers(instants: DataFrame, pause: int) -> DataFrame:
+    """A whole pause of silence can only come before the first row of a block as long as a pause."""
+    last_before = F.lag("last").over(Window.partitionBy("key").orderBy("time"))
+    certain = (
+        instants.groupBy("key", F.col("time") - F.pmod("time", F.lit(pause)))
+        .agg(F.min("time").alias("time"), F.max("time").alias("last"))
+        .withColumn("in_doubt", F.coalesce(last_before + pause > F.col("time"), F.lit(False)))
+        .where("NOT in_doubt")
+        .select("key", "time", "in_doubt")
+    )
+    # A certain row is marked twice, and the mark without doubt is the lesser.
+    marks = certain.unionByName(instants.withColumn("in_doubt", F.lit(True))).select(
+        "key", F.col("time").alias("position"), F.struct("time", "in_doubt").alias("mark")
     )
-
-    # A pause ends in the block after its own. The next row lies there too, or begins the block after.
-    firsts = block_firsts.withColumn("block", F.explode(F.array(F.col("block"), F.col("block") - 1)))
-    candidates = instants.withColumn("certain", F.lit(False)).unionByName(firsts)
-    ends = instants.withColumns({"opened": F.col("time"), "time": pause_end, "block": F.col("block") + 1})
-    candidate = F.when(F.col("opened").isNull(), F.struct("time", (~F.col("certain")).alias("in_doubt")))
     pointers = (
-        ends.unionByName(candidates, allowMissingColumns=True)
-        .withColumn("next", F.min(candidate).over(Window.partitionBy("key", "block").orderBy(F.desc("time"))))
-        .where(F.col("opened").isNotNull() & F.col("next.in_doubt"))
-        .select(F.struct("key", F.col("opened").alias("time")).alias("src"), F.struct("key", "next.time").alias("dst"))
+        with_next_mark(instants.withColumn("position", F.col("time") + pause), marks, ["key"])
+        .where("mark.in_doubt")
+        .select(F.struct("key", "time").alias("src"), F.struct("key", "mark.time").alias("dst"))
     )
-    starts = block_firsts.where("certain").select(F.struct("key", "time").alias("node"))
-    return follow_pointers(pointers, starts).select("node.*")
+    return follow_pointers(pointers, certain.select(F.struct("key", "time").alias("node"))).select("node.*")

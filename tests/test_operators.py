@@ -129,6 +129,15 @@ def test_salted_join_equals_a_plain_one(spark, points, how):
     assert rows_of(joins.salted_join(rows, table, ["key"], ["id"], how)) == rows_of(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("max_hot_keys", [1, 3, 100])
+def test_skew_join_equals_a_plain_one_whichever_keys_are_hot(spark, points, how, max_hot_keys):
+    rows = frame(spark, [*points, points[0], (None, 0, 0, 0)], POINT_COLUMNS)
+    table = rows.where("key != 'z'").groupBy("key").count()
+    joined = joins.skew_join(rows, table, ["key"], "count", how, max_hot_keys)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+
+
 def test_salted_join_spreads_a_hot_key(spark):
     rows, table = spark.range(3000).withColumn("key", F.col("id") % 1), spark.range(5).toDF("key")
     tasks = joins.salted_join(rows, table, ["key"], ["id"]).select(F.spark_partition_id())
@@ -186,18 +195,19 @@ def test_components_span_long_chains_and_large_stars(spark, rng, edges_per_batch
     assert rows_of(components) == sorted((node, min(distances_from(node, edges))) for node in nodes)
 
 
-@pytest.mark.parametrize("max_task_edges", [120, 1000], ids=["web by joins", "all in tasks"])
-def test_search_finds_the_least_of_the_nearest_sources(spark, rng, max_task_edges):
+@pytest.mark.parametrize("part_edges", [120, 10_000], ids=["web and star in several parts", "components whole"])
+def test_search_finds_the_least_of_the_nearest_sources(spark, rng, part_edges):
     web = [(f"web{rng.randrange(60)}", f"web{rng.randrange(60)}") for _ in range(150)]
     chain = list(itertools.pairwise(f"chain{number}" for number in range(100)))
-    edges = [*web, *chain, ("no", "source"), ("source", "source")]
-    sources = ["web3", "web17", "web40", "chain10", "chain20", "alone"]
+    star = [("hub", f"leaf{number}") for number in range(3000)]
+    edges = [*web, *chain, *star, ("no", "source"), ("source", "source")]
+    sources = ["web3", "web17", "web40", "chain10", "chain20", "leaf7", "leaf1234", "alone"]
     nearest = {}
     for source in sources:
         for node, distance in distances_from(source, edges).items():
             nearest[node] = min(nearest.get(node, (distance, source)), (distance, source))
     starts = frame(spark, [(node,) for node in sources * 2], "node string")
-    reached = paths.nearest_sources(frame(spark, edges, "src string, dst string"), starts, max_task_edges)
+    reached = paths.nearest_sources(frame(spark, edges, "src string, dst string"), starts, part_edges)
     assert rows_of(reached, "node", "distance", "source") == sorted((node, *best) for node, best in nearest.items())
 
 
