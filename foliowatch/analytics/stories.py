@@ -9,8 +9,8 @@ from foliowatch.analytics.keywords import BURST_SECONDS
 from foliowatch.functions.clock import period_number
 from foliowatch.functions.titles import is_keyword, title_words
 from foliowatch.operators.components import connected_components
-from foliowatch.operators.cooccurrence import shared_counts
-from foliowatch.operators.joins import with_group_value
+from foliowatch.operators.joins import salted_join, with_group_value
+from foliowatch.operators.ranking import top_per_key
 from foliowatch.scratch import materialize
 
 # Two keywords are linked if they share this many titles, and one in this many of either's titles.
@@ -18,20 +18,27 @@ MIN_SHARED_TITLES = 5
 LINK_ONE_IN = 5
 # A title with more different words than this is long. The value affects only the cost, not the result.
 LONG_TITLE_WORDS = 16
+# In each long title a keyword tries this many partners, judged on so many of their titles. Nor do these.
+TRIED_PARTNERS, WITNESS_TITLES = 2, 64
 
 
 def story_clusters(events: DataFrame, long_title_words: int = LONG_TITLE_WORDS) -> DataFrame:
-    """Group each burst window's keywords into stories: the sets that are connected through links."""
+    """Group each burst window's keywords into stories: the sets that are connected through links.
+
+    Only connection matters. So the keywords of long titles are first merged into groups along a few
+    likely links, and after that no two keywords of one group are ever paired.
+    """
     mentions = materialize(_mentions(events, long_title_words), "mentions")
     frequent = materialize(_frequent_keywords(mentions), "frequent-keywords")
-    links = _shared_title_links(mentions, frequent).union(frequent.select("window", "keyword", "twin"))
-
-    def node(keyword: str) -> Column:
-        return F.concat_ws(" ", "window", keyword)
-
-    edges = links.where(F.col("first") != F.col("second")).select(node("first"), node("second")).toDF("src", "dst")
-    members = with_group_value(connected_components(edges), ["component"], ["node"], F.sum, F.lit(1), "story_size")
-    return frequent.join(members, node("keyword") == F.col("node")).select(
+    standing = frequent.where(F.col("keyword") == F.col("twin")).drop("twin")
+    groups = materialize(connected_components(_edges(_likely_links(mentions, standing))), "keyword-groups")
+    grouped = standing.join(groups, _node("keyword") == F.col("node"), "left").select(
+        *standing.columns, F.coalesce("component", _node("keyword")).alias("group")
+    )
+    links = _shared_title_links(mentions, grouped).union(frequent.select("window", "keyword", "twin"))
+    stories = connected_components(_edges(links).union(groups))
+    members = with_group_value(stories, ["component"], ["node"], F.sum, F.lit(1), "story_size")
+    return frequent.join(members, _node("keyword") == F.col("node")).select(
         F.timestamp_seconds(F.col("window") * BURST_SECONDS).alias("window_start"),
         "keyword",
         "title_count",
@@ -40,6 +47,14 @@ def story_clusters(events: DataFrame, long_title_words: int = LONG_TITLE_WORDS)
     )
 
 
+def _node(keyword: str) -> Column:
+    return F.concat_ws(" ", "window", keyword)
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    return links.where(F.col("first") != F.col("second")).select(_node("first"), _node("second")).toDF("src", "dst")
+
+
 def _suffices(shared: Column, title_count: Column) -> Column:
     """Whether so many shared titles link a keyword that has ``title_count`` in all."""
     return (shared >= MIN_SHARED_TITLES) & (LINK_ONE_IN * shared >= title_count)
@@ -78,24 +93,68 @@ def _frequent_keywords(mentions: DataFrame) -> DataFrame:
     )
 
 
+def _likely_links(mentions: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Some true links: between neighbours by frequency in a long title whose first long titles already suffice."""
+    keyword = ["window", "keyword"]
+    eligible = frequent.where(_suffices(F.col("long_count"), F.col("title_count")))
+    witnesses = top_per_key(mentions.where("is_long"), keyword, ["title_no"], WITNESS_TITLES)
+    witnessed = materialize(witnesses.join(eligible, keyword), "witnesses")
+    in_title = Window.partitionBy("window", "title_no").orderBy("title_count", "keyword")
+    partners = F.array(*(F.lead("keyword", step + 1).over(in_title) for step in range(TRIED_PARTNERS)))
+    tried = witnessed.withColumn("partners", partners).select(
+        "window", F.col("keyword").alias("first"), F.explode(F.array_compact("partners")).alias("second")
+    )
+    titles = witnessed.groupBy(*keyword, "title_count").agg(F.collect_list(F.struct("title_no", "copies")))
+    in_both = F.array_intersect("first_titles", "second_titles")["copies"]
+    shared = F.aggregate(in_both, F.lit(0).cast("long"), lambda total, copies: total + copies)
+    judged = (
+        tried.distinct()
+        .join(titles.toDF("window", "first", "first_count", "first_titles"), ["window", "first"])
+        .join(titles.toDF("window", "second", "second_count", "second_titles"), ["window", "second"])
+    )
+    return materialize(judged.where(_suffices(shared, F.col("second_count"))).select(tried.columns), "likely-links")
+
+
+def _pairs_across_groups(titles: DataFrame) -> DataFrame:
+    """Pair each member of a title's ``groups`` with those of its later groups whose counts are near enough."""
+
+    def can_link(other: Column) -> Column:
+        counts = F.col("one.title_count"), other["title_count"]
+        return _suffices(F.least(*counts), F.greatest(*counts))
+
+    later = F.flatten(F.slice("groups", F.col("place") + 2, F.size("groups")))
+    return (
+        titles.select("*", F.posexplode("groups").alias("place", "own"))
+        .select("window", "weight", "own", later.alias("later"))
+        .select("window", "weight", "later", F.explode("own").alias("one"))
+        .select("window", "weight", "one", F.explode(F.filter("later", can_link)).alias("other"))
+        .groupBy("window", F.least("one", "other").alias("first"), F.greatest("one", "other").alias("second"))
+        .agg(F.sum("weight").alias("shared"))
+    )
+
+
 def _shared_title_links(mentions: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Link frequent keywords, forming only pairs that can still become links.
+    """Link frequent keywords of different groups, forming only pairs that can still become links.
 
     Keywords whose title counts lie too far apart are never paired. A keyword whose long titles
     alone can't link it must share a short title with each partner, so it is ``spared`` the pairing
     in long ones. Those are counted afterwards, only for the pairs whose fate they decide.
     """
     spared = F.when(~_suffices(F.col("long_count"), F.col("title_count")), F.col("long_count"))
-    keyword_sets = (
-        mentions.join(frequent.where(F.col("keyword") == F.col("twin")), ["window", "keyword"])
+    titles = (
+        salted_join(mentions, frequent, ["window", "keyword"], spread_by=["title_no"])
         .withColumn("spared", spared)
         .where(~F.col("is_long") | F.col("spared").isNull())
-        .groupBy("window", "title_no", F.col("copies").alias("weight"))
+        .repartition("window", "title_no")
+        .groupBy("window", "title_no", "copies", "group")
         .agg(F.sort_array(F.collect_list(F.struct("title_count", "keyword", "spared"))).alias("members"))
+        .groupBy("window", "title_no", "copies")
+        .agg(F.sort_array(F.collect_list("members")).alias("groups"))
+        .where(F.size("groups") > 1)
+        .groupBy("window", "groups")
+        .agg(F.sum("copies").alias("weight"))
     )
-    pairs = shared_counts(
-        keyword_sets, ["window"], lambda rarer, commoner: _suffices(rarer["title_count"], commoner["title_count"])
-    ).select(
+    pairs = _pairs_across_groups(titles).select(
         "window",
         F.col("first.keyword").alias("first"),
         F.col("second.keyword").alias("second"),
@@ -107,9 +166,9 @@ def _shared_title_links(mentions: DataFrame, frequent: DataFrame) -> DataFrame:
     hopeful = materialize(pairs.where(_suffices(shared + F.col("uncounted"), title_count)), "keyword-pairs")
 
     in_long = mentions.where("is_long").select("window", "title_no", "copies", "keyword")
+    undecided = hopeful.where(~_suffices(shared, title_count))
     recounted = (
-        hopeful.where(~_suffices(shared, title_count))
-        .join(in_long.withColumnRenamed("keyword", "first"), ["window", "first"])
+        salted_join(in_long.withColumnRenamed("keyword", "first"), undecided, ["window", "first"], ["title_no"])
         .join(in_long.withColumnRenamed("keyword", "second"), ["window", "title_no", "second"], "left_semi")
         .groupBy(hopeful.columns)
         .agg(F.sum("copies").alias("shared_long"))

@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def shared_counts(
-    sets: DataFrame, keys: Sequence[str] = (), can_pair: Callable[[Column, Column], Column] | None = None
-) -> DataFrame:
+def shared_counts(sets: DataFrame) -> DataFrame:
     """Sum ``weight`` into ``shared`` for members ``first < second`` of the sorted arrays ``members``.
 
     Equal sets are merged before they are unfolded, so the work follows the number of different
-    sets, not the number of rows behind them. ``can_pair`` rules out pairs before they become rows.
+    sets, not the number of rows behind them.
     """
-    distinct_sets = sets.where(F.size("members") > 1).groupBy(*keys, "members").agg(F.sum("weight").alias("weight"))
+    distinct_sets = sets.where(F.size("members") > 1).groupBy("members").agg(F.sum("weight").alias("weight"))
     later = F.slice("members", F.col("place") + 2, F.size("members"))
-    if can_pair is not None:
-        later = F.filter(later, lambda second: can_pair(F.col("first"), second))
     return (
         distinct_sets.select("*", F.posexplode("members").alias("place", "first"))
-        .select(*keys, "weight", "first", F.explode(later).alias("second"))
-        .groupBy(*keys, "first", "second")
+        .select("weight", "first", F.explode(later).alias("second"))
+        .groupBy("first", "second")
         .agg(F.sum("weight").alias("shared"))
     )

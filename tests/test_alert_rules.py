@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pytest
 
 from foliowatch.analytics import bots, stories
+from foliowatch.operators.components import least_reachable
+from foliowatch.scratch import materialize
 from foliowatch.sources.tables import read_table
 from foliowatch.streaming import alerts
 from tests.support.compare import rows_of
@@ -115,3 +120,21 @@ def test_stories_do_not_depend_on_which_titles_count_as_long(spark, data_dirs):
     events = read_table(spark, data_dirs["awkward"], "page_creations")
     clusters = stories.story_clusters(events, long_title_words=2)
     assert_matches_sql("keyword_story_clusters", clusters.toArrow(), data_dirs["awkward"])
+
+
+def test_the_words_of_long_titles_are_connected_without_pairing_them_all(spark, monkeypatch):
+    def counting(rows, label):
+        written[label] = materialize(rows, label)
+        return written[label]
+
+    rng, written = random.Random(0), {}
+    monkeypatch.setattr(stories, "materialize", counting)
+    holds = np.array([[rng.random() < 0.5 for _ in range(1500)] for _ in range(30)], float)
+    titles = [" ".join(f"w{word:04d}" for word in np.flatnonzero(row)) for row in holds]
+    clusters = stories.story_clusters(deliveries(spark, [page(page_title=title) for title in titles]))
+
+    shared, counts = holds.T @ holds, holds.sum(axis=0)
+    links = np.array(np.nonzero(np.triu((shared >= 5) & (5 * shared >= np.maximum.outer(counts, counts)), 1)))
+    least = least_reachable(links, 1500)
+    assert rows_of(clusters, "keyword", "story_id") == [(f"w{n:04d}", f"w{least[n]:04d}") for n in np.unique(links)]
+    assert written["likely-links"].count() + written["keyword-pairs"].count() < 20 * 1500 < links.shape[1] / 20
