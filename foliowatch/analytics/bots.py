@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliowatch.functions.clock import window_bounds
+from foliowatch.functions.clock import MINUTE, window_bounds
 from foliowatch.functions.ratios import bot_percent, percent_text
 from foliowatch.operators.panes import minute_panes, sliding_counts, sliding_window
+from foliowatch.operators.windows import SUM, WindowRule
 
 # The share threshold is a percentage: 0.8 means 0.8%, and 80 would mean four fifths.
 MAX_BOT_PERCENT = 0.8
@@ -17,26 +21,25 @@ FLOOD_MINUTES = 10
 
 def bot_minutes(events: DataFrame) -> DataFrame:
     """Count all, bot and human pages per minute, with the bots' percentage. Runs on streams too."""
-    flag = F.col("user_is_bot")
-    counts = events.groupBy(F.window("dt", "1 minute")).agg(
-        F.count("*").alias("accepted_rows"),
-        F.count_if(flag).alias("bot_count"),
-        F.count_if(~flag).alias("human_count"),
-    )
-    percent = bot_percent(F.col("bot_count"), F.col("human_count"))
-    return counts.select(
-        *window_bounds(),
-        "accepted_rows",
-        "bot_count",
-        "human_count",
-        percent.alias("bot_activity"),
-        percent_text(percent).alias("bot_activity_percentage"),
-    )
+    return _with_percentage(_count_flags(events, [F.window("dt", "1 minute")]), ["accepted_rows"])
 
 
 def bot_share_alerts(events: DataFrame, max_percent: float = MAX_BOT_PERCENT) -> DataFrame:
     """Find the minutes in which the bots' percentage exceeds a threshold. Runs on streams too."""
-    return bot_minutes(events).where(F.col("bot_activity") > max_percent).drop("accepted_rows")
+    return _share_alerts(_count_flags(events, [F.window("dt", "1 minute")]), (), max_percent)
+
+
+def share_rule(max_percent: float = MAX_BOT_PERCENT) -> WindowRule:
+    """The rule of ``bot_share_alerts``, for minutes that are still filling."""
+    return WindowRule(
+        inputs=("user_is_bot",),
+        keys=(),
+        pane_seconds=MINUTE,
+        window_seconds=MINUTE,
+        reduce=lambda events, by: _count_flags(events, by).drop("accepted_rows"),
+        measures={"bot_count": SUM, "human_count": SUM},
+        alerts=partial(_share_alerts, max_percent=max_percent),
+    )
 
 
 def bot_floods(events: DataFrame, max_pages: int = MAX_FLOOD_PAGES, latest: tuple[str, ...] = ()) -> DataFrame:
@@ -45,11 +48,54 @@ def bot_floods(events: DataFrame, max_pages: int = MAX_FLOOD_PAGES, latest: tupl
     ``latest`` names event columns whose greatest value in the window is reported as well.
     """
     windows = sliding_counts(events.where("user_is_bot"), ["user_name"], FLOOD_MINUTES, latest)
-    return windows.where(F.col("pages") > max_pages).select(
-        *window_bounds(), "user_name", F.col("pages").alias("bot_pages"), *latest
+    return _flood_alerts(windows, latest, max_pages)
+
+
+def flood_rule(max_pages: int = MAX_FLOOD_PAGES) -> WindowRule:
+    """The rule of ``bot_floods``, for windows that are still filling."""
+
+    def count_pages(events: DataFrame, by: Sequence[str]) -> DataFrame:
+        return events.where("user_is_bot").groupBy(*by, "user_name").agg(F.count("*").alias("pages"))
+
+    return WindowRule(
+        inputs=("user_name", "user_is_bot"),
+        keys=("user_name",),
+        pane_seconds=MINUTE,
+        window_seconds=FLOOD_MINUTES * MINUTE,
+        reduce=count_pages,
+        measures={"pages": SUM},
+        alerts=partial(_flood_alerts, max_pages=max_pages),
     )
 
 
+def _count_flags(events: DataFrame, by: Sequence[Column | str]) -> DataFrame:
+    flag = F.col("user_is_bot")
+    return events.groupBy(*by).agg(
+        F.count("*").alias("accepted_rows"), F.count_if(flag).alias("bot_count"), F.count_if(~flag).alias("human_count")
+    )
+
+
+def _with_percentage(minutes: DataFrame, kept: Sequence[str]) -> DataFrame:
+    percent = bot_percent(F.col("bot_count"), F.col("human_count"))
+    return minutes.select(
+        *window_bounds(),
+        *kept,
+        "bot_count",
+        "human_count",
+        percent.alias("bot_activity"),
+        percent_text(percent).alias("bot_activity_percentage"),
+    )
+
+
+def _share_alerts(minutes: DataFrame, kept: Sequence[str], max_percent: float) -> DataFrame:
+    return _with_percentage(minutes, kept).where(F.col("bot_activity") > max_percent)
+
+
+def _flood_alerts(windows: DataFrame, kept: Sequence[str], max_pages: int) -> DataFrame:
+    floods = windows.where(F.col("pages") > max_pages)
+    return floods.select(*window_bounds(), "user_name", F.col("pages").alias("bot_pages"), *kept)
+
+
 def flood_incidents(events: DataFrame, max_pages: int = MAX_FLOOD_PAGES) -> DataFrame:
     """Merge each bot's overlapping or touching flood windows into incidents.
 

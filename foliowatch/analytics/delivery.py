@@ -100,3 +100,18 @@ def outages(deliveries: DataFrame, max_silence_seconds: int = MAX_SILENCE_SECOND
         seconds_between("silent_from", "silent_until").alias("silent_seconds"),
         F.zeroifnull("count").alias("held_rows"),
     )
+
+
+def guard_outcomes(deliveries: DataFrame, held: DataFrame, bot_metrics: DataFrame) -> DataFrame:
+    """Account for each minute's deliveries: held for their date, counted in the metrics, or else late."""
+    minute = floor_time("dt", MINUTE).alias("window_start")
+    totals = ("all_rows", "held_rows", "accepted_rows", "bot_count", "human_count")
+    return (
+        bot_metrics.unionByName(deliveries.select(minute, F.lit(1).alias("all_rows")), allowMissingColumns=True)
+        .unionByName(held.select(minute, F.lit(1).alias("held_rows")), allowMissingColumns=True)
+        .where(F.col("window_start").isNotNull())
+        .groupBy("window_start")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in totals))
+        .withColumn("late_rows", F.col("all_rows") - F.col("held_rows") - F.col("accepted_rows"))
+        .select("window_start", "held_rows", "late_rows", "accepted_rows", "bot_count", "human_count")
+    )

@@ -3,90 +3,82 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliowatch.analytics.spikes import slotted_events, trailing_spikes
 from foliowatch.functions.clock import HOUR, MINUTE, floor_time, seconds_between, shift_time, window_bounds
-from foliowatch.functions.titles import STOP_WORDS, is_keyword, title_words
+from foliowatch.functions.titles import KEYWORD_RULES, KeywordRules, is_keyword, title_words
 from foliowatch.operators.ranking import top_per_key
+from foliowatch.operators.windows import SUM, UNION, Measure, WindowRule
 
 BURST_SECONDS = 10 * MINUTE
 MIN_BURST_OCCURRENCES = 5
 BURST_SAMPLES = 3
 TRENDING_KEYWORDS = 10
-# A row of streaming state holds the titles of at most 2**10 deliveries.
-BUNDLE_BITS = 10
 
 
-def keyword_occurrences(events: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+def keyword_occurrences(events: DataFrame, words: KeywordRules = KEYWORD_RULES) -> DataFrame:
     """Replace ``page_title`` by one row per occurrence of a ``keyword``. Runs on streams too."""
-    words = events.withColumn("keyword", F.explode(title_words("page_title"))).drop("page_title")
-    return words.where(is_keyword(F.col("keyword"), stop_words))
-
-
-def window_titles(deliveries: DataFrame) -> DataFrame:
-    """Give each delivered title its burst window. Runs on streams too, where titles wait for it to close.
-
-    They wait in bundles of consecutive deliveries. That makes few state rows of bounded size,
-    whereas a list of titles per keyword would grow without bound for a word in the news.
-    """
-    window, columns = F.window("dt", f"{BURST_SECONDS} seconds"), ["arrival_seq", "domain", "page_title"]
-    titled = deliveries.where(F.col("page_title").isNotNull())
-    if not deliveries.isStreaming:
-        return titled.select(window, *columns).select(*window_bounds(), *columns)
-    return (
-        titled.groupBy(F.shiftright("arrival_seq", BUNDLE_BITS).alias("bundle"), window)
-        .agg(F.collect_list(F.struct(columns)).alias("titles"))
-        .select(*window_bounds(), F.inline("titles"))
+    split = events.withColumn("keyword", F.explode(title_words("page_title"))).drop("page_title")
+    return split.where(is_keyword(F.col("keyword"), words.stop_words, words.min_word_length))
+
+
+def burst_rule(min_occurrences: int = MIN_BURST_OCCURRENCES, words: KeywordRules = KEYWORD_RULES) -> WindowRule:
+    """A keyword occurs often in one window. However often, it takes a count, its domains and its first three titles."""
+    earliest = Measure(F.collect_list, lambda lists: F.slice(F.sort_array(F.flatten(lists)), 1, BURST_SAMPLES))
+    return WindowRule(
+        inputs=("arrival_seq", "domain", "page_title"),
+        keys=("keyword",),
+        pane_seconds=BURST_SECONDS,
+        window_seconds=BURST_SECONDS,
+        reduce=partial(_count_keywords, words=words),
+        measures={"occurrences": SUM, "domains": UNION, "samples": earliest},
+        alerts=partial(_burst_alerts, min_occurrences=min_occurrences),
     )
 
 
 def keyword_bursts(
-    titles: DataFrame, min_occurrences: int = MIN_BURST_OCCURRENCES, stop_words: Sequence[str] = STOP_WORDS
+    deliveries: DataFrame, min_occurrences: int = MIN_BURST_OCCURRENCES, words: KeywordRules = KEYWORD_RULES
 ) -> DataFrame:
-    """Find the frequent keywords in whole windows of ``window_titles``, with domains and sample titles.
-
-    Occurrences carry a title's number, not its text, which is fetched only for the chosen samples.
-    """
-    keys = ["keyword", "window_start", "window_end"]
-    occurrences = keyword_occurrences(titles, stop_words)
-    bursts = (
-        occurrences.groupBy(keys)
-        .agg(F.count("*").alias("occurrences"), F.sort_array(F.collect_set("domain")).alias("domains"))
-        .where(F.col("occurrences") >= min_occurrences)
-    )
-    earliest = top_per_key(occurrences.select(*keys, "arrival_seq"), keys, ["arrival_seq"], BURST_SAMPLES)
-    return (
-        bursts.join(earliest, keys)
-        .join(titles.select("arrival_seq", "page_title"), "arrival_seq")
-        .groupBy(*keys, "occurrences", "domains")
-        .agg(F.sort_array(F.collect_set(F.struct("rank_no", "page_title")))["page_title"].alias("sample_pages"))
-        .withColumn("alert_type", F.lit("keyword_burst"))
-        .select("window_start", "window_end", "alert_type", "keyword", "occurrences", "domains", "sample_pages")
-    )
+    """Find the frequent keywords of each window in a table, with their domains and sample titles."""
+    rule = burst_rule(min_occurrences, words)
+    return rule.alerts(rule.spread(rule.totals(rule.panes(deliveries))), ())
 
 
-def growing_bursts(
-    events: DataFrame, min_occurrences: int = MIN_BURST_OCCURRENCES, stop_words: Sequence[str] = STOP_WORDS
-) -> DataFrame:
-    """Find the frequent keywords with a single aggregation, which a stream can run in update mode.
+def _count_keywords(deliveries: DataFrame, by: Sequence[str], words: KeywordRules) -> DataFrame:
+    """One row per keyword and task, reduced before the shuffle.
 
-    The samples are the first and the latest title, which unlike a list take fixed room in the state.
+    Spark has no aggregate for the first few values. So each task sorts its occurrences and deals them
+    in turn into lanes; the least of each lane are then its first three.
     """
-    titled = events.withColumn("sample", F.struct("arrival_seq", "page_title"))
+    titled = deliveries.select(*by, "domain", "page_title", F.struct("arrival_seq", "page_title").alias("sample"))
+    firsts = (F.min(F.when(F.col("lane") == lane, F.col("sample"))) for lane in range(BURST_SAMPLES))
     return (
-        keyword_occurrences(titled, stop_words)
-        .groupBy(F.window("dt", f"{BURST_SECONDS} seconds"), "keyword")
+        keyword_occurrences(titled, words)
+        .sortWithinPartitions("keyword", *by, "sample")
+        .withColumns({"task": F.spark_partition_id(), "lane": F.monotonically_increasing_id() % BURST_SAMPLES})
+        .groupBy("keyword", *by, "task")
         .agg(
             F.count("*").alias("occurrences"),
-            F.sort_array(F.collect_set("domain")).alias("domains"),
-            F.array_distinct(F.array(F.min("sample"), F.max("sample")))["page_title"].alias("sample_pages"),
+            F.collect_set("domain").alias("domains"),
+            F.array_compact(F.array(*firsts)).alias("samples"),
         )
-        .where(F.col("occurrences") >= min_occurrences)
-        .select(*window_bounds(), F.lit("keyword_burst").alias("alert_type"), "*")
-        .drop("window")
+        .drop("task")
+    )
+
+
+def _burst_alerts(windows: DataFrame, kept: Sequence[str], min_occurrences: int) -> DataFrame:
+    return windows.where(F.col("occurrences") >= min_occurrences).select(
+        *window_bounds(),
+        F.lit("keyword_burst").alias("alert_type"),
+        "keyword",
+        "occurrences",
+        "domains",
+        F.col("samples.page_title").alias("sample_pages"),
+        *kept,
     )
 
 

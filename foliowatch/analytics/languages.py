@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliowatch.functions.clock import DAY, MINUTE, period_number
+from foliowatch.functions.clock import DAY, HOUR, MINUTE, floor_time, period_number
 from foliowatch.functions.ratios import rounded_ratio
+from foliowatch.operators.joins import never_broadcast
+from foliowatch.session import shuffle_partitions
 
 MOVING_AVERAGE_MINUTES = 60
 
@@ -38,30 +40,51 @@ def language_activity(events: DataFrame) -> DataFrame:
     return minute_metrics(events).withColumn("trend", trend())
 
 
+def hour_mark_activity(events: DataFrame) -> DataFrame:
+    """Compute the dashboard's rows for the first minute of each hour. Other minutes are only counted, for the trend."""
+    minute, hour = floor_time("dt", MINUTE), floor_time("dt", HOUR)
+    placed = events.dropna(subset=["dt", "domain"])
+    counts = placed.groupBy(minute.alias("window_start"), "domain").agg(F.count("*").alias("new_page_count"))
+    trends = counts.select("window_start", "domain", trend().alias("trend"))
+    on_the_hour = trends.where(F.col("window_start") == floor_time("window_start", HOUR))
+    return minute_metrics(placed.where(minute == hour)).join(on_the_hour, ["window_start", "domain"])
+
+
 def dashboard_series(events: DataFrame, average_minutes: int = MOVING_AVERAGE_MINUTES) -> DataFrame:
-    """Count each domain's pages for every minute from its first to its last, with trend and moving mean."""
+    """Count each domain's pages for every minute from its first to its last, with trend and moving mean.
+
+    The series is built a day at a time, each day with the last minutes of the one before as its lead-in,
+    so a stray date spreads its years of silence over the cluster. ``average_minutes`` is at most a day.
+    """
+    step, minute = DAY // MINUTE, F.col("minute")
     counts = (
         events.where(F.col("dt").isNotNull() & F.col("domain").isNotNull())
-        .groupBy("domain", period_number("dt", MINUTE).alias("busy_minute"))
-        .agg(F.count("*").alias("pages"))
+        .groupBy("domain", period_number("dt", MINUTE).alias("minute"))
+        .agg(F.count("*").alias("new_page_count"))
     )
-    domain = Window.partitionBy("domain")
-    until = F.coalesce(F.lead("busy_minute").over(domain.orderBy("busy_minute")) - 1, "busy_minute")
-    # A silence is unfolded a day at a time, so that a stray date can't ask for one enormous array.
-    step = DAY // MINUTE
-    minutes = (
-        counts.withColumn("until", until)
-        .withColumn("since", F.explode(F.sequence("busy_minute", "until", F.lit(step))))
-        .withColumn("minute", F.explode(F.sequence("since", F.least("until", F.col("since") + step - 1))))
-        .select(
-            F.timestamp_seconds(F.col("minute") * MINUTE).alias("window_start"),
-            "domain",
-            F.when(F.col("minute") == F.col("busy_minute"), F.col("pages")).otherwise(0).alias("new_page_count"),
-        )
+    day_start = F.col("day") * step
+    since, until = F.greatest("first", day_start - average_minutes), F.least("last", day_start + step - 1)
+    calendar = (
+        counts.groupBy("domain")
+        .agg(F.min(minute).alias("first"), F.max(minute).alias("last"))
+        .withColumn("day", F.explode(F.sequence(F.floor(F.col("first") / step), F.floor(F.col("last") / step))))
+        .repartition(shuffle_partitions(events.sparkSession), "domain", "day")
+        .select("domain", "day", F.explode(F.sequence(since, until)).alias("minute"))
     )
-    in_time = domain.orderBy("window_start")
+    needed_on = F.sequence(F.floor(minute / step), F.floor((minute + average_minutes) / step))
+    minutes = calendar.join(never_broadcast(counts.withColumn("day", F.explode(needed_on))), calendar.columns, "left")
+
+    in_time, pages = Window.partitionBy("domain", "day").orderBy(minute), F.zeroifnull("new_page_count")
     recent_pages = F.col("pages_so_far") - F.lag("pages_so_far", average_minutes, 0).over(in_time)
     recent_minutes = F.least(F.row_number().over(in_time), F.lit(average_minutes))
-    return minutes.withColumn("pages_so_far", F.sum("new_page_count").over(in_time)).select(
-        *minutes.columns, trend().alias("trend"), (recent_pages / recent_minutes).alias("moving_average")
+    figures = {
+        "new_page_count": pages,
+        "trend": F.zeroifnull(pages - F.lag(pages).over(in_time)),
+        "moving_average": recent_pages / recent_minutes,
+    }
+    return (
+        minutes.withColumn("pages_so_far", F.sum(pages).over(in_time))
+        .withColumns(figures)
+        .where(minute >= day_start)
+        .select(F.timestamp_seconds(minute * MINUTE).alias("window_start"), "domain", *figures)
     )

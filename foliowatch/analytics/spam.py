@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from foliowatch.functions.clock import window_bounds
+from foliowatch.functions.clock import MINUTE, window_bounds
 from foliowatch.functions.titles import KEY_SEPARATORS, TITLE_RULES, TitleRules, title_key
-from foliowatch.operators.panes import minute_panes, promising_panes, slide, sliding_window
+from foliowatch.operators.panes import minute_panes, promising_panes, slide
+from foliowatch.operators.windows import MAX, SUM, UNION, WindowRule
 from foliowatch.schemas import EVENT_FIELDS
 
 BURST_MINUTES = 5
@@ -53,14 +56,28 @@ def high_severity_alerts(minutes: DataFrame, max_pages: int = MAX_HUMAN_PAGES) -
     return _high_alerts(accounts, max_pages)
 
 
-def growing_high_alerts(events: DataFrame, max_pages: int = MAX_HUMAN_PAGES) -> DataFrame:
-    """Find the high-severity alerts with a single aggregation, which a stream can run in update mode."""
-    accounts = events.groupBy(sliding_window(BURST_MINUTES), *_ACCOUNT).agg(
-        F.count("*").alias("pages"),
-        F.size(F.collect_set("domain")).cast("long").alias("domains"),
-        F.max("user_edit_count").alias("edits"),
+def high_severity_rule(max_pages: int = MAX_HUMAN_PAGES) -> WindowRule:
+    """The rule of ``high_severity_alerts``, for windows that are still filling."""
+
+    def count_pages(events: DataFrame, by: Sequence[str]) -> DataFrame:
+        return events.groupBy(*by, *_ACCOUNT).agg(
+            F.count("*").alias("pages"),
+            F.collect_set("domain").alias("domains"),
+            F.max("user_edit_count").alias("edits"),
+        )
+
+    def alerts(windows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        return _high_alerts(windows.withColumn("domains", F.size("domains").cast("long")), max_pages, kept)
+
+    return WindowRule(
+        inputs=(*_ACCOUNT, "domain", "user_edit_count"),
+        keys=_ACCOUNT,
+        pane_seconds=MINUTE,
+        window_seconds=BURST_MINUTES * MINUTE,
+        reduce=count_pages,
+        measures={"pages": SUM, "domains": UNION, "edits": MAX},
+        alerts=alerts,
     )
-    return _high_alerts(accounts, max_pages)
 
 
 def _is_suspicious(pages: Column, domains: Column, edits: Column, max_pages: int) -> Column:
@@ -73,7 +90,7 @@ def _is_suspicious(pages: Column, domains: Column, edits: Column, max_pages: int
     return hasty_human | roaming_newcomer
 
 
-def _high_alerts(accounts: DataFrame, max_pages: int) -> DataFrame:
+def _high_alerts(accounts: DataFrame, max_pages: int, kept: Sequence[str] = ()) -> DataFrame:
     pages, domains, edits = F.col("pages"), F.col("domains"), F.col("edits")
     return accounts.where(_is_suspicious(pages, domains, edits, max_pages)).select(
         *window_bounds(),
@@ -82,6 +99,7 @@ def _high_alerts(accounts: DataFrame, max_pages: int) -> DataFrame:
         domains.alias("unique_domains_count"),
         edits.alias("user_edit_count"),
         F.lit("high").alias("severity"),
+        *kept,
     )
 
 

@@ -6,12 +6,16 @@ counts per slot first, so a domain's windows hold 288 rows a day however many pa
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliowatch.functions.clock import HOUR, MINUTE, floor_time, period_number, window_bounds
+from foliowatch.functions.clock import HOUR, MINUTE, floor_time, window_bounds
 from foliowatch.functions.ratios import rounded_ratio
 from foliowatch.operators.ranking import top_per_key
+from foliowatch.operators.windows import MAX, MIN, SUM, WindowRule
 
 SLOT_SECONDS = 5 * MINUTE
 MIN_SPIKE_RATIO = 3.0
@@ -31,17 +35,28 @@ def _is_spike(min_ratio: float) -> Column:
     return F.col("peak") * F.col("slots") >= min_ratio * F.col("pages")
 
 
-def _alert_columns() -> list[Column]:
-    samples = F.array_distinct(F.array_compact(F.array("first_title", "last_title")))
-    return [
-        *window_bounds(),
-        F.lit("activity_spike").alias("alert_type"),
-        F.col("domain"),
-        F.col("peak").alias("pages_last_5min"),
-        rounded_ratio(F.col("pages"), F.col("slots")).alias("avg_pages_per_5min"),
-        (F.col("peak") * F.col("slots") / F.col("pages")).alias("spike_ratio"),
-        samples["page_title"].alias("sample_pages"),
-    ]
+def _count_slots(events: DataFrame, by: Sequence[Column | str]) -> DataFrame:
+    return events.groupBy(*by, "domain").agg(
+        F.count("*").alias("pages"), F.min(_titled()).alias("first_title"), F.max(_titled()).alias("last_title")
+    )
+
+
+def _spike_alerts(hours: DataFrame, kept: Sequence[str], min_ratio: float) -> DataFrame:
+    samples = F.array_distinct(F.array_compact(F.array("busiest.first_title", "busiest.last_title")))
+    return (
+        hours.withColumns({"peak": F.col("busiest.pages"), "slots": F.col("panes")})
+        .where(_is_spike(min_ratio))
+        .select(
+            *window_bounds(),
+            F.lit("activity_spike").alias("alert_type"),
+            "domain",
+            F.col("peak").alias("pages_last_5min"),
+            rounded_ratio(F.col("pages"), F.col("slots")).alias("avg_pages_per_5min"),
+            (F.col("peak") * F.col("slots") / F.col("pages")).alias("spike_ratio"),
+            samples["page_title"].alias("sample_pages"),
+            *kept,
+        )
+    )
 
 
 def activity_spikes(events: DataFrame, min_ratio: float = MIN_SPIKE_RATIO) -> DataFrame:
@@ -49,67 +64,36 @@ def activity_spikes(events: DataFrame, min_ratio: float = MIN_SPIKE_RATIO) -> Da
 
     The samples are the first and last title that arrived for the busiest slot.
     """
-    slots = events.groupBy(F.window("dt", f"{SLOT_SECONDS} seconds").alias("slot"), "domain").agg(
-        F.count("*").alias("pages"), F.min(_titled()).alias("first_title"), F.max(_titled()).alias("last_title")
-    )
+    slots = _count_slots(events, [F.window("dt", f"{SLOT_SECONDS} seconds").alias("slot")])
     hours = slots.groupBy(_hours_around("slot"), "domain").agg(
         F.sum("pages").alias("pages"),
-        F.count("*").alias("slots"),
-        F.max(F.struct(F.col("pages").alias("peak"), "first_title", "last_title")).alias("busiest"),
+        F.count("*").alias("panes"),
+        F.max(F.struct("pages", "first_title", "last_title")).alias("busiest"),
     )
-    return hours.select("*", "busiest.*").where(_is_spike(min_ratio)).select(_alert_columns())
-
-
-def provisional_spikes(
-    deliveries: DataFrame, earlier_counts: DataFrame, min_ratio: float = MIN_SPIKE_RATIO
-) -> DataFrame:
-    """Find spikes in hours that have not ended yet, as new deliveries add to earlier slot counts.
-
-    The hours are checked after each minute of arrival and after the last delivery, so catching up on
-    many minutes at once misses no spike that came and went among them. An hour is reported when it
-    becomes a spike and again whenever its peak grows. ``noticed_at`` is the arrival time of the last
-    delivery counted, and the samples are titles from that minute.
-    """
-    arrivals = deliveries.where(F.col("dt").isNotNull()).groupBy(
-        floor_time("dt", SLOT_SECONDS).alias("window_start"),
-        "domain",
-        period_number("arrived_at", MINUTE).alias("minute"),
-    )
-    additions = arrivals.agg(F.count("*").alias("new_page_count"), F.max("arrived_at").alias("noticed_at")).unionByName(
-        earlier_counts.select("window_start", "domain", "new_page_count"), allowMissingColumns=True
-    )
-    titles = arrivals.agg(F.min(_titled()).alias("first_title"), F.max(_titled()).alias("last_title")).select(
-        F.struct("window_start", "domain", "minute").alias("arrival"), "first_title", "last_title"
-    )
-    news = _growing_spikes(additions, min_ratio).where(F.col("noticed_at") < F.col("window.end"))
-    return news.join(titles, F.struct("window_start", "domain", "minute") == F.col("arrival")).select(
-        *_alert_columns(), "noticed_at"
+    return _spike_alerts(hours, (), min_ratio)
+
+
+def spike_rule(min_ratio: float = MIN_SPIKE_RATIO) -> WindowRule:
+    """The rule of ``activity_spikes``, for hours that are still filling."""
+    return WindowRule(
+        inputs=("arrival_seq", "domain", "page_title"),
+        keys=("domain",),
+        pane_seconds=SLOT_SECONDS,
+        window_seconds=HOUR,
+        reduce=_count_slots,
+        measures={"pages": SUM, "first_title": MIN, "last_title": MAX},
+        alerts=partial(_spike_alerts, min_ratio=min_ratio),
+        compares_panes=True,
     )
 
 
-def _growing_spikes(additions: DataFrame, min_ratio: float) -> DataFrame:
-    """Follow each hour through the minutes that add to its slots, and keep those that raise a spike's peak."""
-    # Additions without a minute are the earlier counts, and so come first.
-    slot_so_far = Window.partitionBy("window_start", "domain").orderBy(F.asc_nulls_first("minute"))
-    changes = (
-        additions.withColumn("slot_pages", F.sum("new_page_count").over(slot_so_far))
-        .groupBy(_hours_around("window_start"), "domain", "minute")
-        .agg(
-            F.sum("new_page_count").alias("pages"),
-            F.count_if(F.col("slot_pages") == F.col("new_page_count")).alias("slots"),
-            F.max("slot_pages").alias("peak"),
-            F.max("noticed_at").alias("noticed_at"),
-            F.max("window_start").alias("window_start"),
-        )
-    )
-    so_far = Window.partitionBy("window", "domain").orderBy(F.asc_nulls_first("minute"))
-    totals = {"pages": F.sum("pages"), "slots": F.sum("slots"), "peak": F.max("peak")}
-    spiking_peak = F.when(_is_spike(min_ratio), F.col("peak")).otherwise(0)
-    return (
-        changes.withColumns({name: total.over(so_far) for name, total in totals.items()})
-        .withColumn("is_news", spiking_peak > F.lag(spiking_peak, 1, 0).over(so_far))
-        .where("is_news")
+def spiking_hours(minutes: DataFrame, min_ratio: float = MIN_SPIKE_RATIO) -> DataFrame:
+    """Find just the ``window`` and ``domain`` of each spike, from ``pages`` counted per minute."""
+    slots = minutes.groupBy(floor_time("dt", SLOT_SECONDS).alias("slot"), "domain").agg(F.sum("pages").alias("pages"))
+    hours = slots.groupBy(_hours_around("slot"), "domain").agg(
+        F.sum("pages").alias("pages"), F.count("*").alias("slots"), F.max("pages").alias("peak")
     )
+    return hours.where(_is_spike(min_ratio)).select("window", "domain")
 
 
 def slot_counts(events: DataFrame) -> DataFrame:

@@ -9,13 +9,15 @@ from foliowatch.functions.clock import time_span
 from foliowatch.operators.ranking import first_per_key
 from foliowatch.operators.scans import number_rows
 from foliowatch.schemas import PAGE_EVENTS, PAGES_BY_DOMAIN, TableLayout
+from foliowatch.sources.messages import arrival_order
 
 COMPARED_COLUMNS = ("domain", "page_id", "page_title", "user_is_bot")
 
 
 def winning_rows(deliveries: DataFrame, layout: TableLayout) -> DataFrame:
     """Keep the last delivery of each of a table's keys. Deliveries with a null in the key are rejected."""
-    return first_per_key(deliveries.dropna(subset=layout.keys), layout.keys, [F.desc("arrival_seq")])
+    last_first = [F.desc(name) for name in arrival_order(deliveries)]
+    return first_per_key(deliveries.dropna(subset=layout.keys), layout.keys, last_first)
 
 
 def stored_keys(deliveries: DataFrame, layout: TableLayout) -> DataFrame:

@@ -10,10 +10,13 @@ from datetime import UTC, datetime
 from foliowatch.analytics.hourly import REPORT_HOURS
 from foliowatch.cli import commands
 from foliowatch.functions.clock import as_utc
+from foliowatch.jobs.reports import EVENT_TABLES
 from foliowatch.plans import all_queries
 from foliowatch.schemas import SERVED_TABLES
 from foliowatch.serving import reads
-from foliowatch.streaming.alerts import THRESHOLDS
+from foliowatch.streaming.alerts import ALERT_SETTINGS
+from foliowatch.streaming.application import Timing
+from foliowatch.streaming.ingest import MAX_LEAD_SECONDS
 from foliowatch.streaming.runner import Mode
 
 
@@ -38,6 +41,7 @@ def build_parser() -> ArgumentParser:
     command("backfill", commands.backfill, _workspace_options, _store_options, _event_options, _backfill_options)
     command("refresh", commands.refresh, _workspace_options, _store_options, _event_options, _refresh_options)
     command("export", commands.export, _workspace_options, _store_options, _event_options, _export_options)
+    command("takedown", commands.takedown, _workspace_options, _store_options, _takedown_options)
     command("compact", commands.compact, _workspace_options, _compact_options)
     command("read", commands.read, _workspace_options, _output_options, _read_options)
     command("query", commands.query, _output_options, _query_options)
@@ -90,13 +94,17 @@ def _topic_options(parser: ArgumentParser) -> None:
 
 
 def _live_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--max-lead-seconds", type=int, metavar="N", help="distrust times this far ahead of arrival")
-    thresholds = parser.add_argument_group("alert thresholds")
-    for name, default in asdict(THRESHOLDS).items():
-        flag = f"--{name.replace('_', '-')}"
-        thresholds.add_argument(flag, type=type(default), default=default, metavar="N", help="default: %(default)s")
+    lead = "hold events dated further ahead of their arrival back from the windows; default: %(default)s"
+    parser.add_argument("--max-lead-seconds", type=int, default=MAX_LEAD_SECONDS, metavar="N", help=lead)
+    timing = "publish windowed alerts as they grow, as their windows close, or both; default: both, final in a backlog"
+    parser.add_argument("--alerts", choices=[name.lower() for name in Timing.__members__], help=timing)
+    for settings in vars(ALERT_SETTINGS).values():
+        group = parser.add_argument_group(settings.__doc__.splitlines()[0].rstrip("."))
+        for name, default in asdict(settings).items():
+            form = {"nargs": "*"} if isinstance(default, tuple) else {"type": type(default)}
+            flag = f"--{name.replace('_', '-')}"
+            group.add_argument(flag, default=default, metavar="VALUE", help="default: %(default)s", **form)
     further = parser.add_argument_group("further outputs")
-    further.add_argument("--provisional", action="store_true", help="issue alerts before their windows close, too")
     further.add_argument("--reviews", metavar="FOLDER", help="match link alerts with the verdicts that appear here")
     further.add_argument("--history", metavar="TABLE", help="report accounts that are new to a domain of this history")
     further.add_argument("--also", nargs="+", default=[], choices=commands.FURTHER_JOBS)
@@ -104,6 +112,12 @@ def _live_options(parser: ArgumentParser) -> None:
 
 def _event_options(parser: ArgumentParser) -> None:
     parser.add_argument("--events", help="Parquet table of stored events to read instead of page_events")
+    purpose = "usual: one event per account and instant; lossless: one per page id"
+    parser.add_argument("--event-key", choices=EVENT_TABLES, default="usual", help=purpose)
+
+
+def _takedown_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--reviews", required=True, help="Parquet table of moderators' verdicts")
 
 
 def _report_options(parser: ArgumentParser) -> None:

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from dataclasses import fields
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foliowatch.functions.json_text import to_message
 from foliowatch.jobs.exports import export_messages
-from foliowatch.jobs.reports import rebuild_hours, refresh_editor_profiles, refresh_hours, run_reports
+from foliowatch.jobs.reports import rebuild_hours, refresh_editor_profiles, refresh_hours, run_reports, stored_events
+from foliowatch.jobs.takedown import take_down_spam
 from foliowatch.plans import all_queries
 from foliowatch.schemas import INPUT_SCHEMAS, PAGE_EVENTS, SERVED_TABLES
 from foliowatch.sinks.store import TableStore
 from foliowatch.sinks.topics import KafkaTopics
 from foliowatch.sources.messages import stream_kafka, stream_message_lines
 from foliowatch.sources.tables import stream_folder
-from foliowatch.streaming.alerts import Thresholds
-from foliowatch.streaming.application import start_application
+from foliowatch.streaming.alerts import ALERT_SETTINGS, AlertSettings
+from foliowatch.streaming.application import Timing, start_application
 from foliowatch.streaming.heavy_keywords import start_keyword_summary
 from foliowatch.streaming.ingest import (
     PAGES_TOPIC,
@@ -28,7 +29,7 @@ from foliowatch.streaming.ingest import (
 )
 from foliowatch.streaming.moderation import start_alert_cooldown, start_review_matching
 from foliowatch.streaming.novelty import start_newcomer_notices, start_redelivery_filter
-from foliowatch.streaming.provisional import start_flood_updates, start_provisional_alerts
+from foliowatch.streaming.provisional import start_flood_updates
 from foliowatch.streaming.runner import Job, Mode, StreamRunner
 from foliowatch.streaming.sessions import start_editor_sessions
 from foliowatch.streaming.tables import start_top_authors
@@ -43,6 +44,7 @@ FURTHER_JOBS: dict[str, Job] = {
     "top-authors": start_top_authors,
     "unique-deliveries": start_redelivery_filter,
 }
+JOBS_WITHOUT_WINDOWS = ("heavy-keywords", "unique-deliveries")
 
 
 class NothingFoundError(LookupError):
@@ -60,17 +62,16 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 def live(spark: SparkSession, args: Namespace) -> None:
     """Follow the new-pages topic, keeping five tables and publishing seven alert streams."""
     workspace = _mirrored_workspace(spark, args)
-    thresholds = Thresholds(**{field.name: getattr(args, field.name) for field in fields(Thresholds)})
+    timing = args.alerts and Timing[args.alerts.upper()]
     with _runner(workspace, args) as runner:
-        deliveries = start_application(runner, _messages(workspace, args), thresholds, args.max_lead_seconds)
-        if args.provisional:
-            start_provisional_alerts(runner, deliveries, thresholds)
+        messages = _messages(workspace, args)
+        deliveries = start_application(runner, messages, _alert_settings(args), timing, args.max_lead_seconds)
         if args.reviews:
-            start_review_matching(runner, deliveries, stream_folder(spark, args.reviews, "page_reviews"))
+            start_review_matching(runner, deliveries.every, stream_folder(spark, args.reviews, "page_reviews"))
         if args.history:
-            start_newcomer_notices(runner, deliveries, _stored_events(workspace, args.history))
+            start_newcomer_notices(runner, deliveries.every, spark.read.schema(PAGE_EVENTS.columns).parquet(args.history))
         for name in dict.fromkeys(args.also):
-            FURTHER_JOBS[name](runner, deliveries)
+            FURTHER_JOBS[name](runner, deliveries.every if name in JOBS_WITHOUT_WINDOWS else deliveries.credible)
 
 
 def screen(spark: SparkSession, args: Namespace) -> None:
@@ -83,19 +84,19 @@ def screen(spark: SparkSession, args: Namespace) -> None:
 def reports(spark: SparkSession, args: Namespace) -> None:
     """Write the report of the last finished hours and the editor profiles."""
     workspace = _mirrored_workspace(spark, args)
-    _print_rows(run_reports(workspace, _stored_events(workspace, args.events), args.run_time, args.hours))
+    _print_rows(run_reports(workspace, _stored_events(workspace, args), args.run_time, args.hours))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the hourly report for a range of hours."""
     workspace = _mirrored_workspace(spark, args)
-    rebuild_hours(workspace, _stored_events(workspace, args.events), args.start, args.end)
+    rebuild_hours(workspace, _stored_events(workspace, args), args.start, args.end)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Update only the hourly reports and editor profiles that some deliveries touch."""
     workspace = _mirrored_workspace(spark, args)
-    stored = _stored_events(workspace, args.events)
+    stored = _stored_events(workspace, args)
     deliveries = spark.read.schema(INPUT_SCHEMAS["page_creations"]).parquet(args.deliveries)
     refresh_hours(workspace, stored, deliveries)
     refresh_editor_profiles(workspace, stored, deliveries)
@@ -103,7 +104,13 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the stored events as JSON lines, which `live --message-lines` can replay."""
-    export_messages(_stored_events(_mirrored_workspace(spark, args), args.events), args.to)
+    export_messages(_stored_events(_mirrored_workspace(spark, args), args), args.to)
+
+
+def takedown(spark: SparkSession, args: Namespace) -> None:
+    """Remove confirmed spam from the page tables while no other job writes to them, and log what went."""
+    reviews = spark.read.schema(INPUT_SCHEMAS["page_reviews"]).parquet(args.reviews)
+    take_down_spam(_mirrored_workspace(spark, args), reviews)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -153,12 +160,15 @@ def _messages(workspace: Workspace, args: Namespace) -> DataFrame:
     return stream_new_pages(workspace, **options)
 
 
-def _stored_events(workspace: Workspace, path: str | None) -> DataFrame:
-    if path:
-        return workspace.spark.read.schema(PAGE_EVENTS.columns).parquet(path)
-    if workspace.mirror:
-        return workspace.mirror.read(workspace.spark, PAGE_EVENTS)
-    return workspace.table(PAGE_EVENTS).read()
+def _stored_events(workspace: Workspace, args: Namespace) -> DataFrame:
+    if args.events:
+        return workspace.spark.read.schema(PAGE_EVENTS.columns).parquet(args.events)
+    return stored_events(workspace, args.event_key)
+
+
+def _alert_settings(args: Namespace) -> AlertSettings:
+    groups = vars(ALERT_SETTINGS).values()
+    return AlertSettings(*(replace(group, **{name: getattr(args, name) for name in vars(group)}) for group in groups))
 
 
 def _print_rows(rows: DataFrame) -> int:

@@ -52,7 +52,16 @@ class TitleRules:
         return tests["url"] | tests["phone"] | tests["digits"]
 
 
+@dataclass(frozen=True)
+class KeywordRules:
+    """Which lower-case words of a title count as keywords."""
+
+    stop_words: Sequence[str] = STOP_WORDS
+    min_word_length: int = MIN_KEYWORD_LENGTH
+
+
 TITLE_RULES = TitleRules()
+KEYWORD_RULES = KeywordRules()
 
 
 def title_words(title: Column | str) -> Column:

@@ -13,12 +13,55 @@ from foliowatch.analytics.hourly import REPORT_HOURS, finished_hours, hourly_rep
 from foliowatch.analytics.stored_pages import merge_events, winning_rows
 from foliowatch.functions.clock import HOUR, floor_time, hour_start, time_span, within
 from foliowatch.operators.joins import narrow_to
-from foliowatch.schemas import EDITOR_PATTERNS, HOURLY_ACTIVITY, HOURLY_AUTHOR_SKETCHES, PAGE_EVENTS
+from foliowatch.schemas import EDITOR_PATTERNS, HOURLY_ACTIVITY, HOURLY_AUTHOR_SKETCHES, PAGE_EVENTS, PAGES_BY_ID
 from foliowatch.scratch import materialize
 from foliowatch.workspace import Workspace
 
 # The columns of an event that the two reports depend on.
 REPORTED_COLUMNS = ["user_name", "dt", "user_is_bot", "domain"]
+# The tables that reports can be built from. The usual one merges an account's pages of one instant.
+EVENT_TABLES = {"usual": PAGE_EVENTS, "lossless": PAGES_BY_ID}
+
+
+def stored_events(workspace: Workspace, event_key: str = "usual") -> DataFrame:
+    """Read the events with an account and a time, as the table for one of ``EVENT_TABLES`` keeps them."""
+    layout = EVENT_TABLES[event_key]
+    rows = workspace.mirror.read(workspace.spark, layout) if workspace.mirror else workspace.table(layout).read()
+    return rows.select(PAGE_EVENTS.names).dropna(subset=PAGE_EVENTS.keys)
+
+
+def write_all_reports(workspace: Workspace, events: DataFrame, run_time: datetime) -> None:
+    """Write the profiles, and the reports of every hour that was finished at the run time."""
+    rebuild_hours(workspace, events, None, run_time)
+    write_editor_profiles(workspace, events)
+
+
+def report_figures(workspace: Workspace, prefix: str) -> DataFrame:
+    """List both written reports in one shape: pages, and as their measure the bot ratio or the mean gap."""
+    hours = workspace.table(HOURLY_ACTIVITY).read()
+    editors = workspace.table(EDITOR_PATTERNS).read()
+    return (
+        hours.select(F.lit(HOURLY_ACTIVITY.name), "hour", "domain", "pages_created", "bot_human_ratio")
+        .union(editors.select(F.lit(EDITOR_PATTERNS.name), F.lit(None), "user_name", "total_pages", "avg_gap_seconds"))
+        .toDF("report_name", "hour", "subject", f"{prefix}_pages", f"{prefix}_measure")
+    )
+
+
+def compare_event_keys(workspace: Workspace, deliveries: DataFrame) -> DataFrame:
+    """Store deliveries under each event key, report on both stores, and set the figures side by side."""
+    used = deliveries.dropna(subset=["user_name", "dt", "page_id"])
+    run_time = time_span(used, "dt")[1]
+
+    def reported(event_key: str) -> DataFrame:
+        trial = Workspace(workspace.spark, f"{workspace.root}/{event_key}")
+        table = trial.table(EVENT_TABLES[event_key])
+        table.upsert(winning_rows(used, table.layout))
+        write_all_reports(trial, stored_events(trial, event_key), run_time)
+        return report_figures(trial, event_key)
+
+    figures = [f"{event_key}_{figure}" for figure in ("pages", "measure") for event_key in EVENT_TABLES]
+    both = reported("usual").unionByName(reported("lossless"), allowMissingColumns=True)
+    return both.groupBy("report_name", "hour", "subject").agg(*(F.max(name).alias(name) for name in figures))
 
 
 def run_reports(workspace: Workspace, events: DataFrame, run_time: datetime, hours: int = REPORT_HOURS) -> DataFrame:

@@ -28,6 +28,19 @@ def narrow_to(
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def set_apart(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose keys may occur in ``wanted`` and those whose keys don't.
+
+    If too many are wanted for a broadcast, all rows are of the first kind.
+    """
+    if wanted.count() > max_keys:
+        return rows, rows.limit(0)
+    hashes, matches = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted"))), F.xxhash64(*keys) == F.col("_wanted")
+    return rows.join(hashes, matches, "left_semi"), rows.join(hashes, matches, "left_anti")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Have rows joined by a shuffle. Spark's size estimates miss the rows that ``explode`` adds."""
     return rows.hint("merge")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foliowatch.functions.clock import HOUR, period_number
 from foliowatch.sources.replay import Replay
 from foliowatch.sources.tables import read_table, stream_table
 from foliowatch.streaming.alerts import AlertStream
+from foliowatch.streaming.provisional import read_provisional, start_provisional
 from foliowatch.streaming.runner import Job, Mode, StreamRunner
 from foliowatch.workspace import Workspace
 
@@ -27,6 +30,11 @@ def run_alert(spark: SparkSession, data_dir: str, alert: AlertStream) -> DataFra
     return alert.read(run_backlog(spark, data_dir, alert.start))
 
 
+def run_provisional(spark: SparkSession, data_dir: str, alert: AlertStream) -> DataFrame:
+    """Publish an alert's provisional form for the deliveries, check by check, and read it back from its topic."""
+    return read_provisional(run_backlog(spark, data_dir, partial(start_provisional, alert=alert)), alert)
+
+
 def run_replay(spark: SparkSession, data_dir: str, start: Job, *columns: str) -> Workspace:
     """Run a job live, with one micro-batch for each six-hour UTC block in which deliveries arrived.
 

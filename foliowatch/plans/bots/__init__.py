@@ -11,7 +11,7 @@ from foliowatch.analytics.bots import flood_incidents
 from foliowatch.analytics.thresholds import threshold_sweep
 from foliowatch.functions.clock import floor_time
 from foliowatch.models.bot_accounts import score_accounts
-from foliowatch.plans._runs import ARRIVAL_BLOCK_SECONDS, run_alert, run_backlog, run_replay
+from foliowatch.plans._runs import ARRIVAL_BLOCK_SECONDS, run_alert, run_backlog, run_provisional, run_replay
 from foliowatch.schemas import BOT_ACTIVITY_METRICS
 from foliowatch.sources.tables import read_table
 from foliowatch.streaming.alerts import bot_flood, bot_share
@@ -36,6 +36,11 @@ def stream_bot_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_alert(spark, data_dir, bot_share())
 
 
+def stream_provisional_bot_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the bots' share after every ten seconds of arrival, alerting while its minute is still running."""
+    return run_provisional(spark, data_dir, bot_share())
+
+
 def stream_bot_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when one bot creates more than 50 pages within ten minutes."""
     return run_alert(spark, data_dir, bot_flood())

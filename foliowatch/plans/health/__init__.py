@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foliowatch.analytics import delivery
-from foliowatch.sources.tables import read_table
-from foliowatch.streaming.alerts import all_alerts, hourly_volume
+from foliowatch.functions.clock import HOUR, period_number
+from foliowatch.jobs.alert_audits import hourly_volume, issued_per_check, provisional_reliability
+from foliowatch.plans._runs import ARRIVAL_BLOCK_SECONDS
+from foliowatch.schemas import BOT_ACTIVITY_METRICS
+from foliowatch.sources.messages import from_topic_records
+from foliowatch.sources.replay import Replay
+from foliowatch.sources.tables import read_table, stream_table
+from foliowatch.streaming.alerts import ALERT_SETTINGS, AlertSettings, all_alerts
+from foliowatch.streaming.application import Deliveries, start_alerts
+from foliowatch.streaming.ingest import HELD_DELIVERIES, read_deliveries, start_delivery_log, start_time_guard
+from foliowatch.streaming.runner import Mode, StreamRunner
+from foliowatch.streaming.tables import start_bot_metrics, start_page_tables
+from foliowatch.workspace import Workspace
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +44,31 @@ def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_alert_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per hour what each of the seven alert rules raises, to size topics and moderators' shifts."""
-    return hourly_volume(read_table(spark, data_dir, "page_creations"), all_alerts())
+    return hourly_volume(read_table(spark, data_dir, "page_creations"))
+
+
+def prompt_alerts_job(spark: SparkSession, data_dir: str, settings: AlertSettings = ALERT_SETTINGS) -> DataFrame:
+    """Publish all seven alerts after each hour of arrivals, without waiting for windows to close, and count them."""
+    alerts = [replace(alert, check_seconds=HOUR) for alert in all_alerts(settings)]
+    with StreamRunner(Workspace.scratch(spark), Mode.BACKLOG) as runner:
+        deliveries = start_delivery_log(runner, stream_table(spark, data_dir, "page_messages"))
+        start_alerts(runner, Deliveries(every=deliveries, credible=deliveries), alerts)
+    return issued_per_check(runner.workspace, alerts, HOUR)
+
+
+def provisional_alert_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, per alert kind, how many provisional alerts the final ones confirm, and how much earlier they came."""
+    return provisional_reliability(read_table(spark, data_dir, "page_creations"), all_alerts())
+
+
+def stream_future_time_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the topic live behind the guard against bad clocks, and count held, late and accepted rows per minute."""
+    replay = Replay(read_table(spark, data_dir, "topic_records"), period_number("appended_at", ARRIVAL_BLOCK_SECONDS))
+    workspace = Workspace.scratch(spark)
+    with StreamRunner(workspace, Mode.LIVE) as runner:
+        deliveries = start_delivery_log(runner, from_topic_records(replay.stream()))
+        start_page_tables(runner, deliveries)
+        start_bot_metrics(runner, start_time_guard(runner, deliveries))
+        runner.play(replay)
+    metrics = workspace.table(BOT_ACTIVITY_METRICS).read()
+    return delivery.guard_outcomes(read_deliveries(workspace), read_deliveries(workspace, HELD_DELIVERIES), metrics)

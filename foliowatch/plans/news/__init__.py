@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foliowatch.analytics import keywords, spikes, stories
-from foliowatch.plans._runs import run_alert, run_backlog, run_replay
+from foliowatch.plans._runs import run_alert, run_backlog, run_provisional
 from foliowatch.sources.tables import read_table
-from foliowatch.streaming import alerts, provisional
+from foliowatch.streaming import alerts
 from foliowatch.streaming.heavy_keywords import read_heavy_keywords, start_keyword_summary
 from foliowatch.streaming.slots import read_slot_counts, start_slot_counts
 
@@ -18,8 +18,8 @@ def stream_activity_spike_alerts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_provisional_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on spikes while their hour is still open, each with its time of issue."""
-    return provisional.read_spikes(run_backlog(spark, data_dir, provisional.start_spikes))
+    """Check the open hours after every minute of arrival, and alert on their spikes, each with its time of issue."""
+    return run_provisional(spark, data_dir, alerts.activity_spike())
 
 
 def stream_domain_five_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +43,8 @@ def stream_keyword_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_provisional_keyword_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stream live, alerting on each keyword burst at once and again whenever it grows."""
-    alert = provisional.keyword_burst()
-    return alert.read(run_replay(spark, data_dir, alert.start, "arrival_seq", "page_title", "domain"))
+    """Check after every minute of arrival, alerting on each keyword burst at once and again whenever it grows."""
+    return run_provisional(spark, data_dir, alerts.keyword_burst())
 
 
 def breaking_news_stories(spark: SparkSession, data_dir: str) -> DataFrame:

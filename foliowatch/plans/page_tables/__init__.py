@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foliowatch.analytics import stored_pages
+from foliowatch.jobs.catch_up import store_pages
 from foliowatch.jobs.exports import write_domain_order
+from foliowatch.jobs.takedown import take_down_spam, takedown_report
 from foliowatch.plans._runs import run_backlog
-from foliowatch.schemas import PAGE_EVENTS, PAGES_BY_DOMAIN, PAGES_BY_ID, TableLayout
+from foliowatch.schemas import PAGE_EVENTS, PAGE_TABLES, PAGES_BY_DOMAIN, PAGES_BY_ID, TableLayout
+from foliowatch.sources.messages import from_topic_records, record_place
 from foliowatch.sources.tables import read_table, stream_table
+from foliowatch.streaming.ingest import start_delivery_log
 from foliowatch.streaming.novelty import start_redelivery_filter, unique_deliveries
 from foliowatch.streaming.runner import Mode, StreamRunner
-from foliowatch.streaming.tables import start_page_upserts
+from foliowatch.streaming.tables import start_page_tables, start_page_upserts
 from foliowatch.workspace import Workspace
 
 
@@ -68,3 +75,25 @@ def page_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         by_user=stored_pages.winning_rows(deliveries, PAGE_EVENTS),
         by_domain=stored_pages.stored_keys(deliveries, PAGES_BY_DOMAIN),
     )
+
+
+def partitioned_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the three page tables from a topic of several partitions, so that the last write wins across them."""
+    with StreamRunner(Workspace.scratch(spark), Mode.BACKLOG) as runner:
+        messages = from_topic_records(stream_table(spark, data_dir, "topic_records"))
+        start_page_tables(runner, start_delivery_log(runner, messages))
+
+    def winners(layout: TableLayout) -> DataFrame:
+        fields = ("page_id", "page_title", "user_name", "user_is_bot", "domain", "dt")
+        rows = runner.workspace.table(layout).read(versions=True)
+        return rows.select(F.lit(layout.name).alias("table_name"), *record_place(), *fields)
+
+    return reduce(DataFrame.union, map(winners, PAGE_TABLES))
+
+
+def spam_takedown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the pages that moderators confirmed as spam from all three page tables, and log what went."""
+    workspace = Workspace.scratch(spark)
+    store_pages(workspace, read_table(spark, data_dir, "page_events"), stream_table(spark, data_dir, "page_creations"))
+    take_down_spam(workspace, read_table(spark, data_dir, "page_reviews"))
+    return takedown_report(workspace)

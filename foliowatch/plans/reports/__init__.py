@@ -84,3 +84,8 @@ def domain_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each domain's human pages for the last 24 finished hours, beside the real counts."""
     events = read_table(spark, data_dir, "page_events")
     return backtest_last_day(events, _run_time(events))
+
+
+def lossless_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both reports from a table that keeps every page, and show how the usual key distorts them."""
+    return reports.compare_event_keys(Workspace.scratch(spark), read_table(spark, data_dir, "page_creations"))

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliowatch.analytics.editors import editor_profiles
 from foliowatch.analytics.hourly import hourly_report
-from foliowatch.analytics.languages import language_activity
+from foliowatch.analytics.languages import hour_mark_activity
 from foliowatch.analytics.stored_pages import stored_keys, winning_rows
 from foliowatch.functions.clock import within
+from foliowatch.jobs.catch_up import build_served_tables
 from foliowatch.operators.joins import narrow_to
 from foliowatch.schemas import PAGES_BY_DOMAIN, PAGES_BY_ID
 from foliowatch.serving import answers
-from foliowatch.serving.requests import check_requests
-from foliowatch.sources.tables import read_table
+from foliowatch.serving.requests import check_requests, valid_requests
+from foliowatch.serving.responses import responses
+from foliowatch.sources.tables import read_table, stream_table
+from foliowatch.workspace import Workspace
 
 
 def validate_read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +26,7 @@ def validate_read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_active_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests for the list of active domains from the minute metrics."""
-    metrics = language_activity(read_table(spark, data_dir, "page_creations"))
+    metrics = hour_mark_activity(read_table(spark, data_dir, "page_creations"))
     return answers.active_domains(read_table(spark, data_dir, "read_requests"), metrics)
 
 
@@ -49,7 +52,8 @@ def serve_pages_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests for a domain's hourly reports over its last finished hours."""
     requests, events = (read_table(spark, data_dir, table) for table in ("read_requests", "page_events"))
-    wanted = events.where(within("dt", *answers.reported_range(requests)))
+    asked = valid_requests(requests, "hourly_report")
+    wanted = narrow_to(events.where(within("dt", *answers.reported_range(asked))), asked, ["domain"])
     return answers.hourly_reports(requests, hourly_report(wanted))
 
 
@@ -64,3 +68,11 @@ def serve_response_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "page_events")
     pages = stored_keys(read_table(spark, data_dir, "page_creations"), PAGES_BY_DOMAIN)
     return answers.response_counts(read_table(spark, data_dir, "read_requests"), events, pages)
+
+
+def stream_to_answers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the stream, build the reports, and answer all six kinds of request from the written tables."""
+    workspace = Workspace.scratch(spark)
+    history, requests = (read_table(spark, data_dir, table) for table in ("page_events", "read_requests"))
+    build_served_tables(workspace, history, stream_table(spark, data_dir, "page_creations"))
+    return responses(workspace, requests)

@@ -10,10 +10,10 @@ from foliowatch.analytics import rings, spam
 from foliowatch.analytics.stored_pages import winning_rows
 from foliowatch.analytics.verdicts import evaluate_rules
 from foliowatch.models.spam_pages import score_newest_pages
-from foliowatch.plans._runs import run_alert, run_backlog, run_replay
+from foliowatch.plans._runs import run_alert, run_backlog, run_provisional
 from foliowatch.schemas import PAGES_BY_ID, THINNED_SPAM_ALERTS
 from foliowatch.sources.tables import read_table, stream_table
-from foliowatch.streaming import alerts, provisional
+from foliowatch.streaming import alerts
 from foliowatch.streaming.moderation import alert_outcomes, start_alert_cooldown, start_review_matching
 
 
@@ -33,9 +33,8 @@ def stream_spam_high_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_provisional_spam_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stream live, raising high-severity alerts while their five minutes are still running."""
-    alert = provisional.spam_high()
-    return alert.read(run_replay(spark, data_dir, alert.start, "user_name", "user_is_bot", "user_edit_count", "domain"))
+    """Check after every minute of arrival, raising high-severity alerts while their five minutes are still open."""
+    return run_provisional(spark, data_dir, alerts.spam_high())
 
 
 def stream_spam_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:

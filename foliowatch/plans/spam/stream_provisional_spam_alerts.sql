@@ -1,22 +1,23 @@
--- Each six-hour block of arrivals is a batch. It drops the rows of windows that earlier batches have closed.
-WITH batched AS (
-    SELECT *, time_bucket(INTERVAL 6 HOUR, arrived_at) AS batch_start FROM page_creations WHERE dt IS NOT NULL
-), cutoffs AS (
-    SELECT batch_start, max(max(dt)) OVER earlier - INTERVAL 2 MINUTE AS cutoff
-    FROM batched
-    GROUP BY batch_start
-    WINDOW earlier AS (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+WITH checked AS (
+    SELECT *, time_bucket(INTERVAL 1 MINUTE, arrived_at) + INTERVAL 1 MINUTE AS alert_time
+    FROM page_creations
+    WHERE dt IS NOT NULL
+), clocks AS (
+    SELECT alert_time, max(max(dt)) OVER earlier AS clock
+    FROM checked
+    GROUP BY alert_time
+    WINDOW earlier AS (ORDER BY alert_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), spread AS (
     SELECT *, time_bucket(INTERVAL 1 MINUTE, dt) - to_minutes(unnest(range(5))) AS window_start
-    FROM batched JOIN cutoffs USING (batch_start)
+    FROM checked JOIN clocks USING (alert_time)
 ), states AS (
-    SELECT DISTINCT window_start, window_start + INTERVAL 5 MINUTE AS window_end, user_name, user_is_bot,
+    SELECT DISTINCT alert_time, window_start, window_start + INTERVAL 5 MINUTE AS window_end, user_name, user_is_bot,
            count(*) OVER so_far AS total_pages_created,
            count(DISTINCT domain) OVER so_far AS unique_domains_count,
            max(user_edit_count) OVER so_far AS user_edit_count
     FROM spread
-    WHERE cutoff IS NULL OR window_start + INTERVAL 5 MINUTE > cutoff
-    WINDOW so_far AS (PARTITION BY window_start, user_name, user_is_bot ORDER BY batch_start)
+    WHERE clock IS NULL OR window_start + INTERVAL 7 MINUTE > clock
+    WINDOW so_far AS (PARTITION BY window_start, user_name, user_is_bot ORDER BY alert_time)
 )
 SELECT *, 'high' AS severity
 FROM states

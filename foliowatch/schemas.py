@@ -25,7 +25,11 @@ INPUT_SCHEMAS = {
         "domain string, from_ts timestamp, to_ts timestamp, row_limit int, hours_back int, min_pages int"
     ),
     "page_reviews": "page_id string, reviewed_at timestamp, is_spam boolean",
+    "topic_records": "topic_offset bigint, topic_partition int, appended_at timestamp, payload binary",
 }
+# Deliveries are ordered by these columns. Only those of a partitioned topic have the first, as the
+# numbers of different partitions say nothing about order.
+ARRIVAL_ORDER = ("arrival_tick", "arrival_seq")
 
 
 @dataclass(frozen=True)
@@ -33,15 +37,15 @@ class TableLayout:
     """Columns, key and physical order of a keyed table.
 
     Files are sorted by ``keys``. ``time_column`` is the key column whose UTC day partitions the
-    table; it sorts newest first. Where a ``version_column`` is named, its greatest value wins a
-    key whatever the order of writes; it is stored beside ``columns`` and hidden from readers.
+    table; it sorts newest first. Where ``versions`` are named, their greatest values win a key
+    whatever the order of writes; they are stored beside ``columns`` and hidden from readers.
     """
 
     name: str
     columns: str
     keys: tuple[str, ...]
     time_column: str | None = None
-    version_column: str | None = None
+    versions: tuple[str, ...] = ()
 
     @cached_property
     def names(self) -> list[str]:
@@ -54,20 +58,20 @@ PAGE_EVENTS = TableLayout(
     columns=INPUT_SCHEMAS["page_events"],
     keys=("user_name", "dt"),
     time_column="dt",
-    version_column="arrival_seq",
+    versions=ARRIVAL_ORDER,
 )
 PAGES_BY_ID = TableLayout(
     name="pages_by_id",
     columns="page_id string, page_title string, domain string, user_name string, user_is_bot boolean, dt timestamp",
     keys=("page_id",),
-    version_column="arrival_seq",
+    versions=ARRIVAL_ORDER,
 )
 PAGES_BY_DOMAIN = TableLayout(
     name="pages_by_domain",
     columns="domain string, dt timestamp, page_id string, page_title string, user_name string, user_is_bot boolean",
     keys=("domain", "dt", "page_id"),
     time_column="dt",
-    version_column="arrival_seq",
+    versions=ARRIVAL_ORDER,
 )
 BOT_ACTIVITY_METRICS = TableLayout(
     name="bot_activity_metrics",
@@ -91,7 +95,7 @@ LANGUAGE_DAY_ENDS = TableLayout(
     name="language_day_ends",
     columns="event_day date, domain string, window_start timestamp, new_page_count bigint",
     keys=("event_day", "domain"),
-    version_column="minute_no",
+    versions=("minute_no",),
 )
 DOMAIN_SLOT_COUNTS = TableLayout(
     name="domain_slot_counts",
@@ -143,6 +147,11 @@ EDITOR_PATTERNS = TableLayout(
     ),
     keys=("user_name",),
 )
+TAKEDOWNS = TableLayout(
+    name="takedowns",
+    columns="table_name string, page_id string, user_name string, domain string, dt timestamp, page_title string",
+    keys=("table_name", "page_id", "user_name", "domain", "dt"),
+)
 
 PAGE_TABLES = (PAGE_EVENTS, PAGES_BY_ID, PAGES_BY_DOMAIN)
 METRIC_TABLES = (BOT_ACTIVITY_METRICS, LANGUAGE_ACTIVITY)

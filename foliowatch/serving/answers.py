@@ -79,15 +79,26 @@ def reported_range(requests: DataFrame) -> tuple[datetime, datetime]:
 
 
 def hourly_reports(requests: DataFrame, hourly_activity: DataFrame) -> DataFrame:
-    """Serve each requested domain's reports for the last finished hours before the request."""
-    asked = (
-        valid_requests(requests, "hourly_report")
+    """Serve each requested domain's reports for the last finished hours before the request.
+
+    Each distinct question is answered once, and requests fetch their answer as one short list.
+    """
+    question = ["domain", "this_hour", "hours_back"]
+    asked = valid_requests(requests, "hourly_report").withColumn("this_hour", floor_time("requested_at", HOUR))
+    hours = (
+        asked.select(question)
+        .distinct()
         .withColumn("back", F.explode(F.sequence(F.lit(1), "hours_back")))
-        .withColumn("hour", shift_time(floor_time("requested_at", HOUR), -HOUR * F.col("back")))
-        .select("request_id", "hour", "domain")
+        .withColumn("hour", shift_time("this_hour", -HOUR * F.col("back")))
+    )
+    answers = (
+        never_broadcast(hours)
+        .join(hourly_activity, ["hour", "domain"])
+        .groupBy(question)
+        .agg(F.collect_list(F.struct(hourly_activity.columns)).alias("reports"))
     )
-    reports = _look_up(never_broadcast(asked), hourly_activity, "hour", "domain")
-    return reports.select("request_id", *hourly_activity.columns)
+    answered = _look_up(never_broadcast(asked.select("request_id", *question)), answers, *question)
+    return answered.select("request_id", F.inline("reports"))
 
 
 def editor_patterns(requests: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliowatch.functions.clock import as_utc, utc_date, within
+from foliowatch.operators.joins import narrow_to, set_apart
 from foliowatch.operators.ranking import first_per_key
 from foliowatch.schemas import TableLayout
 from foliowatch.session import empty_frame
@@ -40,8 +41,8 @@ class KeyedTable:
 
     A write costs as much as the rows it brings, however large the table, and is visible wholly or
     not at all. Writing the same rows again changes nothing, which makes replays safe. Reads
-    shuffle only the days that several layers share and scan all others as they lie. Upserted rows
-    are also sent to ``mirror``, if there is one; removals are not.
+    shuffle only the days or keys that several layers share and scan all others as they lie. What
+    becomes of each written key is also sent to ``mirror``, if there is one.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: TableLayout, mirror: TableStore | None = None) -> None:
@@ -49,39 +50,41 @@ class KeyedTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._mirror = mirror
-        self._versions = [layout.version_column] if layout.version_column else []
+        self._versions = layout.versions
         self._days = {"day": utc_date(layout.time_column)} if layout.time_column else {}
         self._key_order = [F.desc(key) if key == layout.time_column else F.asc(key) for key in layout.keys]
 
-    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    def read(self, start: datetime | None = None, end: datetime | None = None, versions: bool = False) -> DataFrame:
         """Return the rows as they are now; later writes don't change the returned DataFrame.
 
         ``start <= time < end`` restricts the layout's time column and skips the other days' folders.
+        With ``versions`` the layout's version columns come too.
         """
         rows = self._newest_rows(self._live_layers()).where(~F.col("removed"))
         if start is not None:
             rows = rows.where(F.col("day") >= as_utc(start).date().isoformat())
         if end is not None:
             rows = rows.where(F.col("day") <= as_utc(end).date().isoformat())
-        return rows.where(within(self.layout.time_column, start, end)).select(self.layout.names)
+        hidden = self._versions if versions else ()
+        return rows.where(within(self.layout.time_column, start, end)).select(*self.layout.names, *hidden)
 
     def seed(self, rows: DataFrame) -> None:
         """Give a table that was never written its first rows, one per key. Any upsert beats them."""
         if not self._live_layers():
-            self.upsert(self.clustered(rows).withColumns({name: F.lit(None).cast("long") for name in self._versions}))
+            self.upsert(self.clustered(rows.drop(*self._versions)))
 
     def upsert(self, rows: DataFrame, remove: Column | None = None) -> None:
         """Insert or replace rows, one per key. The keys of rows that meet ``remove`` are deleted.
 
         The rows are computed once and not shuffled. Each task writes a file per day, so rows that
-        span many days should be ``clustered`` first.
+        span many days should be ``clustered`` first. Missing versions are null, and lose to any other.
         """
         number = max((layer.last + 1 for layer in self._live_layers()), default=0)
         layer = _Layer(number, number)
         if not self._write(layer, rows.withColumn("removed", F.lit(False) if remove is None else remove)):
             return
         if self._mirror:
-            self._mirror.upsert(self._scan([layer]).where(~F.col("removed")), self.layout)
+            self._mirror.upsert(self._outcome_of(layer), self.layout)
         # The first layer may be a whole history, so only ``compact`` rewrites it.
         size = 1
         while number > 0 and number % (size * MERGE_FAN_IN) == 0:
@@ -130,7 +133,8 @@ class KeyedTable:
         self._write(merged, self.clustered(rows.where(~F.col("removed")) if merged.first == 0 else rows))
 
     def _write(self, layer: _Layer, rows: DataFrame) -> bool:
-        stored = rows.select(*self.layout.names, *self._versions, "removed").withColumns(self._days)
+        versions = (name if name in rows.columns else F.lit(None).cast("long").alias(name) for name in self._versions)
+        stored = rows.select(*self.layout.names, *versions, "removed").withColumns(self._days)
         ordered = stored.sortWithinPartitions(*self._days, *self._key_order)
         return self._folder.publish(layer.name, ordered.write.format("parquet").partitionBy(*self._days))
 
@@ -138,10 +142,26 @@ class KeyedTable:
         rows = self._scan(layers)
         if len(layers) < 2:
             return rows
-        shared = F.col("day").isin(self._shared_days(layers)) if self._days else F.lit(True)
-        newest_first = [F.desc_nulls_last(name) for name in (*self._versions, "layer")]
-        resolved = first_per_key(rows.where(shared), [*self._days, *self.layout.keys], newest_first)
-        return resolved.unionByName(rows.where(~shared))
+        if self._days:
+            shared = F.col("day").isin(self._shared_days(layers))
+            return self._winners(rows.where(shared)).unionByName(rows.where(~shared))
+        newer = self._scan(layers[1:])
+        contested, untouched = set_apart(self._scan(layers[:1]), newer, self.layout.keys)
+        return self._winners(contested.unionByName(newer)).unionByName(untouched)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        """The removal of a version beats that version, so that a replay can't bring it back."""
+        order = (*self._versions, "removed", "layer") if self._versions else ("layer",)
+        return first_per_key(rows, [*self._days, *self.layout.keys], [F.desc_nulls_last(name) for name in order])
+
+    def _outcome_of(self, layer: _Layer) -> DataFrame:
+        """The rows that now stand for a layer's keys, removals included. Older versions in it have lost."""
+        keys, written, rows = list(self.layout.keys), self._scan([layer]), self._scan(self._live_layers())
+        if not self._versions:
+            return written
+        if self._days:
+            rows = rows.where(F.col("day").isin([name.removeprefix("day=") for name in self._folder.names(layer.name)]))
+        return self._winners(narrow_to(rows, written, keys).join(written.select(keys), keys, "left_semi"))
 
     def _shared_days(self, layers: list[_Layer]) -> list[str]:
         layers_per_day = Counter(name for layer in layers for name in self._folder.names(layer.name))

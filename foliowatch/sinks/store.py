@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foliowatch.schemas import TableLayout
 
@@ -15,19 +16,23 @@ class TableStore:
     """Keyed tables behind a Spark connector whose appends are upserts, as Cassandra's are.
 
     ``{table}`` in an option's value stands for the table's name. The connector must be on the
-    class path, and the tables must exist with the columns and keys of their layouts.
+    class path, and the tables must exist with the columns and keys of their layouts. Spark can't delete
+    through a connector, so they need one more column, the boolean ``removed``, which readers must heed.
     """
 
     connector: str
     options: Mapping[str, str]
 
     def read(self, spark: SparkSession, layout: TableLayout) -> DataFrame:
-        """Read a table."""
-        return spark.read.format(self.connector).options(**self._options(layout)).load().select(layout.names)
+        """Read a table without its removed rows."""
+        rows = spark.read.format(self.connector).options(**self._options(layout)).load()
+        return rows.where("NOT removed").select(layout.names)
 
     def upsert(self, rows: DataFrame, layout: TableLayout) -> None:
-        """Write rows, one per key, to a table."""
-        rows.select(layout.names).write.format(self.connector).options(**self._options(layout)).mode("append").save()
+        """Write rows, one per key, to a table. Of those marked ``removed`` only the key stays."""
+        kept = (name if name in layout.keys else F.when(~F.col("removed"), F.col(name)).alias(name) for name in layout.names)
+        writer = rows.select(*kept, "removed").write.format(self.connector)
+        writer.options(**self._options(layout)).mode("append").save()
 
     def _options(self, layout: TableLayout) -> dict[str, str]:
         return {key: value.replace("{table}", layout.name) for key, value in self.options.items()}

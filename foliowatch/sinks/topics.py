@@ -56,7 +56,7 @@ class FolderTopics:
 
     def publish(self, messages: DataFrame, topic: str, producer: str, batch_id: int) -> None:
         """Write the ``value`` column of one micro-batch."""
-        self._log(topic, producer).append(messages, batch_id)
+        self._log(topic, producer).append(messages.select("value"), batch_id)
 
     def read(self, topic: str, producer: str) -> DataFrame:
         """Return the ``value`` of every message that a producer has written."""
@@ -73,8 +73,12 @@ class KafkaTopics:
         self._servers = servers
 
     def publish(self, messages: DataFrame, topic: str, producer: str, batch_id: int) -> None:
-        """Send one micro-batch, with a header by which consumers can recognize a replay."""
-        origin = F.lit(f"{producer}/{batch_id}").cast("binary")
-        headers = F.array(F.struct(F.lit("batch").alias("key"), origin.alias("value")))
-        options = {"kafka.bootstrap.servers": self._servers, "topic": topic}
-        messages.withColumn("headers", headers).write.format("kafka").options(**options).save()
+        """Send one micro-batch."""
+        records = kafka_records(messages, topic, producer, batch_id)
+        records.write.format("kafka").option("kafka.bootstrap.servers", self._servers).save()
+
+
+def kafka_records(messages: DataFrame, topic: str, producer: str, batch_id: int) -> DataFrame:
+    """Give rows of ``value``, and perhaps ``key``, their topic and a header by which consumers recognize a replay."""
+    origin = F.struct(F.lit("batch").alias("key"), F.lit(f"{producer}/{batch_id}").cast("binary").alias("value"))
+    return messages.withColumns({"topic": F.lit(topic), "headers": F.array(origin)})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliowatch.functions.json_text import iso_time, to_message, with_document
-from foliowatch.schemas import EVENT_FIELDS
+from foliowatch.schemas import ARRIVAL_ORDER, EVENT_FIELDS
 
 MESSAGE_FIELDS = (
     "page_title:string, page_id:string, user_name:string, user_is_bot:boolean, user_edit_count:int, "
@@ -14,7 +14,8 @@ MESSAGE_FIELDS = (
 )
 # Fields that some stored table is keyed by, in the order in which their absence is reported.
 KEY_FIELDS = ("page_id", "user_name", "domain", "dt")
-KAFKA_PARTITION_BITS = 16
+# The number of a record holds its offset in this many low bits, and its partition above them.
+OFFSET_BITS = 48
 
 
 def event_message() -> Column:
@@ -44,12 +45,18 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Turn messages into deliveries: ``arrival_seq``, ``arrived_at`` and the seven event fields."""
+    """Turn messages into deliveries: ``arrival_seq``, ``arrived_at``, the seven event fields and any ``arrival_tick``."""
+    ticks = [name for name in messages.columns if name in ARRIVAL_ORDER]
     return inspect_messages(messages).select(
-        F.col("message_seq").alias("arrival_seq"), F.col("appended_at").alias("arrived_at"), *EVENT_FIELDS
+        F.col("message_seq").alias("arrival_seq"), F.col("appended_at").alias("arrived_at"), *EVENT_FIELDS, *ticks
     )
 
 
+def arrival_order(deliveries: DataFrame) -> list[str]:
+    """The columns by which deliveries sort from the first to the last."""
+    return [name for name in ARRIVAL_ORDER if name in deliveries.columns]
+
+
 def stream_message_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Stream a folder of JSON lines, such as an export of the history, as messages.
 
@@ -64,14 +71,23 @@ def stream_message_lines(spark: SparkSession, path: str, **options: str) -> Data
     )
 
 
+def from_topic_records(records: DataFrame) -> DataFrame:
+    """Turn the records of a partitioned topic into messages that sort by time, then partition, then offset."""
+    sequence = F.shiftleft(F.col("topic_partition").cast("long"), OFFSET_BITS) + F.col("topic_offset")
+    tick = F.unix_micros("appended_at").alias("arrival_tick")
+    return records.select(sequence.alias("message_seq"), "appended_at", "payload", tick)
+
+
+def record_place() -> list[Column]:
+    """The ``topic_partition`` and ``topic_offset`` of the record that a delivery came from."""
+    partition = F.shiftright("arrival_seq", OFFSET_BITS).cast("int")
+    return [partition.alias("topic_partition"), (F.col("arrival_seq") % (1 << OFFSET_BITS)).alias("topic_offset")]
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rename Kafka records to messages. ``message_seq`` is unique and keeps each partition's order."""
-    sequence = F.shiftleft("offset", KAFKA_PARTITION_BITS) + F.col("partition")
-    return records.select(
-        sequence.alias("message_seq"),
-        F.col("timestamp").alias("appended_at"),
-        F.col("value").alias("payload"),
-    )
+    """Turn Kafka's records into messages. Their time should be the broker's, not the sender's."""
+    names = {"offset": "topic_offset", "partition": "topic_partition", "timestamp": "appended_at", "value": "payload"}
+    return from_topic_records(records.withColumnsRenamed(names))
 
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:

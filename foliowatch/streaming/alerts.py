@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.analytics import bots, keywords, spam, spikes
-from foliowatch.functions.clock import HOUR, floor_time
-from foliowatch.functions.titles import TITLE_RULES, TitleRules
+from foliowatch.functions.clock import MINUTE
+from foliowatch.functions.titles import KEYWORD_RULES, TITLE_RULES, KeywordRules, TitleRules
+from foliowatch.operators.windows import WindowRule
 from foliowatch.schemas import EVENT_COLUMNS
 from foliowatch.sinks.topics import decode_alerts, encode_alerts
-from foliowatch.streaming.runner import StreamRunner
+from foliowatch.streaming.runner import StreamRunner, true_times
 from foliowatch.streaming.sliding import Transform, start_sliding
+from foliowatch.streaming.tumbling import start_tumbling
 from foliowatch.workspace import Workspace
 
 NEWS_TOPIC = "breaking-news-alerts"
@@ -37,45 +38,78 @@ class Thresholds:
     max_human_pages: int = spam.MAX_HUMAN_PAGES
 
 
-THRESHOLDS = Thresholds()
+@dataclass(frozen=True)
+class Allowances:
+    """How many minutes each kind of window waits for late rows."""
+
+    spike_lateness: int = 60
+    keyword_lateness: int = 10
+    bot_share_lateness: int = 1
+    flood_lateness: int = 10
+    spam_lateness: int = 2
+
+
+@dataclass(frozen=True)
+class AlertSettings:
+    """All that can be set about the seven alerts."""
+
+    thresholds: Thresholds = Thresholds()
+    allowances: Allowances = Allowances()
+    titles: TitleRules = TITLE_RULES
+    keywords: KeywordRules = KEYWORD_RULES
+
+
+ALERT_SETTINGS = AlertSettings()
 
 
 @dataclass(frozen=True)
 class AlertStream:
     """One kind of alert, published as JSON messages that hold ``columns``.
 
-    ``detect`` runs on the stream of deliveries. If it aggregates, ``lateness`` is how long its
-    windows wait for stragglers; each alert is then published once, when its window closes. A
-    window's rows all close in one micro-batch, so ``conclude`` can finish the work on them with
-    operations that streams don't allow. With ``sliding_minutes``, ``detect`` aggregates by minute
-    and ``conclude`` adds the minutes up to sliding windows of that length.
+    ``detect`` runs on deliveries. An alert with a ``rule`` has windows, which wait ``lateness_minutes``
+    for stragglers; it is published once, when its window closes, and its provisional form is checked
+    every ``check_seconds``. With ``conclude``, ``detect`` aggregates by minute and ``conclude`` adds the
+    minutes up to sliding windows. If ``detect`` needs a table, the stream runs on the rule instead.
     """
 
     name: str
     topic: str
     columns: str
     detect: Transform
-    lateness: str | None = None
+    rule: WindowRule | None = None
+    lateness_minutes: int = 0
+    check_seconds: int = MINUTE
     conclude: Transform | None = None
-    sliding_minutes: int | None = None
+    needs_table: bool = False
+
+    @property
+    def kind(self) -> str:
+        """The alert's short name."""
+        return self.name.removesuffix("_alerts")
+
+    @property
+    def lateness_seconds(self) -> int:
+        """The allowance for late rows."""
+        return self.lateness_minutes * MINUTE
 
     def start(self, runner: StreamRunner, deliveries: DataFrame) -> None:
         """Start publishing this alert."""
 
         def publish(alerts: DataFrame, batch_id: int) -> None:
-            publish_alerts(runner, alerts, self.topic, self.name, batch_id)
+            stamped = alerts.withColumn("alert_time", F.current_timestamp()) if self.topic == NEWS_TOPIC else alerts
+            runner.topics.publish(encode_alerts(stamped), self.topic, self.name, batch_id)
 
-        def conclude_and_publish(closed: DataFrame, batch_id: int) -> None:
-            publish(self.conclude(closed), batch_id)
-
-        if self.lateness:
-            deliveries = runner.with_closing_windows(self.name, deliveries, self.lateness)
-        if self.sliding_minutes:
-            start_sliding(runner, self.name, deliveries, self.sliding_minutes, self.detect, self.conclude, publish)
-        elif self.conclude:
-            runner.to_merger(self.name, self.detect(deliveries), conclude_and_publish)
-        else:
+        if not self.rule:
             runner.to_writer(self.name, self.detect(deliveries), publish)
+        elif self.needs_table:
+            start_tumbling(runner, self.name, deliveries, self.rule, self.lateness_seconds, publish)
+        else:
+            events = runner.with_closing_windows(self.name, deliveries, f"{self.lateness_minutes} minutes")
+            if self.conclude:
+                minutes = self.rule.window_seconds // MINUTE
+                start_sliding(runner, self.name, events, minutes, self.detect, self.conclude, publish)
+            else:
+                runner.to_writer(self.name, true_times(self.detect(events), "window_start", "window_end"), publish)
 
     def find(self, deliveries: DataFrame) -> DataFrame:
         """Compute the same alerts from a table of deliveries, without a stream."""
@@ -91,13 +125,6 @@ class AlertStream:
         return self.read_messages(workspace).drop("message")
 
 
-def publish_alerts(runner: StreamRunner, alerts: DataFrame, topic: str, producer: str, batch_id: int) -> None:
-    """Send one micro-batch of alerts to a topic. News alerts get ``alert_time``, their time of issue."""
-    if topic == NEWS_TOPIC:
-        alerts = alerts.withColumn("alert_time", F.current_timestamp())
-    runner.topics.publish(encode_alerts(alerts), topic, producer, batch_id)
-
-
 def activity_spike(min_ratio: float = spikes.MIN_SPIKE_RATIO) -> AlertStream:
     """A domain's busiest five minutes reach a multiple of its mean over an hour."""
     return AlertStream(
@@ -106,20 +133,24 @@ def activity_spike(min_ratio: float = spikes.MIN_SPIKE_RATIO) -> AlertStream:
         f"{_WINDOW}, alert_type string, domain string, pages_last_5min bigint, avg_pages_per_5min double, "
         "spike_ratio double, sample_pages array<string>",
         partial(spikes.activity_spikes, min_ratio=min_ratio),
-        lateness="1 hour",
+        spikes.spike_rule(min_ratio),
+        Allowances.spike_lateness,
     )
 
 
-def keyword_burst(min_occurrences: int = keywords.MIN_BURST_OCCURRENCES) -> AlertStream:
+def keyword_burst(
+    min_occurrences: int = keywords.MIN_BURST_OCCURRENCES, words: KeywordRules = KEYWORD_RULES
+) -> AlertStream:
     """A title word occurs often within ten minutes."""
     return AlertStream(
         "keyword_burst_alerts",
         NEWS_TOPIC,
         f"{_WINDOW}, alert_type string, keyword string, occurrences bigint, domains array<string>, "
         "sample_pages array<string>",
-        keywords.window_titles,
-        lateness="10 minutes",
-        conclude=partial(keywords.keyword_bursts, min_occurrences=min_occurrences),
+        partial(keywords.keyword_bursts, min_occurrences=min_occurrences, words=words),
+        keywords.burst_rule(min_occurrences, words),
+        Allowances.keyword_lateness,
+        needs_table=True,
     )
 
 
@@ -130,7 +161,9 @@ def bot_share(max_percent: float = bots.MAX_BOT_PERCENT) -> AlertStream:
         BOT_TOPIC,
         f"{_WINDOW}, bot_count bigint, human_count bigint, bot_activity double, bot_activity_percentage string",
         partial(bots.bot_share_alerts, max_percent=max_percent),
-        lateness="1 minute",
+        bots.share_rule(max_percent),
+        Allowances.bot_share_lateness,
+        check_seconds=10,
     )
 
 
@@ -141,7 +174,8 @@ def bot_flood(max_pages: int = bots.MAX_FLOOD_PAGES) -> AlertStream:
         BOT_TOPIC,
         f"{_WINDOW}, user_name string, bot_pages bigint",
         partial(bots.bot_floods, max_pages=max_pages),
-        lateness="10 minutes",
+        bots.flood_rule(max_pages),
+        Allowances.flood_lateness,
     )
 
 
@@ -164,31 +198,22 @@ def spam_high(max_pages: int = spam.MAX_HUMAN_PAGES) -> AlertStream:
         f"{_WINDOW}, user_name string, user_is_bot boolean, total_pages_created bigint, "
         "unique_domains_count bigint, user_edit_count int, severity string",
         spam.account_minutes,
-        lateness="2 minutes",
+        spam.high_severity_rule(max_pages),
+        Allowances.spam_lateness,
         conclude=partial(spam.high_severity_alerts, max_pages=max_pages),
-        sliding_minutes=spam.BURST_MINUTES,
     )
 
 
-def all_alerts(thresholds: Thresholds = THRESHOLDS, rules: TitleRules = TITLE_RULES) -> list[AlertStream]:
+def all_alerts(settings: AlertSettings = ALERT_SETTINGS) -> list[AlertStream]:
     """Return the seven alerts of the live application."""
+    levels, waits = settings.thresholds, settings.allowances
+    bursts = keyword_burst(levels.min_keyword_occurrences, settings.keywords)
     return [
-        activity_spike(thresholds.min_spike_ratio),
-        keyword_burst(thresholds.min_keyword_occurrences),
-        bot_share(thresholds.max_bot_percent),
-        bot_flood(thresholds.max_flood_pages),
-        spam_low(rules),
-        spam_medium(rules),
-        spam_high(thresholds.max_human_pages),
+        replace(activity_spike(levels.min_spike_ratio), lateness_minutes=waits.spike_lateness),
+        replace(bursts, lateness_minutes=waits.keyword_lateness),
+        replace(bot_share(levels.max_bot_percent), lateness_minutes=waits.bot_share_lateness),
+        replace(bot_flood(levels.max_flood_pages), lateness_minutes=waits.flood_lateness),
+        spam_low(settings.titles),
+        spam_medium(settings.titles),
+        replace(spam_high(levels.max_human_pages), lateness_minutes=waits.spam_lateness),
     ]
-
-
-def hourly_volume(deliveries: DataFrame, alerts: Sequence[AlertStream]) -> DataFrame:
-    """Count what alerts raise on a table of deliveries, by the UTC hour of their window's start or their page."""
-
-    def raised(alert: AlertStream) -> DataFrame:
-        hour = floor_time("window_start" if alert.lateness else "dt", HOUR)
-        return alert.find(deliveries).select(hour, F.lit(alert.name), F.lit(alert.topic))
-
-    keys = ["hour", "alert_name", "topic"]
-    return reduce(DataFrame.union, map(raised, alerts)).toDF(*keys).groupBy(keys).agg(F.count("*").alias("alert_count"))

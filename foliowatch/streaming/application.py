@@ -2,48 +2,72 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from enum import Flag, auto
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliowatch.functions.clock import shift_time
 from foliowatch.schemas import METRIC_TABLES, PAGE_TABLES
-from foliowatch.sources.messages import parse_messages
-from foliowatch.sources.tables import stream_folder
-from foliowatch.streaming.alerts import THRESHOLDS, Thresholds, all_alerts
-from foliowatch.streaming.runner import Mode, StreamRunner
-from foliowatch.streaming.tables import start_bot_metrics, start_language_activity, start_page_upserts
+from foliowatch.streaming.alerts import ALERT_SETTINGS, AlertSettings, AlertStream, all_alerts
+from foliowatch.streaming.ingest import MAX_LEAD_SECONDS, start_delivery_log, start_time_guard
+from foliowatch.streaming.provisional import start_provisional
+from foliowatch.streaming.runner import StreamRunner
+from foliowatch.streaming.tables import start_bot_metrics, start_language_activity, start_page_tables
 from foliowatch.workspace import Workspace
 
 
-def start_application(
-    runner: StreamRunner, messages: DataFrame, thresholds: Thresholds = THRESHOLDS, max_lead_seconds: int | None = None
-) -> DataFrame:
-    """Start all twelve outputs, each with a checkpoint of its own, and return the stream that they follow.
+class Timing(Flag):
+    """When a windowed alert is published: as soon as it holds, when its window closes, or at both times."""
+
+    PROMPT = auto()
+    FINAL = auto()
+    BOTH = PROMPT | FINAL
+
+
+class Deliveries(NamedTuple):
+    """The streams that further jobs can follow. Those with a watermark should take the ``credible`` one."""
+
+    every: DataFrame
+    credible: DataFrame
 
-    The topic is read and parsed once, into a Parquet log of deliveries. The outputs follow that
-    log, each at its own pace and reading only the columns it needs; further jobs can do the same.
 
-    An event dated far ahead would make all others look late. One whose time leads its arrival by
-    more than ``max_lead_seconds`` is therefore treated as having no time. The log keeps it as it came.
+def start_alerts(
+    runner: StreamRunner, deliveries: Deliveries, alerts: Sequence[AlertStream], timing: Timing = Timing.PROMPT
+) -> None:
+    """Start publishing alerts. Those on single titles go out at once under any timing."""
+    for alert in alerts:
+        if not alert.rule:
+            alert.start(runner, deliveries.every)
+        if alert.rule and Timing.PROMPT in timing:
+            start_provisional(runner, deliveries.credible, alert)
+        if alert.rule and Timing.FINAL in timing:
+            alert.start(runner, deliveries.credible)
+
+
+def start_application(
+    runner: StreamRunner,
+    messages: DataFrame,
+    settings: AlertSettings = ALERT_SETTINGS,
+    timing: Timing | None = None,
+    max_lead_seconds: int = MAX_LEAD_SECONDS,
+) -> Deliveries:
+    """Start all twelve outputs, each with a checkpoint of its own, and return the streams that they follow.
+
+    By default alerts are both prompt and final, except in a backlog, for which nobody is waiting.
+    Where rows can be late, an event dated more than ``max_lead_seconds`` ahead of its arrival is held
+    back from the windows. The page tables and the title alerts get it unchanged.
     """
-    log = runner.workspace.table_path("deliveries")
-    runner.to_folder("deliveries", parse_messages(messages), log)
-    if runner.mode is not Mode.LIVE:
-        # The outputs will stop at the end of the log, so it has to be complete first.
-        runner.wait()
-    deliveries = stream_folder(runner.workspace.spark, log, "page_creations")
-    if max_lead_seconds is not None:
-        credible = F.col("dt") <= shift_time("arrived_at", max_lead_seconds)
-        deliveries = deliveries.withColumn("dt", F.when(credible, F.col("dt")))
-
-    for layout in PAGE_TABLES:
-        start_page_upserts(runner, deliveries, layout)
-    start_bot_metrics(runner, deliveries)
-    start_language_activity(runner, deliveries)
-    for alert in all_alerts(thresholds):
-        alert.start(runner, deliveries)
+    timing = timing or (Timing.BOTH if runner.mode.drops_late_rows else Timing.FINAL)
+    every = start_delivery_log(runner, messages)
+    guarded = runner.mode.drops_late_rows or Timing.PROMPT in timing
+    deliveries = Deliveries(every, start_time_guard(runner, every, max_lead_seconds) if guarded else every)
+    start_page_tables(runner, every)
+    start_bot_metrics(runner, deliveries.credible)
+    start_language_activity(runner, deliveries.credible)
+    start_alerts(runner, deliveries, all_alerts(settings), timing)
     return deliveries
 
 

@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliowatch.functions.clock import MINUTE, shift_time
 from foliowatch.schemas import INPUT_SCHEMAS
 from foliowatch.session import empty_frame
 from foliowatch.sinks.folder import Folder
 from foliowatch.sources.feed import feed_to_messages
-from foliowatch.sources.messages import inspect_messages
+from foliowatch.sources.messages import inspect_messages, parse_messages
 from foliowatch.sources.tables import stream_folder
-from foliowatch.streaming.runner import StreamRunner
+from foliowatch.streaming.runner import Mode, StreamRunner
 from foliowatch.workspace import Workspace
 
 PAGES_TOPIC = "new-pages"
 SCREENED_MESSAGES = "screened_messages"
+DELIVERIES = "deliveries"
+HELD_DELIVERIES = "held_deliveries"
+MAX_LEAD_SECONDS = MINUTE
 
 
 def start_feed_ingest(runner: StreamRunner, feed: DataFrame) -> None:
@@ -24,12 +28,16 @@ def start_feed_ingest(runner: StreamRunner, feed: DataFrame) -> None:
 
 
 def start_feed_relay(runner: StreamRunner, feed: DataFrame) -> None:
-    """Send the same messages to a broker's new-pages topic, which numbers and dates them itself."""
+    """Send the same messages to a broker's new-pages topic, which numbers and dates them itself.
+
+    They are keyed by ``page_id``, so that all deliveries of an event keep their order in one partition.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         runner.topics.publish(batch, PAGES_TOPIC, "feed_relay", batch_id)
 
-    messages = feed_to_messages(feed).select(F.col("payload").cast("string").alias("value"))
+    value = F.col("payload").cast("string")
+    messages = feed_to_messages(feed).select(F.get_json_object(value, "$.page_id").alias("key"), value.alias("value"))
     runner.to_writer("feed_relay", messages, publish)
 
 
@@ -45,6 +53,35 @@ def stream_new_pages(workspace: Workspace, **options: str) -> DataFrame:
     return stream_folder(workspace.spark, topic.path, "page_messages", **options)
 
 
+def start_delivery_log(runner: StreamRunner, messages: DataFrame) -> DataFrame:
+    """Parse messages once, into a Parquet log, and return the stream of its deliveries.
+
+    Any number of outputs can follow the log, each at its own pace and reading only the columns it needs.
+    """
+    parsed, log = parse_messages(messages), runner.workspace.table_path(DELIVERIES)
+    runner.to_folder(DELIVERIES, parsed, log)
+    if runner.mode is not Mode.LIVE:
+        # The outputs will stop at the end of the log, so it has to be complete first.
+        runner.wait()
+    return runner.workspace.spark.readStream.schema(parsed.schema).parquet(log)
+
+
+def start_time_guard(runner: StreamRunner, deliveries: DataFrame, max_lead_seconds: int = MAX_LEAD_SECONDS) -> DataFrame:
+    """Write the deliveries dated too far ahead of their arrival, unchanged, to a folder; return the others.
+
+    One such event would move a watermark so far that all others were late. Only outputs with windows
+    need the guarded stream.
+    """
+    is_ahead = F.coalesce(F.col("dt") > shift_time("arrived_at", max_lead_seconds), F.lit(False))
+    runner.to_folder(HELD_DELIVERIES, deliveries.where(is_ahead), runner.workspace.table_path(HELD_DELIVERIES))
+    return deliveries.where(~is_ahead)
+
+
+def read_deliveries(workspace: Workspace, log: str = DELIVERIES) -> DataFrame:
+    """Read all logged deliveries, or with ``HELD_DELIVERIES`` those that the guard held back."""
+    return workspace.spark.read.schema(INPUT_SCHEMAS["page_creations"]).parquet(workspace.table_path(log))
+
+
 def start_screening(runner: StreamRunner, messages: DataFrame) -> None:
     """Write each message either as an accepted, typed event or to the quarantine with reason and bytes.
 

@@ -15,7 +15,7 @@ from foliowatch.operators.joins import narrow_to
 from foliowatch.operators.throttle import with_pause_start
 from foliowatch.schemas import THINNED_SPAM_ALERTS, VERDICTS
 from foliowatch.sinks.batch_log import BatchLog
-from foliowatch.streaming.runner import StreamRunner
+from foliowatch.streaming.runner import StreamRunner, true_times
 from foliowatch.workspace import Workspace
 
 ALERT_OUTCOMES = "alert_outcomes"
@@ -54,7 +54,7 @@ def start_alert_cooldown(runner: StreamRunner, deliveries: DataFrame, pause_seco
         .agg(F.min(F.struct("arrival_seq", "page_title")).alias("first"), (F.count("*") - 1).alias("held_back"))
         .select("user_name", "dt", "first.*", "held_back")
     )
-    runner.to_merger(table.layout.name, instants, merge)
+    runner.to_merger(table.layout.name, true_times(instants, "dt"), merge)
 
 
 def alert_outcomes(workspace: Workspace) -> BatchLog:
@@ -94,4 +94,4 @@ def start_review_matching(
         .drop("deadline")
     )
     both = overdue.unionByName(on_clock(reviews, "reviewed_at", lead_seconds=0), allowMissingColumns=True)
-    runner.to_merger(ALERT_OUTCOMES, both, match)
+    runner.to_merger(ALERT_OUTCOMES, true_times(both, "reviewed_at"), match)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.operators.joins import narrow_to
+from foliowatch.operators.ranking import first_per_key
 from foliowatch.schemas import INPUT_SCHEMAS
 from foliowatch.scratch import materialize
 from foliowatch.sinks.batch_log import BatchLog
+from foliowatch.sources.messages import arrival_order
 from foliowatch.streaming.runner import StreamRunner
 from foliowatch.workspace import Workspace
 
@@ -43,10 +45,21 @@ def unique_deliveries(workspace: Workspace) -> BatchLog:
 
 
 def start_redelivery_filter(runner: StreamRunner, deliveries: DataFrame) -> None:
-    """Pass on the first delivery of each page id, however late the repeats, and all rows without one."""
-    has_id = F.col("page_id").isNotNull()
-    passed = first_deliveries(deliveries.where(has_id), ["page_id"]).unionByName(deliveries.where(~has_id))
-    runner.to_writer("unique_deliveries", passed, unique_deliveries(runner.workspace).append, "update")
+    """Pass on the first delivery of each page id, however late the repeats, and all rows without one.
+
+    The state remembers only ids. It names those that are new in a batch, and the batch supplies their rows.
+    """
+    log, has_id = unique_deliveries(runner.workspace), F.col("page_id").isNotNull()
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("is_new").isNull())
+        firsts = first_per_key(rows.where(has_id), ["page_id"], arrival_order(rows))
+        passed = rows.where(~has_id).unionByName(firsts.join(batch.where("is_new"), "page_id", "left_semi"))
+        log.append(passed.drop("is_new"), batch_id)
+
+    new_ids = first_deliveries(deliveries.where(has_id).select("page_id", "arrival_seq"), ["page_id"])
+    both = deliveries.unionByName(new_ids.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    runner.to_merger("unique_deliveries", both, pass_on, "update")
 
 
 def newcomer_notices(workspace: Workspace) -> BatchLog:

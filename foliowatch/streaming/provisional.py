@@ -1,83 +1,56 @@
 """Alerts that are issued as soon as they hold, and again as their windows fill.
 
-A final alert has to wait for its window to close. A provisional one comes with the micro-batch
-that triggers it, on the same topic and marked ``"provisional": true``. Later rows may undo it, in
-which case no final alert follows.
+A final alert has to wait for its window to close. A provisional one comes with the first check at
+which its rule holds, on the same topic, marked ``"provisional": true`` and with the check's time as
+``alert_time``. Later rows may undo it, in which case no final alert follows.
+
+Checks follow the arrival times, not the micro-batches. A job that catches up on a day in one batch
+issues the very alerts that it would have issued live, and drops the same late rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliowatch.analytics import bots, keywords, spam, spikes
+from foliowatch.analytics import bots
+from foliowatch.functions.clock import shift_time
+from foliowatch.operators.joins import salted_join
+from foliowatch.operators.windows import check_clocks, next_check
+from foliowatch.scratch import materialize, temporary_scratch
 from foliowatch.sinks.batch_log import BatchLog
-from foliowatch.sinks.topics import decode_alerts
+from foliowatch.sinks.topics import decode_alerts, encode_alerts
 from foliowatch.streaming import alerts
-from foliowatch.streaming.alerts import THRESHOLDS, AlertStream, Thresholds
-from foliowatch.streaming.runner import StreamRunner
-from foliowatch.streaming.sliding import Transform
-from foliowatch.streaming.slots import start_slot_counts
+from foliowatch.streaming.alerts import AlertStream
+from foliowatch.streaming.runner import StreamRunner, true_times
+from foliowatch.streaming.tumbling import carried_panes
 from foliowatch.workspace import Workspace
 
 
-@dataclass(frozen=True)
-class ProvisionalStream:
-    """The early form of a ``final`` alert. ``detect`` is a single aggregation, run in update mode."""
-
-    final: AlertStream
-    detect: Transform
-
-    def start(self, runner: StreamRunner, deliveries: DataFrame) -> None:
-        """Start publishing each window that a micro-batch changes and that then meets the alert's rule."""
-        changed = self.detect(runner.with_lateness(deliveries, self.final.lateness))
-        runner.to_writer(_producer(self.final), changed, partial(_publish, runner, self.final), "update")
-
-    def read(self, workspace: Workspace) -> DataFrame:
-        """Read every alert that was issued, as typed rows."""
-        return _read(workspace, self.final, self.final.columns)
-
-
-def keyword_burst(min_occurrences: int = keywords.MIN_BURST_OCCURRENCES) -> ProvisionalStream:
-    """Keyword bursts as they grow."""
-    detect = partial(keywords.growing_bursts, min_occurrences=min_occurrences)
-    return ProvisionalStream(alerts.keyword_burst(min_occurrences), detect)
-
+def start_provisional(runner: StreamRunner, deliveries: DataFrame, alert: AlertStream) -> None:
+    """At every check, publish each open window that has gained a row and meets the alert's rule.
 
-def spam_high(max_pages: int = spam.MAX_HUMAN_PAGES) -> ProvisionalStream:
-    """High-severity spam alerts while the account is still at it."""
-    return ProvisionalStream(alerts.spam_high(max_pages), partial(spam.growing_high_alerts, max_pages=max_pages))
-
-
-def start_spikes(runner: StreamRunner, deliveries: DataFrame, min_ratio: float = spikes.MIN_SPIKE_RATIO) -> None:
-    """Start publishing spikes in hours that are still open.
-
-    An aggregate of aggregates can't run in update mode, so these rest on the stored slot counts.
+    A check is made once a later delivery has arrived or the input has ended. Until then its rows are
+    carried along, with the totals of the open panes and the clock. Rows that turn up after their own
+    check go to the next one.
     """
+    events, name = deliveries.select("arrived_at", "dt", *alert.rule.inputs), _producer(alert)
+    carried = carried_panes(runner, name, events, alert.rule, "check timestamp, latest timestamp")
 
-    def alert_early(batch: DataFrame, earlier_counts: DataFrame, batch_id: int) -> None:
-        found = spikes.provisional_spikes(batch, earlier_counts, min_ratio)
-        _publish(runner, alerts.activity_spike(), found, batch_id)
-
-    start_slot_counts(runner, deliveries, before_merge=alert_early)
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            found, remaining = _make_checks(_gathered(batch, carried.load(before_batch=batch_id), alert), alert)
+            issued = found.withColumnRenamed("check", "alert_time").withColumn("provisional", F.lit(True))
+            runner.topics.publish(encode_alerts(issued), alert.topic, name, batch_id)
+            carried.save(remaining, batch_id)
 
+    runner.to_writer(name, runner.with_end_marker(name, events), advance)
 
-def read_spikes(workspace: Workspace) -> DataFrame:
-    """Read the provisional spike alerts, with the arrival that triggered each and its time of issue."""
-    final = alerts.activity_spike()
-    return _read(workspace, final, f"{final.columns}, noticed_at timestamp, alert_time timestamp")
 
-
-def start_provisional_alerts(runner: StreamRunner, deliveries: DataFrame, thresholds: Thresholds = THRESHOLDS) -> None:
-    """Start the provisional forms of all five windowed alerts."""
-    start_spikes(runner, deliveries, thresholds.min_spike_ratio)
-    keyword_burst(thresholds.min_keyword_occurrences).start(runner, deliveries)
-    for final in (alerts.bot_share(thresholds.max_bot_percent), alerts.bot_flood(thresholds.max_flood_pages)):
-        ProvisionalStream(final, final.detect).start(runner, deliveries)
-    spam_high(thresholds.max_human_pages).start(runner, deliveries)
+def read_provisional(workspace: Workspace, alert: AlertStream) -> DataFrame:
+    """Read every provisional alert that was issued, as typed rows that start with ``alert_time``."""
+    messages = workspace.topics.read(alert.topic, _producer(alert))
+    return decode_alerts(messages, f"alert_time timestamp, {alert.columns}").drop("message")
 
 
 def flood_update_log(workspace: Workspace) -> BatchLog:
@@ -92,16 +65,38 @@ def start_flood_updates(runner: StreamRunner, deliveries: DataFrame, lateness: s
     """
     events = runner.with_lateness(deliveries, lateness) if lateness else deliveries
     floods = bots.bot_floods(events, latest=("arrived_at",))
-    runner.to_writer("flood_updates", floods, flood_update_log(runner.workspace).append, "update")
+    logged = true_times(floods, "window_start", "window_end") if lateness else floods
+    runner.to_writer("flood_updates", logged, flood_update_log(runner.workspace).append, "update")
+
+
+def _producer(alert: AlertStream) -> str:
+    return f"provisional_{alert.name}"
+
 
+def _gathered(batch: DataFrame, earlier: DataFrame, alert: AlertStream) -> DataFrame:
+    """The carried rows, the batch's panes per check, and rows without a pane that hold each check's ``latest`` time."""
+    (waiting,) = earlier.agg(F.unix_micros(F.max("check"))).first()
+    checked = batch.withColumn("check", F.greatest(next_check(alert.check_seconds), _instant(waiting)))
+    times = checked.groupBy("check").agg(F.max("dt").alias("latest"), F.bool_or("ended").alias("ended"))
+    new = alert.rule.panes(checked, "check").unionByName(times, allowMissingColumns=True)
+    return materialize(new.unionByName(earlier, allowMissingColumns=True), "panes")
 
-def _producer(final: AlertStream) -> str:
-    return f"provisional_{final.name}"
 
+def _make_checks(rows: DataFrame, alert: AlertStream) -> tuple[DataFrame, DataFrame]:
+    """The alerts of all checks that are due, and the rows to carry on."""
+    rule, allowance = alert.rule, alert.lateness_seconds
+    last, ended = rows.agg(F.unix_micros(F.max("check")), F.bool_or("ended")).first()
+    is_due = F.lit(True) if ended else F.coalesce(F.col("check") < _instant(last), F.lit(True))
+    clocks = check_clocks(rows.where(F.col("pane").isNull()), "latest")
+    panes = salted_join(rows.where(is_due & F.col("pane").isNotNull()), clocks, ["check"], ["pane", *rule.keys], "left")
+    found = rule.alerts(rule.running_windows(panes, allowance), ["check"])
 
-def _publish(runner: StreamRunner, final: AlertStream, found: DataFrame, batch_id: int) -> None:
-    alerts.publish_alerts(runner, found.withColumn("provisional", F.lit(True)), final.topic, _producer(final), batch_id)
+    clock = rows.where(is_due).agg(F.max("latest").alias("latest"))
+    now = _instant(clock.select(F.unix_micros("latest")).first()[0])
+    still_needed = rule.in_time(panes, allowance).where(shift_time("pane", rule.window_seconds + allowance) > now)
+    counted = rule.totals(still_needed).unionByName(clock, allowMissingColumns=True)
+    return found, rows.where(~is_due).drop("ended").unionByName(counted, allowMissingColumns=True)
 
 
-def _read(workspace: Workspace, final: AlertStream, columns: str) -> DataFrame:
-    return decode_alerts(workspace.topics.read(final.topic, _producer(final)), columns).drop("message")
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("long"))

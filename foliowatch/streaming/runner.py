@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from foliowatch.functions.clock import DAY, shift_time
 from foliowatch.scratch import materialize, temporary_scratch
 from foliowatch.session import on_one_machine, settings
 from foliowatch.sinks.folder import Folder
@@ -53,6 +54,8 @@ LOCAL_DISK_DEFAULTS = {
 # An allowance of 11,000 years makes nothing late; a time in the year 33658 closes every window despite it.
 _UNLIMITED_LATENESS = "4000000 days"
 _END_OF_TIME_SECONDS = 10**12
+# Spark's watermarks start in 1970, so watermarked streams run on a clock that is a million days ahead.
+_CLOCK_LEAD_SECONDS = 1_000_000 * DAY
 _POLL_SECONDS = 0.5
 
 
@@ -71,6 +74,16 @@ class Mode(Enum):
     BACKLOG_PART = "backlog-part"
     BACKLOG = "backlog"
 
+    @property
+    def drops_late_rows(self) -> bool:
+        """Whether lateness allowances apply."""
+        return self in (Mode.LIVE, Mode.CATCH_UP)
+
+
+def true_times(rows: DataFrame, *columns: str) -> DataFrame:
+    """Set back the columns that derive from the time of a watermarked stream, before they are written."""
+    return rows.withColumns({name: shift_time(name, -_CLOCK_LEAD_SECONDS) for name in columns})
+
 
 class StreamRunner:
     """The queries of one run. As a context manager it waits for them at the end of the block.
@@ -101,15 +114,23 @@ class StreamRunner:
             self.stop()
 
     def with_lateness(self, stream: DataFrame, allowance: str, time: str = "dt") -> DataFrame:
-        """Put a watermark on a stream whose aggregates are written whenever they change."""
-        enforced = self.mode in (Mode.LIVE, Mode.CATCH_UP)
-        return stream.withWatermark(time, allowance if enforced else _UNLIMITED_LATENESS)
+        """Put a watermark on a stream whose aggregates are written whenever they change.
+
+        ``time`` is moved ahead by whole days, so that events from before 1970 count. See ``true_times``.
+        """
+        ahead = stream.withColumn(time, shift_time(time, _CLOCK_LEAD_SECONDS))
+        return ahead.withWatermark(time, allowance if self.mode.drops_late_rows else _UNLIMITED_LATENESS)
+
+    def with_end_marker(self, name: str, stream: DataFrame) -> DataFrame:
+        """Add the column ``ended``. It is true in one extra row, which comes when the input is declared ended."""
+        signal = self.workspace.spark.readStream.text(self._end_signal(name).path)
+        return stream.unionByName(signal.select(F.lit(True).alias("ended")), allowMissingColumns=True)
 
     def with_closing_windows(self, name: str, stream: DataFrame, allowance: str, time: str = "dt") -> DataFrame:
         """Put a watermark on an input of the query ``name``, whose windows are written once, when they close.
 
         The watermark jumps to the end of time when the input is declared ended. Rows without a
-        time are dropped.
+        time are dropped, and ``time`` is moved ahead as in ``with_lateness``.
         """
         end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME_SECONDS))
         signal = self.workspace.spark.readStream.text(self._end_signal(name).path).select(end_of_time.alias(time))
@@ -174,7 +195,7 @@ class StreamRunner:
         running = list(self.queries.values())
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-        if self.mode in (Mode.BACKLOG, Mode.BACKLOG_PART):
+        if not self.mode.drops_late_rows:
             self._require_nothing_late()
 
     def stop(self) -> None:
@@ -211,7 +232,7 @@ class StreamRunner:
         for name, query in self.queries.items():
             operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
             if any(operator.numRowsDroppedByWatermark for operator in operators):
-                raise RuntimeError(f"{name} dropped rows from before 1970 or from windows that an earlier run closed")
+                raise RuntimeError(f"{name} dropped rows from windows that an earlier run closed")
 
 
 # Starts a streaming job on an input stream.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliowatch.streaming.runner import StreamRunner
+from foliowatch.streaming.runner import StreamRunner, true_times
 from foliowatch.workspace import Workspace
 
 EDITOR_SESSIONS = "editor_sessions"
@@ -36,7 +36,8 @@ def editor_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
 def start_editor_sessions(runner: StreamRunner, deliveries: DataFrame) -> None:
     """Write each session once, when it is over. Open sessions are kept in the checkpoint."""
     sessions = editor_sessions(runner.with_closing_windows(EDITOR_SESSIONS, deliveries, SESSION_LATENESS))
-    runner.to_folder(EDITOR_SESSIONS, sessions, runner.workspace.table_path(EDITOR_SESSIONS))
+    finished = true_times(sessions, "session_start", "session_end")
+    runner.to_folder(EDITOR_SESSIONS, finished, runner.workspace.table_path(EDITOR_SESSIONS))
 
 
 def read_editor_sessions(workspace: Workspace) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foliowatch.functions.clock import time_span
 from foliowatch.operators.panes import sliding_window
 from foliowatch.sinks.batch_log import CarriedRows
-from foliowatch.streaming.runner import BatchWriter, StreamRunner
+from foliowatch.streaming.runner import BatchWriter, StreamRunner, true_times
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -41,4 +41,4 @@ def start_sliding(
         write(to_windows(known).where(F.col("window_start").between(first, last)), batch_id)
         carried.save(known.where(F.col("dt") > last), batch_id)
 
-    runner.to_merger(name, panes.unionByName(closings, allowMissingColumns=True), assemble)
+    runner.to_merger(name, true_times(panes.unionByName(closings, allowMissingColumns=True), "dt", "closed"), assemble)

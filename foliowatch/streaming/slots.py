@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,29 +14,24 @@ from foliowatch.streaming.runner import StreamRunner
 from foliowatch.workspace import Workspace
 
 
-def start_slot_counts(
-    runner: StreamRunner, deliveries: DataFrame, before_merge: Callable[[DataFrame, DataFrame, int], None] | None = None
-) -> None:
+def start_slot_counts(runner: StreamRunner, deliveries: DataFrame) -> None:
     """Add each micro-batch to the stored counts; no row is too late.
 
-    ``before_merge`` is given the batch, the stored counts within an hour of it, and the batch's id.
     Stored rows name the batch that wrote them, by which a replayed batch is recognized.
     """
     table = runner.workspace.table(DOMAIN_SLOT_COUNTS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         first, last = time_span(batch, "dt")
-        stored = table.read(first - timedelta(hours=1), last + timedelta(hours=1))
+        stored = table.read(first - timedelta(seconds=SLOT_SECONDS), last + timedelta.resolution)
         if not stored.where(F.col("batch_id") >= batch_id).isEmpty():
             return
-        if before_merge:
-            before_merge(batch, stored, batch_id)
         parts = slot_counts(batch).withColumn("batch_id", F.lit(batch_id)).unionByName(stored)
         totals = add_slot_counts(parts, F.max("batch_id").alias("batch_id"))
         table.upsert(totals.where(F.col("batch_id") == batch_id))
 
     # What is done to a micro-batch doesn't prune the stream's columns.
-    needed = deliveries.select("arrival_seq", "arrived_at", "dt", "domain", "page_title")
+    needed = deliveries.select("arrival_seq", "dt", "domain", "page_title")
     runner.to_writer(table.layout.name, needed, merge)
 
 

@@ -14,7 +14,7 @@ from foliowatch.analytics.languages import minute_metrics, trend
 from foliowatch.analytics.stored_pages import winning_rows
 from foliowatch.functions.clock import MINUTE, period_number, time_span, utc_date
 from foliowatch.operators.ranking import first_per_key
-from foliowatch.streaming.runner import StreamRunner
+from foliowatch.streaming.runner import StreamRunner, true_times
 
 BOT_METRICS_LATENESS = "1 minute"
 LANGUAGE_LATENESS = "2 minutes"
@@ -31,11 +31,18 @@ def start_page_upserts(runner: StreamRunner, deliveries: DataFrame, layout: sche
     runner.to_writer(layout.name, deliveries, upsert)
 
 
+def start_page_tables(runner: StreamRunner, deliveries: DataFrame) -> None:
+    """Keep all three page tables."""
+    for layout in schemas.PAGE_TABLES:
+        start_page_upserts(runner, deliveries, layout)
+
+
 def start_bot_metrics(runner: StreamRunner, deliveries: DataFrame) -> None:
     """Write each minute's bot and human counts once, when the minute closes."""
     table = runner.workspace.table(schemas.BOT_ACTIVITY_METRICS)
     minutes = bot_minutes(runner.with_closing_windows(table.layout.name, deliveries, BOT_METRICS_LATENESS))
-    runner.to_writer(table.layout.name, minutes, lambda closed, batch_id: table.upsert(closed))
+    closed = true_times(minutes, "window_start", "window_end")
+    runner.to_writer(table.layout.name, closed, lambda batch, batch_id: table.upsert(batch))
 
 
 def start_language_activity(runner: StreamRunner, deliveries: DataFrame) -> None:
@@ -66,7 +73,7 @@ def start_language_activity(runner: StreamRunner, deliveries: DataFrame) -> None
         day_ends.upsert(first_per_key(dated, day_ends.layout.keys, latest_first))
 
     metrics = minute_metrics(runner.with_lateness(deliveries, LANGUAGE_LATENESS))
-    runner.to_merger(table.layout.name, metrics, merge, "update")
+    runner.to_merger(table.layout.name, true_times(metrics, "window_start"), merge, "update")
 
 
 def start_top_authors(runner: StreamRunner, deliveries: DataFrame) -> None:
@@ -92,4 +99,4 @@ def start_top_authors(runner: StreamRunner, deliveries: DataFrame) -> None:
         .agg(F.count("*").alias("page_count"))
         .select(F.col("window.start").alias("hour"), *author, "page_count")
     )
-    runner.to_merger(table.layout.name, counts, merge, "update")
+    runner.to_merger(table.layout.name, true_times(counts, "hour"), merge, "update")

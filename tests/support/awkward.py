@@ -2,20 +2,21 @@
 
 One account, one domain, one title and one event id are hot. Any field that may be null often is.
 Times tie and fall on window edges, rows come late or twice, and some messages are broken on purpose.
+One site's clock stands in 1969, and on the partitioned topic some run ahead.
 """
 
 from __future__ import annotations
 
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
 import pyarrow.parquet as pq
 
 from foliowatch.schemas import EVENT_FIELDS, INPUT_SCHEMAS
-from tests.support.rows import arrow_table, at, page_id
+from tests.support.rows import arrow_table, at, page, page_id
 
 Rows = list[dict[str, Any]]
 
@@ -44,10 +45,10 @@ def write_tables(folder: Path, tables: dict[str, Rows]) -> Path:
 
 
 def awkward_tables(seed: int = 1) -> dict[str, Rows]:
-    """Draw all six input tables."""
+    """Draw all input tables."""
     rng = random.Random(seed)
     deliveries = _deliveries(rng)
-    return {
+    tables = {
         "page_creations": deliveries,
         "page_events": _history(rng, deliveries),
         "page_messages": [_message(rng, row) for row in deliveries],
@@ -55,6 +56,32 @@ def awkward_tables(seed: int = 1) -> dict[str, Rows]:
         "page_reviews": _reviews(rng, deliveries),
         "read_requests": [_request(rng, number, deliveries) for number in range(400)],
     }
+    ancient = _ancient_deliveries()
+    return tables | {
+        "page_creations": ancient + deliveries,
+        "page_messages": [_message(rng, row) for row in ancient] + tables["page_messages"],
+        "topic_records": [_record(rng, row) for row in ancient + deliveries],
+    }
+
+
+def _ancient_deliveries() -> Rows:
+    """The first arrivals: enough events from the last hour of 1969 to raise every kind of windowed alert."""
+    last_hour = datetime(1969, 12, 31, 23, tzinfo=UTC)
+    pages = [(minute, "Old", False) for minute in (5, 15, 25, 35)] + [(59, "Old", False)] * 14 + [(59, "Moon", True)] * 70
+    return [
+        page(last_hour + timedelta(minutes=minute, seconds=number / 2), user_is_bot=flag, page_title=title)
+        | {"user_name": "elder", "domain": "old.example", "page_id": page_id(5000 + number)}
+        | {"arrival_seq": number - len(pages), "arrived_at": at(LIVE_START_MINUTE)}
+        for number, (minute, title, flag) in enumerate(pages)
+    ]
+
+
+def _record(rng: random.Random, row: dict[str, Any]) -> dict[str, Any]:
+    partition, appended_at = rng.choice([0, 0, 1, 2]), row["arrived_at"].replace(microsecond=0)
+    ahead = appended_at + timedelta(seconds=rng.choice([59.999, 60, 60.001, 10**9]))
+    message = _message(rng, row | {"dt": ahead} if rng.random() < 0.03 else row)
+    offset = 10**6 // (partition + 1) + row["arrival_seq"]
+    return {**message, "topic_partition": partition, "topic_offset": offset, "appended_at": appended_at}
 
 
 def _title(rng: random.Random, account: str | None) -> str | None:

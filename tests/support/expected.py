@@ -13,7 +13,7 @@ QUERIES = all_queries()
 FREE_COLUMNS = {
     "bot_alert_topic_messages": ["message"],
     "stream_keyword_burst_alerts": ["sample_pages"],
-    "stream_provisional_spike_alerts": ["sample_pages", "alert_time"],
+    "stream_provisional_spike_alerts": ["sample_pages"],
 }
 # Columns that a query estimates and its SQL counts exactly.
 ESTIMATED_COLUMNS = {

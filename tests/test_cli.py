@@ -10,6 +10,10 @@ import pytest
 from foliowatch import schemas
 from foliowatch.cli import EXIT_INVALID, EXIT_NOT_FOUND, main
 from foliowatch.functions.clock import time_span
+from foliowatch.jobs.catch_up import store_pages
+from foliowatch.jobs.takedown import takedown_report
+from foliowatch.sinks.keyed_table import KeyedTable
+from foliowatch.sources.tables import read_table, stream_table
 from foliowatch.streaming import alerts
 from foliowatch.streaming.ingest import read_accepted, read_quarantine
 from foliowatch.streaming.novelty import newcomer_notices
@@ -30,8 +34,12 @@ def command(spark, capsys):
 def test_from_the_raw_feed_to_served_reports(command, workspace, data_dirs):
     here, feed = ("--workspace", workspace.root), f"{data_dirs['awkward']}/feed_events.parquet"
     command("ingest", *here, "--feed", feed, "--mode", "catch-up", "--source-option", "maxFilesPerTrigger=1")
-    command("live", *here, "--mode", "backlog", "--max-bot-percent", "80")
+    titles = ("--stop-words", "storm", "--min-word-length", "5", "--short-up-to", "-1", "--keyword-lateness", "3")
+    command("live", *here, "--mode", "backlog", "--max-bot-percent", "80", *titles)
     assert min(row.bot_activity for row in alerts.bot_share().read(workspace).collect()) > 80
+    bursting = {keyword for (keyword,) in rows_of(alerts.keyword_burst().read(workspace), "keyword")}
+    assert "coast" in bursting and not bursting & {"storm", "hits"}
+    assert min(len(title) for (title,) in rows_of(alerts.spam_low().read(workspace), "page_title")) == 40
 
     now = time_span(workspace.table(schemas.PAGE_EVENTS).read(), "dt")[1].isoformat()
     summary = [json.loads(line)["table_name"] for line in command("reports", *here, "--run-time", now)]
@@ -68,7 +76,7 @@ def test_an_export_replays_into_the_same_history(command, workspace, data_dirs,
 
     stored = run_sql(data_dirs["awkward"], "FROM page_events")
     assert_same_rows(workspace.table(schemas.PAGE_EVENTS).read(), stored)
-    assert_same_rows(workspace.spark.read.orc(f"{tmp_path}/store/page_events"), stored)
+    assert_same_rows(workspace.spark.read.orc(f"{tmp_path}/store/page_events").drop("removed"), stored)
     assert newcomer_notices(workspace).read().isEmpty()
     assert sum(pages for (pages,) in rows_of(read_editor_sessions(workspace), "page_count")) == stored.num_rows
 
@@ -81,3 +89,18 @@ def test_screening_and_refreshing_write_to_the_workspace(command, workspace, dat
     assert_same_rows(screened, run_sql(data_dir, "SELECT message_seq FROM page_messages"))
     command("refresh", *here, "--deliveries", f"{data_dir}/page_creations.parquet")
     assert len(command("read", *here, "editor-patterns", "--min-pages", "300")) == 1
+
+
+def test_a_takedown_can_be_repeated_after_a_crash(spark, command, workspace, data_dirs, monkeypatch):
+    def fail(*args):
+        raise OSError("the disk is gone")
+
+    data_dir = data_dirs["awkward"]
+    store_pages(workspace, read_table(spark, data_dir, "page_events"), stream_table(spark, data_dir, "page_creations"))
+    takedown = ("takedown", "--workspace", workspace.root, "--reviews", f"{data_dir}/page_reviews.parquet")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="the disk is gone"):
+        patch.setattr(KeyedTable, "clustered", fail)
+        command(*takedown)
+    for _ in range(2):
+        command(*takedown)
+        assert_matches_sql("spam_takedown_job", takedown_report(workspace).toArrow(), data_dir)

@@ -18,12 +18,17 @@ from foliowatch.sinks.topics import FolderTopics
 from foliowatch.sources.messages import event_message
 from foliowatch.sources.tables import stream_folder, stream_table
 from foliowatch.streaming import alerts, heavy_keywords, ingest, moderation, novelty, provisional, sessions, tables
-from foliowatch.streaming.application import start_application
-from foliowatch.streaming.runner import Mode, StreamRunner
+from foliowatch.streaming.application import Deliveries, start_alerts, start_application
+from foliowatch.streaming.runner import Mode, StreamRunner, true_times
 from tests.support.compare import rows_of
 from tests.support.crashes import forget_last_batches, forget_last_commits
 from tests.support.rows import NOON, at, deliveries, frame, page
 
+WATERMARKED_JOBS = {
+    "language_activity": tables.start_language_activity,
+    **{alert.name: alert.start for alert in alerts.all_alerts() if alert.rule and not alert.needs_table},
+}
+
 
 @pytest.fixture
 def run(spark, workspace, tmp_path):
@@ -38,6 +43,11 @@ def run(spark, workspace, tmp_path):
     return deliver_and_run
 
 
+def carried(workspace, name):
+    newest = max(Path(workspace.progress_path(f"{name}-panes")).glob("batch=*"))
+    return workspace.spark.read.parquet(str(newest)).where("pane IS NOT NULL")
+
+
 def removed_state_rows(runner):
     (query,) = runner.queries.values()
     return sum(operator.numRowsRemoved for progress in query.recentProgress for operator in progress.stateOperators)
@@ -88,13 +98,42 @@ def test_trends_reach_back_over_days_and_are_corrected_by_late_rows(run, workspa
 def test_provisional_alerts_come_while_their_windows_are_open(spark, run, workspace):
     quiet = [page(at(minute)) for minute in (0, 5, 10)]
     busy = [page(at(15), page_title="Storm", user_is_bot=flag) for flag in [True] * 51 + [False] * 11]
-    run(provisional.start_provisional_alerts, quiet + busy)
+    run(lambda runner, rows: start_alerts(runner, Deliveries(rows, rows), alerts.all_alerts()), [*quiet, *busy, page(at(16))])
     topics = [workspace.topics.path(topic) for topic in (alerts.NEWS_TOPIC, alerts.BOT_TOPIC, alerts.SPAM_TOPIC)]
     messages = [(row.producer, json.loads(row.value)) for path in topics for row in spark.read.text(path).collect()]
-    windowed = {f"provisional_{alert.name}" for alert in alerts.all_alerts() if alert.lateness}
-    assert {producer for producer, _ in messages} == windowed
+    windowed = {f"provisional_{alert.name}" for alert in alerts.all_alerts() if alert.rule}
+    assert {producer for producer, message in messages if message["alert_time"] < message["window"]["end"]} == windowed
     assert all(message["provisional"] for _, message in messages)
-    assert all(("alert_time" in message) == ("alert_type" in message) for _, message in messages)
+
+
+def test_a_provisional_burst_is_issued_again_as_it_grows_and_then_released(run, workspace):
+    alert = alerts.keyword_burst()
+    start = partial(provisional.start_provisional, alert=alert)
+    run(start, [page(page_title="Storm")] * 5 + [page(at(2), page_title="Storm")])
+    run(start, [page(at(2, 30), page_title="Storm"), page(at(20)), page(at(21))])
+    issued = rows_of(provisional.read_provisional(workspace, alert), "alert_time", "occurrences", "sample_pages")
+    assert issued == [(at(1), 5, ["Storm"] * 3), (at(3), 7, ["Storm"] * 3)]
+    assert {keyword for (keyword,) in rows_of(carried(workspace, f"provisional_{alert.name}"), "keyword")} == {"plain"}
+
+
+def test_keyword_state_does_not_grow_with_the_traffic_and_is_released(run, workspace):
+    def state():
+        return rows_of(carried(workspace, alert.name).select("keyword", F.size("samples"), F.size("domains")))
+
+    alert, pages = alerts.keyword_burst(), [page(page_title="storm coast")] * 5
+    run(alert.start, pages)
+    assert state() == [("coast", 3, 1), ("storm", 3, 1)]
+    run(alert.start, pages * 100)
+    assert state() == [("coast", 3, 1), ("storm", 3, 1)]
+    run(alert.start, [page(at(20), page_title=None)])
+    run(alert.start, pages)
+    assert state() == []
+    assert rows_of(alert.read(workspace), "keyword", "occurrences") == [("coast", 505), ("storm", 505)]
+
+
+@pytest.mark.parametrize("start", WATERMARKED_JOBS.values(), ids=WATERMARKED_JOBS)
+def test_old_state_is_released(run, start):
+    assert removed_state_rows(run(start, [page(user_is_bot=True), page(at(180))])) > 0
 
 
 def test_a_flood_is_logged_again_only_when_it_grows(run, workspace):
@@ -146,12 +185,15 @@ def test_the_running_application_outlasts_an_event_from_the_future(spark, worksp
     topic.mkdir()
     with StreamRunner(workspace, Mode.LIVE) as runner:
         start_application(runner, stream_folder(spark, str(topic), "page_messages"), max_lead_seconds=3600)
-        for pages in ([page(), page(at(10**6), arrived_at=NOON)], [page(at(0, 30)), page(at(5))]):
+        for pages in ([page(), page(at(10**6), arrived_at=NOON, page_id="ahead")], [page(at(0, 30)), page(at(5))]):
             messages = deliveries(spark, pages).select("arrival_seq", "arrived_at", event_message().cast("binary"))
             messages.toDF("message_seq", "appended_at", "payload").coalesce(1).write.mode("append").parquet(str(topic))
             runner.settle()
         runner.stop()
     assert rows_of(metrics.read(), "window_start", "human_count") == [(NOON, 2)]
+    assert rows_of(ingest.read_deliveries(workspace, ingest.HELD_DELIVERIES), "dt") == [(at(10**6),)]
+    assert all((at(10**6),) in rows_of(workspace.table(layout).read(), "dt") for layout in schemas.PAGE_TABLES)
+    assert "provisional_bot_share_alerts" in runner.queries
 
 
 def test_the_relay_sends_the_same_messages_as_the_folder_gets(spark, workspace, data_dirs, tmp_path):
@@ -202,7 +244,7 @@ def test_a_backlog_that_crashed_before_closing_its_windows_closes_them_in_the_ne
         closed = []
         with StreamRunner(workspace, Mode.BACKLOG) as runner:
             events = stream_folder(spark, str(tmp_path / "input"), "page_creations")
-            minutes = bot_minutes(runner.with_closing_windows("minutes", events, "1 minute"))
+            minutes = true_times(bot_minutes(runner.with_closing_windows("minutes", events, "1 minute")), "window_start")
             runner.to_writer("minutes", minutes, lambda batch, batch_id: closed.extend(rows_of(batch, "window_start")))
         return closed
 
@@ -220,6 +262,7 @@ def test_closed_windows_are_never_reopened_silently(run):
         run(tables.start_bot_metrics, [page()], Mode.BACKLOG)
 
 
-def test_a_backlog_never_drops_events_from_before_1970_silently(run):
-    with pytest.raises(RuntimeError, match="before 1970"):
-        run(tables.start_bot_metrics, [page(), page(NOON.replace(year=1960))], Mode.BACKLOG)
+@pytest.mark.parametrize("mode", [Mode.BACKLOG, Mode.CATCH_UP])
+def test_events_from_before_1970_count(run, workspace, mode):
+    run(tables.start_bot_metrics, [page(), page(NOON.replace(year=1904))], mode)
+    assert rows_of(workspace.table(schemas.BOT_ACTIVITY_METRICS).read(), "window_start")[0] == (NOON.replace(year=1904),)

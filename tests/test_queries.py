@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from foliowatch.plans import expected_sql
 from foliowatch.schemas import EVENT_FIELDS
@@ -25,6 +26,13 @@ DATA = ("sample", "awkward", "empty")
 # Only the large sample has enough held-out rows to measure every model on.
 MODEL_DATA = (*DATA, "large")
 WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
+# The only Python that runs on executors: two graph steps on whole numpy arrays.
+ARROW_FUNCTIONS = r"\b(to_stars|_relax)\("
+COUNTING_1969 = [
+    *(f"stream_{kind}_alerts" for kind in ("activity_spike", "keyword_burst", "bot_share", "bot_flood", "spam_high")),
+    *("stream_bot_activity_metrics", "stream_language_activity", "stream_editor_sessions", "stream_hourly_top_authors"),
+    *("stream_spam_alert_cooldown", "bot_alert_topic_messages", "stream_restart_recovery", "stream_late_row_cutoff"),
+]
 
 
 class Outcome(NamedTuple):
@@ -37,7 +45,25 @@ class Outcome(NamedTuple):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_dirs):
+def written_plans():
+    """The plans of all writes, which is where streamed and stored queries do their work."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *args, **options):
+            plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+            return write(writer, *args, **options)
+
+        return record_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("save", "parquet", "text"):
+            patch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dirs, written_plans):
     def run(session, name, data):
         with settings(session, AS_IF_LARGE if data == "awkward" else {}):
             result = QUERIES[name](session, data_dirs[data])
@@ -73,9 +99,17 @@ def test_result_matches_sql(name, outcome):
 
 
 @of(*QUERIES, on=["sample", "awkward"])
-def test_has_rows_and_needs_no_cross_join_or_python_function(outcome):
+def test_has_rows_and_needs_no_cross_join_or_python_function(outcome, written_plans):
     assert outcome.rows.num_rows > 0
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in outcome.plan]
+    # Queries run side by side, so each test looks at whatever has been written since the last.
+    for plan in [outcome.plan, *(written_plans.pop() for _ in range(len(written_plans)))]:
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan), plan
+        assert all(re.search(ARROW_FUNCTIONS, line) for line in plan.splitlines() if "InArrow" in line), plan
+
+
+@of(*COUNTING_1969, on=["awkward"])
+def test_events_from_before_1970_count(outcome):
+    assert any(isinstance(value, datetime) and value.year == 1969 for row in rows_of(outcome.rows) for value in row)
 
 
 @of("serve_pages_by_domain", "serve_hourly_report", on=["sample"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -11,11 +12,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from foliowatch import scratch
-from foliowatch.schemas import PAGE_EVENTS, TableLayout
+from foliowatch.schemas import PAGE_EVENTS, PAGES_BY_ID, TableLayout
 from foliowatch.sinks.batch_log import CarriedRows
 from foliowatch.sinks.keyed_table import MERGE_FAN_IN
 from foliowatch.sinks.store import TableStore
-from foliowatch.sinks.topics import decode_alerts, encode_alerts
+from foliowatch.sinks.topics import decode_alerts, encode_alerts, kafka_records
 from foliowatch.workspace import Workspace
 from tests.support.compare import physical_plan, rows_of
 from tests.support.rows import NOON, at, deliveries, frame, page, stored_events
@@ -95,6 +96,37 @@ def test_only_served_tables_are_mirrored(spark, tmp_path, readings):
     assert children(f"{tmp_path}/store") == ["page_events"]
 
 
+def test_the_mirror_follows_versions_out_of_order_and_removals(spark, tmp_path):
+    def sent_by(number, write):
+        store = TableStore("orc", {"path": f"{tmp_path}/write-{number}"})
+        table = Workspace(spark, str(tmp_path / "workspace"), store).table(PAGE_EVENTS)
+        write(table)
+        assert rows_of(store.read(spark, PAGE_EVENTS)) == rows_of(table.read())
+        return rows_of(spark.read.orc(store.options["path"]), "user_name", "page_title", "removed")
+
+    new, old = (deliveries(spark, [page(arrival_seq=version, page_title=str(version))]) for version in (9, 1))
+    assert sent_by(0, lambda table: table.upsert(new)) == [("ada", "9", False)]
+    assert sent_by(1, lambda table: table.upsert(old)) == [("ada", "9", False)]
+    assert sent_by(2, lambda table: table.upsert(table.read(versions=True), F.lit(True))) == [("ada", None, True)]
+    assert sent_by(3, lambda table: table.upsert(new)) == [("ada", None, True)]
+
+
+def test_a_small_upsert_leaves_the_rest_of_an_unpartitioned_table_unshuffled(spark, workspace):
+    table = workspace.table(PAGES_BY_ID)
+    table.upsert(deliveries(spark, [page()] * 500))
+    table.upsert(deliveries(spark, [page(arrival_seq=999, page_title="new")]))
+    assert Counter(rows_of(table.read(), "page_title")) == {("Plain",): 499, ("new",): 1}
+    plan = physical_plan(table.read())
+    assert "BroadcastHashJoin LeftAnti" in plan and "BroadcastHashJoin LeftSemi" in plan
+    assert plan.count(") Exchange") == 1
+
+
+def test_kafka_records_carry_their_key_topic_and_batch(spark):
+    records = kafka_records(frame(spark, [("id", "{}")], "key string, value string"), "new-pages", "relay", 7)
+    assert records.columns == ["key", "value", "topic", "headers"]
+    assert rows_of(records) == [("id", "{}", "new-pages", [("batch", b"relay/7")])]
+
+
 def test_a_topic_keeps_each_batch_once_and_no_empty_ones(spark, workspace):
     for batch_id, texts in [(0, ["1"]), (0, ["1"]), (1, []), (2, ["2", "3"])]:
         workspace.topics.publish(frame(spark, [(text,) for text in texts], "value string"), "topic", "me", batch_id)

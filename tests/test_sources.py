@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 
-from foliowatch.schemas import EVENT_FIELDS, INPUT_SCHEMAS
+from foliowatch.schemas import ARRIVAL_ORDER, EVENT_FIELDS, INPUT_SCHEMAS
 from foliowatch.sources.feed import feed_outcomes, feed_to_messages
-from foliowatch.sources.messages import from_kafka_records, inspect_messages
+from foliowatch.sources.messages import from_kafka_records, inspect_messages, parse_messages, record_place
 from foliowatch.sources.tables import read_table
 from tests.support.compare import physical_plan, rows_of
-from tests.support.rows import NOON, frame
+from tests.support.rows import NOON, at, frame
 
 GOOD = dict(zip(EVENT_FIELDS, ["Tïtle", "id", "ada", False, 7, "aa", "2024-05-06T12:00:00Z"], strict=True))
 BODY = {
@@ -19,6 +19,8 @@ BODY = {
     "meta": {"id": "id", "domain": "aa", "dt": "ignored"},
     "performer": {"user_text": "ada", "user_is_bot": False, "user_edit_count": 7},
 }
+FORGED_ENDINGS = ('],"x":[1', '],"whole":true} junk', ',{"seal":true}]}', "]}", ',{"x":')
+REPEATED_KEY = ',"x":{"a":1,"a":2}}'
 
 
 def payload(**changes):
@@ -39,6 +41,7 @@ def test_anything_but_one_whole_json_object_is_malformed_and_gives_no_field(spar
         *(payload()[:-1], payload() + b" x", payload() + payload(), payload() + b"," + payload()),
         *(b"[" + payload() + b"]", b"null", b"7", b" ", b"{'page_id': 'id'}", b'{"page_id": "id",}'),
         *(b'{"page_id": "\xff"}', b'{"page_id": "id", "extra": NaN}', b'{"user_is_bot": "yes", "page_id": "cut'),
+        *(payload() + ending.encode() for ending in FORGED_ENDINGS),
     ]
     assert rows_of(inspect(spark, broken), *EVENT_FIELDS, "reason") == [(*[None] * 7, "malformed")] * len(broken)
 
@@ -52,6 +55,15 @@ def test_a_wrongly_typed_field_becomes_null_and_spares_the_others(spark):
     assert rows_of(parsed, "message_seq", *EVENT_FIELDS, "reason") == expected
 
 
+def test_a_repeated_key_beside_a_wrong_type_is_still_valid(spark):
+    message = payload(user_is_bot="yes")[:-1] + REPEATED_KEY.encode()
+    assert rows_of(inspect(spark, [message]), "page_id", "user_is_bot", "reason") == [("id", None, None)]
+    body = json.dumps(BODY | {"performer": {"user_is_bot": "yes"}})[:-1] + REPEATED_KEY
+    events = feed(spark, [("message", body), *(("message", json.dumps(BODY) + ending) for ending in FORGED_ENDINGS)])
+    assert rows_of(feed_to_messages(events), "message_seq") == [(0,)]
+    assert rows_of(feed_outcomes(events), "outcome") == [("incomplete",)] + [("malformed",)] * len(FORGED_ENDINGS)
+
+
 def test_the_first_fault_is_the_reason_for_refusal(spark):
     reasons = {
         None: "empty",
@@ -91,15 +103,17 @@ def test_a_feed_event_becomes_a_flat_message_of_seven_fields(spark):
 
 def test_each_feed_body_is_parsed_once(spark, data_dirs):
     messages = feed_to_messages(read_table(spark, data_dirs["awkward"], "feed_events"))
-    assert physical_plan(messages).count("from_json") == 1
+    parses = physical_plan(messages).split("from_json(")[1:]
+    assert sum("page_title" in parse.partition("faulty")[0] for parse in parses) == 1
 
 
-def test_kafka_records_get_unique_numbers_in_each_partitions_order(spark):
-    places = [(0, 0), (1, 0), (0, 1), (1, 2**40)]
+def test_kafka_records_are_ordered_by_time_then_partition_then_offset(spark):
+    places = [(at(-60), 0, 900), (NOON, 0, 2**40), (NOON, 1, 10), (NOON, 1, 11), (at(0, 0.001), 0, 2**40 + 1)]
     records = frame(
         spark,
-        [(partition, offset, NOON, bytes([number])) for number, (partition, offset) in enumerate(places)],
-        "partition int, offset bigint, timestamp timestamp, value binary",
+        [(*place, payload(page_title=str(number))) for number, place in enumerate(places)],
+        "timestamp timestamp, partition int, offset bigint, value binary",
     )
-    messages = dict(rows_of(from_kafka_records(records), "message_seq", "payload"))
-    assert list(messages.values()) == [bytes([number]) for number in range(4)]
+    deliveries = parse_messages(from_kafka_records(records))
+    assert [row[-1] for row in rows_of(deliveries, *ARRIVAL_ORDER, "page_title")] == list("01234")
+    assert rows_of(deliveries.select("arrived_at", *record_place())) == places
