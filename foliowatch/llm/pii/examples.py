@@ -80,6 +80,9 @@ SPELLINGS: dict[str | None, tuple[str, ...]] = {
         "(W)",
     ),
 }
+# What may stand right before and after a value. L is any letter.
+OPENINGS = ("", "", "", "", " ", "L ", "W: ", "W:", '"', "<")
+CLOSINGS = (" ", " ", " ", "  ", " L ", ", ", ". ", ".\n", "\n", "!! ", '" ', "> ")
 # Long numbers that the patterns don't confirm may be personal or not, so they are left out.
 UNCLEAR_NUMBER = re.compile(r"\+?\b[0-9](?:[ ()./-]{0,2}[0-9]){8,}\b")
 
@@ -116,8 +119,10 @@ def _example(passage: str, chance: random.Random) -> tuple[str, list[Span]]:
         parts = [(kind, part)]
         if kind is None and part.isspace() and chance.random() < INSERT_SHARE:
             invented = chance.choice([*SPELLINGS, None])
-            value = _spell(chance.choice(SPELLINGS[invented]), words, chance)
-            parts += [(invented, value), (None, chance.choice([" ", " ", " ", ", ", ". ", ".\n", "\n", "!! "]))]
+            before, value, after = (
+                _spell(chance.choice(spellings), words, chance) for spellings in (OPENINGS, SPELLINGS[invented], CLOSINGS)
+            )
+            parts += [(None, before), (invented, value), (None, after)]
         for label, piece in parts:
             if label:
                 spans.append(Span(label, len(text), len(text) + len(piece)))
@@ -151,6 +156,7 @@ def _spell(spelling: str, words: list[str], chance: random.Random) -> str:
     fillers = {
         "#": lambda: chance.choice(string.digits),
         "N": lambda: str(chance.randrange(chance.choice([10, 256, 256]))),
+        "L": lambda: chance.choice(string.ascii_letters),
         "W": lambda: chance.choice(words),
         "T": lambda: chance.choice(["com", "org", "net", "de", "fr", "co.uk"]),
         "X": lambda: "".join(chance.choices("0123456789abcdef", k=chance.randint(8, 40))),
