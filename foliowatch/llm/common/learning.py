@@ -14,12 +14,12 @@ MOMENTUM, VARIANCE_MEMORY = 0.9, 0.99
 
 
 def bounded_sample(rows: DataFrame, size: int, draw: str) -> DataFrame:
-    """At most ``size`` rows, chosen by a column of hashes and so alike however the rows are partitioned.
+    """At most ``size`` distinct rows, chosen by a column of hashes and so alike however the rows are partitioned.
 
     A filter first thins the rows to about twice that number, so tasks needn't each offer ``size`` rows.
     """
     thinned = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 2 * size)
-    return thinned.orderBy(draw, *rows.columns).limit(size)
+    return thinned.distinct().orderBy(draw, *rows.columns).limit(size)
 
 
 def descend(weights: Weights, gradients: Callable[[], Weights], steps: int, rate: float) -> None:

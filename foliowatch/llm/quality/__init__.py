@@ -33,7 +33,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     """Learn word vectors from all documents, and the network from at most ``max_examples`` labelled ones.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; other values and null ids are
-    ignored. Repeated rows are repeated examples. Without examples every text scores 0.5.
+    ignored. A repeated label counts once. Without examples every text scores 0.5.
     """
     vectors = learn_word_vectors(docs)
 

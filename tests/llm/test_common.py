@@ -59,3 +59,8 @@ def test_samples_are_bounded_and_independent_of_partitioning(spark):
 
     assert sample(1, 50) == sample(7, 50)
     assert (len(sample(3, 50)), len(sample(3, 5000))) == (50, 1000)
+
+
+def test_copies_cannot_crowd_a_sample(spark):
+    rows = spark.range(1000).select(F.greatest(F.col("id") - 500, F.lit(0)).alias("draw"))
+    assert [draw for (draw,) in bounded_sample(rows, 20, "draw").collect()] == list(range(20))
