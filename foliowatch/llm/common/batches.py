@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import itertools
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,7 +33,7 @@ def map_chunks(
     """Apply a function that returns one value per text. A chunk exceeds ``chunk_bytes`` by one text at most."""
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _releasing_memory(batches):
             for rows in chunk_slices(pc.binary_length(batch).to_numpy(), chunk_bytes):
                 yield function(batch[rows])
 
@@ -40,7 +42,7 @@ def map_chunks(
 
 def row_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into chunks by the size of their column ``text``."""
-    for batch in batches:
+    for batch in _releasing_memory(batches):
         for rows in chunk_slices(pc.binary_length(batch["text"]).to_numpy(), chunk_bytes):
             yield batch[rows]
 
@@ -73,3 +75,19 @@ def padded_matrix(lists: pa.Array | pa.ChunkedArray, width: int | None = None, f
     matrix = np.full((len(sizes), sizes.max(initial=0) if width is None else width), fill, values.dtype)
     matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
     return matrix
+
+
+def _releasing_memory(batches: Iterator) -> Iterator:
+    """Hand freed memory back to the system when a task starts and when it ends.
+
+    Spark reuses its Python workers, and their allocators would each keep the most they ever held.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    release()
+    yield from batches
+    release()

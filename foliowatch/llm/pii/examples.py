@@ -18,6 +18,7 @@ from foliowatch.llm.common.batches import as_text, map_chunks
 from foliowatch.llm.common.learning import bounded_sample
 from foliowatch.llm.pii.patterns import KINDS, Span, pattern_spans
 from foliowatch.llm.pii.spans import SPANS_TYPE, spans_array
+from foliowatch.scratch import materialize
 
 # What the tagger finds has passed no checksum, and is named apart from what the patterns find.
 LEARNED_KINDS = tuple(f"{kind}_like" for kind in KINDS)
@@ -103,7 +104,8 @@ def labelled_passages(docs: DataFrame, max_passages: int = 3000) -> DataFrame:
     )
     seeded = F.concat_ws(" ", "draw", "passage")
     examples = map_chunks(_examples, seeded, f"struct<text: string, spans: {SPANS_TYPE}>")
-    return bounded_sample(offered, max_passages, "draw").select(examples.alias("example")).select("example.*")
+    sample = materialize(bounded_sample(offered, max_passages, "draw"), "passages")
+    return sample.select(examples.alias("example")).select("example.*")
 
 
 def _examples(seeded_passages: pa.Array) -> pa.Array:
