@@ -67,7 +67,9 @@ def _copied_items(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Data
     aligned = (
         salted_join(pairs, piece_words, ["piece"], spread_by=["passage"])
         .join(passages, "passage")
-        .select(*KEY, "piece", F.size("piece_words").alias("size"), alignment_score("piece_words", "words").alias("score"))
+        .select(
+            *KEY, "piece", F.size("piece_words").alias("size"), alignment_score("piece_words", "words").alias("score")
+        )
     )
 
     worth = F.col("score") / MATCH

@@ -27,7 +27,9 @@ UNSEEN = frozenset(
 )
 # Tags, ARIA roles, and words in classes and ids that declare something to surround the content.
 SURROUNDING_TAGS = frozenset("nav header footer aside form dialog menu".split())
-SURROUNDING_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert".split())
+SURROUNDING_ROLES = frozenset(
+    "navigation banner contentinfo complementary search form dialog alertdialog alert".split()
+)
 SURROUNDING_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "

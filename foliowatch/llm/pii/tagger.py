@@ -139,7 +139,9 @@ def _training_windows(labelled: DataFrame, kinds: Sequence[str]) -> DataFrame:
                     marks[span["start"] : span["end"]] = 1 + kinds.index(span["kind"])
                 symbols.extend(_windows(_symbols(row["text"])))
                 tags.extend(_windows(marks))
-            yield pa.record_batch([pa.array(rows, pa.list_(pa.int8())) for rows in (symbols, tags)], ["symbols", "tags"])
+            yield pa.record_batch(
+                [pa.array(rows, pa.list_(pa.int8())) for rows in (symbols, tags)], ["symbols", "tags"]
+            )
 
     usable = F.filter("spans", lambda span: span["kind"].isin(*kinds) & span["start"].between(0, span["end"]))
     rows = labelled.select(as_text("text").alias("text"), usable.alias("spans"))

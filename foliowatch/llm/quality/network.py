@@ -46,7 +46,9 @@ class Network:
         }
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, hidden: int = 32, steps: int = 1500, seed: int = 0) -> Network:
+def fit_network(
+    features: np.ndarray, labels: np.ndarray, hidden: int = 32, steps: int = 1500, seed: int = 0
+) -> Network:
     """Fit the weights on four fifths of the rows and the temperature on the rest. No rows give 0.5 everywhere."""
     random, width = np.random.default_rng(seed), features.shape[1]
     weights = {
@@ -65,7 +67,9 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden: int = 32, step
         return network.gradients(features[batch], labels[batch])
 
     descend(weights, gradients, steps, rate=0.005)
-    return replace(network, temperature=best_temperature(network.layers(features[calibration])[-1], labels[calibration]))
+    return replace(
+        network, temperature=best_temperature(network.layers(features[calibration])[-1], labels[calibration])
+    )
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:

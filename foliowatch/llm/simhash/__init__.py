@@ -56,7 +56,9 @@ def _grouped(docs: DataFrame, nearness: Nearness) -> DataFrame:
         rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies")), "distinct"
     )
     links = materialize(near_links(distinct, nearness.max_distance, nearness.cell_rows), "links")
-    linked = materialize(connected_components(links).toDF("fingerprint", "component").join(distinct, "fingerprint"), "linked")
+    linked = materialize(
+        connected_components(links).toDF("fingerprint", "component").join(distinct, "fingerprint"), "linked"
+    )
     named = with_group_value(linked, ["component"], ["fingerprint"], F.min, "least_id", "component_id")
     groups = distinct.join(named.drop("least_id", "copies"), "fingerprint", "left").select(
         "fingerprint",

@@ -26,7 +26,9 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Return the distinct pairs of hosts ``src`` and ``dst`` such that a page of one links to the other."""
     anchors = F.regexp_extract_all("html", F.lit(ANCHOR), 0)
     outward = F.filter(anchors, lambda anchor: anchor.contains("//") & ~anchor.rlike(UNENDORSED))
-    targets = F.array_distinct(F.transform(outward, lambda anchor: lower_ascii(F.regexp_extract(anchor, LINKED_HOST, 1))))
+    targets = F.array_distinct(
+        F.transform(outward, lambda anchor: lower_ascii(F.regexp_extract(anchor, LINKED_HOST, 1)))
+    )
     links = pages.select(url_host("url").alias("src"), F.explode(targets).alias("dst"))
     return links.where("src != dst AND src != '' AND dst != ''").distinct()
 

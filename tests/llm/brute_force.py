@@ -46,7 +46,9 @@ def unigram_tokenizer(vocabulary: UnigramVocabulary) -> Tokenizer:
     return tokenizer
 
 
-def best_products(rows: Sequence[tuple[int, list[int]]], queries: Sequence[tuple[int, list[int]]], k: int) -> list[tuple]:
+def best_products(
+    rows: Sequence[tuple[int, list[int]]], queries: Sequence[tuple[int, list[int]]], k: int
+) -> list[tuple]:
     """Query id, rank, row id and score, from all pairs."""
     found = []
     for query_id, query in queries:
@@ -91,7 +93,9 @@ def least_linked(fingerprints: dict[int, int], max_distance: int) -> dict[int, i
         least.setdefault(start, start)
         while frontier:
             own = fingerprints[frontier.pop()]
-            close = [i for i, other in fingerprints.items() if i not in least and (own ^ other).bit_count() <= max_distance]
+            close = [
+                i for i, other in fingerprints.items() if i not in least and (own ^ other).bit_count() <= max_distance
+            ]
             least.update(dict.fromkeys(close, start))
             frontier += close
     return least

@@ -51,7 +51,9 @@ def test_seeds_lose_no_copy_that_aligning_all_pairs_finds(spark, as_if_large):
 
 
 def test_odd_rows_on_both_sides(spark):
-    items = [(1, ITEM), (1, ITEM), (2, ITEM), (None, LONG_ITEM), (3, None), (4, ""), (5, "the of and"), (6, "the " * 30)]
+    items = [
+        (1, ITEM), (1, ITEM), (2, ITEM), (None, LONG_ITEM), (3, None), (4, ""), (5, "the of and"), (6, "the " * 30)
+    ]
     rows = [
         (1, f"{prose('longest', 60_000)} {ITEM}"),
         (2, within(2, " ".join(LONG_ITEM.split()[-70:]))),

@@ -33,7 +33,9 @@ def page(layout, number):
     extras = [prose(f"heading {number}", 3), prose(f"point {number}", 5)] * (number % 2)
     html = LAYOUTS[layout].format(
         title=title,
-        body="".join(f"<p>{text}</p>" for text in paragraphs) + ("<h2>{}</h2><ul><li>{}</ul>" * (number % 2)).format(*extras),
+        body="".join(f"<p>{text}</p>" for text in paragraphs) + (
+            "<h2>{}</h2><ul><li>{}</ul>" * (number % 2)
+        ).format(*extras),
         links="".join(f'<a href="/{word}">{word}</a> ' for word in prose(f"menu {number}", 8).split()),
         teaser=prose(f"teaser {number}", 15),
         comment=prose(f"comment {number}", 90),
@@ -72,7 +74,9 @@ def test_a_page_alone_or_among_its_copies_keeps_its_article(layout, copies):
 
 
 def test_a_line_that_some_articles_share_stays():
-    texts = [["Same start." if number % 2 else prose(-number, 3), prose(number, 30), "Same line."[: 10 * (number % 2)]] for number in range(12)]
+    texts = [
+        ["Same start." if number % 2 else prose(-number, 3), prose(number, 30), "Same line."[: 10 * (number % 2)]] for number in range(12)
+    ]
     htmls = ["<article><h1>{}</h1><p>{}<p>{}</article>".format(*parts) for parts in texts]
     assert articles(htmls) == ["\n\n".join(filter(None, parts)) for parts in texts]
 
@@ -95,7 +99,9 @@ def test_markup(html, text):
 
 
 @settings(max_examples=300, database=None, deadline=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <li> <td> <b> </b> <nav> < <! &#0 x y".split())), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <li> <td> <b> </b> <nav> < <! &#0 x y".split())), min_size=1)
+)
 def test_tag_soup_never_fails(soups):
     assert len(articles(["".join(soup) for soup in soups])) == len(soups)
 

@@ -62,7 +62,9 @@ def test_groups_waste_at_most_a_sequence_each_and_misfits_get_no_place(spark, as
     rows = table(spark, {"length": pa.int64()}, [(length,) for length in [*lengths, None, 0, 101]])
     packed = pack_pieces(with_clashing_columns(rows), 100, group_pieces=800)
     assert count_gapless_sequences(packed.where("offset IS NOT NULL"), 100) <= math.ceil(sum(lengths) / 100) + 4
-    assert collect(packed.where("sequence_id IS NULL"), "length", "serial") == [(0, "extra"), (101, "extra"), (None, "extra")]
+    assert collect(
+        packed.where("sequence_id IS NULL"), "length", "serial"
+    ) == [(0, "extra"), (101, "extra"), (None, "extra")]
     assert packed.count() == len(lengths) + 3
 
 

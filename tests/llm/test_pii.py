@@ -102,7 +102,9 @@ def test_tagger_learns_any_kind_from_labelled_spans(spark):
 def test_odd_rows_and_the_end_of_a_long_text(spark, tagger):
     long = prose("longest", 60_000) + " 😀 ada@mail.example"
     found = find_personal_data(documents(spark, [*odd_rows(), (1, long)]), tagger)
-    expected = [(doc_id, [], "extra") for doc_id, _ in odd_rows()] + [(1, [("email", len(long) - 16, len(long))], "extra")]
+    expected = [(doc_id, [], "extra") for doc_id, _ in odd_rows()] + [
+        (1, [("email", len(long) - 16, len(long))], "extra")
+    ]
     assert collect(found, "doc_id", "spans", "`a.b`") == ordered(expected)
 
 

@@ -27,7 +27,9 @@ def patchwork(seed, source_length, longest_patch):
     chance = random.Random(seed)
     source = "".join(chance.choices("abé", k=source_length))
     starts = ([chance.randrange(source_length) for _ in range(chance.randrange(6))] for _ in range(40))
-    return list(enumerate("".join(source[at : at + chance.randint(1, longest_patch)] for at in some) for some in starts))
+    return list(
+        enumerate("".join(source[at : at + chance.randint(1, longest_patch)] for at in some) for some in starts)
+    )
 
 
 def test_odd_rows_and_passages_around_the_threshold(spark):

@@ -61,7 +61,9 @@ def test_pivots_discard_nearly_all_distant_pairs():
 
 def test_one_row_of_each_group_stays(spark):
     stay = [(1, ORIGINAL), (3, prose(3, 50)), (4, prose(4, 50)), (4, prose(5, 50)), (5, None), (None, prose(6, 50))]
-    go = [(2, ORIGINAL + " more"), (None, ORIGINAL), (3, prose(3, 50)), (6, ""), *((10 + i, ORIGINAL) for i in range(30))]
+    go = [
+        (2, ORIGINAL + " more"), (None, ORIGINAL), (3, prose(3, 50)), (6, ""), *((10 + i, ORIGINAL) for i in range(30))
+    ]
     docs = documents(spark, go + stay)
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
