@@ -69,7 +69,9 @@ def live(spark: SparkSession, args: Namespace) -> None:
         if args.reviews:
             start_review_matching(runner, deliveries.every, stream_folder(spark, args.reviews, "page_reviews"))
         if args.history:
-            start_newcomer_notices(runner, deliveries.every, spark.read.schema(PAGE_EVENTS.columns).parquet(args.history))
+            start_newcomer_notices(
+                runner, deliveries.every, spark.read.schema(PAGE_EVENTS.columns).parquet(args.history)
+            )
         for name in dict.fromkeys(args.also):
             FURTHER_JOBS[name](runner, deliveries.every if name in JOBS_WITHOUT_WINDOWS else deliveries.credible)
 

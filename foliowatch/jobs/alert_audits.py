@@ -56,14 +56,20 @@ def issued_per_check(workspace: Workspace, alerts: Sequence[AlertStream], check_
 
     def issued(alert: AlertStream) -> DataFrame:
         if alert.rule:
-            rows = read_provisional(workspace, alert).withColumn("batch_start", shift_time("alert_time", -check_seconds))
-            is_repeat = F.row_number().over(Window.partitionBy("window_start", *alert.rule.keys).orderBy("alert_time")) > 1
+            rows = read_provisional(workspace, alert).withColumn(
+                "batch_start", shift_time("alert_time", -check_seconds)
+            )
+            is_repeat = F.row_number().over(
+                Window.partitionBy("window_start", *alert.rule.keys).orderBy("alert_time")
+            ) > 1
         else:
             rows, is_repeat = arrivals.join(alert.read(workspace), "arrival_seq", "left_semi"), F.lit(False)
         return rows.select("batch_start", F.lit(alert.kind), is_repeat)
 
     kinds = F.explode(F.lit([alert.kind for alert in alerts])).alias("alert_kind")
-    blanks = arrivals.select("batch_start").distinct().select("*", kinds, F.lit(None).cast("boolean").alias("is_repeat"))
+    blanks = arrivals.select("batch_start").distinct().select(
+        "*", kinds, F.lit(None).cast("boolean").alias("is_repeat")
+    )
     return (
         reduce(DataFrame.union, map(issued, alerts), blanks)
         .groupBy("batch_start", "alert_kind")
@@ -126,7 +132,9 @@ def _title_alerts(deliveries: DataFrame, settings: AlertSettings) -> DataFrame:
         return F.struct(F.lit(name).alias("alert_name"), word.alias("word"))
 
     title, no_word, words = F.col("page_title"), F.lit(None).cast("string"), settings.keywords
-    tests = {"spam_low_alerts": settings.titles.odd_length(title), "spam_medium_alerts": settings.titles.advertises(title)}
+    tests = {
+        "spam_low_alerts": settings.titles.odd_length(title), "spam_medium_alerts": settings.titles.advertises(title)
+    }
     signs = F.concat(
         F.array_compact(F.array(*(F.when(test, sign(name, no_word)) for name, test in tests.items()))),
         F.transform(title_words(title), lambda word: sign("keyword_burst_alerts", word)),
@@ -134,7 +142,9 @@ def _title_alerts(deliveries: DataFrame, settings: AlertSettings) -> DataFrame:
     is_flag, count = F.col("word").isNull(), F.col("count")
     return (
         deliveries.select(floor_time("dt", keywords.BURST_SECONDS).alias("start"), F.inline(signs))
-        .where(is_flag | F.col("start").isNotNull() & is_keyword(F.col("word"), words.stop_words, words.min_word_length))
+        .where(
+            is_flag | F.col("start").isNotNull() & is_keyword(F.col("word"), words.stop_words, words.min_word_length)
+        )
         .groupBy("start", "alert_name", "word")
         .count()
         .where(is_flag | (count >= settings.thresholds.min_keyword_occurrences))

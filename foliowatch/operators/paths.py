@@ -102,4 +102,6 @@ def _relax(edges: pa.Table, labels: pa.Table) -> pa.Table:
     improved = np.flatnonzero(best < given)
     distances, ranks = np.divmod(best[improved], len(sources))
     part = np.full(len(improved), edges["part"][0].as_py())
-    return pa.table([nodes.take(improved), sources.take(ranks), distances, part], ["node", "source", "distance", "found_in"])
+    return pa.table(
+        [nodes.take(improved), sources.take(ranks), distances, part], ["node", "source", "distance", "found_in"]
+    )

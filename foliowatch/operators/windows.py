@@ -58,7 +58,9 @@ class WindowRule:
 
     def spread(self, panes: DataFrame) -> DataFrame:
         """Copy each pane into every ``window`` that covers it."""
-        return panes.withColumn("window", F.window("pane", f"{self.window_seconds} seconds", f"{self.pane_seconds} seconds"))
+        return panes.withColumn(
+            "window", F.window("pane", f"{self.window_seconds} seconds", f"{self.pane_seconds} seconds")
+        )
 
     def in_time(self, panes: DataFrame, allowance_seconds: int) -> DataFrame:
         """Keep the partial rows that still count somewhere, going by their ``clock``."""
@@ -74,7 +76,9 @@ class WindowRule:
         if self.compares_panes:
             pane_so_far = _so_far("pane", *self.keys)
             busiest = F.struct(*(value.alias(name) for name, value in _running(measures, pane_so_far).items()))
-            panes = panes.withColumns({"busiest": busiest, "panes": (F.row_number().over(pane_so_far) == 1).cast("int")})
+            panes = panes.withColumns(
+                {"busiest": busiest, "panes": (F.row_number().over(pane_so_far) == 1).cast("int")}
+            )
             measures = {**measures, "busiest": MAX, "panes": SUM}
         counted = self.spread(panes).where(_is_ahead_of_clock("window.end", allowance_seconds))
         changes = _merged(counted, ["window", *self.keys, "check"], measures)

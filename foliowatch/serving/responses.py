@@ -50,7 +50,9 @@ def responses(workspace: Workspace, requests: DataFrame) -> DataFrame:
 def _page_lists(rows: DataFrame) -> DataFrame:
     ids = F.sort_array(F.collect_list(F.struct("row_no", "page_id")))["page_id"]
     count = F.count("*")
-    return rows.groupBy("request_id").agg(count.alias("result_count"), ids.alias("page_ids"), count.alias("pages_covered"))
+    return rows.groupBy("request_id").agg(
+        count.alias("result_count"), ids.alias("page_ids"), count.alias("pages_covered")
+    )
 
 
 def _totals(rows: DataFrame, pages: str, by: str = "request_id") -> DataFrame:

@@ -30,7 +30,9 @@ class TableStore:
 
     def upsert(self, rows: DataFrame, layout: TableLayout) -> None:
         """Write rows, one per key, to a table. Of those marked ``removed`` only the key stays."""
-        kept = (name if name in layout.keys else F.when(~F.col("removed"), F.col(name)).alias(name) for name in layout.names)
+        kept = (
+            name if name in layout.keys else F.when(~F.col("removed"), F.col(name)).alias(name) for name in layout.names
+        )
         writer = rows.select(*kept, "removed").write.format(self.connector)
         writer.options(**self._options(layout)).mode("append").save()
 

@@ -45,7 +45,7 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Turn messages into deliveries: ``arrival_seq``, ``arrived_at``, the seven event fields and any ``arrival_tick``."""
+    """Turn messages into deliveries: ``arrival_seq``, ``arrived_at``, the event fields and any ``arrival_tick``."""
     ticks = [name for name in messages.columns if name in ARRIVAL_ORDER]
     return inspect_messages(messages).select(
         F.col("message_seq").alias("arrival_seq"), F.col("appended_at").alias("arrived_at"), *EVENT_FIELDS, *ticks

@@ -66,7 +66,9 @@ def start_delivery_log(runner: StreamRunner, messages: DataFrame) -> DataFrame:
     return runner.workspace.spark.readStream.schema(parsed.schema).parquet(log)
 
 
-def start_time_guard(runner: StreamRunner, deliveries: DataFrame, max_lead_seconds: int = MAX_LEAD_SECONDS) -> DataFrame:
+def start_time_guard(
+    runner: StreamRunner, deliveries: DataFrame, max_lead_seconds: int = MAX_LEAD_SECONDS
+) -> DataFrame:
     """Write the deliveries dated too far ahead of their arrival, unchanged, to a folder; return the others.
 
     One such event would move a watermark so far that all others were late. Only outputs with windows

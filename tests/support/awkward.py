@@ -67,7 +67,9 @@ def awkward_tables(seed: int = 1) -> dict[str, Rows]:
 def _ancient_deliveries() -> Rows:
     """The first arrivals: enough events from the last hour of 1969 to raise every kind of windowed alert."""
     last_hour = datetime(1969, 12, 31, 23, tzinfo=UTC)
-    pages = [(minute, "Old", False) for minute in (5, 15, 25, 35)] + [(59, "Old", False)] * 14 + [(59, "Moon", True)] * 70
+    pages = [
+        (minute, "Old", False) for minute in (5, 15, 25, 35)
+    ] + [(59, "Old", False)] * 14 + [(59, "Moon", True)] * 70
     return [
         page(last_hour + timedelta(minutes=minute, seconds=number / 2), user_is_bot=flag, page_title=title)
         | {"user_name": "elder", "domain": "old.example", "page_id": page_id(5000 + number)}

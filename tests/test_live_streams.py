@@ -98,7 +98,9 @@ def test_trends_reach_back_over_days_and_are_corrected_by_late_rows(run, workspa
 def test_provisional_alerts_come_while_their_windows_are_open(spark, run, workspace):
     quiet = [page(at(minute)) for minute in (0, 5, 10)]
     busy = [page(at(15), page_title="Storm", user_is_bot=flag) for flag in [True] * 51 + [False] * 11]
-    run(lambda runner, rows: start_alerts(runner, Deliveries(rows, rows), alerts.all_alerts()), [*quiet, *busy, page(at(16))])
+    run(
+        lambda runner, rows: start_alerts(runner, Deliveries(rows, rows), alerts.all_alerts()), [*quiet, *busy, page(at(16))]
+    )
     topics = [workspace.topics.path(topic) for topic in (alerts.NEWS_TOPIC, alerts.BOT_TOPIC, alerts.SPAM_TOPIC)]
     messages = [(row.producer, json.loads(row.value)) for path in topics for row in spark.read.text(path).collect()]
     windowed = {f"provisional_{alert.name}" for alert in alerts.all_alerts() if alert.rule}
@@ -244,7 +246,9 @@ def test_a_backlog_that_crashed_before_closing_its_windows_closes_them_in_the_ne
         closed = []
         with StreamRunner(workspace, Mode.BACKLOG) as runner:
             events = stream_folder(spark, str(tmp_path / "input"), "page_creations")
-            minutes = true_times(bot_minutes(runner.with_closing_windows("minutes", events, "1 minute")), "window_start")
+            minutes = true_times(
+                bot_minutes(runner.with_closing_windows("minutes", events, "1 minute")), "window_start"
+            )
             runner.to_writer("minutes", minutes, lambda batch, batch_id: closed.extend(rows_of(batch, "window_start")))
         return closed
 
@@ -265,4 +269,6 @@ def test_closed_windows_are_never_reopened_silently(run):
 @pytest.mark.parametrize("mode", [Mode.BACKLOG, Mode.CATCH_UP])
 def test_events_from_before_1970_count(run, workspace, mode):
     run(tables.start_bot_metrics, [page(), page(NOON.replace(year=1904))], mode)
-    assert rows_of(workspace.table(schemas.BOT_ACTIVITY_METRICS).read(), "window_start")[0] == (NOON.replace(year=1904),)
+    assert rows_of(
+        workspace.table(schemas.BOT_ACTIVITY_METRICS).read(), "window_start"
+    )[0] == (NOON.replace(year=1904),)
