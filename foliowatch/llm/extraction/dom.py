@@ -179,8 +179,13 @@ class _TreeBuilder(HTMLParser):
         wraps_page = "main" in inner or {"h1", "article"} <= inner or (ended.tag == "form" and "h1" in inner)
         if wraps_page:
             return [ended.node]
-        heads_article = ended.tag == "header" and any(outer.tag in ("article", "main") for outer in self._open)
-        return [node for node in ended.node.walk() if heads_article and node.tag in ("h1", "h2", "h3")]
+        headings = self._article_headings() if ended.tag == "header" else ()
+        return [node for node in ended.node.walk() if node.tag in headings]
+
+    def _article_headings(self) -> tuple[str, ...]:
+        """The headings of the header just ending that may be the article's. One at the top is the site's."""
+        around = {outer.tag for outer in self._open[1:-1]}
+        return ("h1", "h2", "h3") if around & {"article", "main"} else ("h1",) if around else ()
 
 
 def _label(tag: str, attributes: dict[str, str]) -> str:

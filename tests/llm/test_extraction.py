@@ -23,6 +23,8 @@ LAYOUTS = {
     "bare": "<div>{links}</div>{optional}<div><h1>{title}</h1>{body}</div><div><p>{notice}</p></div>",
     "headline apart": """<div class="a">{notice}</div><div class="b"><h1>{title}</h1></div><div class="c">{body}</div>
         <div class="d">{teaser}</div>""",
+    "nested headers": """<div><header><h1>The Site</h1>{links}</header><div class="post"><header><h1>{title}</h1>
+        <p>{teaser}</p></header><div class="text">{body}</div></div><div>{notice}</div></div>""",
     "table": "<table><tr><td>{links}<td><h1>{title}</h1>{body}<td>{teaser}<tr><td>{notice}</table>",
 }
 
