@@ -6,16 +6,15 @@ with TrustRank"), and distrust against them (Krishnan and Raj, "Web Spam Detecti
 
 from __future__ import annotations
 
-import functools
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.llm.urls.rules import lower_ascii, url_host
 from foliowatch.operators.joins import skew_join
-from foliowatch.scratch import materialize
+from foliowatch.scratch import Steps, materialize
 
 TRUST, DISTRUST = "trust", "distrust"
+NODE = ["signal", "host"]
 ANCHOR = r"(?i)<a\s[^<>]*+"
 LINKED_HOST = r"""(?i)\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s]+)"""
 # Links that their page declines to vouch for.
@@ -33,35 +32,43 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("src != dst AND src != '' AND dst != ''").distinct()
 
 
-def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, max_steps: int = 20, tolerance: float = 1e-3
-) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Return ``host``, ``trust`` and ``distrust`` for the hosts that rows of ``host`` and ``signal`` reach.
 
     Each seed starts with a mass of 1, so that scores don't shrink as the graph grows. In every step a
     host keeps ``1 - damping`` of what reaches it and splits the rest evenly among its neighbours; with no
     neighbours the rest is lost. Both signals move in the same jobs, until no host has more than
-    ``tolerance`` left to pass on. Every step is written out, so a lost executor costs one step.
+    ``tolerance`` left to pass on. The moving mass shrinks geometrically, so the number of steps grows with
+    the logarithm of the number of seeds. Every step is written out, so a lost executor costs one step.
     """
-    node = ["signal", "host"]
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("damping must be at least 0 and below 1, and tolerance positive")
     directions = F.array(
         F.struct(F.lit(TRUST).alias("signal"), F.col("src").alias("host"), F.col("dst").alias("neighbour")),
         F.struct(F.lit(DISTRUST).alias("signal"), F.col("dst").alias("host"), F.col("src").alias("neighbour")),
     )
     arcs = materialize(links.select(F.inline(directions)), "arcs")
-    degrees = materialize(arcs.groupBy(*node).agg(F.count("*").alias("degree")), "degrees")
-
-    def wave(arrived: DataFrame) -> DataFrame:
-        return materialize(arrived.join(degrees, node, "left"), "wave")
-
-    waves = [wave(seeds.select(*node).distinct().withColumn("mass", F.lit(1.0)))]
-    for _ in range(max_steps):
-        senders = waves[-1].where(F.col("degree").isNotNull())
-        if senders.where(F.col("mass") > tolerance).isEmpty():
-            break
-        sent = skew_join(arcs, senders, node, "degree").groupBy("signal", F.col("neighbour").alias("host"))
-        waves.append(wave(sent.agg(F.sum(damping * F.col("mass") / F.col("degree")).alias("mass"))))
-
-    kept = ((1 - damping) * F.sum(F.when(F.col("signal") == name, F.col("mass"))) for name in (TRUST, DISTRUST))
-    scores = functools.reduce(DataFrame.unionByName, waves).groupBy("host").agg(*map(F.zeroifnull, kept))
-    return scores.toDF("host", TRUST, DISTRUST)
+    unreached = arcs.groupBy(*NODE).agg(F.count("*").alias("degree"), F.lit(0.0).alias("reached"))
+
+    steps = Steps(links.sparkSession, "propagation")
+    nodes = steps.advance(_receive(unreached, seeds.select(*NODE).distinct().withColumn("mass", F.lit(1.0))))
+    while not nodes.where(F.col("degree").isNotNull() & (F.col("mass") > tolerance)).isEmpty():
+        nodes = steps.advance(_receive(nodes, _send(nodes, arcs, damping)))
+
+    def kept(signal: str) -> Column:
+        return F.zeroifnull((1 - damping) * F.sum(F.when(F.col("signal") == signal, F.col("reached")))).alias(signal)
+
+    return nodes.where("reached > 0").groupBy("host").agg(kept(TRUST), kept(DISTRUST))
+
+
+def _send(nodes: DataFrame, arcs: DataFrame, damping: float) -> DataFrame:
+    """The ``mass`` that each arc carries to its neighbour."""
+    share = (damping * F.col("mass") / F.col("degree")).alias("mass")
+    senders = nodes.dropna(subset=["degree", "mass"]).select(*NODE, "degree", share)
+    return skew_join(arcs, senders, NODE, "degree").select("signal", F.col("neighbour").alias("host"), "mass")
+
+
+def _receive(nodes: DataFrame, sent: DataFrame) -> DataFrame:
+    """Each node's ``degree``, the ``mass`` that it has just got, and all that has ``reached`` it so far."""
+    entries = nodes.drop("mass").unionByName(sent.withColumn("reached", F.col("mass")), allowMissingColumns=True)
+    return entries.groupBy(*NODE).agg(*(F.sum(name).alias(name) for name in ("degree", "mass", "reached")))

@@ -61,6 +61,22 @@ def test_scores_solve_the_pagerank_equations(spark, as_if_large):
         assert found.get(host, (0, 0)) == pytest.approx((trust[host], distrust[host]), abs=0.01)
 
 
+def test_the_mass_of_many_seeds_reaches_the_end_of_a_long_chain(spark):
+    casinos, chain = [f"casino{number}" for number in range(40)], [f"h{number}" for number in range(22)]
+    links = {*((chain[0], casino) for casino in casinos), *zip(chain[1:], chain)}
+    given = seeds(spark, [(casino, "distrust") for casino in casinos])
+    scores = propagate(table(spark, {"src": pa.string(), "dst": pa.string()}, links), given)
+    expected = personalised_rank(casinos + chain, {(dst, src) for src, dst in links}, set(casinos))
+    assert dict(collect(scores, "host", "distrust")) == pytest.approx(expected)
+    assert expected[chain[-1]] > UrlPolicy.min_distrust
+
+
+@pytest.mark.parametrize("options", [{"damping": 1.0}, {"tolerance": 0.0}])
+def test_settings_that_would_never_settle_are_refused(spark, options):
+    with pytest.raises(ValueError):
+        propagate(host_links(pages(spark, [])), seeds(spark, []), **options)
+
+
 def test_distrust_spreads_against_links_unless_trust_outweighs_it(spark):
     targets = {
         "casino.example": ["victim.example"],
