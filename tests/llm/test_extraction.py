@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foliowatch.llm.extraction import extract_articles
+from foliowatch.llm.extraction import dom, extract_articles
 from foliowatch.llm.extraction.dom import parse
 from foliowatch.llm.extraction.wrapper import Wrapper
+from tests.llm.brute_force import article_element_text
 from tests.llm.made_up import collect, ordered, prose, table, with_clashing_columns
 
 NOTICE = "We store small files on your device to remember you, and by reading on you agree to all of that. " * 4
+SOUP_PARTS = "<p> </p> <div> </div> <h1> <li> <td> <b> </b> <nav> < <! &#0 x y".split()
 LAYOUTS = {
     "semantic": """<header><h1>The Site</h1></header><nav>{links}</nav><main><article><header><h1>{title}</h1>
-        <p>by {teaser}</p></header>{body}<div class="ad-slot">{teaser}</div><section id="comments"><p>{comment}</section>
-        </article></main><aside>{teaser}</aside><form><label>Mail</label></form><footer>{notice}</footer>""",
+        <p>by {teaser}</p></header>{body}<div class="ad-slot">{teaser}</div>
+        <section id="comments"><p>{comment}</section></article></main>
+        <aside>{teaser}</aside><form><label>Mail</label></form><footer>{notice}</footer>""",
     "unnamed classes": """<div class="k1">{links}</div><div class="q">{notice}</div><div class="w"><div class="x">
         <h1>{title}</h1>{body}<p>Tell your friends about us.</p><div class="t">{links}</div></div>
-        <div class="y"><h3>More</h3><p>{teaser}</p></div><div class="z"><div class="r"><p>{comment}</p></div></div></div>""",
+        <div class="y"><h3>More</h3><p>{teaser}</p></div>
+        <div class="z"><div class="r"><p>{comment}</p></div></div></div>""",
     "bare": "<div>{links}</div>{optional}<div><h1>{title}</h1>{body}</div><div><p>{notice}</p></div>",
     "headline apart": """<div class="a">{notice}</div><div class="b"><h1>{title}</h1></div><div class="c">{body}</div>
         <div class="d">{teaser}</div>""",
@@ -33,11 +40,10 @@ def page(layout, number):
     title = prose(f"title {number}", 6)
     paragraphs = [prose(f"{number} {index}", 45) for index in range(2 + number % 4)]
     extras = [prose(f"heading {number}", 3), prose(f"point {number}", 5)] * (number % 2)
+    section = "<h2>{}</h2><ul><li>{}</ul>".format(*extras) if extras else ""
     html = LAYOUTS[layout].format(
         title=title,
-        body="".join(f"<p>{text}</p>" for text in paragraphs) + (
-            "<h2>{}</h2><ul><li>{}</ul>" * (number % 2)
-        ).format(*extras),
+        body="".join(f"<p>{text}</p>" for text in paragraphs) + section,
         links="".join(f'<a href="/{word}">{word}</a> ' for word in prose(f"menu {number}", 8).split()),
         teaser=prose(f"teaser {number}", 15),
         comment=prose(f"comment {number}", 90),
@@ -63,6 +69,15 @@ def test_the_template_is_learned_and_removed(layout):
     assert articles(htmls) == list(expected)
 
 
+def test_the_wrapper_finds_the_sample_articles_with_menus_and_adverts_left_in_the_trees(data_dirs, monkeypatch):
+    monkeypatch.setattr(dom, "_surrounds", lambda tag, attributes: False)
+    sites = defaultdict(list)
+    for row in pq.read_table(f"{data_dirs['sample']}/pages.parquet").to_pylist():
+        sites[row["url"].split("/")[2].lower()].append(row["html"])
+    for htmls in sites.values():
+        assert articles(htmls) == list(map(article_element_text, htmls))
+
+
 def test_one_host_may_have_several_layouts():
     htmls, expected = zip(*(page(("semantic", "bare", "table")[number % 3], number) for number in range(30)))
     assert articles(htmls) == list(expected)
@@ -77,7 +92,8 @@ def test_a_page_alone_or_among_its_copies_keeps_its_article(layout, copies):
 
 def test_a_line_that_some_articles_share_stays():
     texts = [
-        ["Same start." if number % 2 else prose(-number, 3), prose(number, 30), "Same line."[: 10 * (number % 2)]] for number in range(12)
+        ["Same start." if number % 2 else prose(-number, 3), prose(number, 30), "Same line."[: 10 * (number % 2)]]
+        for number in range(12)
     ]
     htmls = ["<article><h1>{}</h1><p>{}<p>{}</article>".format(*parts) for parts in texts]
     assert articles(htmls) == ["\n\n".join(filter(None, parts)) for parts in texts]
@@ -101,9 +117,7 @@ def test_markup(html, text):
 
 
 @settings(max_examples=300, database=None, deadline=None, derandomize=True)
-@given(
-    st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <li> <td> <b> </b> <nav> < <! &#0 x y".split())), min_size=1)
-)
+@given(st.lists(st.lists(st.sampled_from(SOUP_PARTS)), min_size=1))
 def test_tag_soup_never_fails(soups):
     assert len(articles(["".join(soup) for soup in soups])) == len(soups)
 
