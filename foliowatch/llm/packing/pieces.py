@@ -107,9 +107,9 @@ class TextEncoder:
         """Words of letters take half the time as one text, and can be told apart if each has one end mark."""
         ids = self._encode_each([" ".join(words)]).values
         ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
-        return pa.ListArray.from_arrays(
-            np.append(0, ends), ids
-        ) if len(ends) == len(words) else self._encode_each(words)
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
 
 
 def _by_parts(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:

@@ -121,11 +121,8 @@ def _example(passage: str, chance: random.Random) -> tuple[str, list[Span]]:
         parts = [(kind, part)]
         if kind is None and part.isspace() and chance.random() < INSERT_SHARE:
             invented = chance.choice([*SPELLINGS, None])
-            before, value, after = (
-                _spell(
-                    chance.choice(spellings), words, chance
-                ) for spellings in (OPENINGS, SPELLINGS[invented], CLOSINGS)
-            )
+            choices = OPENINGS, SPELLINGS[invented], CLOSINGS
+            before, value, after = (_spell(chance.choice(spellings), words, chance) for spellings in choices)
             parts += [(None, before), (invented, value), (None, after)]
         for label, piece in parts:
             if label:
