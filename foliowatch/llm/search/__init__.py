@@ -3,6 +3,7 @@
 Rows are dealt into shards and queries into blocks, both of bounded size, and a task searches one
 shard's ball tree for one block. Shards are searched in waves that grow sixteenfold. Each wave starts
 from the kth scores that all earlier shards have reached, so its trees prune more and return little.
+Rows are dealt by position, so copies spread over all shards like any other rows.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliowatch.llm.common.batches import padded_matrix
-from foliowatch.llm.search.ball_tree import LOWEST, BallTree, Leaders
+from foliowatch.llm.search.ball_tree import LOWEST, BallTree, Leaders, contenders
 from foliowatch.scratch import Steps, materialize
 from foliowatch.session import empty_frame, shuffle_partitions
 
 WAVE_GROWTH = 16
+# The components of a shard or of a block, 32 MB. The wider the vectors, the fewer a task gets.
+MAX_COMPONENTS = 1 << 22
 HITS = "query_id long, vec_id long, score long"
 
 
@@ -34,7 +37,7 @@ def quantize(embedding: Column | str, scale: float) -> Column:
 
 
 def top_inner_products(
-    rows: DataFrame, queries: DataFrame, k: int, shard_rows: int = 16_384, block_queries: int = 16_384
+    rows: DataFrame, queries: DataFrame, k: int, shard_rows: int = 65_536, block_queries: int = 65_536
 ) -> DataFrame:
     """Return ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best rows.
 
@@ -42,13 +45,13 @@ def top_inner_products(
     go to the smaller id, and a query never finds rows with its own id. Rows with a null id, vector or
     component take no part. Short vectors are filled with zeros, and scores beyond 64 bits saturate.
     Repeated rows each take a rank; of queries with one id, that with the greatest vector is asked.
+    ``shard_rows`` and ``block_queries`` bound a task's share, and affect only the cost.
     """
-    rows = _usable(rows)
-    queries = materialize(_usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector")), "queries")
-    shards = max(1, math.ceil(rows.count() / shard_rows))
-    blocks = max(1, math.ceil(queries.count() / block_queries))
-    rows = rows.withColumn("shard", _dealt_into(shards))
-    queries = queries.withColumn("block", _dealt_into(blocks)).withColumnRenamed("vec_id", "query_id")
+    if k < 1:
+        raise ValueError("k must be positive")
+    asked = _usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.max("vector").alias("vector"))
+    queries, blocks = _deal(asked, "block", block_queries, min_parts=1)
+    rows, shards = _deal(_usable(rows), "shard", shard_rows, rows.sparkSession.sparkContext.defaultParallelism)
 
     steps, best, searched = Steps(rows.sparkSession, "neighbours"), _best(empty_frame(rows.sparkSession, HITS), k), 0
     while searched < shards:
@@ -68,8 +71,15 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(whole).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
 
 
-def _dealt_into(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int")
+def _deal(vectors: DataFrame, name: str, part_rows: int, min_parts: int) -> tuple[DataFrame, int]:
+    """Store vectors and give each a part in the column ``name``. Returns them and the number of parts."""
+    numbered = vectors.withColumns({"serial": F.monotonically_increasing_id(), "width": F.size("vector")})
+    stored = materialize(numbered, f"{name}s")
+    count, width = stored.agg(F.count("*"), F.max("width")).first()
+    fitting = max(1, min(part_rows, MAX_COMPONENTS // (width or 1)))
+    parts = max(min(min_parts, count), math.ceil(count / fitting), 1)
+    part = F.pmod(F.xxhash64("serial"), F.lit(parts)).cast("int")
+    return stored.select(*vectors.columns, part.alias(name)), parts
 
 
 def _each_of(numbers: range) -> Column:
@@ -87,7 +97,7 @@ def _search_tiles(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "vec_id", "score")})
         width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (shard, block))
         query_ids, leaders = block["query_id"].to_numpy(), Leaders(block["floor"].fill_null(LOWEST).to_numpy(), k)
-        tree = BallTree(shard["vec_id"].to_numpy(), padded_matrix(shard["vector"], width))
+        tree = BallTree(*contenders(shard["vec_id"].to_numpy(), padded_matrix(shard["vector"], width), k))
         tree.search(query_ids, padded_matrix(block["vector"], width), leaders)
         found = np.nonzero(~leaders.vacant)
         return pa.table({"query_id": query_ids[found[0]], "vec_id": leaders.ids[found], "score": leaders.scores[found]})

@@ -102,6 +102,20 @@ class BallTree:
         return Ball(rows, centre, distances.max(), tuple(map(self._ball, np.array_split(ordered, 2))))
 
 
+def contenders(ids: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and points without the copies that no query can have among its ``k`` best.
+
+    Equal points always tie, so no bound prunes them. But one id takes at most ``k`` ranks, and a query
+    bars only one id, so of what remains of a point's copies only the ``2 * k`` with the least ids count.
+    """
+    rows = np.column_stack([ids, points])
+    rows = rows[np.lexsort(rows.T)]
+    for first_column, places in ((0, k), (1, 2 * k)):
+        surplus = (rows[places:, first_column:] == rows[:-places, first_column:]).all(axis=1)
+        rows = np.delete(rows, np.flatnonzero(surplus) + places, axis=0)
+    return rows[:, 0], rows[:, 1:]
+
+
 def _saturated(scores: np.ndarray, estimates: np.ndarray) -> np.ndarray:
     """Put the nearest 64-bit number in place of scores that overflowed."""
     overflowed = np.abs(estimates - scores) > HIGHEST

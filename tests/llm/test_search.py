@@ -6,9 +6,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from foliowatch.llm import search as searching
 from foliowatch.llm.search import quantize, top_inner_products
-from foliowatch.llm.search.ball_tree import HIGHEST, LOWEST, BallTree, Leaders
+from foliowatch.llm.search.ball_tree import HIGHEST, LOWEST, BallTree, Leaders, contenders
 from tests.llm.brute_force import best_products
 from tests.llm.made_up import collect, table, with_clashing_columns
 
@@ -25,6 +27,42 @@ def test_many_shards_blocks_and_waves_with_ties_and_a_third_of_copies(spark, as_
     assert search(spark, rows, rows[::20], 5, shard_rows=40, block_queries=16) == best_products(rows, rows[::20], 5)
 
 
+@pytest.fixture
+def shard_sizes(monkeypatch):
+    """The number of rows in each shard that a test searches."""
+    sizes, search_tiles = [], searching._search_tiles
+
+    def counting(rows, queries, k):
+        sizes.extend(size for (size,) in collect(rows.groupBy("shard", "block").count(), "count"))
+        return search_tiles(rows, queries, k)
+
+    monkeypatch.setattr(searching, "_search_tiles", counting)
+    return sizes
+
+
+def test_a_row_repeated_in_a_third_of_the_table_spreads_over_the_shards(spark, shard_sizes):
+    rows = [*enumerate(np.random.default_rng(0).integers(-9, 9, (800, 3)).tolist()), *[(7, [9, 9, 9])] * 400]
+    assert search(spark, rows, rows[:800:50], 5, shard_rows=100) == best_products(rows, rows[:800:50], 5)
+    assert sum(shard_sizes) == len(rows) and max(shard_sizes) < 150
+
+
+def test_wide_vectors_make_smaller_shards(spark, shard_sizes, monkeypatch):
+    monkeypatch.setattr(searching, "MAX_COMPONENTS", 1000)
+    rows = list(enumerate(np.random.default_rng(0).integers(-9, 9, (400, 100)).tolist()))
+    assert search(spark, rows, rows[::50], 5) == best_products(rows, rows[::50], 5)
+    assert max(shard_sizes) < 30
+
+
+def test_surplus_copies_change_no_result():
+    chance = np.random.default_rng(0)
+    ids, points = chance.integers(12, size=600), chance.integers(-1, 2, (600, 2))
+    rows, kept = (list(zip(i.tolist(), p.tolist())) for i, p in [(ids, points), contenders(ids, points, 3)])
+    assert len(kept) == 9 * 2 * 3
+    for vector in np.unique(points, axis=0).tolist():
+        queries = [(query_id, vector) for query_id in range(13)]
+        assert best_products(kept, queries, 3) == best_products(rows, queries, 3)
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 2]), (2, [5]), (3, []), (4, [-1, -1, 7]), (4, [-1, -1, 7])]
     rows = [*usable, (5, None), (6, [9, None]), (None, [9, 9])]
