@@ -1,4 +1,4 @@
-"""Finding benchmark items in training documents, also where they were edited.
+"""Finding benchmark items in training documents, also where they were edited or reordered.
 
 Rare three-word seeds join passages to items, and a local alignment scores each such pair. Case,
 punctuation and spacing don't matter. The corpus is read twice, and only passages with a seed are
@@ -24,10 +24,10 @@ from foliowatch.scratch import materialize, self_contained
 class LeakRule:
     """When a passage is a copy of an item.
 
-    An alignment is worth its matching words, less half a word for each changed, added or missing one.
-    It must be worth ``share`` of the item's words, but at least ``min_words`` and at most
-    ``enough_words``. So items under ``min_words`` words match nothing. A seed is rare if its chance
-    to start at any one word is at most ``max_seed_chance``.
+    An alignment is worth its matching words, less half a word for each changed, added or missing one
+    and for each moved part of four words or more. It must be worth ``share`` of the item's words, but at
+    least ``min_words`` and at most ``enough_words``. So items under ``min_words`` words match nothing.
+    A seed is rare if its chance to start at any one word is at most ``max_seed_chance``.
     """
 
     share: float = 0.5

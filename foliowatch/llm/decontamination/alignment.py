@@ -1,7 +1,13 @@
-"""Smith-Waterman local alignment of word sequences, for many pairs at once."""
+"""Smith-Waterman local alignment of word sequences, for many pairs at once.
+
+One alignment can't follow clauses that were reordered. So the words of the best one are struck out and
+the rest aligned again, for as long as that finds parts worth counting (after Waterman and Eggert).
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -10,31 +16,68 @@ from pyspark.sql import functions as F
 from foliowatch.llm.common.batches import padded_matrix
 
 MATCH, MISMATCH, GAP = 2, -1, -1
+# A part that stands out of order must be worth four words, and costs as much as any other edit.
+MIN_PART, MOVE = 4 * MATCH, -1
+# Padding and struck words on the two sides. They match nothing.
+FIRST_BLANK, SECOND_BLANK = 0, 1
 PAIRS_AT_ONCE = 256
 
 
+class Alignments(NamedTuple):
+    """A score per pair, and on each side the start and the excluded end of the aligned words."""
+
+    scores: np.ndarray
+    first_spans: np.ndarray
+    second_spans: np.ndarray
+
+
 def alignment_score(first: Column | str, second: Column | str) -> Column:
-    """The best local alignment score of two arrays of word hashes. ``first`` should be the shorter."""
+    """The score of all aligned parts of two arrays of word hashes. ``first`` should be the shorter."""
 
     def scores(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        parts = (slice(at, at + PAIRS_AT_ONCE) for at in range(0, len(firsts), PAIRS_AT_ONCE))
-        pairs = ((padded_matrix(firsts[part], fill=0), padded_matrix(seconds[part], fill=1)) for part in parts)
-        return pa.array(np.concatenate([best_local_scores(*pair) for pair in pairs]))
+        def of_chunk(rows: slice) -> np.ndarray:
+            sides = padded_matrix(firsts[rows], fill=FIRST_BLANK), padded_matrix(seconds[rows], fill=SECOND_BLANK)
+            return scores_in_any_order(*sides)
+
+        chunks = (slice(at, at + PAIRS_AT_ONCE) for at in range(0, len(firsts), PAIRS_AT_ONCE))
+        return pa.array(np.concatenate(list(map(of_chunk, chunks))), pa.int32())
 
     return F.arrow_udf(scores, "int")(first, second)
 
 
-def best_local_scores(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+def scores_in_any_order(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """Per pair of rows, the best local alignment's score plus those of further parts. No word matches twice."""
+    pairs, found = np.arange(len(firsts)), best_local_alignments(firsts, seconds)
+    totals = found.scores.copy()
+    while (going := found.scores >= MIN_PART).any():
+        firsts = _struck(firsts, found.first_spans, FIRST_BLANK)[going]
+        seconds = _struck(seconds, found.second_spans, SECOND_BLANK)[going]
+        pairs, found = pairs[going], best_local_alignments(firsts, seconds)
+        totals[pairs] += np.where(found.scores >= MIN_PART, found.scores + MOVE, 0)
+    return totals
+
+
+def best_local_alignments(firsts: np.ndarray, seconds: np.ndarray) -> Alignments:
     """Align the rows of two matrices pair by pair, keeping one row of each score table.
 
-    As all gaps cost alike, the gaps along a row follow from a running maximum.
+    An entry is its score times the table's size, plus the number of the cell where its alignment starts,
+    which spares a traceback. As all gaps cost alike, the gaps along a row follow from a running maximum.
     """
-    ramp = -GAP * np.arange(seconds.shape[1] + 1, dtype=np.int32)
-    row = np.zeros((len(seconds), len(ramp)), np.int32)
-    best = np.zeros(len(seconds), np.int32)
-    for words in firsts.T:
-        diagonal = row[:, :-1] + np.where(seconds == words[:, None], np.int32(MATCH), np.int32(MISMATCH))
-        row[:, 1:] = np.maximum(diagonal, row[:, 1:] + GAP).clip(min=0)
-        row = np.maximum.accumulate(row + ramp, axis=1) - ramp
-        best = np.maximum(best, row.max(axis=1))
-    return best
+    width = seconds.shape[1] + 1
+    columns, unit = np.arange(width), (firsts.shape[1] + 1) * width
+    ramp, row = -GAP * unit * columns, np.tile(columns, (len(seconds), 1))
+    best, ends = np.zeros((2, len(seconds)), np.int64)
+    for line, words in enumerate(firsts.T, start=1):
+        diagonal = row[:, :-1] + np.where(seconds == words[:, None], MATCH * unit, MISMATCH * unit)
+        row[:, 1:] = np.maximum(diagonal, row[:, 1:] + GAP * unit)
+        row = np.maximum.accumulate(np.maximum(row, line * width + columns) + ramp, axis=1) - ramp
+        peaks = row.max(axis=1)
+        better = peaks > best
+        best[better], ends[better] = peaks[better], line * width + row[better].argmax(axis=1)
+    scores, starts = np.divmod(best, unit)
+    return Alignments(scores, *np.divmod(np.column_stack([starts, ends]), width))
+
+
+def _struck(words: np.ndarray, spans: np.ndarray, blank: int) -> np.ndarray:
+    places = np.arange(words.shape[1])
+    return np.where((spans[:, :1] <= places) & (places < spans[:, 1:]), blank, words)

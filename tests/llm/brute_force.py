@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import itertools
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -110,6 +111,21 @@ def local_alignment(first: Sequence, second: Sequence) -> int:
     return max(map(max, table))
 
 
+def aligned_parts(first: Sequence, second: Sequence) -> int:
+    """The best local alignment's score, plus that of each further one with at least 8, less 1 for its move."""
+    first, second, parts = list(first), list(second), []
+    while not parts or parts[-1] >= 8:
+        cells = {(i, j): (0, (i, j)) for i in range(len(first) + 1) for j in range(len(second) + 1)}
+        for (i, a), (j, b) in itertools.product(enumerate(first), enumerate(second)):
+            ways = (cells[i, j], 2 if a == b else -1), (cells[i, j + 1], -1), (cells[i + 1, j], -1)
+            cells[i + 1, j + 1] = max(cells[i + 1, j + 1], *((score + step, start) for (score, start), step in ways))
+        ends, (score, starts) = max(cells.items(), key=lambda cell: cell[1])
+        for words, start, end in zip((first, second), starts, ends):
+            words[start:end] = [object()] * (end - start)
+        parts.append(score)
+    return parts[0] + sum(score - 1 for score in parts[1:-1])
+
+
 def article_element_text(page: str) -> str:
     """The headline and paragraphs of a page's article element."""
     article = re.search("<article>(.*)</article>", page, re.DOTALL)

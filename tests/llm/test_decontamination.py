@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 
 from foliowatch.llm.decontamination import LeakRule, drop_leaking_documents, flag_leaks
-from foliowatch.llm.decontamination.alignment import best_local_scores
-from tests.llm.brute_force import local_alignment
+from foliowatch.llm.decontamination.alignment import best_local_alignments, scores_in_any_order
+from tests.llm.brute_force import aligned_parts, local_alignment
 from tests.llm.made_up import collect, documents, odd_rows, ordered, prose, table, with_clashing_columns
 
 ITEM, LONG_ITEM = prose("item", 40), prose("long item", 300)
@@ -24,7 +24,24 @@ def within(seed, passage):
 def test_alignment_equals_the_whole_table():
     chance = np.random.default_rng(0)
     firsts, seconds = chance.integers(4, size=(200, 9)), chance.integers(4, size=(200, 17))
-    assert best_local_scores(firsts, seconds).tolist() == list(map(local_alignment, firsts, seconds))
+    assert best_local_alignments(firsts, seconds).scores.tolist() == list(map(local_alignment, firsts, seconds))
+
+
+def test_further_parts_equal_those_of_whole_tables():
+    chance = np.random.default_rng(0)
+    firsts, seconds = chance.integers(2, 10, (100, 24)), chance.integers(2, 10, (100, 70))
+    scores = scores_in_any_order(firsts, seconds)
+    assert scores.tolist() == list(map(aligned_parts, firsts.tolist(), seconds.tolist()))
+    assert (scores > best_local_alignments(firsts, seconds).scores).sum() >= 5
+
+
+def test_reordered_clauses_add_up_but_no_word_counts_twice(spark):
+    clauses, refrain = [prose(f"clause {number}", 6) for number in range(3)], prose("refrain", 6)
+    items = [(1, " ".join(clauses)), (2, " ".join([refrain] * 4))]
+    passages = [" ".join(reversed(clauses)), " ".join([clauses[0]] * 9), refrain]
+    rows = [(doc_id, within(doc_id, passage)) for doc_id, passage in enumerate(passages)]
+    flagged = flag_leaks(documents(spark, rows), benchmark(spark, items), LeakRule(max_seed_chance=1.0))
+    assert collect(flagged, "doc_id", "leaks") == [(0, [(17 / 18, 1)]), (1, []), (2, [])]
 
 
 def test_seeds_lose_no_copy_that_aligning_all_pairs_finds(spark, as_if_large):
@@ -43,7 +60,7 @@ def test_seeds_lose_no_copy_that_aligning_all_pairs_finds(spark, as_if_large):
     def plain_words(text):
         return text.lower().replace(",", " ").replace(".", " ").split()
 
-    scores = [local_alignment(plain_words(ITEM), plain_words(text)) for _, text in rows]
+    scores = [aligned_parts(plain_words(ITEM), plain_words(text)) for _, text in rows]
     expected = [(doc_id, [(score / 80, 1)] if score >= 26 else []) for doc_id, score in enumerate(scores)]
     flagged = flag_leaks(documents(spark, rows), benchmark(spark, [(1, ITEM)]), LeakRule(max_seed_chance=1e-5))
     assert collect(flagged, "doc_id", "leaks") == expected
