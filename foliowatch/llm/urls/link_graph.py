@@ -37,9 +37,9 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
 
     Each seed starts with a mass of 1, so that scores don't shrink as the graph grows. In every step a
     host keeps ``1 - damping`` of what reaches it and splits the rest evenly among its neighbours; with no
-    neighbours the rest is lost. Both signals move in the same jobs, until no host has more than
-    ``tolerance`` left to pass on. The moving mass shrinks geometrically, so the number of steps grows with
-    the logarithm of the number of seeds. Every step is written out, so a lost executor costs one step.
+    neighbours the rest is lost. Both signals move in the same jobs, until what each host has left to pass
+    on is within ``tolerance``: absolutely, or as a share of all that has reached it. So the steps don't
+    multiply with the seeds behind a hub. Every step is written out, and a lost executor costs one step.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and tolerance positive")
@@ -52,7 +52,8 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
 
     steps = Steps(links.sparkSession, "propagation")
     nodes = steps.advance(_receive(unreached, seeds.select(*NODE).distinct().withColumn("mass", F.lit(1.0))))
-    while not nodes.where(F.col("degree").isNotNull() & (F.col("mass") > tolerance)).isEmpty():
+    unsettled = F.col("degree").isNotNull() & (F.col("mass") > tolerance * F.greatest("reached", F.lit(1.0)))
+    while not nodes.where(unsettled).isEmpty():
         nodes = steps.advance(_receive(nodes, _send(nodes, arcs, damping)))
 
     def kept(signal: str) -> Column:
