@@ -35,12 +35,21 @@ def active_domains(requests: DataFrame, language_activity: DataFrame) -> DataFra
 
 
 def pages_by_user(requests: DataFrame, page_events: DataFrame) -> DataFrame:
-    """Serve each requested account's newest pages, numbered from 1."""
+    """Serve each requested account's newest pages, numbered from 1.
+
+    Limits are rounded up to a power of two, and an account's pages are listed once for each such size.
+    A request meets only its own list, which holds fewer than twice the rows it asked for.
+    """
+
+    def list_size(rows: Column | str) -> Column:
+        return F.ceil(F.log2(rows))
+
     asked = valid_requests(requests, "user_pages").select("request_id", "user_name", "row_limit")
     pages = narrow_to(page_events, asked, ["user_name"])
     newest = top_per_key(pages, ["user_name"], [F.desc("dt")], ROW_LIMIT.greatest, rank="row_no")
+    lists = newest.withColumn("size", F.explode(F.sequence(list_size("row_no"), list_size(F.lit(ROW_LIMIT.greatest)))))
     return (
-        _look_up(asked, newest, "user_name")
+        _look_up(asked.withColumn("size", list_size("row_limit")), lists, "user_name", "size")
         .where(F.col("row_no") <= F.col("row_limit"))
         .select("request_id", "row_no", "page_id", "page_title", "domain", "dt", "user_is_bot")
     )

@@ -9,11 +9,11 @@ import pytest
 from foliowatch import schemas
 from foliowatch.analytics.languages import language_activity
 from foliowatch.jobs.reports import run_reports
-from foliowatch.serving import reads
+from foliowatch.serving import answers, reads
 from foliowatch.serving.requests import InvalidRequestError
 from foliowatch.workspace import Workspace
-from tests.support.compare import physical_plan
-from tests.support.rows import NOON, at, deliveries, page, page_id
+from tests.support.compare import physical_plan, rows_of
+from tests.support.rows import NOON, at, deliveries, frame, page, page_id, stored_events
 
 MINUTES = (-1441, -1440, -120, 0, 30, 60)
 
@@ -45,6 +45,16 @@ def test_an_accounts_pages_come_newest_first(served):
     assert column(reads.pages_by_user(served, "Ada"), "dt") == []
 
 
+def test_limits_around_powers_of_two_get_exactly_their_rows(spark):
+    limits = sorted({1, 1000, *(2**power + step for power in range(1, 10) for step in (-1, 0, 1))})
+    request = {"requested_at": NOON, "endpoint": "user_pages", "user_name": "ada"}
+    requests = ({**request, "request_id": limit, "row_limit": limit} for limit in limits)
+    events = stored_events(spark, [page(at(-age)) for age in range(1, 1100)])
+    answered = answers.pages_by_user(frame(spark, requests, schemas.INPUT_SCHEMAS["read_requests"]), events)
+    expected = [(limit, age, at(-age)) for limit in limits for age in range(1, limit + 1)]
+    assert sorted(rows_of(answered, "request_id", "row_no", "dt")) == expected
+
+
 def test_a_page_is_found_by_its_id_in_either_case(served):
     assert column(reads.page_by_id(served, page_id(6).upper()), "user_name") == ["bob"]
 
