@@ -65,6 +65,7 @@ def flood_rule(max_pages: int = MAX_FLOOD_PAGES) -> WindowRule:
         reduce=count_pages,
         measures={"pages": SUM},
         alerts=partial(_flood_alerts, max_pages=max_pages),
+        may_alert=lambda around: F.sum("pages").over(around) > max_pages,
     )
 
 

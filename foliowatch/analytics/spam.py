@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -42,12 +43,7 @@ def account_minutes(events: DataFrame) -> DataFrame:
 
 def high_severity_alerts(minutes: DataFrame, max_pages: int = MAX_HUMAN_PAGES) -> DataFrame:
     """Flag hasty humans and new accounts on several domains, in sliding windows over ``account_minutes``."""
-
-    def may_alert(around: WindowSpec) -> Column:
-        pages = F.sum("pages").over(around)
-        return _is_suspicious(pages, pages, F.min("user_edit_count").over(around), max_pages)
-
-    busy = promising_panes(minutes, _ACCOUNT, BURST_MINUTES, may_alert)
+    busy = promising_panes(minutes, _ACCOUNT, BURST_MINUTES, partial(_may_alert, "user_edit_count", max_pages))
     accounts = (
         slide(busy, [*_ACCOUNT, "domain"], BURST_MINUTES, greatest=["user_edit_count"])
         .groupBy("window", *_ACCOUNT)
@@ -77,6 +73,7 @@ def high_severity_rule(max_pages: int = MAX_HUMAN_PAGES) -> WindowRule:
         reduce=count_pages,
         measures={"pages": SUM, "domains": UNION, "edits": MAX},
         alerts=alerts,
+        may_alert=partial(_may_alert, "edits", max_pages),
     )
 
 
@@ -90,6 +87,11 @@ def _is_suspicious(pages: Column, domains: Column, edits: Column, max_pages: int
     return hasty_human | roaming_newcomer
 
 
+def _may_alert(edits: str, max_pages: int, around: WindowSpec) -> Column:
+    pages = F.sum("pages").over(around)
+    return _is_suspicious(pages, pages, F.min(edits).over(around), max_pages)
+
+
 def _high_alerts(accounts: DataFrame, max_pages: int, kept: Sequence[str] = ()) -> DataFrame:
     pages, domains, edits = F.col("pages"), F.col("domains"), F.col("edits")
     return accounts.where(_is_suspicious(pages, domains, edits, max_pages)).select(

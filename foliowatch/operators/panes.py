@@ -45,14 +45,14 @@ def sliding_counts(events: DataFrame, keys: Sequence[str], minutes: int, greates
 
 
 def promising_panes(
-    panes: DataFrame, keys: Sequence[str], minutes: int, may_matter: Callable[[WindowSpec], Column]
+    panes: DataFrame, keys: Sequence[str], minutes: int, may_matter: Callable[[WindowSpec], Column], time: str = "dt"
 ) -> DataFrame:
     """Drop panes before they are copied into their windows, if ``may_matter`` isn't true for them.
 
     It is given the frame of all the key's panes that share a window with the one in question.
     Panes whose frame reaches beyond their block are always kept.
     """
-    minute, reach = period_number("dt", MINUTE), minutes - 1
+    minute, reach = period_number(time, MINUTE), minutes - 1
     placed = panes.withColumns({"_block": F.floor(minute / BLOCK_MINUTES), "_minute": F.pmod(minute, BLOCK_MINUTES)})
     around = Window.partitionBy(*keys, "_block").orderBy("_minute").rangeBetween(-reach, reach)
     at_edge = ~F.col("_minute").between(reach, BLOCK_MINUTES - 1 - reach)

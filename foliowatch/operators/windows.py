@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from foliowatch.functions.clock import floor_time, shift_time
+from foliowatch.functions.clock import MINUTE, floor_time, shift_time
+from foliowatch.operators.panes import promising_panes
 
 
 class Measure(NamedTuple):
@@ -35,7 +36,8 @@ class WindowRule:
     ``reduce(events, by)`` turns the ``inputs`` of events into rows of ``by``, the ``keys`` and partial
     ``measures``. ``alerts(windows, kept)`` picks the windows that meet the rule, and gives them the alert's
     columns and the ``kept`` ones. If a rule ``compares_panes``, its panes close one by one, and its windows
-    also get their number of ``panes`` and the measures of the ``busiest``.
+    also get their number of ``panes`` and the measures of the ``busiest``. ``may_alert(frame)`` must be true
+    if any choice of the partial rows in the frame could meet the rule.
     """
 
     inputs: tuple[str, ...]
@@ -46,6 +48,7 @@ class WindowRule:
     measures: Mapping[str, Measure]
     alerts: Callable[[DataFrame, Sequence[str]], DataFrame]
     compares_panes: bool = False
+    may_alert: Callable[[WindowSpec], Column] | None = None
 
     def panes(self, events: DataFrame, *by: str) -> DataFrame:
         """Reduce events to partial rows per ``pane``, key and value of the columns ``by``."""
@@ -71,8 +74,11 @@ class WindowRule:
         """Return each open window's figures at every ``check`` at which it gained a row.
 
         ``panes`` have a ``check`` and its ``clock``. Those without were counted before, and only add to the figures.
+        With ``may_alert``, windows that meet the rule at no check can be missing or incomplete.
         """
         panes, measures = self.in_time(panes, allowance_seconds), self.measures
+        if self.may_alert:
+            panes = promising_panes(panes, self.keys, self.window_seconds // MINUTE, self.may_alert, time="pane")
         if self.compares_panes:
             pane_so_far = _so_far("pane", *self.keys)
             busiest = F.struct(*(value.alias(name) for name, value in _running(measures, pane_so_far).items()))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from foliowatch.analytics import bots, stories
 from foliowatch.operators.components import least_reachable
+from foliowatch.operators.windows import check_clocks, next_check
 from foliowatch.scratch import materialize
 from foliowatch.sources.tables import read_table
 from foliowatch.streaming import alerts
@@ -100,6 +102,17 @@ def test_a_quiet_minutes_edit_count_still_clears_a_window(spark, start):
     assert rows_of(found, "window_start") == [(at(start - back),) for back in (4, 3, 2, 1)]
 
 
+@pytest.mark.parametrize("alert", [alerts.spam_high(max_pages=3), alerts.bot_flood(max_pages=3)], ids=["spam", "flood"])
+def test_ruling_out_quiet_accounts_changes_no_provisional_alert(spark, data_dirs, alert):
+    events = read_table(spark, data_dirs["sample"], "page_creations").withColumn("check", next_check(60))
+    panes = alert.rule.panes(events, "check").join(check_clocks(events), "check")
+    pruned, whole = (
+        rows_of(rule.alerts(rule.running_windows(panes, alert.lateness_seconds), ["check"]))
+        for rule in (alert.rule, replace(alert.rule, may_alert=None))
+    )
+    assert pruned and pruned == whole
+
+
 def test_floods_that_only_touch_are_one_incident(spark):
     events = [page(at(minute), user_is_bot=True) for minute in (0, 19, 39) for _ in range(51)]
     assert rows_of(bots.flood_incidents(deliveries(spark, events))) == [
