@@ -37,9 +37,8 @@ def set_apart(
     """
     if wanted.count() > max_keys:
         return rows, rows.limit(0)
-    hashes, matches = F.broadcast(
-        wanted.select(F.xxhash64(*keys).alias("_wanted"))
-    ), F.xxhash64(*keys) == F.col("_wanted")
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    matches = F.xxhash64(*keys) == F.col("_wanted")
     return rows.join(hashes, matches, "left_semi"), rows.join(hashes, matches, "left_anti")
 
 

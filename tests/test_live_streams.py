@@ -98,9 +98,8 @@ def test_trends_reach_back_over_days_and_are_corrected_by_late_rows(run, workspa
 def test_provisional_alerts_come_while_their_windows_are_open(spark, run, workspace):
     quiet = [page(at(minute)) for minute in (0, 5, 10)]
     busy = [page(at(15), page_title="Storm", user_is_bot=flag) for flag in [True] * 51 + [False] * 11]
-    run(
-        lambda runner, rows: start_alerts(runner, Deliveries(rows, rows), alerts.all_alerts()), [*quiet, *busy, page(at(16))]
-    )
+    pages = [*quiet, *busy, page(at(16))]
+    run(lambda runner, rows: start_alerts(runner, Deliveries(rows, rows), alerts.all_alerts()), pages)
     topics = [workspace.topics.path(topic) for topic in (alerts.NEWS_TOPIC, alerts.BOT_TOPIC, alerts.SPAM_TOPIC)]
     messages = [(row.producer, json.loads(row.value)) for path in topics for row in spark.read.text(path).collect()]
     windowed = {f"provisional_{alert.name}" for alert in alerts.all_alerts() if alert.rule}
