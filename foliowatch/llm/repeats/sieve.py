@@ -22,7 +22,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliowatch.llm.common.batches import CHUNK_BYTES, chunk_slices, expand_ranges, offsets_of, owners_of
@@ -42,7 +42,7 @@ def suffixes_to_sort(texts: DataFrame, length: int, spacings: Sequence[int]) ->
     selected, covering = select_all(texts, length), []
     to_sift = selected
     for spacing in (spacing for spacing in spacings if spacing + GRAM_BYTES <= length):
-        sifted = _sift(_shared_runs(to_sift, length, spacing), length, spacing)
+        sifted = _sift(_shared_runs(to_sift, length, spacing), length)
         selected = select_ranges(texts, functools.reduce(DataFrame.unionByName, covering, sifted))
         to_sift = select_ranges(texts, sifted.where("open"))
         covering.append(sifted.where("NOT open"))
@@ -58,7 +58,7 @@ def _shared_runs(selected: DataFrame, length: int, spacing: int) -> DataFrame:
 
 
 @self_contained
-def _sift(runs: DataFrame, length: int, spacing: int) -> DataFrame:
+def _sift(runs: DataFrame, length: int) -> DataFrame:
     """The ranges that are ``open``, and the single windows that cover the runs with repeated extents."""
     examples = [pick(name).alias(f"{pick.__name__}_{name}") for pick in (F.first, F.last) for name in PLACE]
     extents = materialize(
@@ -67,26 +67,28 @@ def _sift(runs: DataFrame, length: int, spacing: int) -> DataFrame:
     still_open = extents.where("mixed").select(_example("first").alias("at"), "size", F.lit(True).alias("open"))
 
     copies = skew_join(runs, extents.where("copies > 1").drop("mixed"), ["core", "extent", "size"], "copies")
-    own = F.struct(*PLACE)
-    twin = F.when(_example("first") != own, _example("first")).otherwise(_example("last"))
-    # Windows of runs that start in one block lie less than ``length`` apart, so the outer two cover the rest.
-    outer = (
-        copies.groupBy(*KEY, F.floor(F.col("start") / (length - spacing + 1)))
-        .agg(
-            F.min(F.array(own, twin)).alias("leftmost"),
-            F.max(F.array(_last_window(own), _last_window(twin))).alias("rightmost"),
-        )
-        .select(F.explode(F.concat("leftmost", "rightmost")).alias("at"), F.lit(1), F.lit(False))
-    )
-    return still_open.union(outer.distinct()).select("at.*", "size", "open")
+    twin = F.when(_example("first") != F.struct(*PLACE), _example("first")).otherwise(_example("last"))
+    covering = _covering_windows(copies.select(*PLACE, "size", twin.alias("twin")), length)
+    return still_open.union(covering.select("at", F.lit(1), F.lit(False))).select("at.*", "size", "open")
 
 
 def _example(which: str) -> Column:
     return F.struct(*(F.col(f"{which}_{name}").alias(name) for name in PLACE))
 
 
-def _last_window(place: Column) -> Column:
-    return place.withField("start", place["start"] + F.col("size") - 1)
+def _covering_windows(runs: DataFrame, length: int) -> DataFrame:
+    """The places ``at`` of a few windows that cover the same bytes as all of the runs, and of their twins.
+
+    Runs that follow each other form a stretch. It is covered by its first window, its last one, and
+    those between them that start at a multiple of ``length``.
+    """
+    start, size, in_text = F.col("start"), F.col("size"), Window.partitionBy(*KEY).orderBy("start")
+    opens = ~F.lag(start + size).over(in_text).eqNullSafe(start)
+    closes = ~F.lead(start).over(in_text).eqNullSafe(start + size)
+    skips = F.array(F.when(opens, 0), F.pmod(-start, F.lit(length)), F.when(closes, size - 1))
+    chosen = runs.withColumn("skips", skips).withColumn("skip", F.explode("skips")).where(F.col("skip") < size)
+    places = (run.withField("start", run["start"] + F.col("skip")) for run in (F.struct(*PLACE), F.col("twin")))
+    return chosen.select(F.explode(F.array(*places)).alias("at")).distinct()
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int, spacing: int) -> Iterator[pa.RecordBatch]:

@@ -5,8 +5,12 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from foliowatch.llm.common.batches import as_bytes
+from foliowatch.llm.common.documents import key_columns
 from foliowatch.llm.repeats import remove_repeats
+from foliowatch.llm.repeats.sieve import suffixes_to_sort
 from tests.llm.brute_force import repeated_spans, without
 from tests.llm.made_up import collect, documents, odd_rows, ordered, prose
 
@@ -59,6 +63,14 @@ def test_any_sieve_gives_the_result_of_sorting_all_suffixes(spark, as_if_large,
     assert any(assert_exact(spark, patchwork(length, 30 * length, 3 * length), length, spacings=spacings).values())
 
 
+def test_a_long_copy_costs_one_suffix_per_threshold_length(spark):
+    text = prose("copied", 4000)
+    texts = documents(spark, [(1, text), (2, text)]).select(*key_columns(), as_bytes("text").alias("text"))
+    ranges = suffixes_to_sort(texts, 400, [160]).select(F.inline("ranges"))
+    last = len(text.encode()) - 400
+    assert collect(ranges, "start", "size") == ordered([(start, 1) for start in [*range(0, last, 400), last]] * 2)
+
+
 def test_single_bytes(spark):
     assert_exact(spark, [(1, "abc"), (2, "cdé"), (3, "è")], 1)
 
