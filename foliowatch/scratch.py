@@ -5,13 +5,13 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliowatch.session import on_one_machine, settings
+from foliowatch.session import on_one_machine, settings, shuffle_partitions
 from foliowatch.sinks.folder import Folder
 
 SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -44,6 +44,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_scan(rows, scratch_folder(rows.sparkSession, label))
 
 
+def materialize_by(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Materialize rows in buckets, so that no later join on ``keys`` shuffles them. Split hot keys first.
+
+    Spark knows buckets only of the tables in its catalog. The entry is dropped at once; the scan outlives it.
+    """
+    spark, table = rows.sparkSession, f"foliowatch_{uuid.uuid4().hex}"
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with settings(spark, SHORT_LIVED_SHUFFLES):
+        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+        writer.saveAsTable(table, format="parquet", path=scratch_folder(spark, label))
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def self_contained[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make a function of a DataFrame materialize its result, and leave nothing else on disk.
 

@@ -162,6 +162,15 @@ def test_scratch_lies_in_the_shared_folder_and_a_block_removes_only_its_own(spar
     assert lasting.count() == 3
 
 
+@pytest.mark.parametrize("count", [0, 50])
+def test_rows_stored_by_key_are_joined_without_a_shuffle_and_leave_no_table(spark, as_if_large, count):
+    stored = scratch.materialize_by(spark.range(count), ["id"], "bucketed")
+    joined = stored.join(spark.range(0, 100, 7), "id")
+    assert physical_plan(joined).count(") Exchange") == 1
+    assert sorted(rows_of(joined)) == [(number,) for number in range(0, count, 7)]
+    assert rows_of(spark.sql("SHOW TABLES LIKE 'foliowatch_*'")) == []
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default=None: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
