@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foliowatch.llm.decontamination import flag_leaks
 from foliowatch.llm.extraction import extract_articles
-from foliowatch.llm.packing import pack_pieces
+from foliowatch.llm.packing import assemble_sequences, pack_pieces
 from foliowatch.llm.packing.pieces import token_pieces
 from foliowatch.llm.pii import corpus_tagger, find_personal_data
 from foliowatch.llm.pii.patterns import KINDS
@@ -135,8 +135,17 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each piece's place, with a checksum of its ids, so that the ids themselves needn't be shuffled."""
-    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = _pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences themselves, with their token ids."""
+    return assemble_sequences(pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return token_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def _is_held_out() -> Column:
