@@ -5,6 +5,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 columns they were given, whatever their names. A null text counts as empty, ids may be null, and no
 rows in give no rows out.
 
+``run`` returns where each piece of each document goes. ``build_corpus`` is the job that delivers the token
+ids themselves, keeps what every stage left, and resumes after a crash:
+
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
@@ -18,10 +21,11 @@ from pyspark.sql import functions as F
 from foliowatch.llm.decontamination import drop_leaking_documents
 from foliowatch.llm.pii import corpus_tagger, mask_personal_data
 from foliowatch.llm.quality import keep_good_documents
-from foliowatch.llm.queries import MIN_QUALITY, packing_plan, quality_model, read_table
+from foliowatch.llm.queries import MIN_QUALITY, packing_plan, quality_model, read_table, training_sequences
 from foliowatch.llm.simhash import Nearness, drop_near_copies
 from foliowatch.scratch import Steps, temporary_scratch
 from foliowatch.session import build_session
+from foliowatch.sinks.folder import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +54,11 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing_plan(docs)
 
 
+def pack_with_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack as ``pack`` does, but return a row per sequence, with its token ids and where its documents start."""
+    return training_sequences(docs)
+
+
 STAGES = [
     ("quality", filter_quality),
     ("near_dedup", deduplicate),
@@ -68,15 +77,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def build_corpus(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Write the documents of each cleaning stage, and then ``sequences``, below ``output``. Returns their row counts.
+
+    A stage's folder appears only when it is whole, and a stage whose folder is there doesn't run again.
+    So the same call resumes an interrupted job, and other input needs another ``output``.
+    """
+    folder, docs, counts = Folder(spark, output), read_table(spark, sf_dir, "documents"), {}
+    for name, stage in [*STAGES[:-1], ("sequences", pack_with_ids)]:
+        if not folder.has(name):
+            with temporary_scratch(spark):
+                folder.publish(name, stage(spark, docs, sf_dir).write.format("parquet"))
+        docs = spark.read.parquet(folder.child(name))
+        counts[name] = docs.count()
+    return counts
+
+
 def main() -> None:
-    """Run the pipeline and write its result to a new folder."""
+    """Build a corpus, and print how many rows each stage left."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, mask and pack documents.")
     parser.add_argument("data", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the places of all pieces")
+    parser.add_argument("output", help="folder for the stages' results; name it again to resume")
     arguments = parser.parse_args()
-    spark = build_session()
-    with temporary_scratch(spark):
-        run(spark, arguments.data).write.parquet(arguments.output)
+    for name, rows in build_corpus(build_session(), arguments.data, arguments.output).items():
+        print(f"{name}: {rows} rows")
 
 
 if __name__ == "__main__":
