@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from foliowatch.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from tests.llm.made_up import collect, documents, odd_rows, ordered, prose, table
 
 ITEM = prose("item", 30)
@@ -56,6 +60,36 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path, mon
     assert collect(pieces.where("piece = 0"), "doc_id") == [(doc_id,) for doc_id, _ in inputs["packing"]]
 
 
+def test_a_build_resumes_at_the_stage_that_failed_and_delivers_every_token(spark, tmp_path, monkeypatch):
+    rows = [(doc_id, prose(doc_id, 10 * doc_id)) for doc_id in range(40)]
+    folder, output, started = write_corpus(spark, tmp_path, rows, [], []), tmp_path / "corpus", []
+
+    def drop_first(spark, docs, sf_dir):
+        started.append("drop_first")
+        return docs.where("doc_id > 0")
+
+    def fail_once(spark, docs, sf_dir):
+        started.append("fail_once")
+        return docs if started.count("fail_once") > 1 else docs.where("assert_true(doc_id < 30, 'disk lost') IS NULL")
+
+    stages = [("drop_first", drop_first), ("fail_once", fail_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="disk lost"):
+        corpus_pipeline.build_corpus(spark, folder, str(output))
+    counts = corpus_pipeline.build_corpus(spark, folder, str(output))
+
+    sequences = collect(spark.read.parquet(str(output / "sequences")), "doc_ids", "offsets", "ids")
+    unpacked = [
+        (doc_id, piece.tolist())
+        for doc_ids, offsets, ids in sequences
+        for doc_id, piece in zip(doc_ids, np.split(np.frombuffer(ids, "<u4"), offsets[1:]))
+    ]
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    assert sorted(unpacked) == [(i, [*tokenizer.encode(text, add_special_tokens=False).ids, 0]) for i, text in rows[1:]]
+    assert started == ["drop_first", "fail_once", "fail_once"]
+    assert counts == {"drop_first": 39, "fail_once": 39, "sequences": len(sequences)}
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
     assert pieces.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
