@@ -2,7 +2,8 @@
 
 Two positions have the same *rank* at a width if that many bytes from them on are equal. The pair of a
 position's rank and the rank one width further names twice the width. Each pass sorts those pairs,
-numbers them anew, and lets go of the positions that no longer tie with any other.
+numbers them anew, and lets go of the positions that no longer tie with any other. The passes end at the
+threshold, or as soon as every position is unique.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ def repeated_suffixes(selected: DataFrame, length: int, first_width: int = FIRST
         widths.insert(0, -(-widths[0] // 2))
     ranks = _rerank(selected.mapInArrow(functools.partial(_first_pairs, widths=widths), PAIRS))
     for width, doubled in itertools.pairwise(widths[1:]):
+        if ranks.isEmpty():
+            break
         ranks = _rerank(_pairs(ranks, doubled - width).where(F.col("needed") >= doubled))
     return ranks.select(*KEY, "position")
 
