@@ -18,8 +18,8 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), F.struct("*").alias("row"))
 
 
-def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add the columns of ``results``, which has at most one row per key. Documents without a row get nulls."""
+def attach(keyed: DataFrame, results: DataFrame) -> DataFrame:
+    """Unpack keyed rows and add the columns of ``results``, which has at most one row per key, or else nulls."""
     added = [name for name in results.columns if name not in KEY]
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return keyed_rows(docs).join(results, KEY, "left").select(*kept, *added)
+    kept = [F.col("row")[name].alias(name) for name in keyed.schema["row"].dataType.names if name.lower() not in added]
+    return keyed.join(results, KEY, "left").select(*kept, *added)

@@ -45,7 +45,7 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """
     leaks = F.sort_array(F.collect_list(F.struct("similarity", "item_id")), asc=False)
     found = _copied_items(docs, benchmark, rule).groupBy(*KEY).agg(leaks.alias("leaks"))
-    return attach(docs, found).withColumn("leaks", F.coalesce("leaks", F.array()))
+    return attach(keyed_rows(docs), found).withColumn("leaks", F.coalesce("leaks", F.array()))
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

@@ -2,7 +2,8 @@
 
 ``doubling`` sorts suffixes far enough to see which share their first ``length`` bytes, and those ties
 alone decide what is removed. Sorting a row for every byte would shuffle the corpus a hundred times
-over, so ``sieve`` first leaves out the suffixes that can't change the result.
+over, so ``sieve`` first leaves out the suffixes that can't change the result. Texts are shuffled once,
+into buckets by their key; all that later steps learn about them is brought to them there.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.llm.common.batches import as_bytes
-from foliowatch.llm.common.documents import KEY, attach, key_columns
+from foliowatch.llm.common.documents import KEY, attach, keyed_rows
 from foliowatch.llm.repeats.doubling import repeated_suffixes
 from foliowatch.llm.repeats.sieve import suffixes_to_sort
-from foliowatch.scratch import self_contained
+from foliowatch.scratch import materialize_by, self_contained
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, spacings: Sequence[int] = (160, 12)) -> DataFrame:
@@ -29,9 +30,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, spacings: Sequence[int] =
     """
     if length < 1:
         raise ValueError("length must be positive")
-    texts = docs.select(*key_columns(), as_bytes("text").alias("text"))
+    stored = materialize_by(keyed_rows(docs), KEY, "documents")
+    texts = stored.select(*KEY, as_bytes("row.text").alias("text"))
     return (
-        attach(docs, _repeated_spans(texts, length, spacings))
+        attach(stored, _repeated_spans(texts, length, spacings))
         .withColumn("spans", F.coalesce("spans", F.array()))
         .withColumn("kept", _without(as_bytes("text"), F.col("spans")))
     )

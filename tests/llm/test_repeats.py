@@ -13,6 +13,7 @@ from foliowatch.llm.repeats import remove_repeats
 from foliowatch.llm.repeats.sieve import suffixes_to_sort
 from tests.llm.brute_force import repeated_spans, without
 from tests.llm.made_up import collect, documents, odd_rows, ordered, prose
+from tests.support.compare import physical_plan
 
 
 def assert_exact(spark, rows, length, **options):
@@ -71,6 +72,12 @@ def test_a_long_copy_costs_one_suffix_per_threshold_length(spark):
     assert collect(ranges, "start", "size") == ordered([(start, 1) for start in [*range(0, last, 400), last]] * 2)
 
 
+def test_texts_are_not_shuffled_again_to_meet_their_spans(spark, as_if_large):
+    result = remove_repeats(documents(spark, [(1, prose(1, 200)), (2, prose(2, 200))]), spacings=())
+    assert physical_plan(result).count(") Exchange") == 1
+    assert collect(result, "doc_id", "spans") == [(1, []), (2, [])]
+
+
 def test_single_bytes(spark):
     assert_exact(spark, [(1, "abc"), (2, "cdé"), (3, "è")], 1)
 
