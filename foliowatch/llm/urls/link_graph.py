@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from foliowatch.llm.urls.rules import lower_ascii, url_host
 from foliowatch.operators.joins import skew_join
-from foliowatch.scratch import Steps, materialize
+from foliowatch.scratch import Steps, materialize, materialize_by
 
 TRUST, DISTRUST = "trust", "distrust"
 NODE = ["signal", "host"]
+LOT = [*NODE, "lot"]
 ANCHOR = r"(?i)<a\s[^<>]*+"
 LINKED_HOST = r"""(?i)\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s]+)"""
 # Links that their page declines to vouch for.
@@ -32,7 +33,9 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("src != dst AND src != '' AND dst != ''").distinct()
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def propagate(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, lot_links: int = 1024
+) -> DataFrame:
     """Return ``host``, ``trust`` and ``distrust`` for the hosts that rows of ``host`` and ``signal`` reach.
 
     Each seed starts with a mass of 1, so that scores don't shrink as the graph grows. In every step a
@@ -40,6 +43,9 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     neighbours the rest is lost. Both signals move in the same jobs, until what each host has left to pass
     on is within ``tolerance``: absolutely, or as a share of all that has reached it. So the steps don't
     multiply with the seeds behind a hub. Every step is written out, and a lost executor costs one step.
+
+    Links are stored once, in buckets, and a step shuffles only masses. A hub's links are dealt over the
+    buckets in lots of about ``lot_links``, which affects only the cost.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and tolerance positive")
@@ -48,13 +54,16 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         F.struct(F.lit(DISTRUST).alias("signal"), F.col("dst").alias("host"), F.col("src").alias("neighbour")),
     )
     arcs = materialize(links.select(F.inline(directions)), "arcs")
-    unreached = arcs.groupBy(*NODE).agg(F.count("*").alias("degree"), F.lit(0.0).alias("reached"))
+    degrees = materialize(arcs.groupBy(*NODE).agg(F.count("*").alias("degree")), "degrees")
+    lots = F.ceil(F.col("degree") / lot_links)
+    dealt = skew_join(arcs, degrees, NODE, "degree").withColumn("lot", F.pmod(F.xxhash64("neighbour"), lots))
+    arcs = materialize_by(dealt.drop("degree"), LOT, "lots")
 
-    steps = Steps(links.sparkSession, "propagation")
+    steps, unreached = Steps(links.sparkSession, "propagation"), degrees.withColumn("reached", F.lit(0.0))
     nodes = steps.advance(_receive(unreached, seeds.select(*NODE).distinct().withColumn("mass", F.lit(1.0))))
     unsettled = F.col("degree").isNotNull() & (F.col("mass") > tolerance * F.greatest("reached", F.lit(1.0)))
     while not nodes.where(unsettled).isEmpty():
-        nodes = steps.advance(_receive(nodes, _send(nodes, arcs, damping)))
+        nodes = steps.advance(_receive(nodes, _send(nodes, arcs, lots, damping)))
 
     def kept(signal: str) -> Column:
         return F.zeroifnull((1 - damping) * F.sum(F.when(F.col("signal") == signal, F.col("reached")))).alias(signal)
@@ -62,11 +71,11 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     return nodes.where("reached > 0").groupBy("host").agg(kept(TRUST), kept(DISTRUST))
 
 
-def _send(nodes: DataFrame, arcs: DataFrame, damping: float) -> DataFrame:
-    """The ``mass`` that each arc carries to its neighbour."""
+def _send(nodes: DataFrame, arcs: DataFrame, lots: Column, damping: float) -> DataFrame:
+    """The ``mass`` that each arc carries to its neighbour. A node hands its share to each of its ``lots``."""
     share = (damping * F.col("mass") / F.col("degree")).alias("mass")
-    senders = nodes.dropna(subset=["degree", "mass"]).select(*NODE, "degree", share)
-    return skew_join(arcs, senders, NODE, "degree").select("signal", F.col("neighbour").alias("host"), "mass")
+    senders = nodes.dropna(subset=["degree", "mass"]).withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+    return arcs.join(senders.select(*LOT, share), LOT).select("signal", F.col("neighbour").alias("host"), "mass")
 
 
 def _receive(nodes: DataFrame, sent: DataFrame) -> DataFrame:

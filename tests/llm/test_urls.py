@@ -49,11 +49,13 @@ def test_only_endorsed_links_to_other_hosts_count(spark):
     assert collect(links, "src", "dst") == [("a.example", "b.example"), ("a.example", "c.example")]
 
 
-def test_scores_solve_the_pagerank_equations(spark, as_if_large):
+@pytest.mark.parametrize("lot_links", [2, 1024])
+def test_scores_solve_the_pagerank_equations_however_hubs_are_split(spark, as_if_large, lot_links):
     chance, hosts = random.Random(0), [f"h{number}" for number in range(40)]
     links = {tuple(chance.sample(hosts, 2)) for _ in range(45)} | {(host, "h0") for host in hosts[1::3]}
     given = seeds(spark, [("h1", "trust"), ("h4", "trust"), ("h4", "trust"), ("h0", "distrust")])
-    scores = propagate(table(spark, {"src": pa.string(), "dst": pa.string()}, links), given, tolerance=0.01)
+    graph = table(spark, {"src": pa.string(), "dst": pa.string()}, links)
+    scores = propagate(graph, given, tolerance=0.01, lot_links=lot_links)
     found = {host: (trust, distrust) for host, trust, distrust in scores.collect()}
     trust = personalised_rank(hosts, links, {"h1", "h4"})
     distrust = personalised_rank(hosts, {(dst, src) for src, dst in links}, {"h0"})
