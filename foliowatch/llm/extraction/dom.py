@@ -40,6 +40,8 @@ QUALIFIERS = ("has-", "no-", "with-", "is-", "tag-", "category-")
 # The start of each of these ends an open element of its set.
 SIBLING_SETS = ({"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"})
 NESTING_LISTS = frozenset("ul ol dl table".split())
+# Python refuses to read numbers of thousands of digits. Eight are enough to show that no character has one.
+LONG_CHARACTER_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Deeper elements hand their text to the deepest open one, which bounds the recursion over a tree.
 MAX_DEPTH = 100
@@ -78,7 +80,7 @@ def parse(html: str) -> Node:
     """Build a page's tree. Broken markup is mended as far as it goes, and never an error."""
     builder = _TreeBuilder()
     # The standard parser refuses marked sections that it doesn't know; browsers read them as comments.
-    builder.feed(html.replace("<![", "<! ["))
+    builder.feed(LONG_CHARACTER_NUMBER.sub(r"&#\1", html).replace("<![", "<! ["))
     builder.close()
     return builder.finish()
 

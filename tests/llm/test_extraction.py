@@ -109,8 +109,9 @@ def test_a_line_that_some_articles_share_stays():
         ("<![odd]>plain text", "plain text"),
         ("<div>" * 5000 + "deep<script>no</script>", "deep"),
         ("<nav>only a menu</nav>", ""),
+        (f"<p title='&#{'9' * 5000};'>&#{'1' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};", "\ufffd A \ufffd"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup(html, text):
     assert articles([html]) == [text]
