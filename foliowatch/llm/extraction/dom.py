@@ -47,6 +47,8 @@ LONG_CHARACTER_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 MAX_DEPTH = 100
 # Siblings beyond this number are a list of records rather than a layout.
 MAX_LAYOUT_CHILDREN = 16
+# So are this many elements with one path of labels. Tree matching would try each of them against every other.
+MAX_LAYOUT_COUSINS = 64
 
 
 class Block(NamedTuple):
@@ -144,7 +146,8 @@ class _TreeBuilder(HTMLParser):
     def finish(self) -> Node:
         self._close_from(1)
         self._end_block()
-        return _folded(self._open[0].node)
+        root = self._open[0].node
+        return _folded(root, "", Counter(_paths_below(root, "")))
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):
@@ -208,16 +211,23 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or "display:none" in style or attributes.get("aria-hidden") == "true"
 
 
-def _folded(node: Node) -> Node:
+def _paths_below(node: Node, path: str) -> Iterator[str]:
+    for child in node.children:
+        yield f"{path}/{child.label}"
+        yield from _paths_below(child, f"{path}/{child.label}")
+
+
+def _folded(node: Node, path: str, cousins: Counter[str]) -> Node:
     """Fold like siblings whose number varies from page to page, so that they fill one slot of a template."""
     copies = Counter(child.label for child in node.children)
     groups: dict[str | int, list[Node]] = {}
     for place, child in enumerate(node.children):
         is_record = child.label != child.tag and copies[child.label] > 2
-        repeats = child.tag in PROSE or is_record or len(node.children) > MAX_LAYOUT_CHILDREN
+        is_crowded = len(node.children) > MAX_LAYOUT_CHILDREN or cousins[f"{path}/{child.label}"] > MAX_LAYOUT_COUSINS
+        repeats = child.tag in PROSE or is_record or is_crowded
         groups.setdefault(child.label if repeats else place, []).append(child)
     merged = (
         Node(like[0].label, [block for one in like for block in one.blocks], [c for one in like for c in one.children])
         for like in groups.values()
     )
-    return Node(node.label, node.blocks, list(map(_folded, merged)))
+    return Node(node.label, node.blocks, [_folded(child, f"{path}/{child.label}", cousins) for child in merged])

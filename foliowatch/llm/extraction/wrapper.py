@@ -7,10 +7,12 @@ is the template's. The article is the part of the tree in which most of the vary
 
 from __future__ import annotations
 
-from collections import Counter
+import bisect
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from operator import attrgetter
 from typing import NamedTuple
 
 from foliowatch.llm.extraction.dom import PROSE, Block, Node
@@ -30,6 +32,20 @@ class Match(NamedTuple):
     children: dict[int, tuple[int, Match]]
 
 
+class _Chain(NamedTuple):
+    """Matched children in order: their total size, the last pair of child and slot, and the chain before it."""
+
+    size: int = 0
+    child: int = -1
+    place: int = -1
+    inner: Match | None = None
+    before: _Chain | None = None
+
+    def merit(self) -> tuple[int, int]:
+        """Larger chains are better, and among equals those that end at an earlier slot."""
+        return self.size, -self.place
+
+
 @dataclass(eq=False)
 class Slot:
     """A place in the template, with the blocks that each page puts there."""
@@ -45,26 +61,30 @@ class Slot:
 
     def match(self, node: Node) -> Match:
         """The largest matching of two trees with equal roots that keeps parents and the order of siblings."""
-        # Each entry is a score and a linked list of the pairs that reach it.
-        best = [(0, None)] * (len(node.children) + 1)
-        for place, slot in enumerate(self.children):
-            row = best[:1]
-            for index, child in enumerate(node.children):
-                entry = best[index + 1] if best[index + 1][0] >= row[index][0] else row[index]
-                if slot.label == child.label and best[index][0] + (inner := slot.match(child)).size > entry[0]:
-                    entry = (best[index][0] + inner.size, (index, place, inner, best[index][1]))
-                row.append(entry)
-            best = row
-        (size, pairs), children = best[-1], {}
-        while pairs:
-            index, place, inner, pairs = pairs
-            children[index] = place, inner
+        chain = self._best_chain(node.children)
+        size, children = chain.size, {}
+        while chain.before:
+            children[chain.child] = chain.place, chain.inner
+            chain = chain.before
         # Equal text tells apart siblings that the markup doesn't.
-        same_text = [block.text for block in next(iter(self.blocks.values()), [])[:1]] == [
-            block.text for block in node.blocks[:1]
-        ]
+        same_text = _first_text(next(iter(self.blocks.values()), [])) == _first_text(node.blocks)
         return Match(size + 1 + same_text, children)
 
+    def _best_chain(self, nodes: list[Node]) -> _Chain:
+        """Fill the matching table only where labels are equal, so that many unlike siblings cost little.
+
+        ``chains`` is one row of that table, without the entries that just repeat their left neighbour.
+        """
+        alike, chains = defaultdict(list), [_Chain()]
+        for child, node in enumerate(nodes):
+            alike[node.label].append(child)
+        for place, slot in enumerate(self.children):
+            for child in reversed(alike.get(slot.label, ())):
+                inner, at = slot.match(nodes[child]), bisect.bisect_left(chains, child, key=attrgetter("child"))
+                longer = _Chain(chains[at - 1].size + inner.size, child, place, inner, chains[at - 1])
+                chains[at : bisect.bisect_right(chains, longer.merit(), lo=at, key=_Chain.merit)] = [longer]
+        return chains[-1]
+
     def absorb(self, page: int, node: Node, match: Match) -> None:
         """Put a page's blocks into the matched slots, and add slots for the nodes without a match."""
         self.blocks[page] = node.blocks
@@ -74,7 +94,8 @@ class Slot:
             if place is None:
                 merged.append(Slot(child.label))
             else:
-                merged, taken = merged + self.children[taken : place + 1], place + 1
+                merged += self.children[taken : place + 1]
+                taken = place + 1
             merged[-1].absorb(page, child, inner)
         self.children = merged + self.children[taken:]
 
@@ -137,8 +158,9 @@ class Wrapper:
             return []
         first = min(kept).order
         starts = [block.order for slot in slots for block in self._headline(slot, page) if block.order < first]
+        start = max(starts, default=first)
         prose = (block for slot in slots if slot.tag in PROSE for block in self._content(slot, page))
-        return [block for block in prose if max(starts, default=first) <= block.order < first]
+        return [block for block in prose if start <= block.order < first]
 
     def _headline(self, slot: Slot, page: int) -> list[Block]:
         return self._content(slot, page) if slot.tag == "h1" else []
@@ -177,6 +199,10 @@ class _Evidence:
         return mostly_links and 2 * len(self._fillings) > self._witnesses
 
 
+def _first_text(blocks: list[Block]) -> str:
+    return blocks[0].text if blocks else ""
+
+
 def _unlinked(blocks: list[Block]) -> int:
     return sum(len(block.text) - block.linked for block in blocks)
 

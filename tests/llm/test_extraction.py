@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import string
 from collections import defaultdict
 
 import pyarrow as pa
@@ -11,8 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from foliowatch.llm.extraction import dom, extract_articles
-from foliowatch.llm.extraction.dom import parse
-from foliowatch.llm.extraction.wrapper import Wrapper
+from foliowatch.llm.extraction.dom import Node, parse
+from foliowatch.llm.extraction.wrapper import Match, Slot, Wrapper
 from tests.llm.brute_force import article_element_text
 from tests.llm.made_up import collect, ordered, prose, table, with_clashing_columns
 
@@ -123,6 +125,45 @@ def test_tag_soup_never_fails(soups):
     assert len(articles(["".join(soup) for soup in soups])) == len(soups)
 
 
+def full_table_size(first, second):
+    """Simple tree matching by its whole table. A pair counts twice, as both its label and its empty text match."""
+    row = [0] * (len(second.children) + 1)
+    for left in first.children:
+        above, row = row, [0]
+        for at, right in enumerate(second.children):
+            row.append(max(row[at], above[at + 1], above[at] + full_table_size(left, right)))
+    return row[-1] + 2 if first.label == second.label else 0
+
+
+FORESTS = st.recursive(
+    st.just([]), lambda below: st.lists(st.builds(Node, st.sampled_from("abc"), st.just([]), below), max_size=6)
+)
+
+
+@settings(max_examples=150, database=None, deadline=None, derandomize=True)
+@given(FORESTS, FORESTS)
+def test_matching_is_as_large_as_that_of_the_whole_table(some, others):
+    first, second, template = Node("body", [], some), Node("body", [], others), Slot("body")
+    template.absorb(0, first, Match(0, {}))
+    assert template.match(second).size == full_table_size(first, second)
+
+
+def test_thousands_of_siblings_with_classes_of_their_own_keep_their_text():
+    names = list(map("".join, itertools.combinations(string.ascii_lowercase, 3)))
+    texts = [[f"{number} {name}" for name in names] for number in range(6)]
+    htmls = ["".join(f'<p class="x{name}">{text}' for name, text in zip(names, some)) for some in texts]
+    assert articles(htmls) == list(map("\n\n".join, texts))
+
+
+def test_a_bushy_tree_of_like_elements_is_folded_and_keeps_its_text():
+    texts = parts = [f"cell {number}" for number in range(16**3)]
+    for width in (1, 16, 16):
+        parts = [f"<div>{''.join(some)}</div>" for some in itertools.batched(parts, width)]
+    html = "".join(parts)
+    assert len(list(parse(html).walk())) == 1 + 3 * 16
+    assert articles([html, html.upper()]) == ["\n\n".join(texts), "\n\n".join(texts).upper()]
+
+
 def test_hosts_are_split_into_cohorts_and_odd_rows_pass(spark, as_if_large):
     long = [prose(number, 20) for number in range(5000)]
     cases = [
