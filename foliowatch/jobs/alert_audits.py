@@ -56,20 +56,17 @@ def issued_per_check(workspace: Workspace, alerts: Sequence[AlertStream], check_
 
     def issued(alert: AlertStream) -> DataFrame:
         if alert.rule:
-            rows = read_provisional(workspace, alert).withColumn(
-                "batch_start", shift_time("alert_time", -check_seconds)
-            )
-            is_repeat = F.row_number().over(
-                Window.partitionBy("window_start", *alert.rule.keys).orderBy("alert_time")
-            ) > 1
+            batch_start = shift_time("alert_time", -check_seconds)
+            rows = read_provisional(workspace, alert).withColumn("batch_start", batch_start)
+            issues = Window.partitionBy("window_start", *alert.rule.keys).orderBy("alert_time")
+            is_repeat = F.row_number().over(issues) > 1
         else:
             rows, is_repeat = arrivals.join(alert.read(workspace), "arrival_seq", "left_semi"), F.lit(False)
         return rows.select("batch_start", F.lit(alert.kind), is_repeat)
 
     kinds = F.explode(F.lit([alert.kind for alert in alerts])).alias("alert_kind")
-    blanks = arrivals.select("batch_start").distinct().select(
-        "*", kinds, F.lit(None).cast("boolean").alias("is_repeat")
-    )
+    batches = arrivals.select("batch_start").distinct()
+    blanks = batches.select("*", kinds, F.lit(None).cast("boolean").alias("is_repeat"))
     return (
         reduce(DataFrame.union, map(issued, alerts), blanks)
         .groupBy("batch_start", "alert_kind")
@@ -133,7 +130,8 @@ def _title_alerts(deliveries: DataFrame, settings: AlertSettings) -> DataFrame:
 
     title, no_word, words = F.col("page_title"), F.lit(None).cast("string"), settings.keywords
     tests = {
-        "spam_low_alerts": settings.titles.odd_length(title), "spam_medium_alerts": settings.titles.advertises(title)
+        "spam_low_alerts": settings.titles.odd_length(title),
+        "spam_medium_alerts": settings.titles.advertises(title),
     }
     signs = F.concat(
         F.array_compact(F.array(*(F.when(test, sign(name, no_word)) for name, test in tests.items()))),
