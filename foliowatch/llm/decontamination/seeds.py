@@ -15,7 +15,7 @@ from foliowatch.llm.common.batches import as_text, expand_ranges, map_chunks, of
 from foliowatch.llm.common.bloom import BloomFilter
 from foliowatch.llm.common.documents import KEY, key_columns
 from foliowatch.llm.common.words import hash_ngrams, hash_words
-from foliowatch.operators.joins import salted_join, with_group_value
+from foliowatch.operators.joins import salted_join
 from foliowatch.scratch import materialize
 
 SEED_WORDS = 3
@@ -23,8 +23,6 @@ SEED_WORDS = 3
 PIECE_WORDS = 64
 # A passage holds the seeds of one block of words, and enough around them for a piece with insertions.
 BLOCK_WORDS, REACH_WORDS = 128, 96
-# An n-gram in more pieces than this belongs to the benchmark's template rather than to an item.
-MAX_SHARING_PIECES = 16
 # A piece keeps this many seeds even if none of its n-grams is rare.
 MIN_SEEDS = 8
 
@@ -47,7 +45,8 @@ def rare_seeds(pieces: DataFrame, docs: DataFrame, max_chance: float) -> DataFra
     """Return ``seed`` and ``piece``: the n-grams of distinct pieces that are unlikely to be met by chance.
 
     An n-gram's chance is the product of its words' shares of the whole corpus. Its own count would be
-    the wrong measure, as that grows with every leak and would hide the items that leaked most.
+    the wrong measure, as that grows with every leak and would hide the items that leaked most. Nor does it
+    matter how many pieces share an n-gram: a copy of a passage that they share is a copy of each of them.
     """
     shares = _word_shares(docs, BloomFilter.of(pieces.select(F.explode("words").alias("word")), "word"))
     gram_words = pieces.select("piece", "words", F.posexplode("grams").alias("at", "seed")).select(
@@ -60,11 +59,9 @@ def rare_seeds(pieces: DataFrame, docs: DataFrame, max_chance: float) -> DataFra
         .select("piece", "seed", F.round("log_chance", 6).alias("log_chance"))
         .distinct()
     )
-    shared = with_group_value(materialize(grams, "grams"), ["seed"], ["piece"], F.sum, F.lit(1), "pieces")
-    sharing = F.greatest("pieces", F.lit(MAX_SHARING_PIECES))
-    place = F.row_number().over(Window.partitionBy("piece").orderBy(sharing, "log_chance", "seed"))
-    is_rare = (F.col("log_chance") <= math.log(max_chance)) & (F.col("pieces") <= MAX_SHARING_PIECES)
-    return shared.withColumn("place", place).where(is_rare | (F.col("place") <= MIN_SEEDS)).select("seed", "piece")
+    place = F.row_number().over(Window.partitionBy("piece").orderBy("log_chance", "seed"))
+    is_rare = F.col("log_chance") <= math.log(max_chance)
+    return grams.withColumn("place", place).where(is_rare | (F.col("place") <= MIN_SEEDS)).select("seed", "piece")
 
 
 def seeded_passages(docs: DataFrame, seeds: BloomFilter) -> DataFrame:

@@ -67,6 +67,20 @@ def test_seeds_lose_no_copy_that_aligning_all_pairs_finds(spark, as_if_large):
     assert [doc_id for doc_id, leaks in expected if leaks] == list(range(len(copies)))
 
 
+def test_a_passage_that_many_items_share_leaks_them_all(spark):
+    passage = prose("shared passage", 45)
+
+    def variant(number):
+        return " ".join(f"v{number}x{at}" if at in (9, 19, 29) else word for at, word in enumerate(ITEM.split()))
+
+    items = [(number, f"{passage} {prose(f'question {number}', 10)}") for number in range(17)]
+    items += [(number, variant(number)) for number in range(100, 140)]
+    rows = [(1, within(1, passage)), (2, within(2, variant(140))), (3, within(3, ""))]
+    flagged = flag_leaks(documents(spark, rows), benchmark(spark, items))
+    found = [sorted(item_ids) for _, item_ids in collect(flagged, "doc_id", "leaks.item_id")]
+    assert found == [list(range(17)), list(range(100, 140)), []]
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [
         (1, ITEM), (1, ITEM), (2, ITEM), (None, LONG_ITEM), (3, None), (4, ""), (5, "the of and"), (6, "the " * 30)
