@@ -47,6 +47,9 @@ def rare_seeds(pieces: DataFrame, docs: DataFrame, max_chance: float) -> DataFra
     An n-gram's chance is the product of its words' shares of the whole corpus. Its own count would be
     the wrong measure, as that grows with every leak and would hide the items that leaked most. Nor does it
     matter how many pieces share an n-gram: a copy of a passage that they share is a copy of each of them.
+
+    Of any two neighbouring n-grams the rarer is a seed too. So every four words in a row hold one, wherever
+    they stand in the piece and however common they are.
     """
     shares = _word_shares(docs, BloomFilter.of(pieces.select(F.explode("words").alias("word")), "word"))
     gram_words = pieces.select("piece", "words", F.posexplode("grams").alias("at", "seed")).select(
@@ -56,12 +59,16 @@ def rare_seeds(pieces: DataFrame, docs: DataFrame, max_chance: float) -> DataFra
         salted_join(gram_words, shares, ["word"], spread_by=["piece"], how="left")
         .groupBy("piece", "at", "seed")
         .agg(F.sum(F.coalesce("log_share", F.lit(-math.inf))).alias("log_chance"))
-        .select("piece", "seed", F.round("log_chance", 6).alias("log_chance"))
-        .distinct()
+        .withColumn("log_chance", F.round("log_chance", 6))
+    )
+    piece, commonness = Window.partitionBy("piece"), F.struct("log_chance", "seed")
+    neighbours = (beside(commonness).over(piece.orderBy("at")) for beside in (F.lag, F.lead))
+    is_seed = (
+        (F.col("log_chance") <= math.log(max_chance))
+        | (commonness <= F.greatest(*neighbours))
+        | (F.dense_rank().over(piece.orderBy(commonness)) <= MIN_SEEDS)
     )
-    place = F.row_number().over(Window.partitionBy("piece").orderBy("log_chance", "seed"))
-    is_rare = F.col("log_chance") <= math.log(max_chance)
-    return grams.withColumn("place", place).where(is_rare | (F.col("place") <= MIN_SEEDS)).select("seed", "piece")
+    return grams.withColumn("is_seed", is_seed).where("is_seed").select("seed", "piece").distinct()
 
 
 def seeded_passages(docs: DataFrame, seeds: BloomFilter) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from foliowatch.llm.decontamination import LeakRule, drop_leaking_documents, flag_leaks
 from foliowatch.llm.decontamination.alignment import best_local_alignments, scores_in_any_order
@@ -44,7 +45,8 @@ def test_reordered_clauses_add_up_but_no_word_counts_twice(spark):
     assert collect(flagged, "doc_id", "leaks") == [(0, [(17 / 18, 1)]), (1, []), (2, [])]
 
 
-def test_seeds_lose_no_copy_that_aligning_all_pairs_finds(spark, as_if_large):
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(max_seed_chance=1e-5)], ids=["default", "lenient"])
+def test_seeds_lose_no_copy_that_aligning_all_pairs_finds(spark, as_if_large, rule):
     words = ITEM.split()
     copies = [
         ITEM,
@@ -62,7 +64,7 @@ def test_seeds_lose_no_copy_that_aligning_all_pairs_finds(spark, as_if_large):
 
     scores = [aligned_parts(plain_words(ITEM), plain_words(text)) for _, text in rows]
     expected = [(doc_id, [(score / 80, 1)] if score >= 26 else []) for doc_id, score in enumerate(scores)]
-    flagged = flag_leaks(documents(spark, rows), benchmark(spark, [(1, ITEM)]), LeakRule(max_seed_chance=1e-5))
+    flagged = flag_leaks(documents(spark, rows), benchmark(spark, [(1, ITEM)]), rule)
     assert collect(flagged, "doc_id", "leaks") == expected
     assert [doc_id for doc_id, leaks in expected if leaks] == list(range(len(copies)))
 
@@ -81,6 +83,16 @@ def test_a_passage_that_many_items_share_leaks_them_all(spark):
     assert found == [list(range(17)), list(range(100, 140)), []]
 
 
+def test_an_item_of_common_words_is_found_by_any_of_its_parts(spark):
+    words = [f"w{number}" for number in range(60)]
+    quotes = [words[start : start + 13] for start in range(48)]
+    edits = [["changed" if at % 5 == phase else word for at, word in enumerate(words)][25:] for phase in range(5)]
+    harmless = words[::-1] * 5 + words[:11:-1] * 20
+    rows = list(enumerate(map(" ".join, [harmless, *quotes, *edits])))
+    kept = drop_leaking_documents(documents(spark, rows), benchmark(spark, [(1, " ".join(words))]))
+    assert collect(kept, "doc_id") == [(0,)]
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [
         (1, ITEM), (1, ITEM), (2, ITEM), (None, LONG_ITEM), (3, None), (4, ""), (5, "the of and"), (6, "the " * 30)
