@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -45,7 +45,7 @@ LONG_CHARACTER_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Deeper elements hand their text to the deepest open one, which bounds the recursion over a tree.
 MAX_DEPTH = 100
-# Siblings beyond this number are a list of records rather than a layout.
+# Among more siblings than this, those of one shape are matched together, as a list of records.
 MAX_LAYOUT_CHILDREN = 16
 # So are this many elements with one path of labels. Tree matching would try each of them against every other.
 MAX_LAYOUT_COUSINS = 64
@@ -60,11 +60,15 @@ class Block(NamedTuple):
 
 
 class Node(NamedTuple):
-    """An element, or several like siblings folded into one. ``label`` is the tag and its classes without digits."""
+    """An element, or several like siblings folded into one. ``label`` is the tag and its classes without digits.
+
+    If the siblings were folded only for their number, ``starts`` has the order of each one's first block.
+    """
 
     label: str
     blocks: list[Block]
     children: list[Node]
+    starts: Sequence[int] = ()
 
     @property
     def tag(self) -> str:
@@ -89,8 +93,8 @@ def parse(html: str) -> Node:
 
 def restore(node: list) -> Node:
     """Rebuild a tree from the nested lists that JSON made of it."""
-    label, blocks, children = node
-    return Node(label, list(itertools.starmap(Block, blocks)), list(map(restore, children)))
+    label, blocks, children, starts = node
+    return Node(label, list(itertools.starmap(Block, blocks)), list(map(restore, children)), tuple(starts))
 
 
 @dataclass
@@ -220,14 +224,23 @@ def _paths_below(node: Node, path: str) -> Iterator[str]:
 def _folded(node: Node, path: str, cousins: Counter[str]) -> Node:
     """Fold like siblings whose number varies from page to page, so that they fill one slot of a template."""
     copies = Counter(child.label for child in node.children)
-    groups: dict[str | int, list[Node]] = {}
+    groups: dict[Hashable, list[Node]] = {}
     for place, child in enumerate(node.children):
         is_record = child.label != child.tag and copies[child.label] > 2
         is_crowded = len(node.children) > MAX_LAYOUT_CHILDREN or cousins[f"{path}/{child.label}"] > MAX_LAYOUT_COUSINS
-        repeats = child.tag in PROSE or is_record or is_crowded
-        groups.setdefault(child.label if repeats else place, []).append(child)
-    merged = (
-        Node(like[0].label, [block for one in like for block in one.blocks], [c for one in like for c in one.children])
-        for like in groups.values()
-    )
-    return Node(node.label, node.blocks, [_folded(child, f"{path}/{child.label}", cousins) for child in merged])
+        key = child.label if child.tag in PROSE or is_record else _shape(child) if is_crowded else place
+        groups.setdefault(key, []).append(child)
+    merged = (_merged(like, keep_starts=len(like) > 1 and key != like[0].label) for key, like in groups.items())
+    children = [_folded(child, f"{path}/{child.label}", cousins) for child in merged]
+    return Node(node.label, node.blocks, children, node.starts)
+
+
+def _shape(node: Node) -> Hashable:
+    """A node's label and the tags below it. Inner classes are left out, as each record may have its own."""
+    return node.label, frozenset(inner.tag for child in node.children for inner in child.walk())
+
+
+def _merged(like: list[Node], keep_starts: bool) -> Node:
+    starts = (min(block.order for node in one.walk() for block in node.blocks) for one in like if keep_starts)
+    blocks, children = [block for one in like for block in one.blocks], [c for one in like for c in one.children]
+    return Node(like[0].label, blocks, children, tuple(starts))

@@ -8,6 +8,7 @@ is the template's. The article is the part of the tree in which most of the vary
 from __future__ import annotations
 
 import bisect
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -23,6 +24,8 @@ FIRM_WITNESSES, FIRM_SHARE = 6, 0.9
 MENU_LINK_SHARE = 0.7
 # The article's container is favoured by this factor if it holds the headline or an article element.
 MARKED_BONUS = 4
+# The orders of all blocks.
+WHOLE_PAGE = range(sys.maxsize)
 
 
 class Match(NamedTuple):
@@ -48,11 +51,12 @@ class _Chain(NamedTuple):
 
 @dataclass(eq=False)
 class Slot:
-    """A place in the template, with the blocks that each page puts there."""
+    """A place in the template, with the blocks that each page puts there, and where its folded elements start."""
 
     label: str
     children: list[Slot] = field(default_factory=list)
     blocks: dict[int, list[Block]] = field(default_factory=dict)
+    starts: dict[int, Sequence[int]] = field(default_factory=dict)
 
     @property
     def tag(self) -> str:
@@ -87,7 +91,7 @@ class Slot:
 
     def absorb(self, page: int, node: Node, match: Match) -> None:
         """Put a page's blocks into the matched slots, and add slots for the nodes without a match."""
-        self.blocks[page] = node.blocks
+        self.blocks[page], self.starts[page] = node.blocks, node.starts
         merged, taken = [], 0
         for index, child in enumerate(node.children):
             place, inner = match.children.get(index, (None, Match(0, {})))
@@ -110,6 +114,13 @@ class Slot:
             yield from child.walk(page)
 
 
+class _Region(NamedTuple):
+    """An element of a page: its slot, and the orders that tell its blocks from those of elements folded with it."""
+
+    slot: Slot
+    span: range = WHOLE_PAGE
+
+
 class Wrapper:
     """The template of some pages of one site."""
 
@@ -127,31 +138,64 @@ class Wrapper:
         weights = {slot: self._evidence[slot].varying_weight for slot in slots}
         if not any(weights.values()):
             weights = {slot: _unlinked(slot.blocks[page]) for slot in slots}
-        region = list(self._region(page, weights).walk(page))
+        top, span = self._region(page, weights)
+        region = list(top.walk(page))
         body = max(region, key=weights.__getitem__)
         kept = [block for slot in region for block in self._content(slot, page, is_body=slot is body)]
+        kept = [block for block in kept if block.order in span]
         return "\n\n".join(block.text for block in sorted(self._opening(page, slots, region, kept) + kept))
 
-    def _region(self, page: int, weights: dict[Slot, float]) -> Slot:
+    def _region(self, page: int, weights: dict[Slot, float]) -> _Region:
         """Go down from the root for as long as one container outweighs all that lies beside it."""
 
-        def weight(top: Slot) -> float:
+        def weighed(top: Slot, span: range) -> Iterator[tuple[_Region, float]]:
             inner = list(top.walk(page))
             marked = len(inner) > 1 and any(slot.tag == "article" or self._headline(slot, page) for slot in inner)
-            return sum(map(weights.__getitem__, inner)) * (MARKED_BONUS if marked else 1)
+            weight = sum(map(weights.__getitem__, inner)) * (MARKED_BONUS if marked else 1)
+            return ((element, weight * share) for element, share in self._elements(top, page, span).items())
 
-        region = self._root
-        while region.tag != "article" and (children := {child: weight(child) for child in region.below(page)}):
+        region = _Region(self._root)
+        while region.slot.tag != "article":
+            children = dict(child for slot in region.slot.below(page) for child in weighed(slot, region.span))
+            if not children:
+                break
             best = max(children, key=children.__getitem__)
-            if best.tag in PROSE or 2 * children[best] <= weights[region] + sum(children.values()):
+            top, own_weight = best.slot, weights[region.slot] * self._own_share(region, page)
+            if top.tag in PROSE or 2 * children[best] <= own_weight + sum(children.values()):
                 break
-            is_chapter = best.tag == "section" or best.label != best.tag
-            has_peers = any(child is not best and child.label == best.label and children[child] for child in children)
-            if is_chapter and has_peers and not any(self._headline(slot, page) for slot in best.walk(page)):
+            is_chapter = top.tag == "section" or top.label != top.tag
+            has_peers = any(child != best and child.slot.label == top.label and children[child] for child in children)
+            if is_chapter and has_peers and not any(self._headline(slot, page) for slot in top.walk(page)):
                 break
             region = best
         return region
 
+    def _elements(self, top: Slot, page: int, span: range) -> dict[_Region, float]:
+        """The elements that a page has in a slot and a span, each with its share of the slot's varying text."""
+        starts = top.starts[page]
+        if not starts and span == WHOLE_PAGE:
+            return {_Region(top): 1}
+        sizes, shares = self._sizes(list(top.walk(page)), page), defaultdict(float)
+        bounds, total = [span.start, *(start for start in starts if start in span), span.stop], sum(sizes.values())
+        for order, size in sizes.items():
+            if order in span:
+                at = bisect.bisect_right(bounds, order)
+                shares[_Region(top, range(bounds[at - 1], bounds[at]))] += size / max(total, 1)
+        return shares
+
+    def _own_share(self, region: _Region, page: int) -> float:
+        """The region's share of the varying text that lies directly in its slot."""
+        if region.span == WHOLE_PAGE:
+            return 1
+        sizes = self._sizes([region.slot], page)
+        return sum(size for order, size in sizes.items() if order in region.span) / max(sum(sizes.values()), 1)
+
+    def _sizes(self, slots: list[Slot], page: int) -> dict[int, int]:
+        """By order, the characters of a page's blocks outside links. Constant ones count only if none varies."""
+        blocks = [(block, self._evidence[slot].constant) for slot in slots for block in slot.blocks[page]]
+        sizes = {block.order: _unlinked([block]) for block, constant in blocks if block.text not in constant}
+        return sizes if any(sizes.values()) else {block.order: _unlinked([block]) for block, _ in blocks}
+
     def _opening(self, page: int, slots: list[Slot], region: list[Slot], kept: list[Block]) -> list[Block]:
         """If the region has no headline: the last one before it, and the running text between the two."""
         if not kept or any(self._headline(slot, page) for slot in region):

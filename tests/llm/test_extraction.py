@@ -164,6 +164,27 @@ def test_a_bushy_tree_of_like_elements_is_folded_and_keeps_its_text():
     assert articles([html, html.upper()]) == ["\n\n".join(texts), "\n\n".join(texts).upper()]
 
 
+@pytest.mark.parametrize("headline", [True, False])
+@pytest.mark.parametrize(("rows", "boxes"), [(1, 15), (1, 16), (1, 80), (6, 12)])
+def test_an_article_stays_apart_from_any_number_of_unclassed_siblings(rows, boxes, headline):
+    def crowded(number):
+        title, paragraphs = prose(f"title {number}", 6), [prose(f"{number} {index}", 120) for index in range(3)]
+        cells = [f"<div><p>{prose(f'box {number} {box}', 3)}</div>" for box in range(rows * boxes)]
+        cells[5] += f"<div>{f'<h1>{title}</h1>' * headline}<p>{'<p>'.join(paragraphs)}</div>"
+        html = "".join(f"<div>{''.join(row)}</div>" for row in itertools.batched(cells, boxes))
+        return html, "\n\n".join([title] * headline + paragraphs)
+
+    htmls, expected = zip(*map(crowded, range(8)))
+    assert articles(htmls) == list(expected)
+
+
+def test_an_article_of_many_unclassed_parts_keeps_those_of_every_shape():
+    texts = [[prose(f"{number} {index}", 20) for index in range(30)] for number in range(8)]
+    shapes = ["<div><p>{}</div>", "<h2>{}</h2>", *["<div>{}</div>"] * 28]
+    htmls = ["".join(map(str.format, shapes, some)) for some in texts]
+    assert articles(htmls) == list(map("\n\n".join, texts))
+
+
 def test_hosts_are_split_into_cohorts_and_odd_rows_pass(spark, as_if_large):
     long = [prose(number, 20) for number in range(5000)]
     cases = [
