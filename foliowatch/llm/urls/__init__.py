@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliowatch.llm.urls.link_graph import DISTRUST, TRUST, host_links, propagate
+from foliowatch.llm.urls.link_graph import DISTRUST, SCORE_DECIMALS, TRUST, host_links, propagate
 from foliowatch.llm.urls.rules import ALLOW, BLOCK, Rule, longest_rule, url_host, url_path
 from foliowatch.operators.joins import skew_join
 from foliowatch.scratch import materialize, self_contained
@@ -33,6 +33,10 @@ class UrlPolicy:
     blocked_words: Sequence[str] = BLOCKED_WORDS
     min_distrust: float = 0.05
 
+    def is_suspect(self, trust: Column, distrust: Column) -> Column:
+        """Whether a host with these scores is blocked where no rule fits."""
+        return (distrust > trust) & (distrust >= self.min_distrust)
+
 
 def judge_urls(pages: DataFrame, policy: UrlPolicy, seeds: DataFrame | None = None) -> DataFrame:
     """Return each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and its host's scores.
@@ -45,7 +49,7 @@ def judge_urls(pages: DataFrame, policy: UrlPolicy, seeds: DataFrame | None = No
     """
     located = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     ruled = located.withColumn("fit", longest_rule(F.col("host"), F.col("path"), policy.rules))
-    suspect = (F.col(DISTRUST) > F.col(TRUST)) & (F.col(DISTRUST) >= policy.min_distrust)
+    suspect = policy.is_suspect(F.col(TRUST), F.col(DISTRUST))
     verdict = F.coalesce("fit.verdict", F.when(suspect, BLOCK).otherwise(ALLOW))
     scored = skew_join(ruled, _host_scores(ruled, host_links(pages), policy, seeds), ["host"], "pages")
     return scored.select("page_id", "host", "path", "fit.rule", verdict.alias("verdict"), TRUST, DISTRUST)
@@ -61,7 +65,7 @@ def _host_scores(ruled: DataFrame, links: DataFrame, policy: UrlPolicy, given: D
     hosts = materialize(ruled.groupBy("host").agg(F.count("*").alias("pages"), signal.alias("signal")), "hosts")
     seeds = hosts.select("host", "signal")
     seeds = seeds if given is None else seeds.unionByName(given.select("host", "signal"))
-    scores = propagate(links, seeds.dropna())
+    scores = propagate(links, seeds.dropna(), is_suspect=policy.is_suspect)
     # Rounding keeps the order of a sum's terms from deciding a tie.
-    rounded = (F.round(F.zeroifnull(name), 9).alias(name) for name in (TRUST, DISTRUST))
+    rounded = (F.round(F.zeroifnull(name), SCORE_DECIMALS).alias(name) for name in (TRUST, DISTRUST))
     return hosts.join(scores, "host", "left").select("host", "pages", *rounded)

@@ -6,6 +6,8 @@ with TrustRank"), and distrust against them (Krishnan and Raj, "Web Spam Detecti
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from foliowatch.scratch import Steps, materialize, materialize_by
 TRUST, DISTRUST = "trust", "distrust"
 NODE = ["signal", "host"]
 LOT = [*NODE, "lot"]
+# Scores that agree to this many decimals are a tie.
+SCORE_DECIMALS = 9
 ANCHOR = r"(?i)<a\s[^<>]*+"
 LINKED_HOST = r"""(?i)\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s]+)"""
 # Links that their page declines to vouch for.
@@ -34,15 +38,23 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, lot_links: int = 1024
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    lot_links: int = 1024,
+    is_suspect: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """Return ``host``, ``trust`` and ``distrust`` for the hosts that rows of ``host`` and ``signal`` reach.
 
     Each seed starts with a mass of 1, so that scores don't shrink as the graph grows. In every step a
     host keeps ``1 - damping`` of what reaches it and splits the rest evenly among its neighbours; with no
-    neighbours the rest is lost. Both signals move in the same jobs, until what each host has left to pass
-    on is within ``tolerance``: absolutely, or as a share of all that has reached it. So the steps don't
-    multiply with the seeds behind a hub. Every step is written out, and a lost executor costs one step.
+    neighbours the rest is lost. Both signals move in the same jobs, until the scores of all hosts together
+    lack at most ``tolerance`` of each, however thinly the moving mass is spread. The steps grow with the
+    logarithm of the number of seeds. Every step is written out, and a lost executor costs one step.
+
+    ``is_suspect`` judges a trust and a distrust; more trust must never turn it true, nor more distrust false.
+    If it is given, the steps go on until what the scores lack can't change it for any host, ties apart.
 
     Links are stored once, in buckets, and a step shuffles only masses. A hub's links are dealt over the
     buckets in lots of about ``lot_links``, which affects only the cost.
@@ -61,14 +73,35 @@ def propagate(
 
     steps, unreached = Steps(links.sparkSession, "propagation"), degrees.withColumn("reached", F.lit(0.0))
     nodes = steps.advance(_receive(unreached, seeds.select(*NODE).distinct().withColumn("mass", F.lit(1.0))))
-    unsettled = F.col("degree").isNotNull() & (F.col("mass") > tolerance * F.greatest("reached", F.lit(1.0)))
-    while not nodes.where(unsettled).isEmpty():
+    while not _is_settled(nodes, damping, tolerance, is_suspect):
         nodes = steps.advance(_receive(nodes, _send(nodes, arcs, lots, damping)))
+    return _scores(nodes, damping)
+
+
+def _is_settled(
+    nodes: DataFrame, damping: float, tolerance: float, is_suspect: Callable[[Column, Column], Column] | None
+) -> bool:
+    """Whether the steps may end. Scores only grow, and all together by no more than the mass still to be sent."""
+    senders = nodes.dropna(subset=["degree"])
+    lacking = senders.agg(*(damping * _total("mass", signal) for signal in (TRUST, DISTRUST))).first()
+    if max(lacking) > tolerance:
+        return False
+    if is_suspect is None or round(max(lacking), SCORE_DECIMALS) == 0:
+        return True
+    trust, distrust, (more_trust, more_distrust) = F.col(TRUST), F.col(DISTRUST), lacking
+    in_doubt = is_suspect(trust + more_trust, distrust) != is_suspect(trust, distrust + more_distrust)
+    unreached = nodes.sparkSession.range(1).select(F.lit(0.0).alias(TRUST), F.lit(0.0).alias(DISTRUST))
+    return _scores(nodes, damping).drop("host").unionByName(unreached).where(in_doubt).isEmpty()
+
+
+def _scores(nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``trust`` and ``distrust`` that each reached ``host`` has kept so far."""
+    kept = (((1 - damping) * _total("reached", signal)).alias(signal) for signal in (TRUST, DISTRUST))
+    return nodes.where("reached > 0").groupBy("host").agg(*kept)
 
-    def kept(signal: str) -> Column:
-        return F.zeroifnull((1 - damping) * F.sum(F.when(F.col("signal") == signal, F.col("reached")))).alias(signal)
 
-    return nodes.where("reached > 0").groupBy("host").agg(kept(TRUST), kept(DISTRUST))
+def _total(column: str, signal: str) -> Column:
+    return F.zeroifnull(F.sum(F.when(F.col("signal") == signal, F.col(column))))
 
 
 def _send(nodes: DataFrame, arcs: DataFrame, lots: Column, damping: float) -> DataFrame:

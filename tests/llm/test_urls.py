@@ -73,6 +73,30 @@ def test_the_mass_of_many_seeds_reaches_the_end_of_a_long_chain(spark):
     assert expected[chain[-1]] > UrlPolicy.min_distrust
 
 
+def linking_pages(spark, links):
+    targets = [(0, f"http://{dst}/", "") for _, dst in links]
+    return pages(spark, [(0, f"http://{src}/", f'<a href="//{dst}">') for src, dst in links] + targets)
+
+
+def test_mass_that_a_hub_spreads_thinly_gathers_again(spark):
+    farms, fans = ([f"{name}{number}" for number in range(1200)] for name in ("farm", "fan"))
+    links = [link for farm in farms for link in [("owner", farm), (farm, "casino")]]
+    links += [link for fan in fans for link in [("library", fan), (fan, "author")]]
+    judged = judge_urls(linking_pages(spark, links), UrlPolicy(), seeds(spark, [("library", "trust")]))
+    found = collect(judged.where("host IN ('author', 'owner')").distinct(), "host", "verdict", "trust", "distrust")
+    gathered = pytest.approx(0.15 * 0.85**2)
+    assert found == [("author", "allow", gathered, 0), ("owner", "block", 0, gathered)]
+
+
+def test_mass_within_the_tolerance_still_moves_if_it_can_change_a_verdict(spark):
+    links = [*((f"farm{number}", "casino") for number in range(1200)), ("near", "farm0"), ("owner", "near")]
+    links += [("owner", f"farm{number}") for number in range(1, 554)]
+    judged = judge_urls(linking_pages(spark, links), UrlPolicy()).where("host = 'owner'").distinct()
+    per_farm = 0.15 * 0.85**2 / 1200
+    assert 553 * per_farm < UrlPolicy.min_distrust
+    assert collect(judged, "verdict", "distrust") == [("block", pytest.approx(553.85 * per_farm))]
+
+
 @pytest.mark.parametrize("options", [{"damping": 1.0}, {"tolerance": 0.0}])
 def test_settings_that_would_never_settle_are_refused(spark, options):
     with pytest.raises(ValueError):
