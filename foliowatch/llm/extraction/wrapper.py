@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import bisect
 import sys
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -24,6 +25,8 @@ FIRM_WITNESSES, FIRM_SHARE = 6, 0.9
 MENU_LINK_SHARE = 0.7
 # The article's container is favoured by this factor if it holds the headline or an article element.
 MARKED_BONUS = 4
+# Two texts are alike if each shares more than this part of its runs of so many characters with the other.
+COPY_SHARE, RUN_CHARACTERS = 0.5, 16
 # The orders of all blocks.
 WHOLE_PAGE = range(sys.maxsize)
 
@@ -129,7 +132,7 @@ class Wrapper:
         for page, tree in enumerate(pages):
             self._root.absorb(page, tree, self._root.match(tree))
         # Copies of an article would make it look constant, so only one page of each article is a witness.
-        self._witnesses = set({_story(tree): page for page, tree in enumerate(pages)}.values())
+        self._witnesses = _witnesses(pages)
         self._evidence = {slot: _Evidence(slot, self._witnesses) for slot in self._root.walk()}
 
     def article(self, page: int) -> str:
@@ -243,6 +246,26 @@ class _Evidence:
         return mostly_links and 2 * len(self._fillings) > self._witnesses
 
 
+class _Story:
+    """What copies of one article have in common: the headlines, and most of the longest paragraph and of all text."""
+
+    def __init__(self, tree: Node) -> None:
+        self._texts = [block.text for node in tree.walk() for block in node.blocks]
+        self.headlines = tuple(block.text for node in tree.walk() if node.tag == "h1" for block in node.blocks)
+
+    def is_copy_of(self, other: _Story) -> bool:
+        """Compare two stories with equal headlines. If they have any, the other text, such as comments, may differ."""
+        return _alike(self._longest, other._longest) and (bool(self.headlines) or _alike(self._whole, other._whole))
+
+    @cached_property
+    def _longest(self) -> set[int]:
+        return _runs(max(self._texts, key=len, default=""))
+
+    @cached_property
+    def _whole(self) -> set[int]:
+        return {run for text in self._texts for run in _runs(text)}
+
+
 def _first_text(blocks: list[Block]) -> str:
     return blocks[0].text if blocks else ""
 
@@ -251,7 +274,19 @@ def _unlinked(blocks: list[Block]) -> int:
     return sum(len(block.text) - block.linked for block in blocks)
 
 
-def _story(tree: Node) -> tuple[str, ...]:
-    """What copies of one article have in common: the headlines, and the start of the longest paragraph."""
-    longest = max((block.text for node in tree.walk() for block in node.blocks), key=len, default="")
-    return longest[:40], *(block.text for node in tree.walk() if node.tag == "h1" for block in node.blocks)
+def _witnesses(pages: Sequence[Node]) -> set[int]:
+    """The last page of each article."""
+    stories, witnesses = list(map(_Story, pages)), defaultdict(list)
+    for page, story in reversed(list(enumerate(stories))):
+        if not any(story.is_copy_of(stories[other]) for other in witnesses[story.headlines]):
+            witnesses[story.headlines].append(page)
+    return set().union(*witnesses.values())
+
+
+def _runs(text: str) -> set[int]:
+    places = range(max(len(text) - RUN_CHARACTERS, 0) + 1)
+    return {zlib.crc32(text[at : at + RUN_CHARACTERS].encode()) for at in places}
+
+
+def _alike(some: set[int], others: set[int]) -> bool:
+    return len(some & others) > COPY_SHARE * max(len(some), len(others))

@@ -92,6 +92,28 @@ def test_a_page_alone_or_among_its_copies_keeps_its_article(layout, copies):
     assert articles([html] * copies) == [expected] * copies
 
 
+@pytest.mark.parametrize("around", ["", "<h1>The Site</h1>", f"<div>{prose('long notice', 70)}</div>"], ids=range(3))
+def test_articles_that_open_alike_are_not_taken_for_copies(around):
+    opening = "From our own correspondent in the capital, this morning:"
+    texts = [[f"{opening} {prose(number, 45)}", prose(f"more {number}", 30)] for number in range(12)]
+    texts = [[*some, prose(f"last {number}", 30)] for number, some in enumerate(texts)]
+    htmls = [f"{around}<div><p>{'<p>'.join(some)}<p>Tell your friends about us.</div>" for some in texts]
+    assert articles(htmls) == list(map("\n\n".join, texts))
+
+
+def test_copies_that_open_differently_keep_their_common_paragraphs():
+    texts = [[f"Edition {number}: {prose('lead', 60)}", prose("rest", 30)] for number in range(12)]
+    htmls = [f"<div><p>{'<p>'.join(some)}</div>" for some in texts]
+    assert articles(htmls) == list(map("\n\n".join, texts))
+
+
+def test_copies_keep_their_article_beside_longer_comments_of_their_own():
+    texts = [prose("title", 6), prose("lead", 50), prose("rest", 40)]
+    comments = ["".join(f"<p>{prose(f'comment {number} {index}', 25)}" for index in range(5)) for number in range(3)]
+    htmls = ["<div><h1>{}</h1><p>{}<p>{}</div><div>{}</div>".format(*texts, some) for some in comments]
+    assert articles(htmls) == ["\n\n".join(texts)] * 3
+
+
 def test_a_line_that_some_articles_share_stays():
     texts = [
         ["Same start." if number % 2 else prose(-number, 3), prose(number, 30), "Same line."[: 10 * (number % 2)]]
