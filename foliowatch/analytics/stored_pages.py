@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.functions.clock import time_span
+from foliowatch.operators.frequent_keys import mark_frequent
 from foliowatch.operators.ranking import first_per_key
 from foliowatch.operators.scans import number_rows
 from foliowatch.schemas import PAGE_EVENTS, PAGES_BY_DOMAIN, TableLayout
@@ -20,6 +21,13 @@ def winning_rows(deliveries: DataFrame, layout: TableLayout) -> DataFrame:
     return first_per_key(deliveries.dropna(subset=layout.keys), layout.keys, last_first)
 
 
+def winning_rows_in_place(deliveries: DataFrame, layout: TableLayout) -> DataFrame:
+    """Give the ``winning_rows``, shuffling only deliveries whose key may come again. They are read three times."""
+    marked = mark_frequent(deliveries.dropna(subset=layout.keys), layout.keys, 2, "_contested")
+    contested = F.col("_contested")
+    return winning_rows(marked.where(contested), layout).unionByName(marked.where(~contested)).drop("_contested")
+
+
 def stored_keys(deliveries: DataFrame, layout: TableLayout) -> DataFrame:
     """List the keys that a table gets from deliveries, which is cheaper than finding their rows."""
     return deliveries.select(*layout.keys).dropna().distinct()

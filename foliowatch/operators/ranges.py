@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.operators.joins import never_broadcast, salted_join
+from foliowatch.operators.ranking import top_per_key
 from foliowatch.operators.scans import MIN, SUM, with_running
 
 # At one position, the starts of ranges sort before the points and their ends after them.
 _START, _POINT, _END = 0, 1, 2
+_NO_LIMIT = 2**31 - 1
 
 
 def count_in_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,7 +26,7 @@ def count_in_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str]) -
     ``points`` has the keys, an integer ``position`` and a ``weight``. ``ranges`` has distinct rows
     with the keys and ``low <= high``, both included. None of these may be null.
     """
-    axis = _shared_axis(points.select(*keys, "position", "weight"), ranges, keys, tie_break=())
+    axis = _shared_axis(points.select(*keys, "position", "weight"), ranges, keys)
     return _range_counts(axis, ranges.columns)
 
 
@@ -33,8 +35,9 @@ def first_in_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str], t
 
     Points are ordered by ``position``, then by ``tie_break``. Counting them turns a range into a run
     of point numbers, which an equi-join fetches. Only the keys may be columns of both sides.
+    The ranges are sorted in among one count per position, so the points' other columns stay out of that sort.
     """
-    axis = _shared_axis(points.withColumn("weight", F.lit(1)), ranges, keys, tie_break)
+    axis = _shared_axis(points.groupBy(*keys, "position").agg(F.count("*").alias("weight")), ranges, keys)
     wanted = (
         _range_counts(axis, ranges.columns)
         .withColumn("_rows", F.least("at_most", "points_inside").cast("int"))
@@ -42,7 +45,14 @@ def first_in_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str], t
         .withColumn("row_no", F.explode(F.sequence(F.lit(1), "_rows")))
         .select(*ranges.columns, "row_no", (F.col("points_before") + F.col("row_no") - 1).alias("_passed"))
     )
-    numbered = axis.where(F.col("_side") == _POINT).select(*points.columns, "_passed")
+    # Ranges hold whole positions, so none gets further into one than the greatest ``at_most``.
+    (reach,) = ranges.agg(F.zeroifnull(F.max(F.coalesce("at_most", F.lit(_NO_LIMIT))))).first()
+    positions = axis.where(F.col("_side") == _POINT).select(*keys, "position", "_passed")
+    numbered = (
+        top_per_key(points, [*keys, "position"], [*tie_break, "position"], reach, "_place")
+        .join(never_broadcast(positions), [*keys, "position"])
+        .select(*points.columns, (F.col("_passed") + F.col("_place") - 1).alias("_passed"))
+    )
     return salted_join(never_broadcast(wanted), numbered, [*keys, "_passed"], spread_by=ranges.columns).drop("_passed")
 
 
@@ -60,7 +70,7 @@ def with_next_mark(rows: DataFrame, marks: DataFrame, keys: Sequence[str]) -> Da
     return found.where(F.col("_spread").isNotNull()).select(*rows.columns, F.col("_next").alias("mark"))
 
 
-def _shared_axis(points: DataFrame, ranges: DataFrame, keys: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
+def _shared_axis(points: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The points and both ends of each range, with ``_passed``: the weight of the points before each."""
     ends = ranges.withColumn("_side", F.explode(F.lit([_START, _END]))).withColumns(
         {
@@ -69,7 +79,7 @@ def _shared_axis(points: DataFrame, ranges: DataFrame, keys: Sequence[str], tie_
         }
     )
     axis = points.withColumn("_side", F.lit(_POINT)).unionByName(ends, allowMissingColumns=True)
-    counted = with_running(axis, keys, ["position", "_side", *tie_break, "_spread"], SUM, "weight", "_passed")
+    counted = with_running(axis, keys, ["position", "_side", "_spread"], SUM, "weight", "_passed")
     return counted.fillna({"_passed": 0})
 
 

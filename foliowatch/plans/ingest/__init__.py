@@ -47,7 +47,7 @@ def feed_to_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     with StreamRunner(workspace, Mode.BACKLOG) as runner:
         ingest.start_feed_ingest(runner, stream_table(spark, data_dir, "feed_events"))
         runner.wait()
-        start_page_upserts(runner, parse_messages(ingest.stream_new_pages(workspace)), PAGE_EVENTS)
+        start_page_upserts(runner, parse_messages(ingest.stream_new_pages(workspace)), PAGE_EVENTS, read_once=True)
     events = workspace.table(PAGE_EVENTS).read()
     rebuild_hours(workspace, events, *time_span(events, "dt"))
     return workspace.table(HOURLY_ACTIVITY).read().select("hour", "domain", "pages_created", "bot_human_ratio")

@@ -136,7 +136,9 @@ class KeyedTable:
         versions = (name if name in rows.columns else F.lit(None).cast("long").alias(name) for name in self._versions)
         stored = rows.select(*self.layout.names, *versions, "removed").withColumns(self._days)
         ordered = stored.sortWithinPartitions(*self._days, *self._key_order)
-        return self._folder.publish(layer.name, ordered.write.format("parquet").partitionBy(*self._days))
+        # Much of a row is an id in hex digits, which the default codec can't shorten.
+        writer = ordered.write.format("parquet").option("compression", "zstd")
+        return self._folder.publish(layer.name, writer.partitionBy(*self._days))
 
     def _newest_rows(self, layers: list[_Layer]) -> DataFrame:
         rows = self._scan(layers)

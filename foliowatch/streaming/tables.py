@@ -11,22 +11,31 @@ from foliowatch import schemas
 from foliowatch.analytics.bots import bot_minutes
 from foliowatch.analytics.hourly import rank_authors
 from foliowatch.analytics.languages import minute_metrics, trend
-from foliowatch.analytics.stored_pages import winning_rows
+from foliowatch.analytics.stored_pages import winning_rows, winning_rows_in_place
 from foliowatch.functions.clock import MINUTE, period_number, time_span, utc_date
 from foliowatch.operators.ranking import first_per_key
-from foliowatch.streaming.runner import StreamRunner, true_times
+from foliowatch.scratch import temporary_scratch
+from foliowatch.streaming.runner import Mode, StreamRunner, true_times
 
 BOT_METRICS_LATENESS = "1 minute"
 LANGUAGE_LATENESS = "2 minutes"
 TOP_AUTHORS_LATENESS = "1 hour"
 
 
-def start_page_upserts(runner: StreamRunner, deliveries: DataFrame, layout: schemas.TableLayout) -> None:
-    """Upsert deliveries into one of the three page tables. The last delivery of a key wins."""
+def start_page_upserts(
+    runner: StreamRunner, deliveries: DataFrame, layout: schemas.TableLayout, read_once: bool = False
+) -> None:
+    """Upsert deliveries into one of the three page tables. The last delivery of a key wins.
+
+    Most keys come once, so a run that catches up reads its large batches repeatedly instead of shuffling
+    them whole. ``read_once`` turns that off, for deliveries that are costly to compute or rest on state.
+    """
     table = runner.workspace.table(layout)
+    winners = winning_rows if read_once or runner.mode is Mode.LIVE else winning_rows_in_place
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(winning_rows(batch, layout))
+        with temporary_scratch(batch.sparkSession):
+            table.upsert(winners(batch, layout))
 
     runner.to_writer(layout.name, deliveries, upsert)
 
