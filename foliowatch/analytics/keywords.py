@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliowatch.analytics.spikes import slotted_events, trailing_spikes
 from foliowatch.functions.clock import HOUR, MINUTE, floor_time, seconds_between, shift_time, window_bounds
 from foliowatch.functions.titles import KEYWORD_RULES, KeywordRules, is_keyword, title_words
+from foliowatch.operators.frequent_keys import mark_frequent
 from foliowatch.operators.ranking import top_per_key
 from foliowatch.operators.windows import SUM, UNION, Measure, WindowRule
 
@@ -37,6 +38,7 @@ def burst_rule(min_occurrences: int = MIN_BURST_OCCURRENCES, words: KeywordRules
         reduce=partial(_count_keywords, words=words),
         measures={"occurrences": SUM, "domains": UNION, "samples": earliest},
         alerts=partial(_burst_alerts, min_occurrences=min_occurrences),
+        reduce_whole=partial(_count_frequent_keywords, words=words, min_occurrences=min_occurrences),
     )
 
 
@@ -49,16 +51,31 @@ def keyword_bursts(
 
 
 def _count_keywords(deliveries: DataFrame, by: Sequence[str], words: KeywordRules) -> DataFrame:
+    return _reduce_in_tasks(_sampled_occurrences(deliveries, by, words), by)
+
+
+def _count_frequent_keywords(
+    deliveries: DataFrame, by: Sequence[str], whole: Column, words: KeywordRules, min_occurrences: int
+) -> DataFrame:
+    """Most keywords of a window are too rare to burst, and each would take a copy of its title into the shuffle."""
+    marked = mark_frequent(_sampled_occurrences(deliveries, by, words), ["pane", "keyword"], min_occurrences, "often")
+    return _reduce_in_tasks(marked.where(F.col("often") | ~whole), by)
+
+
+def _sampled_occurrences(deliveries: DataFrame, by: Sequence[str], words: KeywordRules) -> DataFrame:
+    titled = deliveries.select(*by, "domain", "page_title", F.struct("arrival_seq", "page_title").alias("sample"))
+    return keyword_occurrences(titled, words)
+
+
+def _reduce_in_tasks(occurrences: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per keyword and task, reduced before the shuffle.
 
     Spark has no aggregate for the first few values. So each task sorts its occurrences and deals them
     in turn into lanes; the least of each lane are then its first three.
     """
-    titled = deliveries.select(*by, "domain", "page_title", F.struct("arrival_seq", "page_title").alias("sample"))
     firsts = (F.min(F.when(F.col("lane") == lane, F.col("sample"))) for lane in range(BURST_SAMPLES))
     return (
-        keyword_occurrences(titled, words)
-        .sortWithinPartitions("keyword", *by, "sample")
+        occurrences.sortWithinPartitions("keyword", *by, "sample")
         .withColumns({"task": F.spark_partition_id(), "lane": F.monotonically_increasing_id() % BURST_SAMPLES})
         .groupBy("keyword", *by, "task")
         .agg(

@@ -37,7 +37,8 @@ class WindowRule:
     ``measures``. ``alerts(windows, kept)`` picks the windows that meet the rule, and gives them the alert's
     columns and the ``kept`` ones. If a rule ``compares_panes``, its panes close one by one, and its windows
     also get their number of ``panes`` and the measures of the ``busiest``. ``may_alert(frame)`` must be true
-    if any choice of the partial rows in the frame could meet the rule.
+    if any choice of the partial rows in the frame could meet the rule. ``reduce_whole(events, by, whole)`` is a
+    ``reduce`` that may leave out keys which can't meet the rule, in the panes for which ``whole`` is true.
     """
 
     inputs: tuple[str, ...]
@@ -49,10 +50,16 @@ class WindowRule:
     alerts: Callable[[DataFrame, Sequence[str]], DataFrame]
     compares_panes: bool = False
     may_alert: Callable[[WindowSpec], Column] | None = None
+    reduce_whole: Callable[[DataFrame, Sequence[str], Column], DataFrame] | None = None
 
-    def panes(self, events: DataFrame, *by: str) -> DataFrame:
-        """Reduce events to partial rows per ``pane``, key and value of the columns ``by``."""
+    def panes(self, events: DataFrame, *by: str, whole: Column | None = None) -> DataFrame:
+        """Reduce events to partial rows per ``pane``, key and value of the columns ``by``.
+
+        ``whole`` is true of the panes that no other events count in. Their keys without an alert can be missing.
+        """
         timed = events.where(F.col("dt").isNotNull()).withColumn("pane", floor_time("dt", self.pane_seconds))
+        if whole is not None and self.reduce_whole:
+            return self.reduce_whole(timed, [*by, "pane"], whole)
         return self.reduce(timed, [*by, "pane"])
 
     def totals(self, panes: DataFrame) -> DataFrame:
@@ -87,6 +94,9 @@ class WindowRule:
             )
             measures = {**measures, "busiest": MAX, "panes": SUM}
         counted = self.spread(panes).where(_is_ahead_of_clock("window.end", allowance_seconds))
+        if self.window_seconds == self.pane_seconds:
+            # No panes merge before the shuffle, so one shuffle can serve the merge and the running figures.
+            counted = counted.repartition("window", *self.keys)
         changes = _merged(counted, ["window", *self.keys, "check"], measures)
         return changes.withColumns(_running(measures, _so_far("window", *self.keys))).where(F.col("check").isNotNull())
 

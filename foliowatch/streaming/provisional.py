@@ -10,12 +10,15 @@ issues the very alerts that it would have issued live, and drops the same late r
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.analytics import bots
 from foliowatch.functions.clock import shift_time
-from foliowatch.operators.joins import salted_join
+from foliowatch.operators.joins import MAX_BROADCAST_KEYS, salted_join
 from foliowatch.operators.windows import check_clocks, next_check
 from foliowatch.scratch import materialize, temporary_scratch
 from foliowatch.sinks.batch_log import BatchLog
@@ -39,7 +42,7 @@ def start_provisional(runner: StreamRunner, deliveries: DataFrame, alert: AlertS
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(batch.sparkSession):
-            found, remaining = _make_checks(_gathered(batch, carried.load(before_batch=batch_id), alert), alert)
+            found, remaining = _make_checks(batch, carried.load(before_batch=batch_id), alert)
             issued = found.withColumnRenamed("check", "alert_time").withColumn("provisional", F.lit(True))
             runner.topics.publish(encode_alerts(issued), alert.topic, name, batch_id)
             carried.save(remaining, batch_id)
@@ -73,29 +76,42 @@ def _producer(alert: AlertStream) -> str:
     return f"provisional_{alert.name}"
 
 
-def _gathered(batch: DataFrame, earlier: DataFrame, alert: AlertStream) -> DataFrame:
-    """The carried rows, the batch's panes per check, and rows without a pane that hold each check's ``latest`` time."""
-    (waiting,) = earlier.agg(F.unix_micros(F.max("check"))).first()
-    checked = batch.withColumn("check", F.greatest(next_check(alert.check_seconds), _instant(waiting)))
-    times = checked.groupBy("check").agg(F.max("dt").alias("latest"), F.bool_or("ended").alias("ended"))
-    new = alert.rule.panes(checked, "check").unionByName(times, allowMissingColumns=True)
-    return materialize(new.unionByName(earlier, allowMissingColumns=True), "panes")
-
+def _make_checks(batch: DataFrame, earlier: DataFrame, alert: AlertStream) -> tuple[DataFrame, DataFrame]:
+    """The alerts of all checks that are due, and the rows to carry on.
 
-def _make_checks(rows: DataFrame, alert: AlertStream) -> tuple[DataFrame, DataFrame]:
-    """The alerts of all checks that are due, and the rows to carry on."""
+    Beside the panes per check there are rows without a pane, which hold each check's ``latest`` time.
+    """
     rule, allowance = alert.rule, alert.lateness_seconds
-    last, ended = rows.agg(F.unix_micros(F.max("check")), F.bool_or("ended")).first()
+    waiting, last_pane = earlier.agg(F.unix_micros(F.max("check")), F.unix_micros(F.max("pane"))).first()
+    checked = batch.withColumn("check", F.greatest(next_check(alert.check_seconds), _instant(waiting)))
+    new_times = checked.groupBy("check").agg(F.max("dt").alias("latest"), F.bool_or("ended").alias("ended"))
+    times = materialize(_together(new_times, earlier.where(F.col("pane").isNull())), "times")
+
+    last, ended, checks = times.agg(F.unix_micros(F.max("check")), F.bool_or("ended"), F.count("*")).first()
     is_due = F.lit(True) if ended else F.coalesce(F.col("check") < _instant(last), F.lit(True))
-    clocks = check_clocks(rows.where(F.col("pane").isNull()), "latest")
-    panes = salted_join(rows.where(is_due & F.col("pane").isNotNull()), clocks, ["check"], ["pane", *rule.keys], "left")
+    clock = times.where(is_due).agg(F.max("latest").alias("latest"))
+    now = _instant(clock.select(F.unix_micros("latest")).first()[0])
+    stays_open = F.coalesce(shift_time("pane", rule.window_seconds + allowance) > now, F.lit(True))
+    is_new = F.coalesce(F.col("pane") > _instant(last_pane), F.lit(True))
+
+    new_panes = rule.panes(checked, "check", whole=is_new & ~stays_open)
+    rows = materialize(_together(new_panes, earlier.where(F.col("pane").isNotNull())), "panes")
+    panes = _with_clocks(rows.where(is_due), check_clocks(times, "latest"), checks, rule.keys)
     found = rule.alerts(rule.running_windows(panes, allowance), ["check"])
 
-    clock = rows.where(is_due).agg(F.max("latest").alias("latest"))
-    now = _instant(clock.select(F.unix_micros("latest")).first()[0])
-    still_needed = rule.in_time(panes, allowance).where(shift_time("pane", rule.window_seconds + allowance) > now)
-    counted = rule.totals(still_needed).unionByName(clock, allowMissingColumns=True)
-    return found, rows.where(~is_due).drop("ended").unionByName(counted, allowMissingColumns=True)
+    counted = rule.totals(rule.in_time(panes, allowance).where(stays_open))
+    return found, _together(rows.where(~is_due), times.where(~is_due).drop("ended"), counted, clock)
+
+
+def _with_clocks(panes: DataFrame, clocks: DataFrame, checks: int, keys: Sequence[str]) -> DataFrame:
+    """Checks grow in number with a batch's span of time, not with its rows, so they can nearly always be broadcast."""
+    if checks <= MAX_BROADCAST_KEYS:
+        return panes.join(F.broadcast(clocks), "check", "left")
+    return salted_join(panes, clocks, ["check"], ["pane", *keys], "left")
+
+
+def _together(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
 
 
 def _instant(micros: int | None) -> Column:
