@@ -3,17 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from pathlib import Path
+from threading import Event
 
 from pyspark.sql import SparkSession
 
 
 def with_shuffled_bytes[T](spark: SparkSession, work: Callable[[], T]) -> tuple[T, int]:
-    """Return the result of some work, and the size of the shuffle files that it leaves."""
-    before = _shuffle_files(spark)
-    result = work()
-    return result, sum(size for path, size in _shuffle_files(spark).items() if path not in before)
+    """Return the result of some work, and the size of the shuffle files seen while it ran."""
+    before, done = _shuffle_files(spark), Event()
+
+    def watch() -> dict[Path, int]:
+        seen = {}
+        while not done.wait(0.02):
+            seen |= _shuffle_files(spark)
+        return seen | _shuffle_files(spark)
+
+    with ThreadPoolExecutor(1) as pool:
+        watched = pool.submit(watch)
+        try:
+            result = work()
+        finally:
+            done.set()
+    return result, sum(size for path, size in watched.result().items() if path not in before)
 
 
 def _shuffle_files(spark: SparkSession) -> dict[Path, int]:
