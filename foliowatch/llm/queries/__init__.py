@@ -73,14 +73,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what each document loses when all passages of 400 bytes that occur twice are removed."""
+    """Report what each document loses when all passages of 400 bytes that occur twice are removed.
+
+    The last two columns tell of the passages of over 50 words that it shares with another document, of any size.
+    """
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
-    return remove_repeats(read_table(spark, data_dir, "documents"), length=400).select(
+    n_shared_bytes = F.aggregate("shared", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return remove_repeats(read_table(spark, data_dir, "documents"), length=400, shared_words=51).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.size("shared").cast("long").alias("n_shared_passages"),
+        n_shared_bytes.alias("n_shared_bytes"),
     )
 
 

@@ -4,6 +4,9 @@
 alone decide what is removed. Sorting a row for every byte would shuffle the corpus a hundred times
 over, so ``sieve`` first leaves out the suffixes that can't change the result. Texts are shuffled once,
 into buckets by their key; all that later steps learn about them is brought to them there.
+
+A passage of many short words may be under ``length`` bytes. ``shared`` finds those that documents have in
+common, and they are reported beside what is removed.
 """
 
 from __future__ import annotations
@@ -16,25 +19,37 @@ from pyspark.sql import functions as F
 from foliowatch.llm.common.batches import as_bytes
 from foliowatch.llm.common.documents import KEY, attach, keyed_rows
 from foliowatch.llm.repeats.doubling import repeated_suffixes
+from foliowatch.llm.repeats.shared import shared_spans
 from foliowatch.llm.repeats.sieve import suffixes_to_sort
 from foliowatch.scratch import materialize_by, self_contained
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, spacings: Sequence[int] = (160, 12)) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, spacings: Sequence[int] = (160, 12), shared_words: int | None = None
+) -> DataFrame:
     """Remove each byte covered by ``length`` bytes that also start anywhere else, in any document.
 
     Adds ``spans``, the maximal removed runs as structs of ``start`` and excluded ``end`` in UTF-8 bytes,
     and ``kept``, the other bytes; a cut may fall inside a character. Every occurrence goes, so repeated
     rows lose everything. Overlapping occurrences count, and none crosses documents. Null texts are
     empty, and texts under ``length`` bytes stay whole. ``spacings`` affects only the cost.
+
+    With ``shared_words`` it also adds ``shared``: spans like the others, of the bytes covered by that many
+    words in a row that are in another document too, whether or not they are removed. Any ASCII white space
+    parts words, and all of it counts alike. Rows equal in both id and text are one document here.
     """
     if length < 1:
         raise ValueError("length must be positive")
+    if shared_words is not None and shared_words < 1:
+        raise ValueError("shared_words must be positive")
     stored = materialize_by(keyed_rows(docs), KEY, "documents")
     texts = stored.select(*KEY, as_bytes("row.text").alias("text"))
+    found = _repeated_spans(texts, length, spacings)
+    if shared_words is not None:
+        found = found.join(shared_spans(texts, shared_words), KEY, "full")
     return (
-        attach(stored, _repeated_spans(texts, length, spacings))
-        .withColumn("spans", F.coalesce("spans", F.array()))
+        attach(stored, found)
+        .withColumns({name: F.coalesce(name, F.array()) for name in found.columns if name not in KEY})
         .withColumn("kept", _without(as_bytes("text"), F.col("spans")))
     )
 

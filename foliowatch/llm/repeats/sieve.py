@@ -99,7 +99,7 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int, spacing: int) -> Itera
             data = b"".join(ranges.data[at : at + size] for at, size in zip(begins[chunk], byte_counts[chunk]))
             offsets = offsets_of(byte_counts[chunk])
             windows = expand_ranges(offsets[:-1], ranges.sizes[chunk])
-            anchors = _anchors(data, spacing)[windows]
+            anchors = anchors_of(grams_of(data), spacing)[windows]
             heads = np.flatnonzero(np.diff(anchors, prepend=-1))
             firsts, anchors, sizes = windows[heads], anchors[heads], np.diff(heads, append=len(windows))
             owners = owners_of(firsts, offsets)
@@ -114,9 +114,13 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int, spacing: int) -> Itera
             )
 
 
-def _anchors(data: bytes, spacing: int) -> np.ndarray:
+def grams_of(data: bytes) -> np.ndarray:
+    """The eight bytes from each position on, as a number."""
+    return np.ndarray(len(data) - GRAM_BYTES + 1, "<u8", data, strides=(1,))
+
+
+def anchors_of(grams: np.ndarray, spacing: int) -> np.ndarray:
     """Each position's anchor: a sliding minimum of hashes that carry their position in their low half."""
-    grams = np.ndarray(len(data) - GRAM_BYTES + 1, "<u8", data, strides=(1,))
     lowest = ((grams * np.uint64(BASE)).view(np.int64) & (-1 << 32)) | np.arange(len(grams))
     seen = 1
     while seen < spacing:

@@ -71,6 +71,28 @@ def repeated_spans(texts: Sequence[bytes], length: int) -> list[list[tuple[int,
     return result
 
 
+def shared_spans(texts: Sequence[bytes], words: int) -> list[list[tuple[int, int]]]:
+    """Per text, the maximal runs covered by windows of words that another text has too, from a count of all."""
+
+    def windows(text: bytes) -> list[tuple[int, int, int]]:
+        found, parts = list(re.finditer(rb"[^\x20\x09-\x0D]+", text)), text.split()
+        return [
+            (hash(tuple(parts[at : at + words])), found[at].start(), found[at + words - 1].end())
+            for at in range(len(found) - words + 1)
+        ]
+
+    by_text = [windows(text) for text in texts]
+    holders = Counter(window for own in by_text for window in {window for window, _, _ in own})
+    result = []
+    for own in by_text:
+        spans: list[tuple[int, int]] = []
+        for window, start, end in own:
+            if holders[window] > 1:
+                spans.append((spans.pop()[0] if spans and spans[-1][1] >= start else start, end))
+        result.append(spans)
+    return result
+
+
 def without(text: bytes, spans: Sequence[tuple[int, int]]) -> bytes:
     """A text with some spans cut out."""
     for start, end in reversed(spans):

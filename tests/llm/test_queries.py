@@ -9,6 +9,7 @@ import zlib
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -92,11 +93,25 @@ def test_repeated_passages_equal_a_count_of_all_windows(result, texts):
     encoded = [text.encode() for text in texts.values()]
     assert rows_of(result) == [
         (doc_id, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, text, spans in zip(texts, encoded, brute_force.repeated_spans(encoded, 400))
+        + (len(shared), sum(end - start for start, end in shared))
+        for doc_id, text, spans, shared in zip(
+            texts, encoded, brute_force.repeated_spans(encoded, 400), brute_force.shared_spans(encoded, 51)
+        )
         for kept in [brute_force.without(text, spans)]
     ]
 
 
+def test_shared_passages_of_over_fifty_words_are_reported_though_too_short_to_remove(spark, tmp_path):
+    over, just = (" ".join(f"{letter}{at}" for at in range(words)) for letter, words in [("a", 51), ("b", 50)])
+    texts = [f"one {over} two", f"three {over}", f"four {just} five", f"six {just}", f"{just} seven {just} seven", None]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    result = queries.repeated_passages(spark, str(tmp_path)).toArrow()
+    assert rows_of(result, "doc_id", "n_removed", "n_shared_passages", "n_shared_bytes") == [
+        *((doc_id, 0, 1, len(over)) for doc_id in (0, 1)),
+        *((doc_id, 0, 0, 0) for doc_id in (2, 3, 4, 5)),
+    ]
+
+
 @of("benchmark_leaks")
 def test_exactly_the_documents_with_a_benchmark_item_are_flagged(result, texts, sample):
     items = [item.lower() for item in sample("benchmark", "item_id", "text").values()]

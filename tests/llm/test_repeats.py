@@ -11,7 +11,7 @@ from foliowatch.llm.common.batches import as_bytes
 from foliowatch.llm.common.documents import key_columns
 from foliowatch.llm.repeats import remove_repeats
 from foliowatch.llm.repeats.sieve import suffixes_to_sort
-from tests.llm.brute_force import repeated_spans, without
+from tests.llm.brute_force import repeated_spans, shared_spans, without
 from tests.llm.made_up import collect, documents, odd_rows, ordered, prose
 from tests.support.compare import physical_plan
 
@@ -27,6 +27,14 @@ def assert_exact(spark, rows, length, **options):
     return {doc_id: spans for doc_id, spans, *_ in expected}
 
 
+def assert_shared(spark, rows, words):
+    distinct = list(dict.fromkeys(rows))
+    spans = dict(zip(distinct, shared_spans([(text or "").encode() for _, text in distinct], words)))
+    result = remove_repeats(documents(spark, rows), spacings=(160,), shared_words=words)
+    assert collect(result, "doc_id", "shared") == ordered((row[0], spans[row]) for row in rows)
+    return {doc_id: shared for (doc_id, _), shared in spans.items()}
+
+
 def patchwork(seed, source_length, longest_patch):
     """Texts pieced together from one source, so that repeats of every length begin and end everywhere."""
     chance = random.Random(seed)
@@ -89,3 +97,43 @@ def test_empty_table(spark):
 def test_length_must_be_positive(spark):
     with pytest.raises(ValueError, match="positive"):
         remove_repeats(documents(spark, []), 0)
+
+
+def test_shared_words_in_odd_rows_and_with_other_white_space(spark):
+    passage, own = prose("quoted", 51), prose("own", 70)
+    rows = [
+        (1, passage),
+        (2, "> " + passage.replace(" ", "\r\n\t") + " <"),
+        (3, passage.rpartition(" ")[0]),
+        (4, passage + "s"),
+        (5, f"{own} {own}"),
+        (6, "ha " * 900),
+        (7, "ha " * 51),
+        (8, prose("long", 60_000)[61_000:68_000]),
+        (9, prose("no id", 60) + " " + prose("two texts", 60)),
+        *((100 + copy, f"{prose(copy, copy)} {prose('common', 55)} {prose(-copy, 9)}") for copy in range(60)),
+        *odd_rows(),
+    ]
+    shared, size = assert_shared(spark, rows, 51), len(passage.encode())
+    assert [shared[doc_id] for doc_id in (1, 2, 3, 4, 5, 903)] == [[(0, size)], [(2, size + 102)], [], [], [], []]
+
+
+@pytest.mark.parametrize("words", [1, 6, 20, 51])
+def test_shared_words_equal_a_count_of_all_windows(spark, as_if_large, words):
+    rows = [(doc_id, " ".join(text)) for doc_id, text in patchwork(words, 30 * words, 3 * words)]
+    assert any(assert_shared(spark, rows, words).values())
+
+
+def test_copies_that_quote_themselves_share_the_quotation_with_each_other(spark):
+    text = prose("copied", 400)
+    rows = [(at, f"{text} x{at} {' '.join(text.split()[at : at + 51])} y{at}") for at in (60, 170, 280)]
+    assert [len(spans) for spans in assert_shared(spark, rows, 51).values()] == [2, 2, 2]
+
+
+def test_shared_words_of_an_empty_table(spark):
+    assert_shared(spark, [], 51)
+
+
+def test_shared_words_must_be_positive(spark):
+    with pytest.raises(ValueError, match="positive"):
+        remove_repeats(documents(spark, []), shared_words=0)
