@@ -1,8 +1,10 @@
 """Finding and masking personal data.
 
 Patterns with checksums find e-mail addresses, IP addresses, card and phone numbers in their standard
-spellings. A character-level BiLSTM-CRF, trained from labelled spans, adds what they miss. Both read
-every character of every text, in one pass without a shuffle.
+spellings. A character-level BiLSTM-CRF, trained from labelled spans, adds what they miss. Every text is
+searched whole, in one pass without a shuffle. For kinds that need evidence, such as nine digits, the LSTM
+starts at the places that a span with that evidence must touch, and follows each span to its ends. That
+gives the same spans as running it on every window, which it does for other kinds.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from foliowatch.llm.common.batches import as_text, map_chunks
 from foliowatch.llm.pii.examples import LEARNED_KINDS, labelled_passages
-from foliowatch.llm.pii.spans import SPANS_TYPE, all_spans, masked, spans_array
+from foliowatch.llm.pii.patterns import Span
+from foliowatch.llm.pii.spans import SPANS_TYPE, all_spans, evidence_anchors, masked, spans_array
 from foliowatch.llm.pii.tagger import Tagger, train_tagger
 
 # Large enough that the tagger's batches of windows are nearly always full.
@@ -35,8 +38,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """
 
     def find(chunk: pa.Array) -> pa.Array:
-        texts = chunk.to_pylist()
-        return spans_array(map(all_spans, texts, tagger.spans(texts)))
+        return spans_array(_spans(chunk.to_pylist(), tagger))
 
     return docs.withColumn("spans", map_chunks(find, as_text("text"), SPANS_TYPE, CHUNK_BYTES))
 
@@ -46,6 +48,11 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     def mask(chunk: pa.Array) -> pa.Array:
         texts = chunk.to_pylist()
-        return pa.array(map(masked, texts, map(all_spans, texts, tagger.spans(texts))), pa.string())
+        return pa.array(map(masked, texts, _spans(texts, tagger)), pa.string())
 
     return docs.withColumn("text", map_chunks(mask, as_text("text"), "string", CHUNK_BYTES))
+
+
+def _spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
+    anchors = (evidence_anchors(text, tagger.kinds) for text in texts)
+    return list(map(all_spans, texts, tagger.spans(texts, anchors)))

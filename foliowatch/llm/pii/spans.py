@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterable, Sequence
 
@@ -9,13 +10,19 @@ import pyarrow as pa
 
 from foliowatch.llm.pii.patterns import Span, pattern_spans
 
+# Stretches of one text, by start and excluded end.
+Anchors = Iterable[tuple[int, int]]
+
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 _SPANS_ARROW_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
+# Each sign begins with a set of characters, to which a search can skip ahead.
+# This one is @, (at) or [at], after a word character or a space and before a word.
+AT_SIGN = re.compile(r"[@(\[](?<=[\w ].)(?:(?<=@)|(?<!@)at[)\]])(?= ?\w)", re.IGNORECASE)
 # The least that a tagged span must hold to identify anyone. Kinds that aren't listed need nothing.
 EVIDENCE = {
-    "email_like": (re.compile(r"(?<=[\w ])(?:@|[(\[]at[)\]])(?= ?\w)", re.IGNORECASE), 1),
-    "ip_like": (re.compile(r"\d+"), 4),
+    "email_like": (AT_SIGN, 1),
+    "ip_like": (re.compile(r"\d\d*"), 4),
     "card_like": (re.compile(r"\d"), 13),
     "phone_like": (re.compile(r"\d"), 9),
 }
@@ -28,6 +35,19 @@ def spans_array(spans: Iterable[Sequence[Span]]) -> pa.Array:
     return pa.array(spans, _SPANS_ARROW_TYPE)
 
 
+def evidence_anchors(text: str, kinds: Iterable[str]) -> Anchors:
+    """Stretches of a text such that every credible span of these kinds overlaps one.
+
+    Any n signs in a row include one of the text's every n-th. A kind that needs nothing may be anywhere.
+    """
+    for kind in kinds:
+        if kind in EVIDENCE:
+            sign, needed = EVIDENCE[kind]
+            yield from (found.span() for found in itertools.islice(sign.finditer(text), needed - 1, None, needed))
+        else:
+            yield 0, len(text)
+
+
 def all_spans(text: str, tagged: Sequence[Span]) -> list[Span]:
     """The patterns' spans, then by kind and start the tagged ones that cover anything more."""
     spans = pattern_spans(text)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import string
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from foliowatch.llm.common.learning import Weights, descend
 from foliowatch.llm.common.words import BASIC_PLANE, code_points
 from foliowatch.llm.pii import crf, lstm
 from foliowatch.llm.pii.patterns import Span
+from foliowatch.llm.pii.spans import Anchors
 
 # A window decides on its core. The margins, which it shares with its neighbours, give it context.
 CORE, MARGIN = 144, 24
@@ -52,35 +53,55 @@ class Tagger:
     weights: Weights
     kinds: tuple[str, ...]
 
-    def spans(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The spans of each text. They don't depend on the other texts."""
+    def spans(self, texts: Sequence[str], anchors: Iterable[Anchors] | None = None) -> list[list[Span]]:
+        """The spans of each text. They don't depend on the other texts.
+
+        Given ``anchors`` for each text, exactly those of its spans that overlap one. That spares the LSTM
+        the windows that have no bearing on such a span.
+        """
         pieces = [_windows(_symbols(text)) for text in texts]
         firsts = offsets_of(np.array([len(piece) for piece in pieces]))
-        tags = self._tags(np.concatenate(pieces), firsts)
+        wanted = np.ones((firsts[-1], CORE), bool) if anchors is None else _anchored_places(anchors, firsts)
+        tags = self._tags(np.concatenate(pieces), firsts, np.flatnonzero(wanted.any(axis=1)))
         return [
-            list(self._runs(tags[first:end].ravel()[: len(text)]))
+            list(self._runs(tags[first:end].ravel()[: len(text)], wanted[first:end].ravel()))
             for text, (first, end) in zip(texts, itertools.pairwise(firsts))
         ]
 
-    def _tags(self, windows: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """The tags of all cores. Only windows whose own best path has a span need to be reconciled."""
-        transitions, found, scores = self.weights["transitions"], [], []
-        for first in range(0, len(windows), WINDOWS_AT_ONCE):
-            batch = lstm.tag_scores(self.weights, windows[first : first + WINDOWS_AT_ONCE].T)
-            marked = np.flatnonzero(crf.has_spans(batch, transitions))
-            found.extend(first + marked)
-            scores.append(batch[MARGIN:-MARGIN, :, marked])
+    def _tags(self, windows: np.ndarray, firsts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """The tags of the seeds' cores and their chains. Only windows whose own best path has a span form chains."""
+        scores = self._chain_scores(windows, seeds)
         tags = np.full((len(windows), CORE), crf.OUTSIDE, np.int8)
-        if found:
+        if found := sorted(scores):
             continues = (np.diff(found, prepend=-2) == 1) & ~np.isin(found, firsts)
-            tags[found] = crf.best_tags(np.concatenate(scores, axis=2), transitions, continues).T
+            chains = np.stack([scores.pop(window) for window in found], axis=2)
+            tags[found] = crf.best_tags(chains, self.weights["transitions"], continues).T
         return tags
 
-    def _runs(self, tags: np.ndarray) -> Iterator[Span]:
+    def _chain_scores(self, windows: np.ndarray, seeds: np.ndarray) -> dict[int, np.ndarray]:
+        """The core's scores of each window with a span, from the seeds outwards until every chain is whole.
+
+        The reach doubles each time, so that a long chain takes few passes.
+        """
+        unread, marked = np.ones(len(windows), bool), np.zeros(len(windows), bool)
+        scores, pending, reach = {}, seeds, 1
+        while len(pending):
+            for first in range(0, len(pending), WINDOWS_AT_ONCE):
+                chosen = pending[first : first + WINDOWS_AT_ONCE]
+                batch = lstm.tag_scores(self.weights, windows[chosen].T)
+                marked[chosen] = has_span = crf.has_spans(batch, self.weights["transitions"])
+                scores.update(zip(chosen[has_span].tolist(), np.moveaxis(batch[MARGIN:-MARGIN, :, has_span], 2, 0)))
+            unread[pending] = False
+            open_ends = np.flatnonzero(unread & (np.roll(marked, 1) | np.roll(marked, -1)))
+            pending = np.intersect1d(open_ends[:, None] + np.arange(1 - reach, reach), np.flatnonzero(unread))
+            reach *= 2
+        return scores
+
+    def _runs(self, tags: np.ndarray, wanted: np.ndarray) -> Iterator[Span]:
         if tags.any():
             borders = np.flatnonzero(np.diff(tags, prepend=crf.OUTSIDE, append=crf.OUTSIDE))
             for start, end in itertools.pairwise(borders.tolist()):
-                if tags[start] != crf.OUTSIDE:
+                if tags[start] != crf.OUTSIDE and wanted[start:end].any():
                     yield Span(self.kinds[tags[start] - 1], start, end)
 
 
@@ -152,6 +173,15 @@ def _symbols(text: str) -> np.ndarray:
     return _SYMBOLS.take(code_points(text), mode="clip")
 
 
+def _anchored_places(anchors: Iterable[Anchors], firsts: np.ndarray) -> np.ndarray:
+    """By window and place in its core, whether an anchor lies there. ``firsts`` are the texts' first windows."""
+    places = np.zeros(firsts[-1] * CORE, bool)
+    for stretches, offset in zip(anchors, (firsts * CORE).tolist()):
+        for start, end in stretches:
+            places[offset + start : offset + end] = True
+    return places.reshape(-1, CORE)
+
+
 def _windows(values: np.ndarray) -> np.ndarray:
     """Overlapping rows whose cores cover the values. Zeros, which mean gap and outside, fill the rest."""
     count = -(-len(values) // CORE)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,8 @@ from hypothesis import strategies as st
 
 from foliowatch.llm.pii import corpus_tagger, crf, find_personal_data, lstm, mask_personal_data
 from foliowatch.llm.pii.patterns import Span, pattern_spans
-from foliowatch.llm.pii.spans import all_spans, masked
-from foliowatch.llm.pii.tagger import CORE, loss_and_gradients, train_tagger
+from foliowatch.llm.pii.spans import EVIDENCE, all_spans, evidence_anchors, masked
+from foliowatch.llm.pii.tagger import CORE, Tagger, loss_and_gradients, train_tagger
 from tests.llm import brute_force
 from tests.llm.made_up import collect, documents, odd_rows, ordered, prose, table
 
@@ -39,6 +40,12 @@ def test_patterns_equal_the_plain_expressions(text):
     assert pattern_spans(text) == brute_force.personal_spans(text)
 
 
+def test_at_signs_equal_the_plain_expression():
+    plain, sign = re.compile(r"(?<=[\w ])(?:@|[(\[]at[)\]])(?= ?\w)", re.IGNORECASE), EVIDENCE["email_like"][0]
+    for text in map("".join, itertools.product([*"@([ \né", "at)", "AT]"], repeat=5)):
+        assert [found.span() for found in sign.finditer(text)] == [found.span() for found in plain.finditer(text)]
+
+
 def test_patterns_stay_fast_on_endless_runs():
     text = "a" * 500_000 + " " + "1" * 500_000 + ".1.1.1 +" + "1 " * 100_000 + "@" * 100_000
     assert pattern_spans(text) == []
@@ -86,6 +93,78 @@ def test_tagger_leaves_unseen_prose_and_harmless_numbers_alone(tagger):
     assert not any(map(all_spans, texts, tagger.spans(texts)))
 
 
+@pytest.fixture
+def scored(monkeypatch):
+    """How many windows each run of the LSTM is given."""
+    sizes, tag_scores = [], lstm.tag_scores
+
+    def counting(weights, symbols):
+        sizes.append(symbols.shape[1])
+        return tag_scores(weights, symbols)
+
+    monkeypatch.setattr(lstm, "tag_scores", counting)
+    return sizes
+
+
+def tagging_everything(tagger, kind):
+    output = np.zeros_like(tagger.weights["output"][:, :2])
+    output[:, 1, -1] = 1
+    return Tagger({**tagger.weights, "output": output, "transitions": np.zeros((2, 2), np.float32)}, (kind,))
+
+
+@pytest.mark.parametrize("operator", [find_personal_data, mask_personal_data])
+def test_windows_that_cannot_change_the_result_are_not_scored(spark, tagger, scored, monkeypatch, operator):
+    before, value, after = f"{prose(1, 5000)} ", "(212) 555-0147", f" {prose(2, 5000)}"
+    results = []
+
+    def in_this_process(function, texts, *_):
+        results.extend(function(pa.array([before + value + after])).to_pylist())
+        return texts
+
+    monkeypatch.setattr("foliowatch.llm.pii.map_chunks", in_this_process)
+    operator(documents(spark, []), tagger)
+    span = {"kind": "phone_like", "start": len(before), "end": len(before + value)}
+    assert results == [[span] if operator is find_personal_data else f"{before}<PHONE>{after}"]
+    assert sum(scored) <= 10
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_starting_from_evidence_equals_tagging_every_window(tagger, seed):
+    chance = random.Random(seed)
+    awkward = ["mira (AT) sample (dot) org", "٣٠٣-٥٥٥-٠١٩٩", "a.b" * 150 + "[at]c[dot]de"]
+    values = [*UNUSUAL_SPELLINGS, *FRAGMENTS, *awkward]
+    parts = [f"{prose(at, chance.randrange(150))} {chance.choice(values)}" for at in range(400)]
+    texts = [" ".join(chance.choices(parts, k=chance.randrange(6))) for _ in range(400)]
+    expected = list(map(all_spans, texts, tagger.spans(texts)))
+    assert {span.kind for spans in expected for span in spans} >= set(tagger.kinds)
+    anchors = [evidence_anchors(text, tagger.kinds) for text in texts]
+    assert list(map(all_spans, texts, tagger.spans(texts, anchors))) == expected
+
+
+@settings(max_examples=200, database=None, deadline=None, derandomize=True)
+@given(st.lists(st.sampled_from([*FRAGMENTS, "(at)", "[AT]", "٣٠", "𝟏𝟐"]), min_size=5, max_size=20).map("".join))
+def test_every_stretch_with_enough_evidence_overlaps_an_anchor(text):
+    for kind, (sign, needed) in EVIDENCE.items():
+        anchors = list(evidence_anchors(text, [kind]))
+        for start, end in itertools.combinations(range(len(text) + 1), 2):
+            if len(sign.findall(text[start:end])) >= needed:
+                assert any(first < end and start < last for first, last in anchors)
+
+
+def test_a_long_span_is_followed_to_both_ends_in_few_passes(tagger, scored):
+    long = "a" * 100 * CORE + "@" + "b" * 200 * CORE
+    texts = ["before", long, "", "after"]
+    anchors = [evidence_anchors(text, ["email_like"]) for text in texts]
+    found = tagging_everything(tagger, "email_like").spans(texts, anchors)
+    assert found == [[], [("email_like", 0, len(long))], [], []]
+    assert len(scored) <= 10
+
+
+def test_kinds_that_need_no_evidence_are_found_anywhere(spark, tagger):
+    found = find_personal_data(documents(spark, [(1, "mira")]), tagging_everything(tagger, "name"))
+    assert collect(found, "doc_id", "spans") == [(1, [("name", 0, 4)])]
+
+
 def test_tagger_learns_any_kind_from_labelled_spans(spark):
     def example(seed):
         before, name = f"{prose(seed, 12)} dr: ", "".join(random.Random(seed).choices("abdefiklmno", k=7))
