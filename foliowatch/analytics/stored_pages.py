@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.functions.clock import time_span
-from foliowatch.operators.frequent_keys import mark_frequent
+from foliowatch.operators.frequent_keys import frequent_filter, mark_frequent
 from foliowatch.operators.ranking import first_per_key
 from foliowatch.operators.scans import number_rows
 from foliowatch.schemas import PAGE_EVENTS, PAGES_BY_DOMAIN, TableLayout
+from foliowatch.scratch import materialize
 from foliowatch.sources.messages import arrival_order
 
 COMPARED_COLUMNS = ("domain", "page_id", "page_title", "user_is_bot")
@@ -21,11 +26,32 @@ def winning_rows(deliveries: DataFrame, layout: TableLayout) -> DataFrame:
     return first_per_key(deliveries.dropna(subset=layout.keys), layout.keys, last_first)
 
 
-def winning_rows_in_place(deliveries: DataFrame, layout: TableLayout) -> DataFrame:
-    """Give the ``winning_rows``, shuffling only deliveries whose key may come again. They are read three times."""
-    marked = mark_frequent(deliveries.dropna(subset=layout.keys), layout.keys, 2, "_contested")
-    contested = F.col("_contested")
-    return winning_rows(marked.where(contested), layout).unionByName(marked.where(~contested)).drop("_contested")
+def winning_rows_in_place(deliveries: DataFrame, layouts: Sequence[TableLayout]) -> list[DataFrame]:
+    """Give each table's ``winning_rows``, shuffling only deliveries whose key may come again.
+
+    After a scan to count each key, one scan picks those deliveries for all tables. Each then reads the others once.
+    """
+    # A key comes again only if all its parts do, so a key that includes another table's goes by that one's count.
+    counted = [
+        min((other.keys for other in layouts if set(other.keys) <= set(layout.keys)), key=len) for layout in layouts
+    ]
+    marks = {keys: f"_contested_{number}" for number, keys in enumerate(counted)}
+    blooms = {keys: frequent_filter(deliveries.dropna(subset=keys), keys, 2) for keys in marks}
+
+    def marked(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        return mark_frequent(rows, keys, 2, marks[keys], bloom=blooms[keys])
+
+    in_doubt = (reduce(and_, map(F.isnotnull, keys), F.col(mark)) for keys, mark in marks.items())
+    contested = reduce(marked, marks, deliveries).where(reduce(or_, in_doubt))
+    if len(layouts) > 1:
+        contested = materialize(contested, "contested")
+
+    def winners(layout: TableLayout, keys: tuple[str, ...]) -> DataFrame:
+        repeated = contested.where(marks[keys]).select(deliveries.columns)
+        single = marked(deliveries.dropna(subset=layout.keys), keys).where(~F.col(marks[keys]))
+        return winning_rows(repeated, layout).unionByName(single.select(deliveries.columns))
+
+    return list(map(winners, layouts, counted))
 
 
 def stored_keys(deliveries: DataFrame, layout: TableLayout) -> DataFrame:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from foliowatch.functions.clock import time_span
-from foliowatch.jobs.reports import stored_events, write_all_reports
+from foliowatch.jobs.reports import newest_event_time, stored_events, write_all_reports
 from foliowatch.schemas import PAGE_EVENTS
 from foliowatch.streaming.runner import Job, Mode, StreamRunner
 from foliowatch.streaming.tables import start_language_activity, start_page_tables
@@ -24,4 +23,4 @@ def build_served_tables(workspace: Workspace, history: DataFrame, deliveries: Da
     """Write the six tables that the endpoints read. The hour of the newest event is unfinished, and gets no report."""
     store_pages(workspace, history, deliveries, start_language_activity)
     events = stored_events(workspace)
-    write_all_reports(workspace, events, time_span(events, "dt")[1])
+    write_all_reports(workspace, events, newest_event_time(workspace, events))

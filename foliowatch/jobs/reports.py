@@ -11,7 +11,7 @@ from foliowatch.analytics.audiences import hourly_sketches
 from foliowatch.analytics.editors import editor_profiles
 from foliowatch.analytics.hourly import REPORT_HOURS, finished_hours, hourly_report
 from foliowatch.analytics.stored_pages import merge_events, winning_rows
-from foliowatch.functions.clock import HOUR, floor_time, hour_start, time_span, within
+from foliowatch.functions.clock import EPOCH, HOUR, floor_time, hour_start, time_span, within
 from foliowatch.operators.joins import narrow_to
 from foliowatch.schemas import EDITOR_PATTERNS, HOURLY_ACTIVITY, HOURLY_AUTHOR_SKETCHES, PAGE_EVENTS, PAGES_BY_ID
 from foliowatch.scratch import materialize
@@ -30,6 +30,15 @@ def stored_events(workspace: Workspace, event_key: str = "usual") -> DataFrame:
     return rows.select(PAGE_EVENTS.names).dropna(subset=PAGE_EVENTS.keys)
 
 
+def newest_event_time(workspace: Workspace, events: DataFrame) -> datetime:
+    """Find the greatest time of the usual ``stored_events``. All of them are read only if the last day doesn't tell."""
+    if not workspace.mirror:
+        last_day = workspace.table(PAGE_EVENTS).read_last_day().dropna(subset=PAGE_EVENTS.keys)
+        if (newest := time_span(last_day, "dt")[1]) != EPOCH:
+            return newest
+    return time_span(events, "dt")[1]
+
+
 def write_all_reports(workspace: Workspace, events: DataFrame, run_time: datetime) -> None:
     """Write the profiles, and the reports of every hour that was finished at the run time."""
     rebuild_hours(workspace, events, None, run_time)

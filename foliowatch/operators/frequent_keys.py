@@ -15,21 +15,36 @@ from foliowatch.scratch import materialize
 _BIT_CHOICES = (40, 46, 52, 58)
 
 
+def frequent_filter(
+    rows: DataFrame, keys: Sequence[str], min_rows: int, max_words: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Write the Bloom filter of the keys that have at least ``min_rows`` rows, and return a scan of it."""
+    frequent = rows.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") >= min_rows)
+    words = frequent.groupBy(F.pmod("hash", max_words).alias("_word")).agg(F.bit_or(_bits("hash")).alias("_set"))
+    return materialize(words, "frequent")
+
+
 def mark_frequent(
-    rows: DataFrame, keys: Sequence[str], min_rows: int, name: str, max_words: int = MAX_BROADCAST_KEYS
+    rows: DataFrame,
+    keys: Sequence[str],
+    min_rows: int,
+    name: str,
+    max_words: int = MAX_BROADCAST_KEYS,
+    bloom: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: true in all rows of the keys that have at least ``min_rows`` rows, and in a few others.
 
     Only hashes are shuffled. The frequent ones are broadcast as a Bloom filter of at most ``max_words``
     words, however many they are; the fuller it gets, the more rare keys are marked too. The rows are
-    read once more for this, and must be the same each time.
+    read once more for this, and must be the same each time. A ``bloom`` that ``frequent_filter`` made
+    with the same arguments saves that scan.
     """
+    if bloom is None:
+        bloom = frequent_filter(rows, keys, min_rows, max_words)
     hashed = F.xxhash64(*keys)
-    frequent = rows.groupBy(hashed.alias("hash")).count().where(F.col("count") >= min_rows)
-    words = frequent.groupBy(F.pmod("hash", max_words).alias("_word")).agg(F.bit_or(_bits("hash")).alias("_set"))
     wanted = _bits(hashed)
     return (
-        rows.join(F.broadcast(materialize(words, "frequent")), F.pmod(hashed, max_words) == F.col("_word"), "left")
+        rows.join(F.broadcast(bloom), F.pmod(hashed, max_words) == F.col("_word"), "left")
         .withColumn(name, F.col("_set").bitwiseAND(wanted).eqNullSafe(wanted))
         .drop("_word", "_set")
     )

@@ -44,6 +44,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_scan(rows, scratch_folder(rows.sparkSession, label))
 
 
+def materialize_apart(rows: DataFrame, column: str, label: str) -> DataFrame:
+    """Materialize rows in a folder for each of a column's few values, so that a filter on it skips the others."""
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def materialize_by(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Materialize rows in buckets, so that no later join on ``keys`` shuffles them. Split hot keys first.
 

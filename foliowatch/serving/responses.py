@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from foliowatch import schemas
 from foliowatch.operators.joins import salted_join
+from foliowatch.scratch import materialize_apart
 from foliowatch.serving import answers
 from foliowatch.serving.requests import ENDPOINTS, valid_requests
 from foliowatch.workspace import Workspace
@@ -23,6 +24,8 @@ def responses(workspace: Workspace, requests: DataFrame) -> DataFrame:
     def stored(layout: schemas.TableLayout) -> DataFrame:
         return workspace.table(layout).read()
 
+    # Every endpoint reads its requests several times, and shouldn't read those of the others with them.
+    requests = materialize_apart(valid_requests(requests, *ENDPOINTS).drop("verdict"), "endpoint", "requests")
     summaries = (
         _page_lists(answers.pages_by_user(requests, stored(schemas.PAGE_EVENTS))),
         _page_lists(answers.page_by_id(requests, stored(schemas.PAGES_BY_ID)).withColumn("row_no", F.lit(1))),
@@ -33,17 +36,13 @@ def responses(workspace: Workspace, requests: DataFrame) -> DataFrame:
     )
     answered = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), summaries)
     found = F.col("result_count").isNotNull() | (F.col("endpoint") == "domains")
-    return (
-        valid_requests(requests, *ENDPOINTS)
-        .join(answered, "request_id", "left")
-        .select(
-            "request_id",
-            "endpoint",
-            F.when(found, answers.FOUND).otherwise(answers.NOT_FOUND).alias("status"),
-            F.zeroifnull("result_count").alias("result_count"),
-            F.coalesce("page_ids", F.array()).alias("page_ids"),
-            F.zeroifnull("pages_covered").alias("pages_covered"),
-        )
+    return requests.join(answered, "request_id", "left").select(
+        "request_id",
+        "endpoint",
+        F.when(found, answers.FOUND).otherwise(answers.NOT_FOUND).alias("status"),
+        F.zeroifnull("result_count").alias("result_count"),
+        F.coalesce("page_ids", F.array()).alias("page_ids"),
+        F.zeroifnull("pages_covered").alias("pages_covered"),
     )
 
 

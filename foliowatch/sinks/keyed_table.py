@@ -19,6 +19,8 @@ from foliowatch.sinks.store import TableStore
 
 # Whenever this many layers of one size have piled up, they are merged into one.
 MERGE_FAN_IN = 8
+# Spark's name for the folder of rows without a time.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class _Layer(NamedTuple):
@@ -68,6 +70,13 @@ class KeyedTable:
         hidden = self._versions if versions else ()
         return rows.where(within(self.layout.time_column, start, end)).select(*self.layout.names, *hidden)
 
+    def read_last_day(self) -> DataFrame:
+        """Return what is left of the latest day that was written to, without reading any other."""
+        layers = self._live_layers()
+        days = {name.removeprefix("day=") for layer in layers for name in self._folder.names(layer.name)} - {_NO_DAY}
+        last = max(days, key=lambda day: [int(part) for part in day.rsplit("-", 2)], default=None)
+        return self._newest_rows(layers).where((F.col("day") == last) & ~F.col("removed")).select(self.layout.names)
+
     def seed(self, rows: DataFrame) -> None:
         """Give a table that was never written its first rows, one per key. Any upsert beats them."""
         if not self._live_layers():

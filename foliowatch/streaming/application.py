@@ -54,7 +54,7 @@ def start_application(
     timing: Timing | None = None,
     max_lead_seconds: int = MAX_LEAD_SECONDS,
 ) -> Deliveries:
-    """Start all twelve outputs, each with a checkpoint of its own, and return the streams that they follow.
+    """Start all twelve outputs, each from its saved progress, and return the streams that they follow.
 
     By default alerts are both prompt and final, except in a backlog, for which nobody is waiting.
     Where rows can be late, an event dated more than ``max_lead_seconds`` ahead of its arrival is held

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from foliowatch.analytics.stored_pages import winning_rows, winning_rows_in_plac
 from foliowatch.functions.clock import MINUTE, period_number, time_span, utc_date
 from foliowatch.operators.ranking import first_per_key
 from foliowatch.scratch import temporary_scratch
+from foliowatch.sinks.folder import Folder
 from foliowatch.streaming.runner import Mode, StreamRunner, true_times
 
 BOT_METRICS_LATENESS = "1 minute"
@@ -23,27 +25,57 @@ TOP_AUTHORS_LATENESS = "1 hour"
 
 
 def start_page_upserts(
-    runner: StreamRunner, deliveries: DataFrame, layout: schemas.TableLayout, read_once: bool = False
+    runner: StreamRunner,
+    deliveries: DataFrame,
+    layout: schemas.TableLayout,
+    read_once: bool = False,
+    also: Sequence[schemas.TableLayout] = (),
 ) -> None:
-    """Upsert deliveries into one of the three page tables. The last delivery of a key wins.
+    """Upsert deliveries into a page table, and ``also`` into others by the same query. The last delivery of a key wins.
 
     Most keys come once, so a run that catches up reads its large batches repeatedly instead of shuffling
-    them whole. ``read_once`` turns that off, for deliveries that are costly to compute or rest on state.
+    them whole. ``read_once`` turns that off, for deliveries that are costly to compute or rest on state;
+    each table then reads a batch once.
     """
-    table = runner.workspace.table(layout)
-    winners = winning_rows if read_once or runner.mode is Mode.LIVE else winning_rows_in_place
+    layouts = (layout, *also)
+    tables = [runner.workspace.table(each) for each in layouts]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(batch.sparkSession):
-            table.upsert(winners(batch, layout))
+            if read_once or runner.mode is Mode.LIVE:
+                winners = [winning_rows(batch, each) for each in layouts]
+            else:
+                winners = winning_rows_in_place(batch, layouts)
+            for table, rows in zip(tables, winners, strict=True):
+                table.upsert(rows)
 
-    runner.to_writer(layout.name, deliveries, upsert)
+    # What is done to a micro-batch doesn't prune the stream's columns.
+    stored = {name for each in layouts for name in (*each.names, *schemas.ARRIVAL_ORDER)}
+    needed = deliveries.select([name for name in deliveries.columns if name in stored])
+    runner.to_writer(_query_name(layouts), needed, upsert)
 
 
 def start_page_tables(runner: StreamRunner, deliveries: DataFrame) -> None:
-    """Keep all three page tables."""
-    for layout in schemas.PAGE_TABLES:
-        start_page_upserts(runner, deliveries, layout)
+    """Keep all three page tables.
+
+    A run that catches up keeps them by one query, so that they share the search for keys that come again.
+    A live run makes no such search, and gives each its own. Later runs follow the progress that the first saved.
+    """
+
+    def has_progress(*layouts: schemas.TableLayout) -> bool:
+        return Folder(runner.workspace.spark, runner.workspace.progress_path(_query_name(layouts))).exists()
+
+    first, *others = schemas.PAGE_TABLES
+    apart = runner.mode is Mode.LIVE or any(map(has_progress, schemas.PAGE_TABLES))
+    if apart and not has_progress(*schemas.PAGE_TABLES):
+        for layout in schemas.PAGE_TABLES:
+            start_page_upserts(runner, deliveries, layout)
+    else:
+        start_page_upserts(runner, deliveries, first, also=others)
+
+
+def _query_name(layouts: Sequence[schemas.TableLayout]) -> str:
+    return "-".join(layout.name for layout in layouts)
 
 
 def start_bot_metrics(runner: StreamRunner, deliveries: DataFrame) -> None:
