@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowatch.operators.joins import narrow_to, salted_join
-from foliowatch.schemas import PAGE_TABLES, TAKEDOWNS
-from foliowatch.scratch import materialize
+from foliowatch.schemas import PAGE_TABLES, TAKEDOWNS, TableLayout
+from foliowatch.scratch import materialize, materialize_apart
 from foliowatch.workspace import Workspace
 
 
@@ -20,12 +20,22 @@ def take_down_spam(workspace: Workspace, reviews: DataFrame) -> None:
     between the two, ends with the same tables and log.
     """
     spam = materialize(reviews.where("is_spam").select("page_id").dropna().distinct(), "spam-pages")
-    for layout in PAGE_TABLES:
-        table = workspace.table(layout)
-        suspects = narrow_to(table.read(versions=True), spam, ["page_id"])
-        doomed = materialize(salted_join(suspects, spam, ["page_id"], spread_by=layout.keys), "doomed")
-        workspace.table(TAKEDOWNS).upsert(doomed.withColumn("table_name", F.lit(layout.name)))
-        table.upsert(table.clustered(doomed), remove=F.lit(True))
+    tables = {layout.name: workspace.table(layout) for layout in PAGE_TABLES}
+    named = (table.read(versions=True).withColumn("table_name", F.lit(name)) for name, table in tables.items())
+    stored = reduce(DataFrame.unionByName, named)
+    suspects = narrow_to(stored, spam, ["page_id"])
+    if suspects is not stored:
+        # A salted join reads its rows twice. That is worth a copy of the suspects, though not one of whole tables.
+        suspects = materialize_apart(suspects, "table_name", "suspects")
+
+    def spam_in(layout: TableLayout) -> DataFrame:
+        own = suspects.where(F.col("table_name") == layout.name)
+        return materialize(salted_join(own, spam, ["page_id"], spread_by=layout.keys), "doomed")
+
+    doomed = {layout.name: spam_in(layout) for layout in PAGE_TABLES}
+    workspace.table(TAKEDOWNS).upsert(reduce(DataFrame.union, doomed.values()))
+    for name, table in tables.items():
+        table.upsert(table.clustered(doomed[name]), remove=F.lit(True))
 
 
 def takedown_report(workspace: Workspace) -> DataFrame:

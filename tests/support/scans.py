@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from foliowatch.session import settings
 from foliowatch.streaming.runner import StreamRunner
 
 
@@ -15,3 +20,22 @@ def rows_streamed(runner: StreamRunner) -> int:
 def scans_run(result: DataFrame) -> int:
     """Count the file scans in the final plan of a result that was collected. A reused shuffle adds none."""
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0].count("FileScan")
+
+
+@contextmanager
+def scans_of_writes(spark: SparkSession) -> Iterator[list[str]]:
+    """Collect the file scans in the plans of all that a block writes, each as its line of the plan."""
+    scans = []
+
+    def recording(write):
+        def record_and_write(writer, *args, **options):
+            plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+            scans.extend(line for line in plan.splitlines() if "FileScan" in line)
+            return write(writer, *args, **options)
+
+        return record_and_write
+
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        for method in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+        yield scans
