@@ -36,7 +36,8 @@ def start_sliding(
     carried = CarriedRows(runner.workspace.spark, runner.workspace.progress_path(f"{name}-panes"), columns)
 
     def assemble(batch: DataFrame, batch_id: int) -> None:
-        first, last = time_span(batch, "closed")
+        # The filter lets the scan skip the files of panes, which hold most of a batch.
+        first, last = time_span(batch.where(F.col("closed").isNotNull()), "closed")
         known = batch.where(F.col("closed").isNull()).drop("closed").unionByName(carried.load(before_batch=batch_id))
         write(to_windows(known).where(F.col("window_start").between(first, last)), batch_id)
         carried.save(known.where(F.col("dt") > last), batch_id)

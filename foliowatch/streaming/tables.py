@@ -16,7 +16,6 @@ from foliowatch.analytics.stored_pages import winning_rows, winning_rows_in_plac
 from foliowatch.functions.clock import MINUTE, period_number, time_span, utc_date
 from foliowatch.operators.ranking import first_per_key
 from foliowatch.scratch import temporary_scratch
-from foliowatch.sinks.folder import Folder
 from foliowatch.streaming.runner import Mode, StreamRunner, true_times
 
 BOT_METRICS_LATENESS = "1 minute"
@@ -61,13 +60,10 @@ def start_page_tables(runner: StreamRunner, deliveries: DataFrame) -> None:
     A run that catches up keeps them by one query, so that they share the search for keys that come again.
     A live run makes no such search, and gives each its own. Later runs follow the progress that the first saved.
     """
-
-    def has_progress(*layouts: schemas.TableLayout) -> bool:
-        return Folder(runner.workspace.spark, runner.workspace.progress_path(_query_name(layouts))).exists()
-
     first, *others = schemas.PAGE_TABLES
-    apart = runner.mode is Mode.LIVE or any(map(has_progress, schemas.PAGE_TABLES))
-    if apart and not has_progress(*schemas.PAGE_TABLES):
+    begun_apart = any(runner.workspace.has_progress(layout.name) for layout in schemas.PAGE_TABLES)
+    begun_together = runner.workspace.has_progress(_query_name(schemas.PAGE_TABLES))
+    if (begun_apart or runner.mode is Mode.LIVE) and not begun_together:
         for layout in schemas.PAGE_TABLES:
             start_page_upserts(runner, deliveries, layout)
     else:

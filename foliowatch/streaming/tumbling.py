@@ -11,7 +11,7 @@ from foliowatch.operators.windows import WindowRule
 from foliowatch.scratch import materialize, temporary_scratch
 from foliowatch.session import empty_frame
 from foliowatch.sinks.batch_log import CarriedRows
-from foliowatch.streaming.runner import BatchWriter, StreamRunner
+from foliowatch.streaming.runner import BatchWriter, Mode, StreamRunner
 
 
 def carried_panes(runner: StreamRunner, name: str, events: DataFrame, rule: WindowRule, more: str) -> CarriedRows:
@@ -32,12 +32,17 @@ def start_tumbling(
     events = deliveries.select("dt", *rule.inputs)
     carried = carried_panes(runner, name, events, rule, "closed double")
     window_end = F.unix_seconds("pane") + rule.pane_seconds
+    new_backlog = runner.mode is Mode.BACKLOG and not runner.workspace.has_progress(name)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         earlier = carried.load(before_batch=batch_id)
         closed = was_closed = earlier.agg(F.coalesce(F.max("closed"), F.lit(-math.inf))).first()[0]
-        second = F.unix_seconds("dt")
-        first, last, ended = batch.agg(F.min(second), F.max(second), F.bool_or("ended")).first()
+        if new_backlog and batch_id == 0:
+            # No window has closed yet and this batch closes them all, so its times aren't worth a scan.
+            first, last, ended = None, None, True
+        else:
+            second = F.unix_seconds("dt")
+            first, last, ended = batch.agg(F.min(second), F.max(second), F.bool_or("ended")).first()
         if last is not None and runner.mode.drops_late_rows:
             closed = float(max(was_closed, last - allowance_seconds))
         elif first is not None and (first // rule.pane_seconds + 1) * rule.pane_seconds <= was_closed:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from foliowatch.schemas import SERVED_TABLES, TableLayout
 from foliowatch.scratch import scratch_folder
 from foliowatch.sinks.batch_log import BatchLog
+from foliowatch.sinks.folder import Folder
 from foliowatch.sinks.keyed_table import KeyedTable
 from foliowatch.sinks.store import TableStore
 from foliowatch.sinks.topics import FolderTopics
@@ -45,3 +46,7 @@ class Workspace:
     def progress_path(self, name: str) -> str:
         """Return a folder for what a stream needs in order to resume."""
         return f"{self.root}/progress/{name}"
+
+    def has_progress(self, name: str) -> bool:
+        """Whether a stream was ever started here."""
+        return Folder(self.spark, self.progress_path(name)).exists()
