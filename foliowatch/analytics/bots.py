streaming_analytics_job: count a new backlog's minutes once

Symptom: Running the application over a backlog of 300,000 messages read 6.6 million rows in 77 stages.
Evidence: In the event log the bot metrics and the bot share alert each scan the deliveries and keep the same minute counts in state. The high spam alert scans them twice, once only to learn which windows closed, and writes its 198,435 minutes out to read them back.
Fix: When the first run in a workspace is a backlog, all windows close together. The share alert then comes from the metrics' counts, and the spam minutes go straight into their windows. Workspaces begun in another mode keep their queries and checkpoints.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1606 -> 1010 s, shuffle 1.65 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.62 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3381 -> 2259 s, shuffle 8.46 -> 8.26 GB, spill 5.94 -> 6.05 GB, read 21.73 -> 16.03 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1432 -> 1235 s, shuffle 1.65 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.62 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -24,9 +24,16 @@ def bot_minutes(events: DataFrame) -> DataFrame:
     return _with_percentage(_count_flags(events, [F.window("dt", "1 minute")]), ["accepted_rows"])
 
 
-def bot_share_alerts(events: DataFrame, max_percent: float = MAX_BOT_PERCENT) -> DataFrame:
-    """Find the minutes in which the bots' percentage exceeds a threshold. Runs on streams too."""
-    return _share_alerts(_count_flags(events, [F.window("dt", "1 minute")]), (), max_percent)
+def bot_share_alerts(events: DataFrame, max_percent: float = MAX_BOT_PERCENT, counted: bool = False) -> DataFrame:
+    """Find the minutes in which the bots' percentage exceeds a threshold. Runs on streams too.
+
+    With ``counted``, the events are given as their ``bot_minutes``.
+    """
+    if counted:
+        minutes = events.withColumn("window", F.window("window_start", "1 minute"))
+    else:
+        minutes = _count_flags(events, [F.window("dt", "1 minute")])
+    return _share_alerts(minutes, (), max_percent)
 
 
 def share_rule(max_percent: float = MAX_BOT_PERCENT) -> WindowRule:

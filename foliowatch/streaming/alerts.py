@@ -92,13 +92,14 @@ class AlertStream:
         """The allowance for late rows."""
         return self.lateness_minutes * MINUTE
 
-    def start(self, runner: StreamRunner, deliveries: DataFrame) -> None:
-        """Start publishing this alert."""
-
-        def publish(alerts: DataFrame, batch_id: int) -> None:
-            stamped = alerts.withColumn("alert_time", F.current_timestamp()) if self.topic == NEWS_TOPIC else alerts
-            runner.topics.publish(encode_alerts(stamped), self.topic, self.name, batch_id)
-
+    def publish(self, runner: StreamRunner, alerts: DataFrame, batch_id: int) -> None:
+        """Send the alerts of one micro-batch to their topic."""
+        stamped = alerts.withColumn("alert_time", F.current_timestamp()) if self.topic == NEWS_TOPIC else alerts
+        runner.topics.publish(encode_alerts(stamped), self.topic, self.name, batch_id)
+
+    def start(self, runner: StreamRunner, deliveries: DataFrame, at_once: bool = False) -> None:
+        """Start publishing this alert. ``at_once`` promises that the run is a new backlog for it."""
+        publish = partial(self.publish, runner)
         if not self.rule:
             runner.to_writer(self.name, self.detect(deliveries), publish)
         elif self.needs_table:
@@ -107,7 +108,7 @@ class AlertStream:
             events = runner.with_closing_windows(self.name, deliveries, f"{self.lateness_minutes} minutes")
             if self.conclude:
                 minutes = self.rule.window_seconds // MINUTE
-                start_sliding(runner, self.name, events, minutes, self.detect, self.conclude, publish)
+                start_sliding(runner, self.name, events, minutes, self.detect, self.conclude, publish, at_once)
             else:
                 runner.to_writer(self.name, true_times(self.detect(events), "window_start", "window_end"), publish)
 

@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliowatch.schemas import METRIC_TABLES, PAGE_TABLES
-from foliowatch.streaming.alerts import ALERT_SETTINGS, AlertSettings, AlertStream, all_alerts
+from foliowatch.schemas import BOT_ACTIVITY_METRICS, METRIC_TABLES, PAGE_TABLES
+from foliowatch.streaming.alerts import ALERT_SETTINGS, AlertSettings, AlertStream, all_alerts, bot_share
 from foliowatch.streaming.ingest import MAX_LEAD_SECONDS, start_delivery_log, start_time_guard
 from foliowatch.streaming.provisional import start_provisional
 from foliowatch.streaming.runner import StreamRunner
@@ -44,7 +44,7 @@ def start_alerts(
         if alert.rule and Timing.PROMPT in timing:
             start_provisional(runner, deliveries.credible, alert)
         if alert.rule and Timing.FINAL in timing:
-            alert.start(runner, deliveries.credible)
+            alert.start(runner, deliveries.credible, at_once=runner.is_new_backlog(alert.name))
 
 
 def start_application(
@@ -59,15 +59,20 @@ def start_application(
     By default alerts are both prompt and final, except in a backlog, for which nobody is waiting.
     Where rows can be late, an event dated more than ``max_lead_seconds`` ahead of its arrival is held
     back from the windows. The page tables and the title alerts get it unchanged.
+
+    Allowances don't apply in a new backlog, so there the bot metrics and the bot share alert count their minutes once.
     """
     timing = timing or (Timing.BOTH if runner.mode.drops_late_rows else Timing.FINAL)
     every = start_delivery_log(runner, messages)
     guarded = runner.mode.drops_late_rows or Timing.PROMPT in timing
     deliveries = Deliveries(every, start_time_guard(runner, every, max_lead_seconds) if guarded else every)
+    alerts = {alert.name: alert for alert in all_alerts(settings)}
+    share = bot_share().name
+    together = timing is Timing.FINAL and runner.is_new_backlog(BOT_ACTIVITY_METRICS.name, share)
     start_page_tables(runner, every)
-    start_bot_metrics(runner, deliveries.credible)
+    start_bot_metrics(runner, deliveries.credible, share_alert=alerts.pop(share) if together else None)
     start_language_activity(runner, deliveries.credible)
-    start_alerts(runner, deliveries, all_alerts(settings), timing)
+    start_alerts(runner, deliveries, list(alerts.values()), timing)
     return deliveries
 
 

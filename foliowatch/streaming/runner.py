@@ -113,6 +113,10 @@ class StreamRunner:
         finally:
             self.stop()
 
+    def is_new_backlog(self, *names: str) -> bool:
+        """Whether the run is a backlog and none of these queries ever ran here, so all their windows close at once."""
+        return self.mode is Mode.BACKLOG and not any(map(self.workspace.has_progress, names))
+
     def with_lateness(self, stream: DataFrame, allowance: str, time: str = "dt") -> DataFrame:
         """Put a watermark on a stream whose aggregates are written whenever they change.
 

@@ -23,14 +23,26 @@ def start_sliding(
     to_panes: Transform,
     to_windows: Transform,
     write: BatchWriter,
+    at_once: bool = False,
 ) -> None:
     """Hand ``write`` the rows of each sliding window once, when the watermark of ``events`` closes it.
 
     ``to_panes`` aggregates the stream by minute (``dt``), and ``to_windows`` turns a table of panes
     into rows with a ``window_start``. A second aggregation without keys tells which windows have
     closed. Closed panes are carried from batch to batch as long as an open window covers them.
+
+    A new backlog closes all windows ``at_once`` and can do without both, if ``to_windows`` reads its panes once.
     """
     panes = to_panes(events)
+    if at_once:
+
+        def write_all(batch: DataFrame, batch_id: int) -> None:
+            write(to_windows(batch), batch_id)
+
+        # This query has other state, so it saves its progress apart. A restart then comes here again.
+        runner.to_writer(f"{name}-at-once", true_times(panes, "dt"), write_all)
+        return
+
     closings = events.groupBy(sliding_window(minutes)).count().select(F.col("window.start").alias("closed"))
     columns = ", ".join(f"{column} {data_type}" for column, data_type in panes.dtypes)
     carried = CarriedRows(runner.workspace.spark, runner.workspace.progress_path(f"{name}-panes"), columns)

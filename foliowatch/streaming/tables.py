@@ -16,6 +16,7 @@ from foliowatch.analytics.stored_pages import winning_rows, winning_rows_in_plac
 from foliowatch.functions.clock import MINUTE, period_number, time_span, utc_date
 from foliowatch.operators.ranking import first_per_key
 from foliowatch.scratch import temporary_scratch
+from foliowatch.streaming.alerts import AlertStream
 from foliowatch.streaming.runner import Mode, StreamRunner, true_times
 
 BOT_METRICS_LATENESS = "1 minute"
@@ -74,12 +75,23 @@ def _query_name(layouts: Sequence[schemas.TableLayout]) -> str:
     return "-".join(layout.name for layout in layouts)
 
 
-def start_bot_metrics(runner: StreamRunner, deliveries: DataFrame) -> None:
-    """Write each minute's bot and human counts once, when the minute closes."""
+def start_bot_metrics(runner: StreamRunner, deliveries: DataFrame, share_alert: AlertStream | None = None) -> None:
+    """Write each minute's bot and human counts once, when the minute closes.
+
+    A ``share_alert`` is published from the same counts, so it waits for late rows as long as the table does.
+    """
     table = runner.workspace.table(schemas.BOT_ACTIVITY_METRICS)
     minutes = bot_minutes(runner.with_closing_windows(table.layout.name, deliveries, BOT_METRICS_LATENESS))
     closed = true_times(minutes, "window_start", "window_end")
-    runner.to_writer(table.layout.name, closed, lambda batch, batch_id: table.upsert(batch))
+
+    def store_and_alert(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch)
+        share_alert.publish(runner, share_alert.detect(batch, counted=True), batch_id)
+
+    if share_alert:
+        runner.to_merger(f"{table.layout.name}-{share_alert.name}", closed, store_and_alert)
+    else:
+        runner.to_writer(table.layout.name, closed, lambda batch, batch_id: table.upsert(batch))
 
 
 def start_language_activity(runner: StreamRunner, deliveries: DataFrame) -> None:

@@ -11,7 +11,7 @@ from foliowatch.operators.windows import WindowRule
 from foliowatch.scratch import materialize, temporary_scratch
 from foliowatch.session import empty_frame
 from foliowatch.sinks.batch_log import CarriedRows
-from foliowatch.streaming.runner import BatchWriter, Mode, StreamRunner
+from foliowatch.streaming.runner import BatchWriter, StreamRunner
 
 
 def carried_panes(runner: StreamRunner, name: str, events: DataFrame, rule: WindowRule, more: str) -> CarriedRows:
@@ -32,7 +32,7 @@ def start_tumbling(
     events = deliveries.select("dt", *rule.inputs)
     carried = carried_panes(runner, name, events, rule, "closed double")
     window_end = F.unix_seconds("pane") + rule.pane_seconds
-    new_backlog = runner.mode is Mode.BACKLOG and not runner.workspace.has_progress(name)
+    new_backlog = runner.is_new_backlog(name)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         earlier = carried.load(before_batch=batch_id)
