@@ -73,15 +73,15 @@ def with_next_mark(rows: DataFrame, marks: DataFrame, keys: Sequence[str]) -> Da
 def _shared_axis(points: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The points and both ends of each range, with ``_passed``: the weight of the points before each.
 
-    Ends at one position are parted by their range's own columns. Whoever reads the points then needs the
-    same columns as whoever reads the ends, and one scan and shuffle serves both.
+    Ends at one position are parted by their range's own columns. Points and ends are stored apart,
+    so whoever reads the one kind skips the other.
     """
     ends = ranges.withColumn("_side", F.explode(F.lit([_START, _END]))).withColumn(
         "position", F.when(F.col("_side") == _START, F.col("low")).otherwise(F.col("high"))
     )
     axis = points.withColumn("_side", F.lit(_POINT)).unionByName(ends, allowMissingColumns=True)
     order = ["position", "_side", *(name for name in ranges.columns if name not in keys)]
-    counted = with_running(axis, keys, order, SUM, "weight", "_passed")
+    counted = with_running(axis, keys, order, SUM, "weight", "_passed", apart=["_side"])
     return counted.fillna({"_passed": 0})
 
 

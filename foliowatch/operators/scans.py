@@ -12,11 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliowatch.scratch import materialize
-from foliowatch.session import shuffle_partitions
+from foliowatch.scratch import materialize_apart
+from foliowatch.session import collected, settings, shuffle_partitions
 
 # ``with_previous`` works on blocks of 2**16 consecutive positions.
 BLOCK_BITS = 16
+# A task that fills a few folders keeps a file open in each, instead of sorting its rows a second time.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 class Fold(NamedTuple):
@@ -32,30 +34,47 @@ MIN = Fold(F.min, F.least)
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], fold: Fold, value: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    fold: Fold,
+    value: str,
+    name: str,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name``: the fold of ``value`` over the key's rows before this one, null if they have none.
 
     Rows with a null key must have a null value. The pieces are ranges of equal size, however the
     rows crowd on the axis; only rows that tie in ``order`` can't be parted. The ranges are written
-    out because their bounds come from a sample and differ between runs.
+    out because their bounds come from a sample and differ between runs. They are folded before that, so
+    no reader of the result sorts them again. A filter on the columns ``apart``, which have few values,
+    reads only the rows that it keeps.
     """
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    spark = rows.sparkSession
+    in_range = Window.partitionBy(*keys, "_range").orderBy(*order)
+    so_far = fold.aggregate(value).over(in_range.rowsBetween(Window.unboundedPreceding, -1))
+    folded = (
+        rows.repartitionByRange(*keys, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(spark), F.col("_range"))
+        .withColumns({name: so_far, "_last": F.lead("_range").over(in_range).isNull()})
+    )
+    # A key's last row in a range tells its total there. With a copy of those rows, the carries need read no others.
+    is_copy = F.explode(F.when(F.col("_last"), F.lit([False, True])).otherwise(F.lit([False])))
+    with settings(spark, _UNSORTED_WRITES):
+        ranged = materialize_apart(folded.withColumn("_copy", is_copy).drop("_last"), ["_copy", *apart], "ranges")
+
+    range_total = fold.combine(F.col(name), F.col(value))
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only a range's first key can have begun in an earlier one, so there is at most one carry per range.
-    carries = (
-        ranged.groupBy(*keys, "_range")
-        .agg(fold.aggregate(value).alias("_carry"))
+    carries = collected(
+        ranged.where("_copy")
+        .select(*keys, "_range", range_total.alias("_carry"))
         .withColumn("_carry", fold.aggregate("_carry").over(earlier_ranges))
         .where(F.col("_carry").isNotNull())
     )
-    in_range = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        ranged.repartitionById(shuffle_partitions(rows.sparkSession), F.col("_range"))
-        .withColumn(name, fold.aggregate(value).over(in_range))
-        .join(F.broadcast(carries), [*keys, "_range"], "left")
-        .select(*rows.columns, fold.combine(F.col(name), F.col("_carry")).alias(name))
-    )
+    carried = ranged.where("NOT _copy").join(F.broadcast(carries), [*keys, "_range"], "left")
+    return carried.select(*rows.columns, fold.combine(F.col(name), F.col("_carry")).alias(name))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

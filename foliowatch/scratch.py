@@ -44,10 +44,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_scan(rows, scratch_folder(rows.sparkSession, label))
 
 
-def materialize_apart(rows: DataFrame, column: str, label: str) -> DataFrame:
-    """Materialize rows in a folder for each of a column's few values, so that a filter on it skips the others."""
+def materialize_apart(rows: DataFrame, columns: str | list[str], label: str) -> DataFrame:
+    """Materialize rows in a folder for each of some columns' few values, so that a filter on them skips the others."""
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.partitionBy(column).parquet(path)
+    rows.write.partitionBy(columns).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 

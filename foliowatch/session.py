@@ -64,6 +64,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def collected(rows: DataFrame) -> DataFrame:
+    """Compute a few rows once, as a constant for all plans that use them. They don't pass through Python."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.collectAsList(), rows._jdf.schema()), spark)
+
+
 def empty_frame(spark: SparkSession, columns: str) -> DataFrame:
     """Return a DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
     return spark.range(0).limit(0).select(F.lit(None).cast(f"struct<{columns}>").alias("row")).select("row.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -11,12 +12,13 @@ from foliowatch.analytics.stored_pages import winning_rows
 from foliowatch.functions.clock import EPOCH
 from foliowatch.jobs import reports
 from foliowatch.operators.ranges import first_in_ranges
+from foliowatch.operators.scans import SUM, with_running
 from foliowatch.schemas import INPUT_SCHEMAS, PAGE_EVENTS, PAGE_TABLES, PAGES_BY_ID
 from foliowatch.serving.responses import responses
 from foliowatch.sources.tables import read_table, stream_folder
 from foliowatch.streaming.runner import Mode, StreamRunner
 from foliowatch.streaming.tables import start_page_tables, start_page_upserts
-from tests.support.compare import rows_of
+from tests.support.compare import physical_plan, rows_of
 from tests.support.rows import NOON, at, deliveries, frame, page, page_id, stored_events
 from tests.support.scans import rows_streamed, scans_run
 
@@ -95,5 +97,18 @@ def test_points_and_ranges_are_numbered_from_one_scan_of_their_axis(spark, as_if
     asked = frame(spark, [(0, "a", 5, 8, 2)], "span bigint, key string, low bigint, high bigint, at_most int")
     found = first_in_ranges(points, asked, ["key"], ["id"])
     assert rows_of(found, "row_no", "id") == [(1, 5), (2, 6)]
-    # The other scan adds up the weight that each piece of the axis hands on.
+    # One scan reads the folders of the points, the other those of the ranges' ends.
     assert scans_run(found) == 2
+
+
+def test_readers_of_running_totals_neither_sort_nor_shuffle_them_again(spark, as_if_large):
+    rows = [*(("a", number, 1) for number in range(7)), *[("a", 7, None)] * 2, ("a", 8, 5), ("a", 9, 1)]
+    rows += [*[("", 0, 2)] * 2, ("b", None, None), ("b", 0, 3), (None, 0, None)]
+    weights = frame(spark, rows, "key string, position bigint, weight int")
+    totals = with_running(weights, ["key"], ["position"], SUM, "weight", "before")
+    expected = [*(("a", number, number or None) for number in range(7)), *[("a", 7, 7)] * 2, ("a", 8, 7), ("a", 9, 12)]
+    expected += [("", 0, None), ("", 0, 2), ("b", None, None), ("b", 0, None), (None, 0, None)]
+    assert Counter(rows_of(totals, "key", "position", "before")) == Counter(expected)
+    assert with_running(weights.limit(0), ["key"], ["position"], SUM, "weight", "before").isEmpty()
+    assert scans_run(totals) == 1
+    assert "Sort" not in physical_plan(totals)
